@@ -1,0 +1,166 @@
+"""Predictive models, fitted on the training rows of each series and applied to its test rows.
+
+Every function takes complete rows with a ``split`` column. Series without training rows give nothing.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelspark.functions.names import column, named
+from panelspark.functions.numeric import doubles
+from panelspark.kernels import forest, regression
+from panelspark.kernels.batching import kernel_column
+from panelspark.operators.index import PanelIndex
+from panelspark.operators.moments import linear_prediction, moment_table
+from panelspark.operators.splits import is_test, is_train
+from panelspark.operators.summary import in_time_order, summarize
+from panelspark.runtime import cached, task_count
+
+# Rows times trees that one kernel call grows at once. Longer series share their trees among tasks.
+FOREST_BLOCK_CELLS = 200_000
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """Minimizes ``(SSE + ridge * sum(b²)) / 2n + lasso * sum(|b|)`` over standardized slopes ``b``.
+
+    The intercept is free and the target is not scaled. Without a penalty, equally good fits are
+    decided by the smallest standardized slopes.
+    """
+
+    name: str
+    ridge: float = 0.0
+    lasso: float = 0.0
+
+    def __post_init__(self) -> None:
+        if self.ridge < 0 or self.lasso < 0:
+            raise ValueError("Penalties must not be negative.")
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Bootstrapped regression trees that consider every feature at every split.
+
+    Trees of one series are grown fully. Those of a pooled forest, which must fit in memory however
+    many rows there are, stop at ``pooled_depth`` and choose among ``pooled_bins`` quantiles.
+    """
+
+    name: str = "RandomForest"
+    trees: int = 400
+    seed: int = 42
+    pooled_depth: int = 6
+    pooled_bins: int = 32
+
+
+LEAST_SQUARES = LinearModel("LinearRegression")
+RIDGE = LinearModel("Ridge", ridge=1.0)
+LASSO = LinearModel("Lasso", lasso=0.05)
+LINEAR_MODELS = (LEAST_SQUARES, RIDGE, LASSO)
+FOREST = Forest()
+
+
+def standardize(rows: DataFrame, index: PanelIndex, features: Sequence[str]) -> DataFrame:
+    """Add ``z_<feature>``, scaled by the training mean and population deviation, or by 1 if that is 0."""
+    learnt, scores = {"_n_train": F.count_if(is_train())}, {}
+    for i, name in enumerate(features):
+        statistics = {f"_{f.__name__}_{i}": f(F.when(is_train(), column(name))) for f in (F.min, F.max, F.avg, F.stddev_pop)}
+        low, high, average, deviation = map(F.col, statistics)
+        scaled = F.try_divide(column(name) - average, deviation)
+        scores[f"z_{name}"] = F.when(low == high, column(name) - low).otherwise(scaled)
+        learnt.update(statistics)
+    return index.with_totals(rows, learnt).where(F.col("_n_train") > 0).withColumns(scores).drop(*learnt)
+
+
+def fit_linear_models(
+    rows: DataFrame, index: PanelIndex, features: Sequence[str], target: str, models: Sequence[LinearModel]
+) -> DataFrame:
+    """Per series: ``n_train``, the ``means`` of features and target, and the ``slopes`` of each model.
+
+    All models share one moment table. ``independent`` is false if a feature is explained by the
+    others, in which case a lasso has many solutions.
+    """
+    moments = moment_table(rows.where(is_train()), index.keys, [*features, target])
+    penalties = [(model.ridge, model.lasso) for model in models]
+    fit = kernel_column(regression.penalized_slopes, regression.PENALIZED_FIELDS, "cov", "n", penalties=penalties)
+    fits = moments.withColumn("_fit", fit)
+    return fits.select(*index.keys, *named(n_train=F.col("n"), means=F.col("mean")), "_fit.*")
+
+
+def linear_predictions(
+    rows: DataFrame, index: PanelIndex, features: Sequence[str], target: str, models: Sequence[LinearModel]
+) -> DataFrame:
+    """The test rows with ``n_train``, ``independent``, and each model's prediction under its name."""
+    attached = index.attach(rows.where(is_test()), fit_linear_models(rows, index, features, target, models))
+    return attached.withColumns(
+        {model.name: linear_prediction(features, F.col("means"), F.col("slopes")[i]) for i, model in enumerate(models)}
+    ).drop("means", "slopes")
+
+
+def forest_predictions(
+    rows: DataFrame, index: PanelIndex, features: Sequence[str], target: str, model: Forest = FOREST
+) -> DataFrame:
+    """Predict each series' test rows with a forest of its own.
+
+    Returns their index columns, ``actual`` and ``predicted``, with ``n_train`` and the range of the
+    training targets.
+    """
+    trained_on = F.when(is_train(), column(target).cast("double"))
+    test_row = F.struct(*index.order, *named(actual=column(target).cast("double"), features=doubles(features)))
+    facts = {"n_train": F.count(trained_on), "train_min": F.min(trained_on), "train_max": F.max(trained_on)}
+    series = summarize(
+        rows,
+        index,
+        *named(
+            **facts,
+            training=in_time_order(index, doubles([*features, target]), is_train()),
+            tests=in_time_order(index, test_row, is_test()),
+        ),
+    ).where((F.col("n_train") > 0) & (F.size("tests") > 0))
+
+    block = F.greatest(F.lit(1), F.floor(FOREST_BLOCK_CELLS / (F.col("n_train") + F.size("tests"))))
+    blocks = series.withColumn("first_tree", F.explode(F.sequence(F.lit(0), F.lit(model.trees - 1), block)))
+    blocks = blocks.repartition(task_count(rows.sparkSession), *index.keys, "first_tree")
+    trees = F.least(block, model.trees - F.col("first_tree"))
+    grown = kernel_column(
+        forest.forest_sums, forest.FOREST_FIELDS, "training", "tests.features", "first_tree", trees, seed=model.seed
+    )
+    votes = blocks.withColumn("sums", grown["sums"]).select(*index.keys, *facts, F.inline(F.arrays_zip("tests", "sums")))
+    average = F.least(F.greatest(F.sum("sums") / model.trees, "train_min"), "train_max")
+    return (
+        votes.select("*", "tests.*").groupBy(*index.columns, "actual", *facts).agg(average.alias("predicted"))
+    )
+
+
+def pooled_forest_predictions(
+    rows: DataFrame, index: PanelIndex, features: Sequence[str], target: str, model: Forest = FOREST
+) -> DataFrame:
+    """Like ``forest_predictions``, with one MLlib forest that is trained on all training rows together."""
+    examples = rows.select(
+        *index.columns, "split", *named(actual=column(target).cast("double"), features=array_to_vector(doubles(features)))
+    )
+    # Bootstrap draws follow the order of rows, so a fixed layout makes reruns and retried tasks agree.
+    training = examples.where(is_train()).repartition(task_count(rows.sparkSession), *index.columns)
+    with cached(training.sortWithinPartitions(*index.columns).select("actual", "features")) as training:
+        n_train, low, high = training.agg(F.count("*"), F.min("actual"), F.max("actual")).first()
+        if n_train:
+            fitted = RandomForestRegressor(
+                labelCol="actual",
+                numTrees=model.trees,
+                featureSubsetStrategy="all",
+                maxDepth=model.pooled_depth,
+                maxBins=model.pooled_bins,
+                seed=model.seed,
+            ).fit(training)
+            scored = fitted.transform(examples.where(is_test()))
+        else:
+            scored = examples.limit(0).withColumn("prediction", F.lit(0.0))
+    low, high = F.lit(low).cast("double"), F.lit(high).cast("double")
+    predicted = F.least(F.greatest("prediction", low), high)
+    return scored.select(
+        *index.columns, "actual", *named(n_train=F.lit(n_train).cast("long"), train_min=low, train_max=high, predicted=predicted)
+    )
