@@ -10,7 +10,7 @@ import itertools
 import numpy as np
 
 from panelspark.kernels.linalg import apply, diagonal, pseudo_inverse, standardized, sweep_regressors
-from panelspark.kernels.optimize import best_candidate, binary_scale, minimize
+from panelspark.kernels.optimize import best_candidate, binary_scale, minimize, sum_of_squares
 from panelspark.kernels.special import f_tail
 
 ARIMAX_FIELDS = """slopes array<double>, phi double, theta double, sigma2 double, log_likelihood double,
@@ -18,6 +18,8 @@ ARIMAX_FIELDS = """slopes array<double>, phi double, theta double, sigma2 double
     errors array<double>"""
 VARIANCE_TEST_FIELDS = "p_value double"
 
+_STARTING_PHIS = np.linspace(-1.4, 1.4, 9)
+
 
 def _whiten(z, theta):
     """Standardized MA(1) innovations along the last axis, and their variances for one more step."""
@@ -31,6 +33,18 @@ def _whiten(z, theta):
     return q / np.sqrt(sums[..., :-2] * sums[..., 1:-1]), sums[..., 1:] / sums[..., :-1]
 
 
+def _best_of_three_regions(residuals, rows):
+    """The likelihood of a short series often peaks at either end of theta's range and again between them."""
+    descents = []
+    for thetas in ([-1.0], np.linspace(-0.75, 0.75, 5), [1.0]):
+        grids = [np.array([[(phi, theta) for phi in _STARTING_PHIS]]) for theta in thetas]
+        starts = np.stack([best_candidate(residuals, grid, rows)[0] for grid in grids], 1)
+        descents.append(minimize(residuals, starts, len(rows), [-np.inf, -1], [np.inf, 1], 25, tolerance=1e-7))
+    params, converged = (np.stack(part, 1) for part in zip(*descents))
+    best = sum_of_squares(residuals(params, rows)).argmin(1)
+    return params[rows, best], converged[rows, best]
+
+
 def _standard_errors(log_likelihood, estimates, units):
     """From the observed information, by central differences in steps of ``units``.
 
@@ -74,11 +88,7 @@ def fit_arimax(table, *, inference):
         errors, log_variances, *_ = profile(params, rows)
         return errors * np.exp(log_variances / (2 * n[rows, None]))[..., None]
 
-    phis = np.linspace(-1.2, 1.2, 9)
-    grids = [np.stack([phis, np.full_like(phis, theta)], 1)[None] for theta in np.linspace(-1, 1, 9)]
-    starts = np.stack([best_candidate(residuals, grid, everyone)[0] for grid in grids], 1)
-    params, converged = minimize(residuals, starts, len(table), [-np.inf, -1], [np.inf, 1])
-
+    params, converged = _best_of_three_regions(residuals, everyone)
     errors, log_variances, variances, slopes, reach = (part[:, 0] for part in profile(params[:, None], everyone))
     sigma2 = (errors**2).sum(1) / n
     sigma2 = np.where(sigma2 > 1e-22, sigma2, np.nan)

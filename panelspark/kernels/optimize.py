@@ -37,7 +37,9 @@ def damped_steps(residuals, params, rows, lower, upper, damping=_DAMPING):
     gradient = apply(jacobian, errors[:, :, 0])
     movable = np.where(gradient > 0, (params > lower)[..., free], (params < upper)[..., free])
     curvature, scale = standardized(jacobian @ jacobian.mT * movable[..., None] * movable[..., None, :])
-    system = curvature[:, :, None] + np.asarray(damping)[:, None, None] * np.eye(len(free))
+    # A bounded parameter is damped in absolute terms too, or it would leap wherever its effect flattens out.
+    restraint = 1 + np.isfinite(upper[..., free]) * np.nan_to_num(sum_of_squares(errors[:, :, :1]), posinf=0) / scale**2
+    system = curvature[:, :, None] + np.multiply.outer(damping, np.eye(len(free))) * restraint[:, :, None, None]
     pull = np.nan_to_num(gradient * movable / scale, posinf=0, neginf=0)
     moved = np.repeat(params[:, :, None], len(damping), 2)
     moved[..., free] -= np.linalg.solve(system, pull[:, :, None, :, None])[..., 0] / scale[:, :, None]

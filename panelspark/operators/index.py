@@ -56,6 +56,10 @@ class PanelIndex:
             return self
         return BlockedIndex(self.keys, self.period, self.tiebreak)
 
+    def set_apart_oversized(self, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of series that fit in a task, and those of the others or None if there are none."""
+        return df, None
+
     def colocate(self, df: DataFrame) -> DataFrame:
         """Shuffle once by series. Later windows and aggregates, also of finer series, reuse the layout."""
         return df.repartition(task_count(df.sparkSession), *self.keys) if self.keys else df
@@ -122,6 +126,9 @@ class BlockedIndex(PanelIndex):
     def _in_blocks(self, df: DataFrame) -> DataFrame:
         return df.withColumn("_block", F.floor(F.col(self.order[-1]) / skew.TASK_ROWS))
 
+    def set_apart_oversized(self, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        return skew.split_by_size(df, self.keys)
+
     def colocate(self, df: DataFrame) -> DataFrame:
         return df
 

@@ -150,16 +150,10 @@ def with_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, probabilities: Mapping[str, float], count: str
 ) -> DataFrame:
     """Like ``with_sorted_quantiles``, but the rows of hot groups are neither sorted nor shuffled."""
-    keys = list(keys)
-    hot = skew.hot_keys(df, keys)
+    ordinary, hot = skew.split_by_size(df, keys)
+    ordinary = with_sorted_quantiles(ordinary, keys, value, probabilities, count)
     if hot is None:
-        return with_sorted_quantiles(df, keys, value, probabilities, count)
-    if not keys:
-        one_group = checkpoint(df.withColumn("_group", F.lit(0)))
-        return with_quantiles(one_group, ["_group"], value, probabilities, count).drop("_group")
-    hot_rows = df.join(F.broadcast(hot), keys, "left_semi")
-    per_hot_key = describe_large_groups(hot_rows, keys, value, probabilities)
-    per_hot_key = per_hot_key.select(*keys, F.col("n").alias(count), *[column(name) for name in probabilities])
-    large = hot_rows.join(F.broadcast(per_hot_key), keys, "left")
-    ordinary = with_sorted_quantiles(df.join(F.broadcast(hot), keys, "left_anti"), keys, value, probabilities, count)
-    return ordinary.unionByName(large.withColumn(count, F.coalesce(column(count), F.lit(0))))
+        return ordinary
+    per_key = describe_large_groups(hot, keys, value, probabilities)
+    per_key = per_key.select(*keys, F.col("n").alias(count), *map(column, probabilities))
+    return ordinary.unionByName(skew.lookup_join(hot, per_key, keys, "left").fillna({count: 0}))

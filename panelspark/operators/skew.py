@@ -33,6 +33,16 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return df.sparkSession.createDataFrame(largest, counts.schema) if largest else None
 
 
+def split_by_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and the rows of hot keys or None if there are none."""
+    hot = hot_keys(df, keys)
+    if hot is None:
+        return df, None
+    if not keys:
+        return df.limit(0), df
+    return df.join(F.broadcast(hot), list(keys), "left_anti"), df.join(F.broadcast(hot), list(keys), "left_semi")
+
+
 def fits_broadcast() -> Column:
     """Aggregate: whether the rows, measured generously by their size as JSON, may be broadcast."""
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)) <= BROADCAST_BYTES
@@ -61,16 +71,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """Inner or left join of many, possibly skewed ``rows`` to a ``lookup`` with few rows per key.
 
     The lookup is computed once and measured. If it is small it is broadcast and ``rows`` are not
-    shuffled at all; otherwise the join is salted.
+    shuffled at all; otherwise the join is salted. Without join columns it must be a single row.
     """
     lookup = checkpoint(lookup)
+    if not on:
+        return attach_single_row(rows, lookup, how)
     if lookup.agg(fits_broadcast()).first()[0]:
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 
 
-def attach_single_row(rows: DataFrame, single: DataFrame) -> DataFrame:
-    """Give every row the columns of a table that has one row; an empty table gives no rows."""
-    packed = single.select(F.struct("*")).scalar()
-    attached = rows.withColumn("_single", packed).where(F.col("_single").isNotNull())
-    return attached.select("*", "_single.*").drop("_single")
+def attach_single_row(rows: DataFrame, single: DataFrame, how: str = "inner") -> DataFrame:
+    """Inner or left join to a table of at most one row, which Spark evaluates once as a scalar subquery."""
+    expand = F.inline if how == "inner" else F.inline_outer
+    return rows.select("*", expand(single.agg(F.collect_list(F.struct("*"))).scalar()))

@@ -188,6 +188,27 @@ def linear_predictions(train: pd.DataFrame, test: pd.DataFrame, features, target
     return y.mean() + (test[varying].to_numpy(float) - x.mean(0)) / x.std(0) @ slopes
 
 
+def _tree_predictions(x: np.ndarray, y: np.ndarray, queries: np.ndarray, depth: float, rng) -> np.ndarray:
+    best, cut = 0.0, None
+    for feature in rng.permutation(x.shape[1]) if depth and len(queries) and np.ptp(y) > 0 else []:
+        order = np.argsort(x[:, feature])
+        values, left = x[order, feature], np.arange(1, len(y))
+        gains = (y - y.mean())[order].cumsum()[:-1] ** 2 / (left * (len(y) - left)) * (np.diff(values) > 0)
+        if gains.max() > best * (1 + 1e-9):
+            best, cut = gains.max(), (feature, values[gains.argmax() :][:2].mean())
+    predictions = np.full(len(queries), y.mean())
+    for side in (np.less_equal, np.greater) if cut else []:
+        rows, asked = side(x[:, cut[0]], cut[1]), side(queries[:, cut[0]], cut[1])
+        predictions[asked] = _tree_predictions(x[rows], y[rows], queries[asked], depth - 1, rng)
+    return predictions
+
+
+def forest_votes(x: np.ndarray, y: np.ndarray, queries: np.ndarray, trees: int, depth: float = math.inf) -> np.ndarray:
+    """Each tree's predictions, from trees grown recursively on resampled rows."""
+    rng = np.random.default_rng(0)
+    return np.array([_tree_predictions(x[i], y[i], queries, depth, rng) for i in rng.integers(len(y), size=(trees, len(y)))])
+
+
 def holdout(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     held_out = rows.year.isin(sorted(set(rows.year))[-3:])
     return rows[~held_out], rows[held_out]

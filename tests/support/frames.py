@@ -1,11 +1,14 @@
 """Comparing results regardless of row order."""
 
-from collections.abc import Sequence
+import io
+import itertools
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def to_pandas(table: DataFrame | pa.Table) -> pd.DataFrame:
@@ -36,3 +39,15 @@ def assert_same_rows(actual, expected, keys: Sequence[str] | None = None, rtol=1
         wrong = _differs(actual[name], expected[name], rtol, atol)
         report = expected.loc[wrong, keys[:3]].assign(expected=expected[name][wrong], actual=actual[name][wrong])
         assert not wrong.any(), f"{name} differs in {wrong.sum()} rows:\n{report.head(8).to_string(float_format=repr)}"
+
+
+def series_frame(spark: SparkSession, values: Iterable, years: Iterable[int] | None = None) -> DataFrame:
+    """A single series with the columns ``year`` (from 2000, unless given) and ``value``."""
+    rows = zip(years or itertools.count(2000), [None if value is None else float(value) for value in values])
+    return spark.createDataFrame(list(rows), "year int, value double")
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
