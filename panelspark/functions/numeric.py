@@ -13,8 +13,8 @@ from panelspark.functions.names import column, quoted
 
 
 def finite(value: Column) -> Column:
-    """``value``, or null if it is infinite or NaN (which Spark orders above infinity)."""
-    return F.when(F.abs(value) < math.inf, value)
+    """``value``, or null if it is infinite or NaN. The remainder keeps finite values, and evaluates them once."""
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def all_present(names: Sequence[str]) -> Column:
@@ -41,6 +41,14 @@ def relative_change(current: Column, previous: Column) -> Column:
     return finite(ratio(current, previous) - 1)
 
 
+def ordinal(major: Column, minor: Column) -> Column:
+    """One exact number that orders like the pair: ``major`` of up to 18 digits, then any 64-bit ``minor``.
+
+    Unlike a struct, it can be binned, and aggregating by it needs no sort.
+    """
+    return major.cast("decimal(18,0)") * F.expr(str(2**64)) + minor.cast("long")
+
+
 def interpolate(x: Column, points: Sequence[tuple[float, float]]) -> Column:
     """The polyline through ``points`` at ``x``, flat beyond both ends."""
     result = F.when(x < points[0][0], points[0][1])

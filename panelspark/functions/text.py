@@ -1,10 +1,10 @@
 """Cleaning of headers and strict conversion of text to numbers."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelspark.functions.numeric import finite
+
 _BLANK = r"\p{IsWhite_Space}"
 # Plain decimal or exponent notation. A bare cast would also accept "NaN", "inf" and "7d".
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
@@ -36,8 +36,9 @@ def normalize_category(category: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite number that the trimmed text spells, else null."""
-    number = F.regexp_extract(text, rf"\A{_BLANK}*+({_NUMBER}){_BLANK}*+\z", 1).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    # Text that does not match is never cast, because a failed cast costs an exception.
+    matches = F.regexp_extract_all(text, F.lit(rf"\A{_BLANK}*+({_NUMBER}){_BLANK}*+\z"))
+    return finite(F.get(matches, 0).cast("double"))
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -46,6 +47,11 @@ def parse_whole_number(text: Column) -> Column:
     return F.when(number % 1 == 0, number.try_cast("int"))
 
 
+def numbers_at(cells: Column, positions: Column) -> Column:
+    """``parse_number`` of the cells at the given places, from 1; null where a place is null or past the end."""
+    return F.transform(positions, lambda position: parse_number(F.try_element_at(cells, position)))
+
+
 def first_position(matches: Column) -> Column:
     """The place, from 1, of the first true element of a boolean array; null if there is none."""
     return F.array_min(F.transform(matches, lambda match, i: F.when(match, i + 1)))

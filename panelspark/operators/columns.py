@@ -40,12 +40,9 @@ def measure_columns(df: DataFrame, prefix: str = "", exclude: Collection[str] =
 
 def null_non_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and infinities into nulls, the only form of missing value that the operators know."""
-    expressions = []
-    for name, kind in df.dtypes:
-        name = quoted(name)
-        floating = kind in ("double", "float")
-        expressions.append(f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" if floating else name)
-    return df.selectExpr(*expressions)
+    # Infinity times 0 is NaN. This compiles to less code than a test would, which counts on wide tables.
+    cleaned = {"double": "nanvl({0} + {0} * 0, NULL) AS {0}", "float": "nanvl({0} + {0} * 0F, NULL) AS {0}"}
+    return df.selectExpr(*[cleaned.get(kind, "{0}").format(quoted(name)) for name, kind in df.dtypes])
 
 
 def coerce_numeric(df: DataFrame, names: Sequence[str]) -> DataFrame:

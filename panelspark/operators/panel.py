@@ -56,10 +56,9 @@ def spread_categories(
     ``columns`` maps categories to column names, and lines of other categories are ignored.
     """
     on = [*index.keys, index.period]
-    wanted = ledger.where(F.col(index.period).isNotNull() & column(amount).isNotNull())
-    sums = [F.sum(F.when(column(category) == value, column(amount))).alias(name) for value, name in columns.items()]
-    wide = wanted.groupBy(*on).agg(*sums)
-    money = wide.schema[-1].dataType
+    per_category = total_by_period(ledger, index.by(category), amount, amount)
+    cells = [F.max(F.when(column(category) == value, column(amount))).alias(name) for value, name in columns.items()]
+    wide, money = per_category.groupBy(*on).agg(*cells), per_category.schema[amount].dataType
     return drivers.join(wide, on, "left").withColumn(total, row_total(columns.values()).cast(money))
 
 

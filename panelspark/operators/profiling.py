@@ -13,8 +13,8 @@ from panelspark.operators.panel import melt, ranked
 from panelspark.operators.quantiles import QUARTILES
 from panelspark.operators.summary import summarize
 
-# Sketch sizes: quantiles err by 0.01% in rank, and distinct counts by about 0.8%.
-QUANTILE_ACCURACY = 10_000
+# Sketch sizes: quantiles err by at most 0.04% in rank, and distinct counts by about 0.8%.
+QUANTILE_ACCURACY = 2500
 _DISTINCT_SKETCH_BITS = 14
 
 

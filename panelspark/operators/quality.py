@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.names import column, named
+from panelspark.functions.names import column, evaluated_once, named
 from panelspark.functions.numeric import mean, variance
 from panelspark.operators import quantiles, skew
 from panelspark.operators.index import PanelIndex
@@ -72,7 +72,7 @@ def absent_periods(period: str) -> Column:
 
 def missing_periods(df: DataFrame, index: PanelIndex) -> DataFrame:
     """One row per series and period that is absent between its first and last."""
-    present = df.select(*index.keys, index.period).distinct()
+    present = index.colocate(df.select(*index.keys, index.period).distinct())
     gaps = summarize(present, index, absent_periods(index.period).alias("absent"))
     return gaps.select(*index.keys, F.explode("absent").alias(index.period))
 
@@ -104,7 +104,8 @@ def outliers(value: str, listing: str | None = None, rule: OutlierRule = Outlier
 def outlying_rows(df: DataFrame, keys: Sequence[str], value: str, rule: OutlierRule = OutlierRule()) -> DataFrame:
     """The rows outside their group's exact fences, with those fences. Groups may be of any size."""
     rows = quantiles.with_quantiles(df, keys, value, {"_q1": 0.25, "_q3": 0.75}, "_values")
-    rows = rows.withColumns(rule.fences(F.col("_q1"), F.col("_q3"), F.col("_values"))).where(_outside(value))
+    fences = rule.fences(F.col("_q1"), F.col("_q3"), F.col("_values"))
+    rows = rows.select("*", evaluated_once(*named(**fences))).where(_outside(value))
     return rows.select(*map(column, df.columns), F.col("low").cast("double"), F.col("high").cast("double"))
 
 

@@ -33,10 +33,12 @@ def _interpolated(n: Column, neighbours: Column, probabilities: Mapping[str, flo
     quantiles = []
     for i, (name, p) in enumerate(probabilities.items()):
         below, above = neighbours[2 * i], neighbours[2 * i + 1]
-        fraction = (n - 1) * p - F.floor((n - 1) * p)
+        digits = -Decimal(str(p)).as_tuple().exponent
+        steps = (n - 1) * round(p * 10**digits) % 10**digits
         if exact:
-            digits = -Decimal(str(p)).as_tuple().exponent
-            fraction = fraction.cast(f"decimal({digits + 1},{digits})")
+            fraction = (steps.cast(f"decimal({digits},0)") * Decimal(1).scaleb(-digits)).cast(f"decimal({digits},{digits})")
+        else:
+            fraction = steps / 10**digits
         quantiles.append((below + fraction * (above - below)).alias(name))
     return quantiles
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.numeric import ordinal
 from panelspark.operators.index import PanelIndex
 from panelspark.operators.quantiles import values_at_ranks
 
@@ -85,9 +86,7 @@ def pooled_folds(df: DataFrame, index: PanelIndex, folds: int = 4) -> DataFrame:
     """
     if index.tiebreak is None:
         raise ValueError("Pooled folds need a tiebreak column to order the rows of a period.")
-    # One exact number that orders rows by period and then by any 64-bit tiebreak.
-    order = F.col(index.period).cast("decimal(10,0)") * F.expr(str(2**64)) + F.col(index.tiebreak)
-    rows = _dated(df, index, folds).withColumn("_order", order)
+    rows = _dated(df, index, folds).withColumn("_order", ordinal(F.col(index.period), F.col(index.tiebreak)))
     found = values_at_ranks(rows, [], "_order", lambda n: [_training_rows(n, k, folds) for k in range(folds + 1)])
     ends = found.where(F.col("n") > folds).first()
     block_end = F.lit(ends["ranked"] if ends else None).cast("array<decimal(38,0)>")

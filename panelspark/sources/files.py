@@ -16,6 +16,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names of the entries in a folder; none if it does not exist."""
     file_system, location = _resolve(spark, path)

@@ -8,28 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.names import evaluated_once, named
+from panelspark.functions.text import parse_number
 from panelspark.operators.panel import latest_versions
 
 ROWS_SCHEMA = "array<struct<date: variant, value: variant>>"
 SERIES_KEYS = ("country", "indicator", "year")
 OK = "ok"
-
-
-def _with_body(responses: DataFrame) -> DataFrame:
-    """Add the payload as a variant, null unless it is well-formed JSON.
-
-    Spark's parser stops after the first value and ignores whatever follows. Parsing the text inside
-    a list that must end with the text's own hash shows that all of it was read.
-    """
-    seal = F.xxhash64("payload")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]")))
-    body = F.when(F.try_variant_get("_body", "$[1]", "bigint") == seal, F.variant_get("_body", "$[0]", "variant"))
-    return responses.withColumn("_body", wrapped).withColumn("_body", body)
+_ROWS_PATH = "$[0][1]"
 
 
 def _observation(row: Column, offset: Column) -> Column:
     """A row's place, year and value; null for a row without a date. A bad date gives a null year."""
-    date, value = F.to_json(row["date"]), F.to_json(row["value"]).try_cast("double")
+    date, value = F.to_json(row["date"]), parse_number(F.to_json(row["value"]))
     year = F.regexp_extract(date, r'\A"?([0-9]{1,4})"?\z', 1).try_cast("int")
     return F.when(date != "null", F.struct(*named(position=offset + 1, year=year, value=value)))
 
@@ -39,18 +29,21 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     The status is the first that applies of http_error, not_json, bad_shape and bad_date.
     """
-    body, rows, found = F.col("_body"), F.col("_rows"), F.col("_found")
-    no_rows = F.is_variant_null(F.try_variant_get(body, "$[1]", "variant"))
+    # Spark's parser stops after the first value and ignores whatever follows. Parsing the payload inside
+    # a list that must end with the payload's own hash shows that all of it was read.
+    seal, rows, found = F.xxhash64("payload"), F.col("_rows"), F.col("_found")
+    sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]")))
+    no_rows = F.when(F.is_variant_null(F.try_variant_get("_sealed", _ROWS_PATH, "variant")), F.array())
     status = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") >= 400), "http_error")
-        .when(body.isNull(), "not_json")
+        .when(~F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal), "not_json")
         .when(rows.isNull() | F.exists(rows, lambda row: row.isNull()), "bad_shape")
         .when(F.exists(found, lambda observation: observation["year"].isNull()), "bad_date")
         .otherwise(OK)
     )
     parsed = (
-        _with_body(responses)
-        .withColumn("_rows", F.when(no_rows, F.array()).otherwise(F.try_variant_get(body, "$[1]", ROWS_SCHEMA)))
+        responses.withColumn("_sealed", sealed)
+        .withColumn("_rows", F.coalesce(F.try_variant_get("_sealed", _ROWS_PATH, ROWS_SCHEMA), no_rows))
         .withColumn("_found", F.array_compact(F.transform(rows, _observation)))
     )
     outcome = evaluated_once(*named(status=status, observations=F.when(status == OK, found)))
@@ -67,10 +60,13 @@ def observations(parsed: DataFrame) -> DataFrame:
     return parsed.select("response_id", "country", "indicator", "fetched_at", F.inline("observations"))
 
 
+def newest(observed: DataFrame) -> DataFrame:
+    """The last fetched of the ``observations`` of each country, indicator and year, even if its value is null."""
+    return latest_versions(observed, SERIES_KEYS, ["fetched_at", "response_id", "position"])
+
+
 def latest_values(parsed: DataFrame) -> DataFrame:
-    """The newest observation of each country, indicator and year, even if its value is null."""
-    newest = latest_versions(observations(parsed), SERIES_KEYS, ["fetched_at", "response_id", "position"])
-    return newest.select(*SERIES_KEYS, "value", "response_id")
+    return newest(observations(parsed)).select(*SERIES_KEYS, "value", "response_id")
 
 
 def indicator_series(parsed: DataFrame, indicator: str, first_year: int, last_year: int, name: str) -> DataFrame:

@@ -16,9 +16,10 @@ _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 _NULL_MARKER = chr(0xFFFF)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
+def write_parquet(df: DataFrame, path: str, **options) -> None:
     """Write a table in place of any earlier or half-written one, and mark it as complete."""
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
+    writer = df.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, mode="overwrite")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

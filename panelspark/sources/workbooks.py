@@ -14,6 +14,7 @@ from panelspark.functions.names import evaluated_once, named
 from panelspark.functions.numeric import all_present
 from panelspark.functions.text import (
     normalize_header,
+    numbers_at,
     parse_number,
     parse_whole_number,
     position_of,
@@ -119,8 +120,9 @@ def _rows_of_drivers(sheets: DataFrame, year_column: Column) -> DataFrame:
     """One row per data row, with a column for each driver; it is null where the header is absent."""
     columns = F.transform(F.lit(list(DRIVER_HEADERS.values())), lambda header: position_of(F.col("headers"), header))
     rows = sheets.withColumns({"columns": columns, "year_column": year_column}).select("*", F.inline("rows"))
+    rows = rows.withColumn("values", numbers_at(F.col("cells"), F.col("columns")))
     year = parse_whole_number(_cell("year_column")).alias("year")
-    values = [parse_number(_cell(F.col("columns")[i])).alias(name) for i, name in enumerate(DRIVER_HEADERS)]
+    values = [F.col("values")[i].alias(name) for i, name in enumerate(DRIVER_HEADERS)]
     return rows.select(*_IDS, "received_at", "sheet_row", year, *values)
 
 

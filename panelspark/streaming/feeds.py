@@ -8,11 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from panelspark.sources.files import is_file
+from panelspark.sources.files import file_bytes, is_file
 from panelspark.sources.outputs import OutputFolder, is_complete, write_parquet
 from panelspark.sources.tables import SCHEMAS, read_table, table_path
 
 MAX_FILES_PER_BATCH = 10_000
+MIN_PART_BYTES = 1 << 20
+
+
+def _split_file(table: DataFrame, size: int, folder: str, batches: int) -> None:
+    """Copy a file into enough parts for every batch to occupy the cores, in order and without a shuffle."""
+    per_batch = min(math.ceil(size / batches / MIN_PART_BYTES), table.sparkSession.sparkContext.defaultParallelism)
+    write_parquet(table, folder, maxRecordsPerFile=math.ceil(table.count() / (batches * per_batch)))
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, output: OutputFolder, batches: int) -> DataFrame:
@@ -23,13 +30,13 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, output: Out
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
-    folder, table = table_path(data_dir, name), read_table(spark, data_dir, name)
-    files = len(table.inputFiles())
-    if is_file(spark, folder):
-        folder, files = output.path(f"{name}_parts"), batches
+    folder = path = table_path(data_dir, name)
+    if is_file(spark, path):
+        folder = output.path(f"{name}_parts")
         if not is_complete(spark, folder):
-            write_parquet(table.repartition(files), folder)
-    per_batch = min(max(math.ceil(files / batches), 1), MAX_FILES_PER_BATCH)
+            _split_file(read_table(spark, data_dir, name), file_bytes(spark, path), folder, batches)
+    files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
+    per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 

@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from panelspark.domain import TOTAL
 from panelspark.functions.names import named
-from panelspark.functions.numeric import all_present
+from panelspark.functions.numeric import all_present, ordinal
 from panelspark.operators import quality
 from panelspark.operators.columns import complete_cases
 from panelspark.operators.panel import latest_versions, total_by_period
-from panelspark.plans.inputs import CATEGORY_SERIES, COVERAGE_VERSION, FUND_SERIES, clean_lines
+from panelspark.plans.inputs import CATEGORY_SERIES, FUND_SERIES, clean_lines
 from panelspark.runtime import cached, concurrently, task_count
 from panelspark.sources import indicators, workbooks
 from panelspark.sources.keyed_table import KeyedTable
@@ -37,6 +37,11 @@ def _stored_aggregate(
     return LiveTable([batch_writer(aggregate, output, name, partial(_apply_updates, table)), *also], table.read)
 
 
+def _write_with_rejects(table: KeyedTable, rows: DataFrame, rejects: DataFrame, quarantine: str, batch: int) -> None:
+    writes = [partial(table.upsert, rows, batch), partial(write_parquet, rejects, f"{quarantine}/batch={batch}")]
+    concurrently(rows.sparkSession, writes)
+
+
 def category_totals(lines: DataFrame, output: OutputFolder) -> LiveTable:
     """Spending per fund, year and category. Lines without a year or an amount go to ``rejected_lines``."""
     keys = ("fund_id", "year", "category")
@@ -47,10 +52,23 @@ def category_totals(lines: DataFrame, output: OutputFolder) -> LiveTable:
 
 
 def indicator_values(responses: DataFrame, output: OutputFolder) -> LiveTable:
-    """The newest value per country, indicator and year. Invalid responses go to ``rejected_responses``."""
-    parsed = indicators.parse_responses(responses)
-    quarantine = append_writer(indicators.rejected(parsed), output, "rejected_responses")
-    return _stored_aggregate(indicators.latest_values(parsed), indicators.SERIES_KEYS, output, "values", quarantine)
+    """The newest value per country, indicator and year. Invalid responses go to ``rejected_responses``.
+
+    One handler feeds both tables, so that each payload is parsed once.
+    """
+    schema = indicators.observations(indicators.parse_responses(responses)).schema
+    table = KeyedTable(output.spark, output.path("values"), indicators.SERIES_KEYS, schema)
+
+    def merge(arrived: DataFrame, batch: int) -> None:
+        with cached(indicators.parse_responses(arrived)) as parsed:
+            offered = indicators.observations(parsed)
+            newest = indicators.newest(offered.unionByName(table.read(matching=offered)))
+            _write_with_rejects(table, newest, indicators.rejected(parsed), output.path("rejected_responses"), batch)
+
+    def current() -> DataFrame:
+        return table.read().select(*indicators.SERIES_KEYS, "value", "response_id")
+
+    return LiveTable([batch_writer(responses, output, "values", merge)], current)
 
 
 def joined_dataset(lines: DataFrame, coverage: DataFrame, output: OutputFolder) -> LiveTable:
@@ -59,13 +77,15 @@ def joined_dataset(lines: DataFrame, coverage: DataFrame, output: OutputFolder)
     A stream-to-stream join would have to keep every line for ever, as the sides may be years apart.
     Aggregating their union keeps one row per fund and year instead.
     """
-    keys = ("fund_id", "year")
-    version = F.struct(*COVERAGE_VERSION, "insured", "beneficiaries").alias("coverage")
-    drivers = complete_cases(coverage, ["year"]).select(*keys, version)
+    keys, copied = ("fund_id", "year"), ("row_id", "insured", "beneficiaries")
+    received = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("received_at"))
+    drivers = complete_cases(coverage, ["year"]).select(*keys, *copied, ordinal(received, F.col("row_id")).alias("version"))
     arrivals = clean_lines(lines).select(*keys, "amount").unionByName(drivers, allowMissingColumns=True)
-    merged = arrivals.groupBy(*keys).agg(F.sum("amount").alias(TOTAL), F.max("coverage").alias("coverage"))
-    waiting = F.when(F.col("coverage").isNull(), "no_drivers").when(F.col(TOTAL).isNull(), "no_spending")
-    dataset = merged.select(*keys, waiting.otherwise("joined").alias("state"), TOTAL, "coverage.*").drop("received_at")
+    merged = arrivals.groupBy(*keys).agg(
+        F.sum("amount").alias(TOTAL), *[F.max_by(name, "version").alias(name) for name in copied]
+    )
+    waiting = F.when(F.col("row_id").isNull(), "no_drivers").when(F.col(TOTAL).isNull(), "no_spending")
+    dataset = merged.select(*keys, waiting.otherwise("joined").alias("state"), TOTAL, *copied)
     return _stored_aggregate(dataset, keys, output, "dataset")
 
 
@@ -108,11 +128,8 @@ def workbook_totals(arrivals: DataFrame, output: OutputFolder) -> LiveTable:
             newer = latest_versions(offered.unionByName(stored), ["fund_id"], version).where(~F.col("stored"))
             totals = total_by_period(workbooks.ledger(opened), workbooks.WORKBOOK_YEARS, TOTAL)
             unreadable = workbooks.rejected(opened.where(~readable), workbooks.intake_problem())
-            writes = [
-                partial(table.upsert, newer.join(totals, "workbook_id", "left"), batch),
-                partial(write_parquet, unreadable, output.path(f"rejected_workbooks/batch={batch}")),
-            ]
-            concurrently(files.sparkSession, writes)
+            replacements = newer.join(totals, "workbook_id", "left")
+            _write_with_rejects(table, replacements, unreadable, output.path("rejected_workbooks"), batch)
 
     def current() -> DataFrame:
         return complete_cases(table.read(), ["year"]).drop("received_at")
