@@ -47,7 +47,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(job).parameters
     defaults = {name: option.default for name, option in parameters.items() if option.kind is option.KEYWORD_ONLY}
     if args.command == "describe":
-        print(inspect.getdoc(job), *[f"  --set {name}={json.dumps(value)}" for name, value in defaults.items()], sep="\n")
+        print(inspect.getdoc(job))
+        for name, value in defaults.items():
+            print(f"  --set {name}={json.dumps(value)}")
         return
     options = dict(args.set)
     if unknown := sorted(set(options) - set(defaults)):

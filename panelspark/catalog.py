@@ -14,7 +14,8 @@ from panelspark.streaming import jobs as streaming_jobs
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that start with the parameters ``spark`` and ``data_dir``."""
-    batch = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    batch = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in (*batch, streaming_jobs)

@@ -1,4 +1,4 @@
-"""Safe use of column names, which may hold accents, spaces and dots when they come from files."""
+"""Referring to columns and naming expressions. Names from files may hold accents, spaces and dots."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

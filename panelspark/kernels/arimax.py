@@ -6,6 +6,8 @@ The errors are not assumed stationary, so the first two rows only start the recu
 """
 
 import itertools
+from collections import namedtuple
+from functools import partial
 
 import numpy as np
 
@@ -18,7 +20,12 @@ ARIMAX_FIELDS = """slopes array<double>, phi double, theta double, sigma2 double
     errors array<double>"""
 VARIANCE_TEST_FIELDS = "p_value double"
 
-_STARTING_PHIS = np.linspace(-1.4, 1.4, 9)
+_LIMITS = np.array([np.inf, 1])
+_VALLEY_OFFSETS = (0.05, 0.25, 0.55, 0.9, 1.3, 1.75, 2.3)
+# An innovation variance this small, relative to the response's changes, is rounding noise.
+_PERFECT_FIT = 1e-22
+
+_Profile = namedtuple("_Profile", "errors log_determinant variances slopes slope_units")
 
 
 def _whiten(z, theta):
@@ -33,16 +40,49 @@ def _whiten(z, theta):
     return q / np.sqrt(sums[..., :-2] * sums[..., 1:-1]), sums[..., 1:] / sums[..., :-1]
 
 
-def _best_of_three_regions(residuals, rows):
-    """The likelihood of a short series often peaks at either end of theta's range and again between them."""
-    descents = []
-    for thetas in ([-1.0], np.linspace(-0.75, 0.75, 5), [1.0]):
-        grids = [np.array([[(phi, theta) for phi in _STARTING_PHIS]]) for theta in thetas]
-        starts = np.stack([best_candidate(residuals, grid, rows)[0] for grid in grids], 1)
-        descents.append(minimize(residuals, starts, len(rows), [-np.inf, -1], [np.inf, 1], 25, tolerance=1e-7))
-    params, converged = (np.stack(part, 1) for part in zip(*descents))
-    best = sum_of_squares(residuals(params, rows)).argmin(1)
-    return params[rows, best], converged[rows, best]
+def _innovations(columns, observed, params):
+    """Filter and whiten [series, candidate, column, time] by each candidate's ``phi`` and ``theta``."""
+    white, variances = _whiten(columns[..., 1:] - params[..., 0, None, None] * columns[..., :-1], params[..., 1:2])
+    log_determinant = (np.log(variances[:, :, 0, :-1]) * observed[:, None]).sum(2)
+    return white * observed[:, None, None], log_determinant, variances[:, :, 0]
+
+
+def _profile(changes, observed, params):
+    """The best slopes for given ``phi`` and ``theta``, by generalized least squares. Redundant ones are 0."""
+    white, log_determinant, variances = _innovations(changes[:, None], observed, params)
+    corr, norms = standardized(white @ white.mT)
+    swept, kept = sweep_regressors(corr)
+    slope_units = kept / norms[..., :-1]
+    slopes = swept[..., -1, :-1] * norms[..., -1:] * slope_units
+    errors = white[..., -1, :] - apply(white[..., :-1, :].mT, slopes)
+    return _Profile(errors, log_determinant, variances, slopes, slope_units)
+
+
+def _log_likelihood(changes, observed, candidates):
+    """At candidates that list the slopes, ``phi``, ``theta`` and ``sigma2``."""
+    slopes, params, sigma2 = candidates[..., :-3], candidates[..., -3:-1], candidates[..., -1]
+    error_changes = changes[:, None, -1] - slopes @ changes[:, :-1]
+    white, log_determinant, _ = _innovations(error_changes[:, :, None], observed, params)
+    n = observed.sum(1, keepdims=True)
+    return -(n * np.log(2 * np.pi * sigma2) + log_determinant + sum_of_squares(white[:, :, 0]) / sigma2) / 2
+
+
+def _best_of_all_regions(residuals, series):
+    """Descend from the best grid point of each region in which the likelihood of a short series tends to peak.
+
+    Those are either end of theta's range and the part between, each on both sides of the valley
+    ``phi = -theta``, where the two terms cancel.
+    """
+    rows, starts = np.arange(series), []
+    for thetas, side in itertools.product(([-1.0], [-0.7, -0.25, 0.25, 0.7], [1.0]), (-1, 1)):
+        grid = np.array([(side * offset - theta, theta) for theta in thetas for offset in _VALLEY_OFFSETS])
+        starts.append(best_candidate(residuals, grid[None, np.abs(grid[:, 0]) < 1.7], rows)[0])
+    starts = np.concatenate(starts)[:, None]
+    params, converged = minimize(
+        lambda params, descents: residuals(params, descents % series), starts, len(starts), -_LIMITS, _LIMITS, 25, 1e-7
+    )
+    best = sum_of_squares(residuals(params.reshape(-1, series, 2).swapaxes(0, 1), rows)).argmin(1) * series + rows
+    return params[best], converged[best]
 
 
 def _standard_errors(log_likelihood, estimates, units):
@@ -62,65 +102,48 @@ def _standard_errors(log_likelihood, estimates, units):
 
 
 def fit_arimax(table, *, inference):
-    """Fit tables shaped [series, time, column], the response last. A perfect fit has no maximum and gives NaN."""
+    """Fit tables shaped [series, time, column], the response last. A perfect fit has no maximum and gives NaN.
+
+    ``last_error``, ``next_change`` and ``next_variance`` are the state that a forecast starts from: the
+    last regression error, its expected next difference, and that one's variance in units of ``sigma2``.
+    """
     everyone, n = np.arange(len(table)), np.isfinite(table[:, :, 0]).sum(1) - 2
     changes = np.nan_to_num(np.diff(table, axis=1)).mT
     scale = binary_scale(changes, 2)
-    changes = changes / scale
+    changes, x_scale, y_scale = changes / scale, scale[:, :-1, 0], scale[:, -1, 0]
     observed = np.arange(changes.shape[2] - 1) < n[:, None]
 
-    def whitened(columns, params, rows):
-        z = columns[..., 1:] - params[..., 0, None, None] * columns[..., :-1]
-        white, variances = _whiten(z, params[..., 1:2])
-        log_variances = (np.log(variances[:, :, 0, :-1]) * observed[rows, None]).sum(2)
-        return white * observed[rows, None, None], log_variances, variances[:, :, 0]
-
-    def profile(params, rows):
-        """The best slopes for given ``phi`` and ``theta``, by generalized least squares."""
-        white, log_variances, variances = whitened(changes[rows, None], params, rows)
-        corr, norms = standardized(white @ white.mT)
-        swept, kept = sweep_regressors(corr)
-        slopes = swept[..., -1, :-1] * kept * norms[..., -1:] / norms[..., :-1]
-        errors = white[..., -1, :] - apply(white[..., :-1, :].mT, slopes)
-        return errors, log_variances, variances, slopes, kept / norms[..., :-1]
-
     def residuals(params, rows):
-        errors, log_variances, *_ = profile(params, rows)
-        return errors * np.exp(log_variances / (2 * n[rows, None]))[..., None]
-
-    params, converged = _best_of_three_regions(residuals, everyone)
-    errors, log_variances, variances, slopes, reach = (part[:, 0] for part in profile(params[:, None], everyone))
-    sigma2 = (errors**2).sum(1) / n
-    sigma2 = np.where(sigma2 > 1e-22, sigma2, np.nan)
-    (phi, theta), y_scale = params.T, scale[:, -1, 0]
-    unscale = np.column_stack([y_scale[:, None] / scale[:, :-1, 0], np.ones_like(params), y_scale**2])
-
-    def error_changes(candidate_slopes):
-        return changes[:, None, -1] - candidate_slopes @ changes[:, :-1]
-
-    def log_likelihood(candidates):
-        white, logs, _ = whitened(error_changes(candidates[..., :-3])[:, :, None], candidates[..., -3:-1], everyone)
-        variance = candidates[..., -1]
-        return -(n[:, None] * np.log(2 * np.pi * variance) + logs + (white[:, :, 0] ** 2).sum(2) / variance) / 2
-
-    estimates = np.column_stack([slopes, params, sigma2])
-    units = 1e-3 * np.column_stack([reach * np.sqrt(sigma2)[:, None], np.full_like(params, 0.1), sigma2])
-    std_error = _standard_errors(log_likelihood, estimates, units) if inference else np.nan * estimates
-    last_change = error_changes(slopes[:, None])[everyone, 0, n]
-    last_shock = errors[everyone, n - 1] / np.sqrt(variances[everyone, n - 1])
-    last_row, slopes = table[everyone, n + 1], slopes * unscale[:, :-3]
+        """Their sum of squares falls as the likelihood, with slopes and variance profiled out, rises."""
+        fit = _profile(changes[rows], observed[rows], params)
+        return fit.errors * np.exp(fit.log_determinant / (2 * n[rows, None]))[..., None]
+
+    params, converged = _best_of_all_regions(residuals, len(table))
+    phi, theta = params.T
+    fit = _Profile(*(part[:, 0] for part in _profile(changes, observed, params[:, None])))
+    sigma2 = sum_of_squares(fit.errors) / n
+    sigma2 = np.where(sigma2 > _PERFECT_FIT, sigma2, np.nan)
+
+    estimates, likelihood = np.column_stack([fit.slopes, params, sigma2]), partial(_log_likelihood, changes, observed)
+    nudges = 1e-3 * np.column_stack([fit.slope_units * np.sqrt(sigma2)[:, None], np.full_like(params, 0.1), sigma2])
+    std_error = _standard_errors(likelihood, estimates, nudges) if inference else np.full_like(estimates, np.nan)
+
+    slope_scale = y_scale[:, None] / x_scale
+    last_row, last_changes = table[everyone, n + 1], changes[everyone, :, n]
+    last_change = last_changes[:, -1] - (last_changes[:, :-1] * fit.slopes).sum(1)
+    last_shock = fit.errors[everyone, n - 1] / np.sqrt(fit.variances[everyone, n - 1])
     return {
-        "slopes": slopes,
+        "slopes": fit.slopes * slope_scale,
         "phi": phi,
         "theta": theta,
         "sigma2": sigma2 * y_scale**2,
-        "log_likelihood": log_likelihood(estimates[:, None])[:, 0] - n * np.log(y_scale),
+        "log_likelihood": likelihood(estimates[:, None])[:, 0] - n * np.log(y_scale),
         "converged": converged,
-        "std_error": std_error * unscale,
-        "last_error": last_row[:, -1] - (last_row[:, :-1] * slopes).sum(1),
+        "std_error": std_error * np.column_stack([slope_scale, np.ones_like(params), y_scale**2]),
+        "last_error": last_row[:, -1] - (last_row[:, :-1] * fit.slopes * slope_scale).sum(1),
         "next_change": (phi * last_change + theta * last_shock) * y_scale,
-        "next_variance": variances[everyone, n],
-        "errors": np.where(observed, errors / np.sqrt(sigma2)[:, None], np.nan),
+        "next_variance": fit.variances[everyone, n],
+        "errors": np.where(observed, fit.errors / np.sqrt(sigma2)[:, None], np.nan),
     }
 
 

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Kernel = Callable[..., dict[str, np.ndarray]]
+
 # List cells that a kernel gets at once. Kernels multiply this by their candidates and columns.
 CHUNK_CELLS = 8192
 
@@ -42,7 +44,7 @@ def _chunks(lengths: np.ndarray) -> Iterator[np.ndarray]:
         longest_first = longest_first[size:]
 
 
-def kernel_column(kernel: Callable[..., dict[str, np.ndarray]], fields: str, *inputs: Column | str, **options) -> Column:
+def kernel_column(kernel: Kernel, fields: str, *inputs: Column | str, **options) -> Column:
     """Call ``kernel(*inputs, **options)`` on batches of rows. Its results form a struct of ``fields``.
 
     The first input must be an array column.

@@ -9,7 +9,7 @@ import numpy as np
 from panelspark.kernels.linalg import apply, standardized
 
 _NUDGE = 1e-6
-_DAMPING = np.array([1e-11, 1e-3, 0.1, 1.0, 30.0])
+_DAMPING = np.array([1e-11, 0.02, 0.7, 20.0])
 
 
 def sum_of_squares(errors):
@@ -56,6 +56,9 @@ def minimize(residuals, starts, series, lower, upper, max_iterations=50, toleran
         if not len(rows):
             break
         steps = damped_steps(residuals, params[rows, None], rows, lower[rows, None], upper[rows, None])
+        # With large residuals the undamped step often falls short, so a longer one competes too.
+        longer = np.clip(params[rows] + 3 * (steps[:, 0] - params[rows]), lower[rows], upper[rows])
+        steps = np.concatenate([steps, longer[:, None]], 1)
         stepped, stepped_loss = best_candidate(residuals, steps, rows)
         improved = stepped_loss < loss[rows] * (1 - tolerance)
         rows = rows[improved]

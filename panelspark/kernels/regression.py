@@ -66,6 +66,14 @@ def _smallest_norm_projection(free_directions, identified):
     return np.eye(overlap.shape[1]) - overlap * ~identified[:, None, :]
 
 
+def _condition_number(mean, cov, inverse_gram):
+    """Of the unscaled design. The smallest singular value comes from the inverse, where rounding spares it."""
+    ones_and_means = np.concatenate([np.ones((len(mean), 1)), mean], 1)
+    gram = np.pad(cov, ((0, 0), (1, 0), (1, 0))) + ones_and_means[:, :, None] * ones_and_means[:, None]
+    largest = [np.linalg.eigvalsh(np.nan_to_num(matrix, posinf=0, neginf=0))[:, -1] for matrix in (gram, inverse_gram)]
+    return np.sqrt(largest[0] * largest[1])
+
+
 def ordinary_least_squares(mean, cov, n, *, level):
     """Fit with intercept and classical inference.
 
@@ -83,17 +91,13 @@ def ordinary_least_squares(mean, cov, n, *, level):
     unscale = _intercept_and_slopes(x_mean, x_scale)
     on_kept = swept[:, :-1, :-1] * kept[:, :, None]
     scaled_slopes = swept[:, :-1, -1] * kept * y_scale
+    # Each regressor left out, minus its expression in the kept ones, is a direction that changes no fitted value.
     free_directions = unscale[:, :, 1:] @ ((np.eye(kept.shape[1]) - on_kept) * ~kept[:, None, :])
     to_estimate = _smallest_norm_projection(free_directions, np.isfinite(vif)) @ unscale
     estimate = apply(to_estimate, np.concatenate([mean[:, -1:], scaled_slopes], 1))
     inverse_gram = to_estimate @ _bordered(-on_kept * kept[:, None, :]) @ to_estimate.mT
     std_error = np.sqrt(error_variance * diagonal(inverse_gram))
 
-    # The smallest singular value comes from the inverse, where it is not lost to rounding.
-    ones_and_means = np.concatenate([np.ones((len(n), 1)), x_mean], 1)
-    gram = np.pad(cov[:, :-1, :-1], ((0, 0), (1, 0), (1, 0))) + ones_and_means[:, :, None] * ones_and_means[:, None]
-    largest = [np.linalg.eigvalsh(np.nan_to_num(m, posinf=0, neginf=0))[:, -1] for m in (gram, inverse_gram)]
-
     f_statistic = (1 - unexplained) / (rank - 1) / (unexplained / (n - rank))
     inverse_corr = pseudo_inverse(corr[:, :-1, :-1])
     return {
@@ -102,7 +106,7 @@ def ordinary_least_squares(mean, cov, n, *, level):
         "unexplained": np.where(cov[:, -1, -1] > 0, unexplained, np.nan),
         "f_statistic": f_statistic,
         "f_p": np.where(cov[:, -1, -1] > 0, f_tail(f_statistic, rank - 1, n - rank), np.nan),
-        "condition_number": np.where(kept.all(1), np.sqrt(largest[0] * largest[1]), np.inf),
+        "condition_number": np.where(kept.all(1), _condition_number(x_mean, cov[:, :-1, :-1], inverse_gram), np.inf),
         "t_critical": t_critical(n - rank, level),
         "slopes": scaled_slopes / x_scale,
         "estimate": estimate,

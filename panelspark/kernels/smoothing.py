@@ -58,6 +58,20 @@ def _weight_grids(seasonal):
     return [[(alpha, 0, 0) for alpha in half] for half in (tenths[:6], tenths[6:])] + [adaptive]
 
 
+def _best_start(residuals, weights, neutral, max_states):
+    """The best of each series' candidate ``weights``, together with the states that suit it.
+
+    Additive errors are linear in the states, so one undamped step from ``neutral`` finds them exactly.
+    """
+    rows = np.arange(len(weights))
+    guess, lower, upper = (
+        np.concatenate([weights, np.repeat(states[:, None], weights.shape[1], 1)], 2)
+        for states in (neutral, -max_states, max_states)
+    )
+    solved = damped_steps(residuals, guess, rows, lower, upper, damping=[1e-11])
+    return best_candidate(residuals, np.concatenate([guess[:, -1:], solved], 1), rows)[0]
+
+
 def fit_smoothing(y, slots, trend_form, season_form, *, season_length, steps):
     """Fit and forecast each series in its own form. ``slots`` give each value's place in the season."""
     everyone, n = np.arange(len(y)), np.isfinite(y).sum(1)
@@ -73,29 +87,19 @@ def fit_smoothing(y, slots, trend_form, season_form, *, season_length, steps):
         predictions *= np.isfinite(values)[:, None]
         return predictions
 
-    always, has_trend, has_season = np.ones(len(y), bool), trend_form != ABSENT, season_form != ABSENT
-    free_weights = np.column_stack([always, has_trend, has_season])
-    state_limit = np.where(np.column_stack([always, has_trend, *[has_season] * season_length]), np.inf, 0)
-    first_level = np.nanmean(y[:, :season_length], 1)
-    neutral = np.column_stack(
-        [first_level, trend_form == MULTIPLICATIVE, *[season_form == MULTIPLICATIVE] * season_length]
-    )
-
-    def joined(weights, states):
-        return np.concatenate([weights, np.repeat(states[:, None], weights.shape[1], 1)], 2)
+    # An absent component has its weight and states pinned to 0. A factor starts from 1, and a term from 0.
+    level_form = np.full(len(y), ADDITIVE)
+    state_forms = np.column_stack([level_form, trend_form, *[season_form] * season_length])
+    max_weights = np.column_stack([level_form, trend_form, season_form]) != ABSENT
+    max_states, is_factor = np.where(state_forms == ABSENT, 0, np.inf), state_forms == MULTIPLICATIVE
+    neutral = np.column_stack([np.nanmean(y[:, :season_length], 1), is_factor[:, 1:]])
 
-    # Additive errors are linear in the states, so one undamped step finds the best states for given weights.
-    starts = []
-    for grid in _weight_grids(season_length > 1):
-        weights = np.array(grid) * free_weights[:, None]
-        guess, lower, upper = (joined(weights, states) for states in (neutral, -state_limit, state_limit))
-        solved = damped_steps(residuals, guess, everyone, lower, upper, damping=[1e-11])
-        starts.append(best_candidate(residuals, np.concatenate([guess[:, -1:], solved], 1), everyone)[0])
-    lower, upper = np.column_stack([0 * free_weights, -state_limit]), np.column_stack([free_weights, state_limit])
-    params, converged = minimize(residuals, np.stack(starts, 1), len(y), lower, upper, 30, tolerance=1e-6)
+    grids = [np.array(grid) * max_weights[:, None] for grid in _weight_grids(season_length > 1)]
+    starts = np.stack([_best_start(residuals, weights, neutral, max_states) for weights in grids], 1)
+    lower, upper = np.column_stack([0 * max_weights, -max_states]), np.column_stack([max_weights, max_states])
+    params, converged = minimize(residuals, starts, len(y), lower, upper, max_iterations=30, tolerance=1e-6)
 
     predictions = _predict(params[:, None], y, slots, trend_form, season_form)[:, 0]
-    is_factor = np.column_stack([~always, neutral[:, 1:] == 1])
     alpha = params[:, 0]
     return {
         "forecast": np.take_along_axis(predictions, n[:, None] + np.arange(steps), 1) * scale,

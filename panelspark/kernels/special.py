@@ -4,13 +4,13 @@ import math
 
 import numpy as np
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
 # Beyond this many degrees of freedom the distributions no longer change, but log-gamma loses digits.
 _MAX_DEGREES = 1e8
 
 
 def _log_beta(a, b):
-    return _log_gamma(a) + _log_gamma(b) - _log_gamma(a + b)
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    return log_gamma(a) + log_gamma(b) - log_gamma(a + b)
 
 
 def _incomplete_beta(a, b, x, rest):

@@ -1,6 +1,7 @@
 """Unpacking the cells of an XLSX file as text. What they mean is decided in Spark."""
 
 import io
+import lzma
 import posixpath
 import zipfile
 import zlib
@@ -16,7 +17,8 @@ _ROWS = pa.list_(pa.struct({"sheet_row": pa.int32(), "cells": _TEXTS}))
 _SHEETS = pa.list_(pa.struct({"name": pa.string(), "headers": _TEXTS, "rows": _ROWS}))
 _TEXT_CELLS = ("s", "inlineStr", "str")
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, RuntimeError, LookupError, ValueError)
+_ZIP_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError)
+_XML_DAMAGE = (ElementTree.ParseError, LookupError, ValueError)
 
 
 def _namespace(element) -> str:
@@ -93,7 +95,7 @@ def read_sheets(content: bytes | None) -> list[tuple] | None:
                 (link,) = [value for name, value in sheet.items() if name.endswith("}id")]
                 sheets.append(_sheet(sheet.attrib["name"], archive.read(parts[link]), strings))
             return sheets or None
-    except _DAMAGE:
+    except (*_ZIP_DAMAGE, *_XML_DAMAGE):
         return None
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DecimalType, NumericType
 
 from panelspark.functions.names import column, quoted
 from panelspark.functions.numeric import all_present
@@ -38,6 +38,10 @@ def measure_columns(df: DataFrame, prefix: str = "", exclude: Collection[str] =
     ]
 
 
+def is_decimal(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, DecimalType)
+
+
 def null_non_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and infinities into nulls, the only form of missing value that the operators know."""
     # Infinity times 0 is NaN. This compiles to less code than a test would, which counts on wide tables.

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.distributions import normal_cdf
-from panelspark.functions.names import named
+from panelspark.functions.metrics import error_metrics
+from panelspark.functions.names import column, named
 from panelspark.functions.numeric import add_up, doubles, ratio
 from panelspark.functions.residuals import chi_squared_2_tail, jarque_bera
 from panelspark.functions.series import centred, lagged_product, power_sum
 from panelspark.kernels import arimax
 from panelspark.kernels.batching import kernel_column
+from panelspark.operators import splits
 from panelspark.operators.columns import complete_cases
 from panelspark.operators.growth import growth_paths, projected
 from panelspark.operators.index import PanelIndex
@@ -118,7 +120,8 @@ def with_error_diagnostics(df: DataFrame) -> DataFrame:
     m, deviations, squares = F.array_size("errors").cast("double"), F.col("_deviations"), F.col("_squares")
     third = F.round(m / 3).cast("int")
     first, last = F.slice("errors", 1, third), F.slice(F.reverse("errors"), 1, third)
-    variance_test = kernel_column(arimax.variance_ratio_test, arimax.VARIANCE_TEST_FIELDS, F.array("variance_ratio", third))
+    ratio_and_degrees = F.array("variance_ratio", third)
+    variance_test = kernel_column(arimax.variance_ratio_test, arimax.VARIANCE_TEST_FIELDS, ratio_and_degrees)
     skewness = ratio(F.sqrt(m) * power_sum(deviations, 3), squares**1.5)
     kurtosis = ratio(m * power_sum(deviations, 4), squares**2)
     return (
@@ -154,6 +157,32 @@ def fit_arimax(
     return ArimaxModels(index, tuple(drivers), fits)
 
 
+def backtest_arimax(
+    df: DataFrame, index: PanelIndex, drivers: Sequence[str], target: str, test_periods: int = 3
+) -> DataFrame:
+    """Score forecasts of each series' last periods that were made without them, drivers included.
+
+    ``coverage`` is the share of the ``n_test`` held-out rows inside their 95% interval, and
+    ``baseline_rmse`` the error of repeating the last training value. Held-out periods more than
+    ``MAX_STEPS`` after the training data cannot be forecast and do not count.
+    """
+    rows = splits.holdout(complete_cases(df, [*drivers, target]), index, test_periods)
+    tests = splits.with_last_training_value(rows, index, target, "_last")
+    forecasts = fit_arimax(rows.where(splits.is_train()), index, drivers, target).forecast(MAX_STEPS)
+    forecasts = forecasts.where(F.col("status") == "ok").drop(*drivers)
+    actual = column(target)
+    return summarize(
+        tests.join(forecasts, [*index.keys, index.period]),
+        index,
+        F.count("*").alias("n_test"),
+        *error_metrics(actual, F.col("forecast")),
+        *named(
+            coverage=F.avg(actual.between(F.col("lower"), F.col("upper")).cast("double")),
+            baseline_rmse=F.sqrt(F.avg((actual - F.col("_last")) ** 2)),
+        ),
+    )
+
+
 def scenario_forecast(
     levels: DataFrame,
     models: OlsModels,

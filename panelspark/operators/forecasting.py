@@ -4,19 +4,19 @@ Spark reduces each series to one row, and a task fits all the series of a batch
 have one row per series and ``step``, with the fitted parameters repeated on each.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.metrics import error_metrics
 from panelspark.functions.names import column, named
 from panelspark.functions.series import power_sum
 from panelspark.kernels import arima, smoothing
 from panelspark.kernels.batching import kernel_column
 from panelspark.operators import splits
-from panelspark.operators.evaluation import error_metrics
 from panelspark.operators.index import PanelIndex
 from panelspark.operators.panel import ranked, with_steps
 from panelspark.operators.summary import in_time_order, summarize
@@ -116,6 +116,30 @@ def forecast(
     return _forecast_rows(series.withColumn("fit", model.fit(F.col("history"), steps)), index, steps)
 
 
+def best_arima_forecast(
+    df: DataFrame, index: PanelIndex, value: str, candidates: Sequence[Arima], steps: int, min_values: int = MIN_VALUES
+) -> DataFrame:
+    """Forecast each series with the candidate of lowest ``aicc``, the AIC corrected for short series.
+
+    Ties go to the earlier candidate. Likelihoods are comparable only on the same differences, so all
+    candidates must share ``d``.
+    """
+    if len({model.d for model in candidates}) != 1:
+        raise ValueError("The candidates must all have the same order of differencing.")
+    history, fit = F.col("history"), F.col("fit")
+    fits = [
+        F.struct(*named(p=F.lit(model.p), d=F.lit(model.d), q=F.lit(model.q), fit=model.fit(history, steps)))
+        for model in candidates
+    ]
+    series = _histories(df, index, value, min_values).where(candidates[0].accepts(history))
+    tried = series.withColumn("fits", F.array(*fits)).select("*", F.posexplode("fits").alias("place", "candidate"))
+    size, observed = F.col("p") + F.col("q") + F.when(F.col("d") == 0, 2).otherwise(1), F.col("n") - F.col("d")
+    aicc = F.when(observed > size + 1, 2 * size * observed / (observed - size - 1) - 2 * fit["log_likelihood"])
+    tried = tried.select(*series.columns, "place", "candidate.*").withColumn("aicc", aicc)
+    best = ranked(tried, index.keys, [F.asc_nulls_last("aicc"), "place"], top=1).drop("rank", "place")
+    return _forecast_rows(best, index, steps)
+
+
 def best_smoothing_forecast(
     df: DataFrame, index: PanelIndex, value: str, season_length: int, held_out: int, steps: int
 ) -> DataFrame:
@@ -127,7 +151,8 @@ def best_smoothing_forecast(
     """
     history, trend, season = F.col("history"), F.col("trend"), F.col("season")
     training, actual = F.slice(history, 1, F.size(history) - held_out), F.slice(history["value"], -held_out, held_out)
-    forms = F.array(*[F.struct(*named(trend=F.lit(a), season=F.lit(b))) for a, b in product(range(len(FORMS)), repeat=2)])
+    codes = product(range(len(FORMS)), repeat=2)
+    forms = F.array(*[F.struct(*named(trend=F.lit(a), season=F.lit(b))) for a, b in codes])
     candidates = _histories(df, index, value, 2 * season_length + held_out).select("*", F.inline(forms))
     candidates = candidates.where(
         _suits_form(history, trend, season, season_length) & _suits_form(training, trend, season, season_length)
@@ -140,10 +165,10 @@ def best_smoothing_forecast(
     entry = F.struct(F.concat_ws("/", names[trend], names[season]), "holdout_rmse")
     tried = index.with_totals(tried, {"variant_rmse": F.collect_list(entry)})
     best = ranked(tried, index.keys, [F.asc_nulls_last("holdout_rmse"), season, trend], top=1).drop("rank")
-    fitted = best.withColumn("fit", _smoothed(history, trend, season, season_length, steps)).withColumns(
-        {"trend": names[trend], "season": names[season], "variant_rmse": F.map_from_entries(F.sort_array("variant_rmse"))}
-    )
-    return _forecast_rows(fitted, index, steps)
+    fitted = best.withColumn("fit", _smoothed(history, trend, season, season_length, steps))
+    all_errors = F.map_from_entries(F.sort_array("variant_rmse"))
+    labelled = fitted.withColumns({"trend": names[trend], "season": names[season], "variant_rmse": all_errors})
+    return _forecast_rows(labelled, index, steps)
 
 
 def backtest(
@@ -163,7 +188,7 @@ def backtest(
         F.struct(*named(model=F.lit(name), forecast=model.fit(history, test_periods)["forecast"]))
         for name, model in models.items()
     ]
-    per_model = series.select(*index.keys, "held_out", *named(n_train=F.size(history).cast("long"), fits=F.array(*forecasts)))
+    per_model = series.withColumns({"n_train": F.size(history).cast("long"), "fits": F.array(*forecasts)})
     steps = per_model.select("*", F.inline("fits")).select("*", F.posexplode("held_out").alias("slot", "row"))
     predicted = F.col("forecast")[F.col("slot")]
     step = F.struct((F.col("slot") + 1).alias("step"), "row.*", predicted.alias("forecast"))
@@ -175,8 +200,7 @@ def backtest(
 
 def no_change_baseline(df: DataFrame, index: PanelIndex, value: str, test_periods: int = 3) -> DataFrame:
     """Score the last training value as the prediction for all test periods: the mark that a model must beat."""
-    rows = splits.guarded_holdout(df, index, test_periods).withColumn("_known", F.when(splits.is_train(), column(value)))
-    tests = index.with_previous(rows, {"predicted": "_known"}).where(splits.is_test())
+    tests = splits.with_last_training_value(splits.guarded_holdout(df, index, test_periods), index, value, "predicted")
     return summarize(
         tests, index, F.max("predicted").alias("predicted"), *error_metrics(column(value), F.col("predicted"))
     )

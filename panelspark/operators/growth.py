@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.names import column, named
-from panelspark.functions.numeric import ratio, relative_change
-from panelspark.operators.columns import complete_cases
+from panelspark.functions.numeric import finite, ratio, relative_change
+from panelspark.operators.columns import complete_cases, is_decimal
 from panelspark.operators.index import PanelIndex
 from panelspark.operators.panel import melt, with_steps
 from panelspark.operators.summary import Summary, summarize
@@ -62,13 +62,15 @@ def first_differences(
 ) -> DataFrame:
     """Differences (``d_<measure>``) between consecutive complete rows; measures in ``levels`` stay as they are."""
     rows = _with_previous(complete_cases(df, measures), index, measures)
-    features = [
-        column(name).cast("double").alias(name)
-        if name in levels
-        else (column(name) - _previous(name)).cast("double").alias(difference_name(name))
-        for name in measures
-    ]
-    return rows.where(_previous(measures[0]).isNotNull()).select(*index.columns, *features)
+
+    def feature(name: str) -> Column:
+        if name in levels:
+            return column(name).cast("double").alias(name)
+        # Money is subtracted exactly, and integers as doubles, which cannot overflow.
+        current = column(name) if is_decimal(df, name) else column(name).cast("double")
+        return finite((current - _previous(name)).cast("double")).alias(difference_name(name))
+
+    return rows.where(_previous(measures[0]).isNotNull()).select(*index.columns, *map(feature, measures))
 
 
 def growth_paths(index: PanelIndex, measures: Sequence[str]) -> Summary:

@@ -60,11 +60,10 @@ def _score_sums(df: DataFrame, index: PanelIndex, value: str) -> DataFrame:
 
 def _with_statistic(sums: DataFrame) -> DataFrame:
     n, outer, second = F.col("n"), F.col("outer_weight"), F.col("next_weight")
+    outer_weight = F.try_divide("outer_score", "norm") + polynomial("u", _OUTER_WEIGHT)
+    next_weight = F.try_divide("next_score", "norm") + polynomial("u", _NEXT_WEIGHT)
     weights = sums.withColumn("u", 1 / F.sqrt(n)).withColumns(
-        {
-            "outer_weight": F.try_divide("outer_score", "norm") + polynomial("u", _OUTER_WEIGHT),
-            "next_weight": F.when(n > 5, F.try_divide("next_score", "norm") + polynomial("u", _NEXT_WEIGHT)).otherwise(0),
-        }
+        {"outer_weight": outer_weight, "next_weight": F.when(n > 5, next_weight).otherwise(0)}
     )
     inner_scale = F.sqrt(ratio(1 - 2 * outer**2 - 2 * second**2, F.col("inner_squares")))
     weighted = outer * F.col("outer_range") + second * F.col("next_range") + inner_scale * F.col("inner_product")
@@ -79,7 +78,8 @@ def _with_p_value(statistics: DataFrame) -> DataFrame:
     small_score = (polynomial("n", _SMALL_MEAN) - small) * F.exp(-polynomial("n", _SMALL_LOG_DEVIATION))
     large_score = (polynomial("log_n", _LARGE_MEAN) - F.log1p(-w)) * F.exp(-polynomial("log_n", _LARGE_LOG_DEVIATION))
     exact = F.greatest(F.lit(0.0), 6 / math.pi * (F.asin(F.sqrt(w)) - math.pi / 3))
-    scored = statistics.withColumn("log_n", F.log(n)).withColumn("z", F.when(n <= 11, small_score).otherwise(large_score))
+    score = F.when(n <= 11, small_score).otherwise(large_score)
+    scored = statistics.withColumn("log_n", F.log(n)).withColumn("z", score)
     return scored.withColumn("p_value", F.when(w == 1, 1.0).when((n == 3) & (w < 1), exact).otherwise(normal_cdf("z")))
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.names import column, named
+from panelspark.functions.names import column
 from panelspark.functions.numeric import add_up
 from panelspark.operators.index import PanelIndex
 

@@ -65,13 +65,12 @@ def histograms(df: DataFrame, index: PanelIndex, measures: Sequence[str], bins:
     values = values.withColumns({"low": low - margin, "high": high + margin})
     slot = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), high - low)), F.lit(bins - 1))
     counts = F.array(*[F.count_if(F.col("slot") == i) for i in range(bins)])
-    counted = summarize(values.withColumn("slot", slot), series, *named(low=F.max(low), high=F.max(high), counts=counts))
-    slot = F.col("slot")
-    return counted.select("*", F.posexplode("counts").alias("slot", "n")).select(
-        *series.keys,
-        *named(bin=slot + 1, bin_start=low + slot * (high - low) / bins, bin_end=low + (slot + 1) * (high - low) / bins),
-        "n",
-    )
+    extent = named(low=F.max(low), high=F.max(high))
+    counted = summarize(values.withColumn("slot", slot), series, *extent, counts.alias("counts"))
+    number = F.col("slot") + 1
+    edges = named(bin_start=low + (number - 1) * (high - low) / bins, bin_end=low + number * (high - low) / bins)
+    per_bin = counted.select("*", F.posexplode("counts").alias("slot", "n"))
+    return per_bin.select(*series.keys, number.alias("bin"), *edges, "n")
 
 
 def correlation_matrix(df: DataFrame, index: PanelIndex, measures: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Data-quality checks: repeated and missing periods, outliers and drift."""
+"""Data-quality checks: repeated and missing periods, totals that do not add up, outliers and drift."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.names import column, evaluated_once, named
-from panelspark.functions.numeric import mean, variance
+from panelspark.functions.numeric import doubles, mean, variance
 from panelspark.operators import quantiles, skew
 from panelspark.operators.index import PanelIndex
+from panelspark.operators.panel import row_total
 from panelspark.operators.profiling import QUANTILE_ACCURACY
 from panelspark.operators.summary import Summary, distinct_periods, summarize
 
@@ -77,6 +78,14 @@ def missing_periods(df: DataFrame, index: PanelIndex) -> DataFrame:
     return gaps.select(*index.keys, F.explode("absent").alias(index.period))
 
 
+def unreconciled_totals(df: DataFrame, parts: Sequence[str], total: str, tolerance: float) -> DataFrame:
+    """The rows whose ``total`` is further than ``tolerance`` from their ``sum_of_parts``, with the ``difference``."""
+    summed = df.withColumns(
+        {"sum_of_parts": row_total(parts), "n_parts_missing": len(parts) - F.size(F.array_compact(doubles(parts)))}
+    )
+    return summed.withColumn("difference", column(total) - F.col("sum_of_parts")).where(F.abs("difference") > tolerance)
+
+
 def _outside(value: str) -> Column:
     return (column(value) < F.col("low")) | (column(value) > F.col("high"))
 

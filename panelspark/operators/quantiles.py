@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.names import column, named
 from panelspark.functions.numeric import ratio
 from panelspark.operators import skew
+from panelspark.operators.columns import is_decimal
 from panelspark.runtime import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -29,24 +30,23 @@ def _neighbour_ranks(n: Column, probabilities: Mapping[str, float]) -> list[Colu
     return [rounded(offset) + 1 for offset in offsets for rounded in (F.floor, F.ceil)]
 
 
+def _fraction(n: Column, p: float, exact: bool) -> Column:
+    """How far the quantile lies from its lower neighbour towards the upper, as a decimal if ``exact``."""
+    digits = max(1, -Decimal(str(p)).as_tuple().exponent)
+    steps = (n - 1) * round(p * 10**digits) % 10**digits
+    if not exact:
+        return steps / 10**digits
+    return (steps.cast(f"decimal({digits},0)") * Decimal(1).scaleb(-digits)).cast(f"decimal({digits},{digits})")
+
+
 def _interpolated(n: Column, neighbours: Column, probabilities: Mapping[str, float], exact: bool) -> list[Column]:
     quantiles = []
     for i, (name, p) in enumerate(probabilities.items()):
         below, above = neighbours[2 * i], neighbours[2 * i + 1]
-        digits = -Decimal(str(p)).as_tuple().exponent
-        steps = (n - 1) * round(p * 10**digits) % 10**digits
-        if exact:
-            fraction = (steps.cast(f"decimal({digits},0)") * Decimal(1).scaleb(-digits)).cast(f"decimal({digits},{digits})")
-        else:
-            fraction = steps / 10**digits
-        quantiles.append((below + fraction * (above - below)).alias(name))
+        quantiles.append((below + _fraction(n, p, exact) * (above - below)).alias(name))
     return quantiles
 
 
-def _is_decimal(df: DataFrame, value: str) -> bool:
-    return df.schema[value].dataType.typeName() == "decimal"
-
-
 def _bucket_extent() -> list[Column]:
     return named(size=F.count("*"), low=F.min("_value"), high=F.max("_value"))
 
@@ -129,7 +129,7 @@ def describe_large_groups(
 ) -> DataFrame:
     """Count, mean, sample deviation, extremes and the named quantiles of each group, however large."""
     found = values_at_ranks(df, keys, value, lambda n: _neighbour_ranks(n, probabilities))
-    quantiles = _interpolated(F.col("n"), F.col("ranked"), probabilities, _is_decimal(df, value))
+    quantiles = _interpolated(F.col("n"), F.col("ranked"), probabilities, is_decimal(df, value))
     return found.select("*", *quantiles).drop("ranked")
 
 
@@ -144,7 +144,7 @@ def with_sorted_quantiles(
         F.max(F.when(F.col("_rank") == rank, column(value))).over(group)
         for rank in _neighbour_ranks(column(count), probabilities)
     ]
-    quantiles = _interpolated(column(count), F.col("_neighbours"), probabilities, _is_decimal(df, value))
+    quantiles = _interpolated(column(count), F.col("_neighbours"), probabilities, is_decimal(df, value))
     return ranked.withColumn("_neighbours", F.array(*neighbours)).select("*", *quantiles).drop("_rank", "_neighbours")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.names import column
 from panelspark.functions.numeric import ordinal
 from panelspark.operators.index import PanelIndex
 from panelspark.operators.quantiles import values_at_ranks
@@ -51,6 +52,12 @@ def guarded_holdout(df: DataFrame, index: PanelIndex, test_periods: int = 3) ->
     ).drop("_recency", "_periods")
 
 
+def with_last_training_value(rows: DataFrame, index: PanelIndex, value: str, name: str) -> DataFrame:
+    """The test rows, with the series' last training ``value`` in a column called ``name``."""
+    known = rows.withColumn("_known", F.when(is_train(), column(value)))
+    return index.with_previous(known, {name: "_known"}).where(is_test()).drop("_known")
+
+
 def _training_rows(n: Column, fold: Column | int, folds: int) -> Column:
     """Rows that ``fold`` trains on. The test blocks have equal size and the last ends the series."""
     return n - (folds - fold) * F.floor(n / (folds + 1))

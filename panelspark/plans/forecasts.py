@@ -39,6 +39,16 @@ def arima_forecast(spark: SparkSession, data_dir: str, *, steps: int = 6) -> Dat
     return forecasts.select("fund_id", "step", "year", "n", "forecast", *coefficients, "sigma2", "log_likelihood")
 
 
+def arima_order_selection(
+    spark: SparkSession, data_dir: str, *, differences: int = 1, max_terms: int = 2, steps: int = 6
+) -> DataFrame:
+    """Forecast each fund's yearly total with the ARIMA order, of up to ``max_terms`` terms, that suits it best."""
+    candidates = [Arima(p, differences, terms - p) for terms in range(max_terms + 1) for p in range(terms + 1)]
+    totals = FUND_SERIES.colocate(inputs.fund_totals(spark, data_dir))
+    forecasts = forecasting.best_arima_forecast(totals, FUND_SERIES, TOTAL, candidates, steps)
+    return forecasts.select("fund_id", "step", "year", "n", "forecast", "p", "d", "q", "ar", "ma", "sigma2", "aicc")
+
+
 def holt_forecast(spark: SparkSession, data_dir: str, *, steps: int = 6) -> DataFrame:
     """Forecast each fund's yearly spending in each category with Holt's linear trend."""
     totals = CATEGORY_SERIES.colocate(inputs.category_totals(spark, data_dir))

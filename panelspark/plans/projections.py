@@ -59,6 +59,12 @@ def forecast_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFra
     return fit_arimax(*inputs.fund_panel(spark, data_dir, VARIABLES), KEY_DRIVERS, TOTAL).residual_diagnostics()
 
 
+def arimax_backtest(spark: SparkSession, data_dir: str, *, test_years: int = 3) -> DataFrame:
+    """Show how far each fund's forecast and its interval can be trusted, by forecasting years already known."""
+    rows, index = inputs.fund_panel(spark, data_dir, VARIABLES)
+    return conditional_forecasting.backtest_arimax(rows, index, KEY_DRIVERS, TOTAL, test_years)
+
+
 def scenario_forecast(spark: SparkSession, data_dir: str, *, steps: int = 6) -> DataFrame:
     """Project each fund's total with the reduced regression, for drivers 5% below, on and above their trend."""
     rows, index = inputs.complete_panel(spark, data_dir, econometrics.VARIABLES)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,15 @@ def scratch_folder(spark: SparkSession) -> str:
 
     Only a local session without that setting falls back to a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not is_local(spark):
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if shared:
+        if not current or urlparse(shared).path.rstrip("/") not in current:
+            context.setCheckpointDir(shared)
+    elif not current:
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="panelspark-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="panelspark-"))
     return context.getCheckpointDir()
 
 

@@ -21,12 +21,15 @@ def file_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names of the entries in a folder; none if it does not exist."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    return [status.getPath().getName() for status in file_system.listStatus(location)] if exists(spark, path) else []
 
 
 def read_fund_files(spark: SparkSession, folder: str, pattern: str, id_column: str) -> DataFrame:

@@ -79,7 +79,8 @@ def joined_dataset(lines: DataFrame, coverage: DataFrame, output: OutputFolder)
     """
     keys, copied = ("fund_id", "year"), ("row_id", "insured", "beneficiaries")
     received = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("received_at"))
-    drivers = complete_cases(coverage, ["year"]).select(*keys, *copied, ordinal(received, F.col("row_id")).alias("version"))
+    version = ordinal(received, F.col("row_id")).alias("version")
+    drivers = complete_cases(coverage, ["year"]).select(*keys, *copied, version)
     arrivals = clean_lines(lines).select(*keys, "amount").unionByName(drivers, allowMissingColumns=True)
     merged = arrivals.groupBy(*keys).agg(
         F.sum("amount").alias(TOTAL), *[F.max_by(name, "version").alias(name) for name in copied]
@@ -137,49 +138,52 @@ def workbook_totals(arrivals: DataFrame, output: OutputFolder) -> LiveTable:
     return LiveTable([batch_writer(arrivals, output, "totals", merge)], current)
 
 
+def _monthly_tallies(lines: DataFrame) -> DataFrame:
+    """Counts by ``arrival_month``, in which every line is still taken for a repeat."""
+    return lines.groupBy("arrival_month").agg(
+        *named(
+            n_lines=F.count("*"),
+            n_no_year=F.count_if(F.col("year").isNull()),
+            n_no_amount=F.count_if(F.col("amount").isNull()),
+            n_late=F.count_if(F.year("received_at") - 1 > F.col("year")),
+            n_repeats=F.count("*"),
+        )
+    )
+
+
+def _first_sightings(lines: DataFrame, seen_dir: str, batch: int) -> DataFrame:
+    """The distinct lines that no earlier batch had.
+
+    A repeat has the arrival time of its original, so only the months of this batch are searched.
+    """
+    if batch == 0:
+        return lines.distinct()
+    months = lines.select("arrival_month").distinct().agg(F.collect_list("arrival_month")).first()[0]
+    seen = lines.sparkSession.read.schema(lines.schema).parquet(seen_dir)
+    earlier = seen.where((F.col("batch") < batch) & F.col("arrival_month").isin(months))
+    both = lines.withColumn("batch", F.lit(batch)).unionByName(earlier)
+    return both.groupBy(*lines.columns).agg(F.min("batch").alias("batch")).where(F.col("batch") == batch).drop("batch")
+
+
 def arrival_quality(lines: DataFrame, output: OutputFolder) -> LiveTable:
     """Per month of arrival: the lines, and how many are incomplete, late or repeats of another.
 
     Telling repeats exactly means remembering every distinct line, which is too much for executor
-    state. They are kept in the table ``seen_lines`` instead, notes as SHA-256 digests. A repeat has
-    the arrival time of its original, so a batch looks only at its own months there.
+    state. They are kept in the table ``seen_lines`` instead, notes as SHA-256 digests.
     """
-    schema = StructType.fromDDL(
-        "arrival_month string, n_lines bigint, n_no_year bigint, n_no_amount bigint, n_late bigint, n_repeats bigint"
-    )
-    table = KeyedTable(output.spark, output.path("monthly_counts"), ["arrival_month"], schema)
     keyed = lines.withColumns(
-        {"note": F.unhex(F.sha2("note", 256)), "arrival_month": F.trunc(F.to_date("received_at"), "month")}
+        {"note": F.unhex(F.sha2("note", 256)), "arrival_month": F.date_format("received_at", "yyyy-MM")}
     )
-
-    def unseen(distinct_lines: DataFrame, batch: int) -> DataFrame:
-        if batch == 0:
-            return distinct_lines
-        months = distinct_lines.agg(F.collect_set("arrival_month")).first()[0]
-        seen = output.spark.read.schema(keyed.schema).parquet(output.path("seen_lines"))
-        earlier = seen.where((F.col("batch") < batch) & F.col("arrival_month").isin(months))
-        same_line = [distinct_lines[name].eqNullSafe(earlier[name]) for name in keyed.columns]
-        return distinct_lines.join(earlier, same_line, "left_anti")
+    table = KeyedTable(output.spark, output.path("monthly_counts"), ["arrival_month"], _monthly_tallies(keyed).schema)
 
     def count(arrived: DataFrame, batch: int) -> None:
         if table.has_applied(batch):
             return
-        with cached(arrived.groupBy(*keyed.columns).count()) as copies:
-            new = unseen(copies.drop("count"), batch).sortWithinPartitions("arrival_month")
-            new = output.write(f"seen_lines/batch={batch}", new)
-            n, month = F.col("count"), F.date_format("arrival_month", "yyyy-MM").alias("arrival_month")
-            tallies = named(
-                n_lines=n,
-                n_no_year=F.when(F.col("year").isNull(), n),
-                n_no_amount=F.when(F.col("amount").isNull(), n),
-                n_late=F.when(F.year("received_at") - 1 > F.col("year"), n),
-                n_repeats=n,
-            )
-            # Every line counts as a repeat, less one for each line that is seen for the first time.
-            changes = copies.select(month, *tallies).unionByName(
-                new.select(month, F.lit(-1).alias("n_repeats")), allowMissingColumns=True
-            )
-            sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in schema.names[1:]]
-            table.replace(changes.unionByName(table.read()).groupBy("arrival_month").agg(*sums), batch)
+        originals = _first_sightings(arrived, output.path("seen_lines"), batch).sortWithinPartitions("arrival_month")
+        originals = output.write(f"seen_lines/batch={batch}", originals)
+        corrections = originals.select("arrival_month", F.lit(-1).alias("n_repeats"))
+        counts = table.read().unionByName(_monthly_tallies(arrived)).unionByName(corrections, allowMissingColumns=True)
+        sums = [F.sum(name).alias(name) for name in table.schema.names[1:]]
+        table.replace(counts.groupBy("arrival_month").agg(*sums), batch)
 
     return LiveTable([batch_writer(keyed, output, "monthly_counts", count)], table.read)

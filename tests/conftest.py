@@ -12,7 +12,9 @@ from tests.support.frames import to_pandas
 
 
 def pytest_addoption(parser):
-    parser.addoption("--sample", default="sf0.01", help="folder under TEST_DATA_DIR whose tables the jobs are tested on")
+    parser.addoption(
+        "--sample", default="sf0.01", help="folder under TEST_DATA_DIR whose tables the jobs are tested on"
+    )
 
 
 @pytest.fixture(scope="session")
@@ -30,13 +32,17 @@ def sample_dir(request) -> Path:
 @pytest.fixture(scope="session")
 def data_dir(sample_dir, tmp_path_factory) -> str:
     """The sample tables together with the odd funds and files that the tests build."""
-    return odd_tables.write_tables(tmp_path_factory.mktemp("tables"), odd_tables.odd_rows(), sample_dir, keep_sample=True)
+    return odd_tables.write_tables(
+        tmp_path_factory.mktemp("tables"), odd_tables.odd_rows(), sample_dir, keep_sample=True
+    )
 
 
 @pytest.fixture
 def tables_of(sample_dir, tmp_path_factory):
     """Write a folder of tables that hold only the given rows."""
-    return lambda **rows: odd_tables.write_tables(tmp_path_factory.mktemp("tables"), rows, sample_dir, keep_sample=False)
+    return lambda **rows: odd_tables.write_tables(
+        tmp_path_factory.mktemp("tables"), rows, sample_dir, keep_sample=False
+    )
 
 
 @pytest.fixture(scope="session")

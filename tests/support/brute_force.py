@@ -73,7 +73,8 @@ def ols(y: np.ndarray, x: np.ndarray):
     """Coefficients, their standard errors and the residuals, with the intercept first."""
     design = np.column_stack([np.ones(len(y)), x])
     norms = np.linalg.norm(design, axis=0)
-    inverse = np.linalg.pinv(design / np.where(norms > 0, norms, 1), rcond=1e-11) / np.where(norms > 0, norms, 1)[:, None]
+    norms[norms == 0] = 1
+    inverse = np.linalg.pinv(design / norms, rcond=1e-11) / norms[:, None]
     residual = y - design @ (inverse @ y)
     variance = residual @ residual / max(len(y) - design.shape[1], 1)
     return inverse @ y, np.sqrt(variance * (inverse**2).sum(1)), residual
@@ -206,7 +207,9 @@ def _tree_predictions(x: np.ndarray, y: np.ndarray, queries: np.ndarray, depth:
 def forest_votes(x: np.ndarray, y: np.ndarray, queries: np.ndarray, trees: int, depth: float = math.inf) -> np.ndarray:
     """Each tree's predictions, from trees grown recursively on resampled rows."""
     rng = np.random.default_rng(0)
-    return np.array([_tree_predictions(x[i], y[i], queries, depth, rng) for i in rng.integers(len(y), size=(trees, len(y)))])
+    return np.array(
+        [_tree_predictions(x[i], y[i], queries, depth, rng) for i in rng.integers(len(y), size=(trees, len(y)))]
+    )
 
 
 def holdout(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -236,7 +239,8 @@ def quality(values) -> dict:
     """Fences, outliers and drift of the non-null values."""
     values = pd.Series(values, dtype=float).dropna().to_numpy()
     if len(values) < 8:
-        return dict.fromkeys(("low", "high", "mean_change", "var_change"), math.nan) | {"outlier_count": 0, "drift": False}
+        undefined = dict.fromkeys(("low", "high", "mean_change", "var_change"), math.nan)
+        return undefined | {"outlier_count": 0, "drift": False}
     q1, q3 = np.percentile(values, [25, 75])
     low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     earlier, recent = values[:-3], values[-3:]

@@ -36,9 +36,14 @@ def plausible_rows(fund_id: int, years) -> list[dict]:
 
         row = {name: trending(1e6) for name in ("population", "labour_force", "employed", "gdp_nominal")}
         row |= {name: int(trending(5e4)) for name in ("insured", "pensioners_fund", "pensioners_state", "mean_wage")}
-        row |= {name: rng.uniform(-0.05, 0.1) for name in ("cover_employed", "cover_resident", "gdp_growth", "inflation")}
+        row |= {
+            name: rng.uniform(-0.05, 0.1) for name in ("cover_employed", "cover_resident", "gdp_growth", "inflation")
+        }
         row |= {name: trending(1e7) for name in CATEGORY_COLUMNS}
-        row |= {"beneficiaries": int(trending(9e4)), "pensioners_total": row["pensioners_fund"] + row["pensioners_state"]}
+        row |= {
+            "beneficiaries": int(trending(9e4)),
+            "pensioners_total": row["pensioners_fund"] + row["pensioners_state"],
+        }
         total = round(sum(row[name] for name in CATEGORY_COLUMNS), 2)
         rows.append({"row_id": fund_id * 1000 - i, "fund_id": fund_id, "year": year, **row, "spend_total": total})
     return rows
@@ -119,10 +124,17 @@ def _coverage_rows() -> list[dict]:
 
 
 def _workbooks() -> list[dict]:
-    drivers = [[None, " Segurados\N{NO-BREAK SPACE}", "População empregada"], [2020, 5, "6.5"], [2020.5, 1], [2021], [2021]]
+    drivers = [
+        [None, " Segurados\N{NO-BREAK SPACE}", "População empregada"],
+        [2020, 5, "6.5"],
+        [2020.5, 1],
+        [2021],
+        [2021],
+    ]
     template = {DRIVER_SHEET: drivers} | {name: [["ANO", "Despesas"], [2020, 1.5], [2020, 2]] for name in CATEGORIES}
     cells = [Raw("b", "<v>1</v>"), Raw("e", "<v>#N/A</v>"), Raw("n", "<f>1+1</f><v>2</v>"), Raw("str", "<v>3</v>")]
-    cells += [Raw("inlineStr", "<is><r><t>4</t></r><r><t>.5</t></r></is>"), "7d", "1e999", " 1.2E+07\n", "NaN", "", None]
+    cells += [Raw("inlineStr", "<is><r><t>4</t></r><r><t>.5</t></r></is>")]
+    cells += ["7d", "1e999", " 1.2E+07\n", "NaN", "", None]
     intact = workbook(template)
     contents = [
         intact,
@@ -131,7 +143,9 @@ def _workbooks() -> list[dict]:
         workbook(template | {"CMS": [["ANO ", "Despesas"], [2020, 1]]}),
         workbook(template | {DRIVER_SHEET: [["PIB", " Ano", "PIB", 2020], [1, "2020", 2, 3], [], [4, 3e9]]}),
         workbook(template | {DRIVER_SHEET: []}),
-        workbook({"taxa_cobertura": drivers, "Cells": [["Ano", "TOTAL", "Valor"], *[[2020, cell, 1] for cell in cells]]}),
+        workbook(
+            {"taxa_cobertura": drivers, "Cells": [["Ano", "TOTAL", "Valor"], *[[2020, cell, 1] for cell in cells]]}
+        ),
         workbook({"One": [["ANO"], [2020]], "Last": [["x", "Ano"], [5, 2020]], "Wide": [[], [2020, 1, 2], [2021, 1]]}),
     ]
     return [
@@ -145,7 +159,8 @@ def _dataset_files() -> list[dict]:
     contents = [
         mark,
         "\r\n\n",
-        f'{mark}\n"Year", Ano ,a b,a_b,,"x ""y"", z",despesa_a\r\n1,2011.0,,,,,+.5\r\n\r\n2,2011.5\r\n3,"2012",,,,,1e999',
+        f'{mark}\n"Year", Ano ,a b,a_b,,"x ""y"", z",despesa_a\r\n'
+        '1,2011.0,,,,,+.5\r\n\r\n2,2011.5\r\n3,"2012",,,,,1e999',
         f'ano,Segurados,segurados,Segurados,nota\n2020,1.,2,3,"{long_remark}"\n \n""\n2021,7d\n3000000000,1\n',
         "ano,despesa_total\n2020,1\n2021,2,\n",
         "ano;despesa_total\n2020;1\n",
@@ -166,7 +181,8 @@ def response(response_id: int, payload: str | None, **more) -> dict:
 def _indicator_responses() -> list[dict]:
     payloads = [
         '[{}, [{"date": "2020", "value": 1}, {"date": "2019", "value": 9}]]',
-        ' [null, [{"value": 1}, {"date": 2020, "value": "2"}, {"date": "2021", "value": 1}, {"date": 2021, "value": 3e2},'
+        ' [null, [{"value": 1}, {"date": 2020, "value": "2"}, {"date": "2021", "value": 1},'
+        ' {"date": 2021, "value": 3e2},'
         ' {"date": "7", "value": true, "country": {"value": 5}}, {"date": "2022", "value": [1]}], "more"] ',
         '[{}, [{"date": "2020"}]] trailing',
         '[{}, []], [{}, []]',

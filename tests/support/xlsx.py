@@ -29,7 +29,8 @@ def _cell(reference: str, value) -> str:
 def _sheet(rows) -> str:
     body = ""
     for number, row in enumerate(rows, 1):
-        body += f'<row r="{number}">' + "".join(_cell(f"{chr(65 + i)}{number}", v) for i, v in enumerate(row)) + "</row>"
+        cells = "".join(_cell(f"{chr(65 + i)}{number}", value) for i, value in enumerate(row))
+        body += f'<row r="{number}">{cells}</row>'
     return f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
 
 

@@ -34,7 +34,8 @@ def test_shapiro_wilk_gives_the_published_example(spark):
     # Weights of eleven men, from Shapiro and Wilk (1965).
     weights = series_frame(spark, [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236])
     tested = normality.shapiro_wilk(weights, PanelIndex(), "value").first()
-    assert (tested.w, tested.p_value, tested.normal) == (pytest.approx(0.78881, 1e-5), pytest.approx(0.006704, 1e-4), False)
+    assert (tested.w, tested.p_value) == (pytest.approx(0.78881, 1e-5), pytest.approx(0.006704, 1e-4))
+    assert tested.normal is False
 
 
 def test_normality(result, funds):
@@ -43,7 +44,9 @@ def test_normality(result, funds):
         for name in CANDIDATES:
             w, p = brute_force.shapiro_wilk(rows[name].to_numpy(float))
             verdict = None if math.isnan(p) else bool(p > 0.05)
-            expected.append({"fund_id": fund_id, "variable": name, "n": len(rows), "w": w, "p_value": p, "normal": verdict})
+            expected.append(
+                {"fund_id": fund_id, "variable": name, "n": len(rows), "w": w, "p_value": p, "normal": verdict}
+            )
     assert_same_rows(result("normality_test"), expected, ["fund_id", "variable"])
 
 
@@ -71,7 +74,9 @@ def test_single_tests(result, lines, job, test, accepts):
     for keys, totals in brute_force.ledger_series(lines, ["fund_id"]):
         lags, statistic, p = test(totals.to_numpy(float))
         verdict = None if math.isnan(p) else bool(accepts(p))
-        expected.append(keys | {"n": len(totals), "lags": lags, "statistic": statistic, "p_value": p, "stationary": verdict})
+        expected.append(
+            keys | {"n": len(totals), "lags": lags, "statistic": statistic, "p_value": p, "stationary": verdict}
+        )
     assert_same_rows(result(job), expected, ["fund_id"])
 
 

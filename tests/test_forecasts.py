@@ -71,8 +71,24 @@ def test_arima(result, lines):
         np.testing.assert_allclose(rows.forecast, expected, rtol=1e-7)
 
 
+def test_order_selection_beats_the_random_walk_and_the_default_order(result, lines):
+    series = [pair for pair in brute_force.ledger_series(lines, ["fund_id"]) if len(pair[1]) >= 8]
+    defaults = dict(list(result("arima_forecast").sort_values("step").groupby("fund_id")))
+    for totals, rows in fitted_series(result("arima_order_selection"), series, ["fund_id"], 6):
+        changes, fit = np.diff(totals.to_numpy(float)), rows.iloc[0]
+        default, n = defaults[fit.fund_id], len(changes)
+        known = {(0, 0): float(totals.iloc[-1]), (1, 1): default.forecast}
+        assert (len(fit.ar), len(fit.ma)) == (fit.p, fit.q) and np.isfinite(rows.forecast).all()
+        np.testing.assert_allclose(rows.forecast, known.get((fit.p, fit.q), rows.forecast))
+        if changes.any():
+            random_walk = 2 * n / (n - 2) - 2 * arma_fit(changes, 0.0, 0.0)[1]
+            assert fit.aicc <= min(random_walk, 6 * n / (n - 4) - 2 * default.log_likelihood.iloc[0]) + 1e-6
+
+
 def single_forecast(spark, values, model, steps: int) -> pd.DataFrame:
-    return to_pandas(forecasting.forecast(series_frame(spark, values), PanelIndex(), "value", model, steps).orderBy("step"))
+    return to_pandas(
+        forecasting.forecast(series_frame(spark, values), PanelIndex(), "value", model, steps).orderBy("step")
+    )
 
 
 @pytest.mark.parametrize(
@@ -121,8 +137,12 @@ def test_holt(result, lines):
         y, slots, fit = totals.to_numpy(float), [0] * len(totals), rows.iloc[0]
         errors, level, trend, _ = smooth(y, slots, fit.alpha, fit.beta, 0, [fit.level0, fit.trend0, 0])
         assert (rows.year == totals.index[-1] + rows.step).all()
-        np.testing.assert_allclose([fit.sse, *rows.forecast], [errors @ errors, *(level + rows.step * trend)], atol=1e-6)
-        best = min(least_sse(y, slots, alpha, beta) for beta, alpha in itertools.combinations_with_replacement(TENTHS, 2))
+        np.testing.assert_allclose(
+            [fit.sse, *rows.forecast], [errors @ errors, *(level + rows.step * trend)], atol=1e-6
+        )
+        best = min(
+            least_sse(y, slots, alpha, beta) for beta, alpha in itertools.combinations_with_replacement(TENTHS, 2)
+        )
         assert fit.sse <= best * (1 + 1e-6) + 1e-3
 
 
@@ -192,7 +212,9 @@ def test_backtest(spark, data_dir, lines, tmp_path):
 
 
 def test_backtest_forecasts_equal_those_made_without_the_held_out_years(spark, tables_of):
-    history = [line(1, 2000 + t, amount) for t, amount in enumerate(np.random.default_rng(2).uniform(1, 9, 15).cumsum())]
+    history = [
+        line(1, 2000 + t, amount) for t, amount in enumerate(np.random.default_rng(2).uniform(1, 9, 15).cumsum())
+    ]
     tested = forecasts.forecast_backtest(spark, tables_of(ledger_lines=history))
     for model, job in {"ARIMA": forecasts.arima_forecast, "ETS": forecasts.holt_forecast}.items():
         expected = job(spark, tables_of(ledger_lines=history[:-3]), steps=3).select("year", "forecast")

@@ -44,7 +44,9 @@ def deliver(spark, tables_of, tmp_path):
     def run(job, name: str, rows: list[dict]) -> pd.DataFrame:
         folder = tmp_path / "in" / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        shutil.copy(Path(tables_of(**{name: rows})) / f"{name}.parquet", folder / f"{len(list(folder.iterdir()))}.parquet")
+        shutil.copy(
+            Path(tables_of(**{name: rows})) / f"{name}.parquet", folder / f"{len(list(folder.iterdir()))}.parquet"
+        )
         return to_pandas(job(spark, str(tmp_path / "in"), str(tmp_path / "out")))
 
     return run
@@ -107,7 +109,13 @@ def test_a_late_line_withdraws_an_alert(deliver):
 def test_only_a_newer_readable_workbook_replaces_totals_and_it_does_so_whole(deliver, tmp_path):
     def send(day: int, years: list[int] | None) -> list[int]:
         content = None if years is None else workbook({"SDO": [["ANO", "Despesas"], *[[year, 1] for year in years]]})
-        row = {"workbook_id": day, "fund_id": 1, "received_at": datetime(2024, 1, day), "file_name": "a", "content": content}
+        row = {
+            "workbook_id": day,
+            "fund_id": 1,
+            "received_at": datetime(2024, 1, day),
+            "file_name": "a",
+            "content": content,
+        }
         return sorted(deliver(jobs.stream_latest_workbook, "workbooks", [row]).year)
 
     assert send(2, [2019, 2020]) == [2019, 2020]
@@ -115,7 +123,9 @@ def test_only_a_newer_readable_workbook_replaces_totals_and_it_does_so_whole(del
     assert send(3, [2020, 2021]) == [2020, 2021]
     assert send(5, []) == []
     assert send(4, [2022]) == []
-    assert_same_rows(pd.read_parquet(tmp_path / "out" / "rejected_workbooks"), [{"workbook_id": 9, "reason": "unreadable"}])
+    assert_same_rows(
+        pd.read_parquet(tmp_path / "out" / "rejected_workbooks"), [{"workbook_id": 9, "reason": "unreadable"}]
+    )
 
 
 def test_a_live_table_can_keep_running(spark, tables_of, tmp_path):
@@ -127,4 +137,6 @@ def test_a_live_table_can_keep_running(spark, tables_of, tmp_path):
         query.processAllAvailable()
         query.stop()
     assert_same_rows(live.read(), [{"year": 2020, "value": 1.5, "response_id": 1}])
-    assert_same_rows(spark.read.parquet(output.path("rejected_responses")), [{"response_id": 2, "reason": "http_error"}])
+    assert_same_rows(
+        spark.read.parquet(output.path("rejected_responses")), [{"response_id": 2, "reason": "http_error"}]
+    )

@@ -30,7 +30,7 @@ def has_unique_lasso(train: pd.DataFrame) -> bool:
 
 
 def best_by(frame: pd.DataFrame, suffix: str) -> pd.Series:
-    return frame.rename(columns={f"{p}_{suffix}": name for p, name in NAMES.items()})[list(NAMES.values())].idxmin(axis=1)
+    return pd.DataFrame({name: frame[f"{prefix}_{suffix}"] for prefix, name in NAMES.items()}).idxmin(axis=1)
 
 
 @pytest.fixture(scope="module")
@@ -57,13 +57,17 @@ def test_penalties_on_a_line_worked_by_hand(spark):
 
 @pytest.mark.parametrize("prefix", ["linear", "ridge"])
 def test_least_squares_and_ridge(result, holdouts, prefix):
-    expected = [as_predictions(test, predicted=predict(train, test, **PENALTIES[prefix])) for train, test in holdouts.values()]
+    expected = [
+        as_predictions(test, predicted=predict(train, test, **PENALTIES[prefix])) for train, test in holdouts.values()
+    ]
     assert_same_rows(result(f"{prefix}_predict"), pd.concat(expected), ["row_id"])
 
 
 def test_lasso(result, holdouts):
     expected = [
-        as_predictions(test, predicted=predict(train, test, lasso=0.05), predicted_strong=predict(train, test, lasso=1e6))
+        as_predictions(
+            test, predicted=predict(train, test, lasso=0.05), predicted_strong=predict(train, test, lasso=1e6)
+        )
         for train, test in holdouts.values()
         if has_unique_lasso(train)
     ]
@@ -73,7 +77,9 @@ def test_lasso(result, holdouts):
 def test_forest_stays_in_range_and_usually_beats_the_training_mean(result, holdouts):
     forest = result("forest_predict")
     expected = [
-        as_predictions(test, train_min=train[TOTAL].min(), train_max=train[TOTAL].max()) for train, test in holdouts.values()
+        as_predictions(
+            test, train_min=train[TOTAL].min(), train_max=train[TOTAL].max()
+        ) for train, test in holdouts.values()
     ]
     assert_same_rows(forest, pd.concat(expected), ["row_id"])
     assert forest.predicted.between(forest.train_min, forest.train_max).all()
@@ -102,7 +108,9 @@ def test_leaderboard_from_the_ledger(result, table):
     for fund_id, fund in joined.groupby("fund_id"):
         train, test = brute_force.holdout(fund)
         if has_unique_lasso(train):
-            expected += [{"fund_id": fund_id, "model": NAMES[p], "n": len(train)} | scores(train, test, p) for p in PENALTIES]
+            expected += [
+                {"fund_id": fund_id, "model": NAMES[p], "n": len(train)} | scores(train, test, p) for p in PENALTIES
+            ]
     board = result("ledger_model_leaderboard").sort_values(["rmse", "model"])
     assert_same_rows(board, expected, ["fund_id", "model"], atol=1e-6)
     assert (board["rank"] == board.groupby("fund_id").cumcount() + 1).all()
@@ -125,7 +133,9 @@ def test_cross_validation(result, rows):
 
 def test_comparison_report(spark, data_dir, result, holdouts, tmp_path):
     compared = to_pandas(models.model_comparison_report(spark, data_dir, str(tmp_path)))
-    sizes = [{"fund_id": fund_id, "n_train": len(train), "n_test": len(test)} for fund_id, (train, test) in holdouts.items()]
+    sizes = [
+        {"fund_id": fund_id, "n_train": len(train), "n_test": len(test)} for fund_id, (train, test) in holdouts.items()
+    ]
     assert_same_rows(compared, sizes, ["fund_id"])
     for prefix in NAMES:
         errors = result(f"{prefix}_predict").set_index("fund_id").eval("(actual - predicted) ** 2")
@@ -160,7 +170,8 @@ def test_pooled_comparison(result, rows):
     forest = result("pooled_forest_predict")
     expected = [{"model": NAMES[prefix]} | scores(train, test, prefix) for prefix in PENALTIES]
     expected.append({"model": "RandomForest"} | brute_force.metrics(forest.actual, forest.predicted))
-    expected = pd.DataFrame(expected).sort_values("rmse").assign(rank=[1, 2, 3, 4], n_train=len(train), n_test=len(test))
+    expected = pd.DataFrame(expected).sort_values("rmse")
+    expected = expected.assign(rank=[1, 2, 3, 4], n_train=len(train), n_test=len(test))
     assert_same_rows(result("pooled_model_comparison"), expected, ["model"])
 
 
@@ -174,7 +185,9 @@ def test_pooled_cross_validation(result, rows):
     assert_same_rows(validated, expected, ["fold"])
     plain = []
     for train, test in brute_force.folds(rows):
-        votes = brute_force.forest_votes(train[FEATURES].values, train[TOTAL].values, test[FEATURES].values, 100, depth=6)
+        votes = brute_force.forest_votes(
+            train[FEATURES].values, train[TOTAL].values, test[FEATURES].values, 100, depth=6
+        )
         plain.append(brute_force.metrics(test[TOTAL], votes.mean(0))["rmse"])
     # A single spike decides the error of a fold, for any forest, so the folds are compared together.
     assert validated.forest_rmse.mean(skipna=False) == pytest.approx(np.mean(plain), rel=0.15)

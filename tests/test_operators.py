@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelspark import PanelIndex, summarize
 from panelspark.functions.distributions import normal_cdf, normal_quantile
+from panelspark.functions.metrics import error_metrics
 from panelspark.functions.text import parse_number, parse_whole_number
 from panelspark.kernels.special import f_tail, t_critical
 from panelspark.operators import columns, evaluation, growth, panel, profiling, quality, ranking, splits
@@ -37,7 +38,9 @@ def test_a_constant_series_gives_exact_zeros(spark):
     assert (*figures, described.std, described.mean) == (0, 0, 0, 0, False, 0, 123456789.1)
 
 
-@pytest.mark.parametrize(("values", "expected"), [([1, None, 2], [3, 4.5]), ([5], [5, 5]), ([1, 2, None], [None, None])])
+@pytest.mark.parametrize(
+    ("values", "expected"), [([1, None, 2], [3, 4.5]), ([5], [5, 5]), ([1, 2, None], [None, None])]
+)
 def test_projection(spark, values, expected):
     projections = growth.project_measures(series_frame(spark, values), SERIES, ["value"], 2)
     assert [row.projected for row in projections.orderBy("step").collect()] == expected
@@ -53,7 +56,7 @@ def test_projection(spark, values, expected):
     ],
 )
 def test_error_metrics(spark, pairs, expected):
-    metrics = spark.createDataFrame(pairs, "a int, p int").agg(*evaluation.error_metrics(F.col("a"), F.col("p")))
+    metrics = spark.createDataFrame(pairs, "a int, p int").agg(*error_metrics(F.col("a"), F.col("p")))
     assert tuple(metrics.first()) == pytest.approx(expected)
 
 
@@ -75,7 +78,9 @@ def test_category_tables_stack_into_a_ledger(spark):
 
 
 def test_a_raw_table_is_conformed_by_its_schema(spark):
-    raw = spark.createDataFrame([("2020", "7d", 1, 2.0, "x")], [" ano", "Taxa média ", "despesa_a", "despesa_total", "n"])
+    raw = spark.createDataFrame(
+        [("2020", "7d", 1, 2.0, "x")], [" ano", "Taxa média ", "despesa_a", "despesa_total", "n"]
+    )
     named = columns.conform_columns(columns.clean_column_names(raw), {"year": ["Ano", "ano"], "insured": ["Segurados"]})
     typed = columns.coerce_numeric(named, ["year", "Taxa_média", "despesa_a"])
     assert typed.first().asDict() == {"year": 2020, "Taxa_média": None, "despesa_a": 1, "despesa_total": 2, "n": "x"}
@@ -94,7 +99,9 @@ def test_measures_may_have_dots_accents_and_backticks_in_their_names(spark):
 
 
 def test_summary_follows_the_selected_and_reference_years(spark, tables_of, tmp_path):
-    rows = [row | {"spend_total": 2.0**i, "spend_sdu": 1e9 * (i == 1)} for i, row in enumerate(plausible_rows(1, range(8)))]
+    rows = [
+        row | {"spend_total": 2.0**i, "spend_sdu": 1e9 * (i == 1)} for i, row in enumerate(plausible_rows(1, range(8)))
+    ]
     summary = overview.publish_spending_summary(
         spark, tables_of(fund_years=rows), str(tmp_path), years=[2, 4, 6], reference_year=1
     )
@@ -123,7 +130,8 @@ def test_bad_arguments_are_refused(spark, call):
 
 
 def test_only_plain_finite_numbers_are_parsed(spark):
-    texts = ["-3", " 2.50\t", "1.2E+07", "+.5", "2011.0", "5.", "3e9", "NaN", "inf", "7d", "0x1", "12 500", "1e999", "", None]
+    texts = ["-3", " 2.50\t", "1.2E+07", "+.5", "2011.0", "5.", "3e9"]
+    texts += ["NaN", "inf", "7d", "0x1", "12 500", "1e999", "", None]
     parsed = spark.createDataFrame([(text,) for text in texts], "text string").select(
         "text", parse_number(F.col("text")).alias("number"), parse_whole_number(F.col("text")).alias("whole")
     )
@@ -134,11 +142,15 @@ def test_only_plain_finite_numbers_are_parsed(spark):
 def test_normal_distribution(spark):
     z = np.linspace(-9, 6, 301)
     p = [brute_force.normal_cdf(value) for value in z]
-    found = spark.createDataFrame(list(zip(z.tolist(), p)), "z double, p double").select(normal_cdf("z"), normal_quantile("p"))
+    found = spark.createDataFrame(
+        list(zip(z.tolist(), p)), "z double, p double"
+    ).select(normal_cdf("z"), normal_quantile("p"))
     np.testing.assert_allclose(found.collect(), np.column_stack([p, z]), rtol=2e-8, atol=1e-30)
 
 
 def test_t_and_f_distributions_match_printed_tables():
     degrees = np.array([1, 2, 10, 30, 1e12])
-    np.testing.assert_allclose(t_critical(degrees, 0.95), [12.706205, 4.302653, 2.228139, 2.042272, 1.959964], rtol=1e-6)
+    np.testing.assert_allclose(
+        t_critical(degrees, 0.95), [12.706205, 4.302653, 2.228139, 2.042272, 1.959964], rtol=1e-6
+    )
     np.testing.assert_allclose(f_tail(np.array([3.708265, 6.552313]), 3, np.array([10, 10])), [0.05, 0.01], rtol=1e-6)

@@ -26,7 +26,8 @@ def test_no_cross_join_single_task_or_row_by_row_python(spark, sample_dir, name)
 
 
 @pytest.mark.parametrize(
-    "name", ["correlation_matrix", "elasticity_ranking", "normality_test", "ols_coefficients", "arimax_coefficient_tests"]
+    "name",
+    ["correlation_matrix", "elasticity_ranking", "normality_test", "ols_coefficients", "arimax_coefficient_tests"],
 )
 def test_work_on_the_wide_datasets_needs_a_single_shuffle(spark, sample_dir, name):
     assert shuffles(physical_plan(JOBS[name](spark, str(sample_dir)))) == 1

@@ -21,7 +21,9 @@ SLOPES = [f"b_{name}" for name in DRIVERS]
 
 @pytest.fixture(scope="module")
 def funds(table):
-    return {fund_id: rows for fund_id, rows in brute_force.funds(table("fund_years"), [TOTAL, *DRIVERS]) if len(rows) >= 8}
+    return {
+        fund_id: rows for fund_id, rows in brute_force.funds(table("fund_years"), [TOTAL, *DRIVERS]) if len(rows) >= 8
+    }
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +57,8 @@ def test_every_long_enough_fund_gets_projected_drivers_and_few_fail(result, fund
         for step in range(1, 7)
     ]
     assert_same_rows(forecast, expected, ["fund_id", "step"])
-    failed, estimates = forecast.status == "failed", forecast[["forecast", "lower", "upper", *SLOPES, "phi", "theta", "sigma2"]]
+    failed = forecast.status == "failed"
+    estimates = forecast[["forecast", "lower", "upper", *SLOPES, "phi", "theta", "sigma2"]]
     assert failed.mean() <= 0.1
     assert estimates[failed].isna().all().all() and np.isfinite(estimates[~failed]).all().all()
 
@@ -70,8 +73,12 @@ def test_forecast_is_the_conditional_distribution(fits):
         to_levels = np.tril(np.ones((6, 6))) @ np.linalg.inv(np.eye(6) - fit.phi * np.eye(6, k=-1))
         shift = to_levels @ (weights @ known + fit.phi * changes[-1] * np.eye(6)[0])
         mean = forecast[DRIVERS].to_numpy() @ fit[SLOPES].to_numpy(float) + errors[-1] + shift
-        reach = 1.959964 * np.sqrt(fit.sigma2 * np.diag(to_levels @ (cov[m:, m:] - weights @ cov[:m, m:]) @ to_levels.T))
-        np.testing.assert_allclose(forecast[["forecast", "lower", "upper"]].T, [mean, mean - reach, mean + reach], rtol=1e-6)
+        reach = 1.959964 * np.sqrt(
+            fit.sigma2 * np.diag(to_levels @ (cov[m:, m:] - weights @ cov[:m, m:]) @ to_levels.T)
+        )
+        np.testing.assert_allclose(
+            forecast[["forecast", "lower", "upper"]].T, [mean, mean - reach, mean + reach], rtol=1e-6
+        )
 
 
 def test_parameters_beat_a_grid_search_of_the_likelihood(fits):
@@ -89,7 +96,8 @@ def test_parameters_beat_a_grid_search_of_the_likelihood(fits):
 
 
 def test_most_first_forecasts_are_near_the_last_total(fits):
-    assert np.mean([abs(fit.forecast - rows[TOTAL].iloc[-1]) <= 0.1 * abs(rows[TOTAL].iloc[-1]) for rows, _, fit in fits]) > 0.6
+    near = [fit.forecast == pytest.approx(rows[TOTAL].iloc[-1], rel=0.1) for rows, _, fit in fits]
+    assert np.mean(near) > 0.6
 
 
 def test_residual_diagnostics(result, funds, fits):
@@ -121,7 +129,9 @@ def test_coefficient_tests_describe_the_forecast_model(result, fits):
         m, log_determinant = len(rows) - 2, whitened(regression_errors(rows, fit), fit.phi, fit.theta)[1]
         deviance = m * (math.log(2 * math.pi * fit.sigma2) + 1) + log_determinant
         criteria = {"log_likelihood": -deviance / 2, "aic": deviance + 12, "bic": deviance + 6 * math.log(m)}
-        expected += [{"fund_id": fit.fund_id, "term": term, "estimate": fit[name]} | criteria for term, name in terms.items()]
+        expected += [
+            {"fund_id": fit.fund_id, "term": term, "estimate": fit[name]} | criteria for term, name in terms.items()
+        ]
     assert_same_rows(tested, expected, ["fund_id", "term"])
     known = tested.dropna(subset="std_error")
     assert len(known) > 0.9 * len(tested)
@@ -143,6 +153,19 @@ def test_intervals_cover_the_parameters_of_simulated_series(spark):
     assert truth.between(tested.ci_low, tested.ci_high).groupby(tested.term).mean().between(0.88, 0.99).all()
 
 
+def test_backtest_scores_the_forecast_made_from_the_earlier_rows(spark, tables_of):
+    rows = plausible_rows(1, [*range(2000, 2016), 2018])
+    forecast = to_pandas(projections.arimax_forecast(spark, tables_of(fund_years=rows[:-3])))
+    held_out = pd.DataFrame(rows[-3:])[["year", TOTAL]].merge(forecast)
+    expected = brute_force.metrics(held_out[TOTAL], held_out.forecast) | {
+        "n_test": 3,
+        "coverage": held_out[TOTAL].between(held_out.lower, held_out.upper).mean(),
+        "baseline_rmse": brute_force.metrics(held_out[TOTAL], rows[-4][TOTAL])["rmse"],
+    }
+    folder = tables_of(fund_years=rows + plausible_rows(2, range(2000, 2010)))
+    assert_same_rows(projections.arimax_backtest(spark, folder), [expected])
+
+
 def test_horizon_and_refused_funds(spark, tables_of, tmp_path):
     folder = tables_of(fund_years=plausible_rows(1, range(2000, 2007)) + plausible_rows(2, range(2000, 2015)))
     for steps in (0, 21):

@@ -21,7 +21,11 @@ def lines(table):
 
 def test_findings(result, table):
     expected = [
-        {"fund_id": fund_id, "duplicate_years": rows.year.duplicated().sum(), "missing_pct": 100 * rows[TOTAL].isna().mean()}
+        {
+            "fund_id": fund_id,
+            "duplicate_years": rows.year.duplicated().sum(),
+            "missing_pct": 100 * rows[TOTAL].isna().mean(),
+        }
         | {"missing_years": tuple(np.setdiff1d(np.arange(rows.year.min(), rows.year.max()), rows.year))}
         | brute_force.quality(rows[TOTAL])
         for fund_id, rows in brute_force.funds(table("fund_years"))
@@ -32,7 +36,9 @@ def test_findings(result, table):
 
 
 def test_report_states_the_findings(spark):
-    series = series_frame(spark, [1, 2, 3, 4, None, 5, 6, 7, 100], [2010, 2011, 2012, 2013, 2013, 2016, 2017, 2018, 2019])
+    series = series_frame(
+        spark, [1, 2, 3, 4, None, 5, 6, 7, 100], [2010, 2011, 2012, 2013, 2013, 2016, 2017, 2018, 2019]
+    )
     report = with_report(quality_findings(series, PanelIndex(), "value"), PanelIndex()).first().report
     assert [text for text in report.splitlines() if text.startswith("- ")] == [
         "- Rows that repeat a year: 1",
@@ -64,7 +70,9 @@ def test_saved_reports_are_served_until_they_are_recomputed(spark, tables_of, tm
     later = tables_of(fund_years=plausible_rows(1, range(2000, 2020)) + plausible_rows(2, range(2015, 2020)))
 
     def serve(folder: str, **options) -> pd.DataFrame:
-        return to_pandas(data_quality.reuse_saved_reports(spark, folder, str(tmp_path), **options)).sort_values("fund_id")
+        return to_pandas(
+            data_quality.reuse_saved_reports(spark, folder, str(tmp_path), **options)
+        ).sort_values("fund_id")
 
     first, second, third = serve(earlier), serve(later), serve(later)
     assert_same_rows(second, {"fund_id": [1, 2], "source": ["saved", "computed"], "last_year": [2009, 2019]})
@@ -76,7 +84,8 @@ def test_saved_reports_are_served_until_they_are_recomputed(spark, tables_of, tm
 
 def within_rank_error(value, amounts: list, p: float) -> bool:
     n = len(amounts)
-    return amounts[max(math.floor((p - 0.001) * n), 1) - 1] <= value <= amounts[min(math.ceil((p + 0.001) * n) + 1, n) - 1]
+    first, last = max(math.floor((p - 0.001) * n), 1), min(math.ceil((p + 0.001) * n) + 1, n)
+    return amounts[first - 1] <= value <= amounts[last - 1]
 
 
 def test_sketched_quartiles_keep_their_rank_error(result, lines):

@@ -64,7 +64,9 @@ def test_only_oversized_series_get_a_binned_forest(spark, data_dir, result, tiny
 
 
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, tiny_limits):
-    rows = spark.range(0, 9000, 1, 8).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 300).otherwise(0).alias("key"))
+    rows = spark.range(0, 9000, 1, 8).select(
+        "id", F.when(F.col("id") % 3 > 0, F.col("id") % 300).otherwise(0).alias("key")
+    )
     lookup = spark.range(1000).select(F.col("id").alias("key"), (2 * F.col("id")).alias("double"))
     assert "BroadcastHashJoin" in physical_plan(skew.lookup_join(rows, lookup, ["key"]))
     tiny_limits(task_rows=500, broadcast_bytes=1000)
@@ -85,7 +87,9 @@ def test_quantiles_of_awkward_distributions_are_exact(spark, tiny_limits, kind):
         "both_signs": rng.integers(-(10**12), 10**12, size=998),
     }
     rows = [(name, None) for name in cents] + [(name, Decimal(int(c)) / 100) for name in cents for c in cents[name]]
-    values = spark.createDataFrame(rows, "name string, value decimal(18,2)").withColumn("value", F.col("value").cast(kind))
+    values = spark.createDataFrame(
+        rows, "name string, value decimal(18,2)"
+    ).withColumn("value", F.col("value").cast(kind))
     tiny_limits(task_rows=10)
     described = to_pandas(quantiles.describe_large_groups(values, ["name"], "value"))
     for row in described.itertuples():
