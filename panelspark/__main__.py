@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
 from panelspark.catalog import all_jobs
@@ -55,6 +56,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if unknown := sorted(set(options) - set(defaults)):
         parser.error(f"{args.job} has no option {unknown[0]!r}; see 'panelspark describe {args.job}'")
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("panelspark").setLevel(logging.INFO)
     spark = get_session(args.local)
     if "output_dir" in parameters:
         result = job(spark, args.data_dir, args.output, **options)

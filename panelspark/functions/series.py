@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelspark.functions.names import named
+
 
 def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
@@ -33,5 +35,21 @@ def lagged_product(values: Column, lag: Column | int) -> Column:
     return total(F.zip_with(*_overlap(values, lag), lambda later, earlier: later * earlier))
 
 
+def squared_running_sums(values: Column) -> Column:
+    """The sum of the squares of the series' running totals."""
+
+    def add(so_far: Column, value: Column) -> Column:
+        running = so_far["running"] + value
+        return F.struct(*named(running=running, squares=so_far["squares"] + running * running))
+
+    return F.aggregate(values, F.struct(*named(running=F.lit(0.0), squares=F.lit(0.0))), add)["squares"]
+
+
+def squared_moving_sums(values: Column, width: Column) -> Column:
+    """The sum of the squared totals of every window of ``width`` that overlaps the series."""
+    leaving = F.concat(F.array_repeat(F.lit(0.0), width), values)
+    return squared_running_sums(F.zip_with(values, leaving, lambda new, old: F.coalesce(new, F.lit(0.0)) - old))
+
+
 def power_sum(values: Column, power: int) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value**power)

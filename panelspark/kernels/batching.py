@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 Kernel = Callable[..., dict[str, np.ndarray]]
 
-# List cells that a kernel gets at once. Kernels multiply this by their candidates and columns.
-CHUNK_CELLS = 8192
+# List cells that a kernel gets at once, which it multiplies by its candidates and columns. Long series
+# may take more, so that each step of a recursion still works on many of them.
+CHUNK_CELLS, MAX_CHUNK_CELLS, MIN_CHUNK_ROWS = 8192, 32_768, 64
 
 
 def _lengths(array: pa.Array) -> np.ndarray:
@@ -39,7 +40,8 @@ def _chunks(lengths: np.ndarray) -> Iterator[np.ndarray]:
     """Row numbers in groups of similar length, so that padding and memory stay small."""
     longest_first = np.argsort(-lengths, kind="stable")
     while len(longest_first):
-        size = max(1, CHUNK_CELLS // max(1, lengths[longest_first[0]]))
+        length = max(1, lengths[longest_first[0]])
+        size = max(1, CHUNK_CELLS // length, min(MIN_CHUNK_ROWS, MAX_CHUNK_CELLS // length))
         yield longest_first[:size]
         longest_first = longest_first[size:]
 

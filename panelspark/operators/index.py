@@ -64,9 +64,11 @@ class PanelIndex:
         """Shuffle once by series. Later windows and aggregates, also of finer series, reuse the layout."""
         return df.repartition(task_count(df.sparkSession), *self.keys) if self.keys else df
 
-    def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
-        """Inner join of rows to a table that has at most one row per series."""
-        return rows.join(per_series, list(self.keys)) if self.keys else skew.attach_single_row(rows, per_series)
+    def attach(self, rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows to a table that has at most one row per series."""
+        if not self.keys:
+            return skew.attach_single_row(rows, per_series, how)
+        return rows.join(per_series, list(self.keys), how)
 
     def with_position(
         self, df: DataFrame, position: str = "position", length: str = "n", counting: str | None = None
@@ -132,8 +134,8 @@ class BlockedIndex(PanelIndex):
     def colocate(self, df: DataFrame) -> DataFrame:
         return df
 
-    def attach(self, rows: DataFrame, per_series: DataFrame) -> DataFrame:
-        return skew.lookup_join(rows, per_series, self.keys) if self.keys else super().attach(rows, per_series)
+    def attach(self, rows: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
+        return skew.lookup_join(rows, per_series, self.keys, how)
 
     def with_position(
         self, df: DataFrame, position: str = "position", length: str = "n", counting: str | None = None

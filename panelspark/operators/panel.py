@@ -34,7 +34,7 @@ def join_totals(
 ) -> DataFrame:
     """Add the ledger's total to every row of drivers. A period missing on either side disappears."""
     totals = total_by_period(ledger, index, total, amount).drop("n_lines")
-    return drivers.join(totals, [*index.keys, index.period])
+    return index.by(index.period).attach(drivers, totals)
 
 
 def row_total(names: Collection[str]) -> Column:
@@ -55,11 +55,11 @@ def spread_categories(
 
     ``columns`` maps categories to column names, and lines of other categories are ignored.
     """
-    on = [*index.keys, index.period]
+    periods = index.by(index.period)
     per_category = total_by_period(ledger, index.by(category), amount, amount)
     cells = [F.max(F.when(column(category) == value, column(amount))).alias(name) for value, name in columns.items()]
-    wide, money = per_category.groupBy(*on).agg(*cells), per_category.schema[amount].dataType
-    return drivers.join(wide, on, "left").withColumn(total, row_total(columns.values()).cast(money))
+    wide = periods.attach(drivers, per_category.groupBy(*periods.keys).agg(*cells), "left")
+    return wide.withColumn(total, row_total(columns.values()).cast(per_category.schema[amount].dataType))
 
 
 def latest_versions(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

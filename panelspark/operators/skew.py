@@ -1,5 +1,6 @@
 """Finding keys that hold too many rows for one task, and joining in spite of them."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from panelspark.runtime import checkpoint
 
+log = logging.getLogger(__name__)
+
 # Rows of a single key that one task is trusted to sort or join.
 TASK_ROWS = 500_000
 # Only this many of the largest keys get special treatment. Any other key holds under 0.01% of the
@@ -30,7 +33,10 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         return None
     counts = df.groupBy(*keys).agg(F.count("*").alias("key_rows")).where(F.col("key_rows") > TASK_ROWS)
     largest = counts.orderBy(F.desc("key_rows"), *keys).limit(MAX_HOT_KEYS).collect()
-    return df.sparkSession.createDataFrame(largest, counts.schema) if largest else None
+    if not largest:
+        return None
+    log.info("Splitting %d hot keys; the largest is %s", len(largest), largest[0].asDict())
+    return df.sparkSession.createDataFrame(largest, counts.schema)
 
 
 def split_by_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -49,7 +55,7 @@ def fits_broadcast() -> Column:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left shuffle join that splits each hot key of ``rows``, null included, over enough tasks."""
+    """Inner, left or anti shuffle join that splits each hot key of ``rows``, null included, over enough tasks."""
     on = list(on)
     hot = hot_keys(rows, on)
     if hot is None:
@@ -68,7 +74,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join of many, possibly skewed ``rows`` to a ``lookup`` with few rows per key.
+    """Inner, left or anti join of many, possibly skewed ``rows`` to a ``lookup`` with few rows per key.
 
     The lookup is computed once and measured. If it is small it is broadcast and ``rows`` are not
     shuffled at all; otherwise the join is salted. Without join columns it must be a single row.
@@ -83,5 +89,5 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 def attach_single_row(rows: DataFrame, single: DataFrame, how: str = "inner") -> DataFrame:
     """Inner or left join to a table of at most one row, which Spark evaluates once as a scalar subquery."""
-    expand = F.inline if how == "inner" else F.inline_outer
+    expand = {"inner": F.inline, "left": F.inline_outer}[how]
     return rows.select("*", expand(single.agg(F.collect_list(F.struct("*"))).scalar()))

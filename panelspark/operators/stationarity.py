@@ -1,12 +1,19 @@
 """Unit-root and stationarity tests, and the order of integration that they suggest."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.distributions import normal_cdf, polynomial
 from panelspark.functions.names import column, named
 from panelspark.functions.numeric import interpolate, ratio
-from panelspark.functions.series import centred, differenced, lagged_product, total
+from panelspark.functions.series import (
+    centred,
+    differenced,
+    lagged_product,
+    squared_moving_sums,
+    squared_running_sums,
+    total,
+)
 from panelspark.kernels import unit_root
 from panelspark.kernels.batching import kernel_column
 from panelspark.operators.index import PanelIndex
@@ -50,29 +57,23 @@ def _with_adf(series: DataFrame, lags: int | None = None) -> DataFrame:
 
 
 def _with_kpss(series: DataFrame) -> DataFrame:
-    """The bandwidth is chosen as in Hobijn, Franses and Ooms (2004)."""
-    n, errors, pilot, lags = F.size("values"), F.col("_errors"), F.col("_pilot"), F.col("kpss_lags")
-
-    def autocovariances(last_lag: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), last_lag.cast("int")), lambda lag: lagged_product(errors, lag))
+    """The bandwidth is chosen as in Hobijn, Franses and Ooms (2004).
 
+    The long-run variance with Bartlett weights equals a mean of squared moving sums, which takes one
+    pass however many lags there are.
+    """
+    n, errors, pilot, width = F.size("values"), F.col("_errors"), F.col("_pilot"), F.col("kpss_lags") + 1
     testable = (n >= 3) & (F.array_min("values") < F.array_max("values"))
+    pilot_lags = F.sequence(F.lit(0), F.floor(F.pow(n, 2 / 9)).cast("int"))
     s0 = 2 * total(pilot) - pilot[0]
     s1 = 2 * total(F.transform(pilot, lambda product, lag: lag * product))
     bandwidth = F.least(n - 1, F.floor(1.1447 * F.cbrt(n * ratio(s1, s0) ** 2))).cast("int")
-    tapered = F.transform(autocovariances(lags), lambda product, lag: (1 - lag / (lags + 1)) * product)
-    squared_sums = F.aggregate(
-        errors,
-        F.struct(*named(running=F.lit(0.0), squares=F.lit(0.0))),
-        lambda so_far, error: F.struct(
-            *named(running=so_far["running"] + error, squares=so_far["squares"] + (so_far["running"] + error) ** 2)
-        ),
-    )["squares"]
+    statistic = ratio(width * squared_running_sums(errors), n * squared_moving_sums(errors, width))
     return (
         series.withColumn("_errors", F.when(testable, centred(F.col("values"))))
-        .withColumn("_pilot", autocovariances(F.floor(F.pow(n, 2 / 9))))
+        .withColumn("_pilot", F.transform(pilot_lags, lambda lag: lagged_product(errors, lag)))
         .withColumn("kpss_lags", F.when(F.abs(s0) > 1e-12 * pilot[0], bandwidth))
-        .withColumn("kpss_statistic", ratio(squared_sums, n * (2 * total(tapered) - pilot[0])))
+        .withColumn("kpss_statistic", statistic)
         .withColumn("kpss_p", interpolate(F.col("kpss_statistic"), _KPSS_TABLE))
         .withColumn("kpss_stationary", F.col("kpss_p") > SIGNIFICANCE)
         .drop("_errors", "_pilot")

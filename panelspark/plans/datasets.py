@@ -7,7 +7,7 @@ from panelspark.domain import COLUMN_OF_CATEGORY, DRIVER_HEADERS, DRIVERS, GDP_I
 from panelspark.operators.panel import join_totals, spread_categories
 from panelspark.plans import inputs
 from panelspark.plans.indicator_intake import gdp_series, with_gdp
-from panelspark.plans.inputs import FUND_SERIES
+from panelspark.plans.inputs import FUND_ROWS
 from panelspark.runtime import cached
 from panelspark.sources import indicators
 from panelspark.sources.outputs import Csv, OutputFolder
@@ -20,14 +20,15 @@ def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_drivers_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each row of drivers its year's total spending, dropping years that either side lacks."""
-    joined = join_totals(inputs.coverage(spark, data_dir), inputs.ledger(spark, data_dir), FUND_SERIES, TOTAL)
+    drivers = inputs.coverage(spark, data_dir)
+    joined = join_totals(drivers, inputs.ledger(spark, data_dir), FUND_ROWS.suited_to(drivers), TOTAL)
     return joined.select("row_id", "fund_id", "year", *DRIVERS, TOTAL)
 
 
 def consolidate_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row of drivers a column for each usual spending category, and their total."""
     drivers, lines = inputs.coverage(spark, data_dir), inputs.ledger(spark, data_dir)
-    wide = spread_categories(drivers, lines, FUND_SERIES, COLUMN_OF_CATEGORY, TOTAL)
+    wide = spread_categories(drivers, lines, FUND_ROWS.suited_to(drivers), COLUMN_OF_CATEGORY, TOTAL)
     return wide.select("row_id", "fund_id", "year", *MEASURES)
 
 
@@ -40,7 +41,7 @@ def publish_dataset_with_gdp(spark: SparkSession, data_dir: str, output_dir: str
     with cached(inputs.parsed_responses(spark, data_dir, GDP_INDICATOR)) as parsed:
         written = OutputFolder(spark, output_dir).write_all(
             dataset=Csv(with_gdp(wide, inputs.fund_countries(spark, data_dir), gdp_series(parsed))),
-            rejected_responses=indicators.rejected(parsed).distinct(),
+            rejected_responses=indicators.rejected(parsed),
         )
     n_categories = F.size(F.array_compact(F.array(*COLUMN_OF_CATEGORY.values()))).alias("n_categories")
     return written["dataset"].select("row_id", "fund_id", "year", "country", "insured", n_categories, TOTAL, "gdp_usd")

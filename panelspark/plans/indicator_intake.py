@@ -31,9 +31,10 @@ def ingest_indicator_responses(spark: SparkSession, data_dir: str, output_dir: s
 
     Writes ``observations`` and ``rejected_responses``.
     """
-    with cached(inputs.parsed_responses(spark, data_dir).dropDuplicates(["response_id"])) as parsed:
+    with cached(inputs.parsed_responses(spark, data_dir)) as parsed:
         written = OutputFolder(spark, output_dir).write_all(
-            observations=indicators.observations(parsed), rejected_responses=indicators.rejected(parsed)
+            observations=indicators.observations(parsed.dropDuplicates(["response_id"])),
+            rejected_responses=indicators.rejected(parsed),
         )
     return written["observations"].select("response_id", "position", "country", "indicator", "year", "value")
 
@@ -54,6 +55,6 @@ def publish_gdp_series(
     with cached(inputs.parsed_responses(spark, data_dir, indicator)) as parsed:
         written = OutputFolder(spark, output_dir).write_all(
             gdp_series=Csv(indicators.indicator_series(parsed, indicator, first_year, last_year, "gdp_usd")),
-            rejected_responses=indicators.rejected(parsed).distinct(),
+            rejected_responses=indicators.rejected(parsed),
         )
     return written["gdp_series"]

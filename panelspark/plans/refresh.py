@@ -9,7 +9,7 @@ from panelspark.operators.columns import complete_cases
 from panelspark.operators.panel import total_by_period
 from panelspark.plans import inputs
 from panelspark.plans.inputs import COVERAGE_VERSION, FUND_SERIES
-from panelspark.runtime import cached
+from panelspark.runtime import checkpoint
 from panelspark.sources.keyed_table import KeyedTable
 from panelspark.sources.outputs import OutputFolder
 
@@ -62,10 +62,10 @@ def refresh_dataset_upsert(
     pending = F.lit(True) if applied is None else _received_after(applied)
     if through_batch is not None:
         pending &= ~_received_after(through_batch)
-    with cached(_arrivals(lines.where(pending), coverage.where(pending), first_batch)) as arrivals:
-        for batch in sorted(arrivals.agg(F.collect_set("last_batch")).first()[0]):
-            new = arrivals.where(F.col("last_batch") == batch)
-            dataset.upsert(_merged(new.unionByName(dataset.read(matching=new))), batch)
+    arrivals = checkpoint(_arrivals(lines.where(pending), coverage.where(pending), first_batch))
+    for batch in sorted(arrivals.agg(F.collect_set("last_batch")).first()[0]):
+        new = arrivals.where(F.col("last_batch") == batch)
+        dataset.upsert(_merged(new.unionByName(dataset.read(matching=new))), batch)
 
     return complete_cases(dataset.read(), [TOTAL, "coverage"]).select(
         *_KEYS, TOTAL, "n_lines", *[f"coverage.{name}" for name in ("row_id", *KEY_DRIVERS)], "last_batch"

@@ -77,7 +77,7 @@ def study_end_to_end(
             workbook_rows=lambda: workbooks.yearly_dataset(opened),
             rejected_workbooks=lambda: workbooks.rejected(opened, workbooks.intake_problem()),
             gdp=lambda: gdp_series(responses),
-            rejected_responses=lambda: indicators.rejected(responses).distinct(),
+            rejected_responses=lambda: indicators.rejected(responses),
         )
 
     current = latest_deliveries(intake["workbook_rows"], ["fund_id"], "received_at", "workbook_id")

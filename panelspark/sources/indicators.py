@@ -51,8 +51,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The invalid responses, with their status as the ``reason``."""
-    return parsed.where(F.col("status") != OK).drop("observations").withColumnRenamed("status", "reason")
+    """Each invalid response once, with its status as the ``reason``."""
+    return parsed.where(F.col("status") != OK).drop("observations").withColumnRenamed("status", "reason").distinct()
 
 
 def observations(parsed: DataFrame) -> DataFrame:

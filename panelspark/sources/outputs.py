@@ -1,5 +1,6 @@
 """Writing a job's results and reading them back."""
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.runtime import concurrently, scratch_folder
 from panelspark.sources.files import is_file
 
+log = logging.getLogger(__name__)
+
 _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 # Spark reads an empty unquoted field as this marker and the marker as null, so a quoted "" stays empty
 # text. The marker is a Unicode noncharacter, which text does not contain.
@@ -20,6 +23,7 @@ def write_parquet(df: DataFrame, path: str, **options) -> None:
     """Write a table in place of any earlier or half-written one, and mark it as complete."""
     writer = df.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.parquet(path, mode="overwrite")
+    log.info("Wrote %s", path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -38,6 +42,7 @@ class Csv:
         headed.write.options(**_CSV_DIALECT).csv(
             path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         )
+        log.info("Wrote %s", path)
         # Only text can span lines, and files without any can be read in parallel splits.
         has_text = any(kind == "string" for _, kind in headed.dtypes)
         reader = headed.sparkSession.read.schema(headed.schema).options(**_CSV_DIALECT)
@@ -75,6 +80,7 @@ class OutputFolder:
 
         def table(name: str) -> DataFrame:
             if is_complete(self.spark, self.path(name)):
+                log.info("Keeping %s from an earlier run", self.path(name))
                 return self.spark.read.parquet(self.path(name))
             return self.write(name, builders[name]())
 

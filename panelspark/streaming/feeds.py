@@ -1,13 +1,14 @@
 """Reading tables as streams, and running the queries that consume them."""
 
 import math
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from panelspark.runtime import task_count
 from panelspark.sources.files import file_bytes, is_file
 from panelspark.sources.outputs import OutputFolder, is_complete, write_parquet
 from panelspark.sources.tables import SCHEMAS, read_table, table_path
@@ -55,24 +56,44 @@ def append_writer(stream: DataFrame, output: OutputFolder, name: str) -> DataStr
     )
 
 
+@contextmanager
+def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """A query takes its number of state partitions from this setting when it first starts, and never adapts it."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """The ``writers`` that maintain a stored table, and how to ``read`` its current rows."""
 
+    spark: SparkSession
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
+    def _start(self, running: ExitStack, **trigger) -> list[StreamingQuery]:
+        queries = []
+        with _state_sized_to_cluster(self.spark):
+            for writer in self.writers:
+                queries.append(writer.trigger(**trigger).start())
+                running.callback(queries[-1].stop)
+        return queries
+
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Keep the table current until the returned queries are stopped."""
-        return [writer.trigger(processingTime=interval).start() for writer in self.writers]
+        with ExitStack() as running:
+            queries = self._start(running, processingTime=interval)
+            running.pop_all()
+        return queries
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, then stop and return the table."""
         with ExitStack() as running:
-            queries = []
-            for writer in self.writers:
-                queries.append(writer.trigger(availableNow=True).start())
-                running.callback(queries[-1].stop)
-            for query in queries:
+            for query in self._start(running, availableNow=True):
                 query.awaitTermination()
         return self.read()

@@ -34,7 +34,8 @@ def _stored_aggregate(
 ) -> LiveTable:
     """Upsert the rows of a streaming aggregation as they change."""
     table = KeyedTable(output.spark, output.path(name), keys, aggregate.schema)
-    return LiveTable([batch_writer(aggregate, output, name, partial(_apply_updates, table)), *also], table.read)
+    upserts = batch_writer(aggregate, output, name, partial(_apply_updates, table))
+    return LiveTable(output.spark, [upserts, *also], table.read)
 
 
 def _write_with_rejects(table: KeyedTable, rows: DataFrame, rejects: DataFrame, quarantine: str, batch: int) -> None:
@@ -68,7 +69,7 @@ def indicator_values(responses: DataFrame, output: OutputFolder) -> LiveTable:
     def current() -> DataFrame:
         return table.read().select(*indicators.SERIES_KEYS, "value", "response_id")
 
-    return LiveTable([batch_writer(responses, output, "values", merge)], current)
+    return LiveTable(output.spark, [batch_writer(responses, output, "values", merge)], current)
 
 
 def joined_dataset(lines: DataFrame, coverage: DataFrame, output: OutputFolder) -> LiveTable:
@@ -106,7 +107,7 @@ def quality_alerts(lines: DataFrame, output: OutputFolder) -> LiveTable:
     def standing() -> DataFrame:
         return alerts.read().select("fund_id", F.explode("alerts").alias("alert", "value"))
 
-    return LiveTable([batch_writer(updates, output, "alerts", recheck)], standing)
+    return LiveTable(output.spark, [batch_writer(updates, output, "alerts", recheck)], standing)
 
 
 def workbook_totals(arrivals: DataFrame, output: OutputFolder) -> LiveTable:
@@ -135,7 +136,7 @@ def workbook_totals(arrivals: DataFrame, output: OutputFolder) -> LiveTable:
     def current() -> DataFrame:
         return complete_cases(table.read(), ["year"]).drop("received_at")
 
-    return LiveTable([batch_writer(arrivals, output, "totals", merge)], current)
+    return LiveTable(output.spark, [batch_writer(arrivals, output, "totals", merge)], current)
 
 
 def _monthly_tallies(lines: DataFrame) -> DataFrame:
@@ -186,4 +187,4 @@ def arrival_quality(lines: DataFrame, output: OutputFolder) -> LiveTable:
         sums = [F.sum(name).alias(name) for name in table.schema.names[1:]]
         table.replace(counts.groupBy("arrival_month").agg(*sums), batch)
 
-    return LiveTable([batch_writer(keyed, output, "monthly_counts", count)], table.read)
+    return LiveTable(output.spark, [batch_writer(keyed, output, "monthly_counts", count)], table.read)

@@ -33,9 +33,11 @@ def tiny_limits(monkeypatch):
         "measure_histograms",
         "publish_spending_summary",
         "quality_report",
+        "ridge_predict",
         "conditional_log",
         "ols_residual_diagnostics",
-        "ridge_predict",
+        "ledger_model_leaderboard",
+        "reuse_saved_reports",
         "ledger_line_outliers",
     ],
 )
