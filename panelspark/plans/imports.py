@@ -1,7 +1,7 @@
 """Jobs that turn the files funds send into a ``fund_years`` table, on which all the analyses can then run.
 
 The table is written as ``fund_years.parquet``, so the output folder serves as another job's ``data_dir``.
-Each fund is represented by its latest file that gives any rows.
+Each fund is represented by its latest file that gives any rows, and ``imported_files`` says which that is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,9 @@ _USUAL_HEADERS = {
 _ROW_BITS = 21
 
 
-def _as_fund_years(rows: DataFrame, file_id: str, place: str) -> DataFrame:
+def _import(
+    output: OutputFolder, rows: DataFrame, files: DataFrame, file_id: str, place: str, **rejected: DataFrame
+) -> DataFrame:
     """``row_id`` is the file's id followed by the row's place in it. Head counts are rounded to whole people."""
     current = latest_deliveries(rows, ["fund_id"], "received_at", file_id)
     current = current.withColumn("row_id", F.shiftleft(file_id, _ROW_BITS) + F.col(place))
@@ -33,7 +35,8 @@ def _as_fund_years(rows: DataFrame, file_id: str, place: str) -> DataFrame:
     for field in StructType.fromDDL(SCHEMAS["fund_years"]):
         value = F.round(field.name) if field.dataType.typeName() == "long" else F.col(field.name)
         columns.append(value.try_cast(field.dataType).alias(field.name))
-    return current.select(*columns)
+    imported_files = files.join(current.select(file_id).distinct(), file_id, "left_semi")
+    return output.write_all(**{_TABLE: current.select(*columns)}, imported_files=imported_files, **rejected)[_TABLE]
 
 
 def csv_to_fund_years(
@@ -41,14 +44,13 @@ def csv_to_fund_years(
 ) -> DataFrame:
     """Make CSV datasets ready for analysis. A measure is found by its aliases, else by its usual header.
 
-    Writes ``fund_years.parquet`` and ``rejected_files``.
+    Writes ``fund_years.parquet``, ``imported_files`` and ``rejected_files``.
     """
-    aliases = csv_datasets.read_aliases(spark, data_dir)
+    output, aliases = OutputFolder(spark, output_dir), csv_datasets.read_aliases(spark, data_dir)
     headers = {name: [*aliases.get(name, []), usual] for name, usual in _USUAL_HEADERS.items()}
     with cached(csv_datasets.parse_files(csv_datasets.read_dataset_files(spark, data_dir, csv_dir))) as parsed:
-        table = _as_fund_years(csv_datasets.typed_rows(parsed, headers), "file_id", "record_number")
-        tables = {_TABLE: table, "rejected_files": csv_datasets.rejected(parsed)}
-        return OutputFolder(spark, output_dir).write_all(**tables)[_TABLE]
+        rows, files = csv_datasets.typed_rows(parsed, headers), parsed.drop("headers", "records")
+        return _import(output, rows, files, "file_id", "record_number", rejected_files=csv_datasets.rejected(parsed))
 
 
 def workbooks_to_fund_years(
@@ -56,9 +58,9 @@ def workbooks_to_fund_years(
 ) -> DataFrame:
     """Make workbooks that follow the standard template ready for analysis.
 
-    Writes ``fund_years.parquet`` and ``rejected_workbooks``.
+    Writes ``fund_years.parquet``, ``imported_files`` and ``rejected_workbooks``.
     """
+    output = OutputFolder(spark, output_dir)
     with cached(inputs.opened_workbooks(spark, data_dir, workbook_dir)) as opened:
-        table = _as_fund_years(workbooks.wide_dataset(opened), "workbook_id", "sheet_row")
-        tables = {_TABLE: table, "rejected_workbooks": workbooks.rejected(opened, workbooks.template_problem())}
-        return OutputFolder(spark, output_dir).write_all(**tables)[_TABLE]
+        rows, rejected = workbooks.wide_dataset(opened), workbooks.rejected(opened, workbooks.template_problem())
+        return _import(output, rows, opened.drop("sheets"), "workbook_id", "sheet_row", rejected_workbooks=rejected)

@@ -37,6 +37,7 @@ def read_fund_files(spark: SparkSession, folder: str, pattern: str, id_column: s
 
     The id is a hash of the path, and the modification time stands for the arrival. A file belongs to
     the fund of its ``fund_id=<number>`` folder; outside such a folder it is a fund of its own.
+    Spark does not list files of zero bytes.
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
     fund = F.regexp_extract("path", r"/fund_id=([0-9]+)/", 1).try_cast("bigint")

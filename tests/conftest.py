@@ -19,7 +19,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session(min(8, os.cpu_count()), {"spark.driver.memory": "4g"})
+    session = get_session(4, {"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -22,7 +22,7 @@ def test_csv_round_trip_needs_no_other_table(spark, tmp_path):
     assert_same_rows(overview.last_complete_row(spark, str(tmp_path / "out")), [{"fund_id": 7, "complete_year": 2019}])
 
 
-def test_the_latest_usable_workbook_is_imported(spark, tables_of):
+def test_the_latest_usable_workbook_is_imported(spark, tables_of, tmp_path):
     def content(dataset: pd.DataFrame) -> bytes:
         sheets = {DRIVER_SHEET: [[None, *DRIVER_HEADERS.values()], *dataset[["year", *DRIVERS]].values.tolist()]}
         for name, column in zip(CATEGORIES, CATEGORY_COLUMNS):
@@ -39,8 +39,9 @@ def test_the_latest_usable_workbook_is_imported(spark, tables_of):
         }
         for day, file in enumerate([content(DATASET * 2), content(DATASET), b""], 1)
     ]
-    imported = imports.workbooks_to_fund_years(spark, tables_of(workbooks=versions))
+    imported = imports.workbooks_to_fund_years(spark, tables_of(workbooks=versions), str(tmp_path))
     assert_same_rows(imported, DATASET)
+    assert_same_rows(pd.read_parquet(tmp_path / "imported_files"), [{"fund_id": 7, "workbook_id": 8}])
     assert imported.select("row_id").distinct().count() == len(DATASET)
 
 

@@ -150,6 +150,15 @@ def test_comparison_report(spark, data_dir, result, holdouts, tmp_path):
     assert len(pd.read_parquet(tmp_path / "cross_validation")) == 4 * len(result("time_series_cv"))
 
 
+def test_comparison_on_chosen_features_and_years(spark, tables_of):
+    rows = [row | {TOTAL: 3.0 * row["insured"], "inflation": None} for row in plausible_rows(1, range(2000, 2020))]
+    compared = models.model_comparison_report(
+        spark, tables_of(fund_years=rows), features=["insured"], years=range(2010, 2020), test_years=1
+    )
+    expected = {"n_train": 9, "n_test": 1, "linear_rmse": 0.0, "best_model": "LinearRegression"}
+    assert_same_rows(compared, [expected])
+
+
 @pytest.mark.parametrize("test_years", [0, 7])
 def test_comparison_refuses_an_odd_number_of_test_years(spark, test_years):
     with pytest.raises(ValueError, match="test_years"):
