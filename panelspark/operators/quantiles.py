@@ -63,10 +63,14 @@ def _holding_rank(buckets: DataFrame) -> DataFrame:
 
 
 def _first_targets(rows: DataFrame, keys: Sequence[str], ranks: Callable[[Column], list[Column]]) -> DataFrame:
-    """One pass over the rows, giving each group's moments and a coarse range for each wanted rank."""
+    """One pass over the rows, giving each group's moments and a target for each wanted rank.
+
+    A target says that the value wanted for ``slot`` is number ``rank`` of the ``size`` values from
+    ``low`` to ``high``. It is found once those two are equal.
+    """
     group = Window.partitionBy(*keys)
     size, n = F.col("size"), F.col("n")
-    histogram = rows.groupBy(*keys, "_magnitude").agg(
+    histogram = rows.groupBy(*keys, "_coarse").agg(
         *_bucket_extent(), *named(centre=F.avg(F.col("_value").cast("double")), spread=F.var_pop("_value"))
     )
     histogram = histogram.withColumns(
@@ -87,8 +91,8 @@ def _first_targets(rows: DataFrame, keys: Sequence[str], ranks: Callable[[Column
 def _narrowed(rows: DataFrame, keys: Sequence[str], targets: DataFrame, broadcast: bool) -> DataFrame:
     """Another pass: split each open range into equal parts, or into single values once it is small."""
     value, low, high = F.col("_value"), F.col("low"), F.col("high")
-    open_ranges = targets.where(low < high)
-    inside = rows.join(F.broadcast(open_ranges) if broadcast else open_ranges, [*keys, "_magnitude"])
+    open_ranges, on = targets.where(low < high), [*keys, "_coarse"]
+    inside = rows.join(F.broadcast(open_ranges), on) if broadcast else skew.salted_join(rows, open_ranges, on)
     small = F.col("size") <= skew.TASK_ROWS
     parts = named(
         _single=F.when(small, value),
@@ -100,19 +104,29 @@ def _narrowed(rows: DataFrame, keys: Sequence[str], targets: DataFrame, broadcas
     return narrowed.select(*targets.columns).unionByName(targets.where(low == high))
 
 
+def _magnitude(value: Column) -> Column:
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)
+
+
 def values_at_ranks(
-    df: DataFrame, keys: Sequence[str], value: str, ranks: Callable[[Column], list[Column]]
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: Callable[[Column], list[Column]],
+    coarse: Column | None = None,
 ) -> DataFrame:
     """Find order statistics of finite values without sorting any group.
 
     ``ranks`` maps a group's size to the wanted ranks, counted from 1. Each group with a non-null
     value gives one row: ``ranked`` lists the values at those ranks, and ``n``, ``mean``, ``std``,
-    ``min_value`` and ``max_value`` come from the same scan. Only histograms are shuffled. Two scans
-    do for groups of tens of millions of rows, and each further scan covers 4096 times more.
+    ``min_value`` and ``max_value`` come from the same scan.
+
+    The first histogram has buckets on a log scale, unless ``coarse`` gives others that never fall as
+    the value rises. Two scans do for groups of tens of millions of rows, and each further scan covers
+    4096 times more.
     """
-    as_double = column(value).cast("double")
-    magnitude = F.floor(F.signum(as_double) * F.log1p(F.abs(as_double)) * _BUCKETS_PER_LOG_UNIT)
-    rows = df.where(column(value).isNotNull()).select(*keys, *named(_value=column(value), _magnitude=magnitude))
+    coarse = _magnitude(column(value).cast("double")) if coarse is None else coarse
+    rows = df.where(column(value).isNotNull()).select(*keys, *named(_value=column(value), _coarse=coarse))
     targets = _first_targets(rows, keys, ranks)
     settled = False
     while not settled:

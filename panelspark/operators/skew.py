@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.runtime import checkpoint
+from panelspark.runtime import checkpoint, estimated_bytes
 
 log = logging.getLogger(__name__)
 
@@ -20,16 +20,12 @@ SMALL_INPUT_BYTES = 8 << 20
 BROADCAST_BYTES = 64 << 20
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more than ``TASK_ROWS`` rows and their ``key_rows``, or None if there are none.
 
     There are at most ``MAX_HOT_KEYS`` of them, so the result is safe to broadcast.
     """
-    if _estimated_bytes(df) < SMALL_INPUT_BYTES:
+    if estimated_bytes(df) < SMALL_INPUT_BYTES:
         return None
     counts = df.groupBy(*keys).agg(F.count("*").alias("key_rows")).where(F.col("key_rows") > TASK_ROWS)
     largest = counts.orderBy(F.desc("key_rows"), *keys).limit(MAX_HOT_KEYS).collect()

@@ -94,8 +94,11 @@ def pooled_folds(df: DataFrame, index: PanelIndex, folds: int = 4) -> DataFrame:
     if index.tiebreak is None:
         raise ValueError("Pooled folds need a tiebreak column to order the rows of a period.")
     rows = _dated(df, index, folds).withColumn("_order", ordinal(F.col(index.period), F.col(index.tiebreak)))
-    found = values_at_ranks(rows, [], "_order", lambda n: [_training_rows(n, k, folds) for k in range(folds + 1)])
-    ends = found.where(F.col("n") > folds).first()
+
+    def block_ends(n: Column) -> list[Column]:
+        return [_training_rows(n, fold, folds) for fold in range(folds + 1)]
+
+    ends = values_at_ranks(rows, [], "_order", block_ends, F.col(index.period)).where(F.col("n") > folds).first()
     block_end = F.lit(ends["ranked"] if ends else None).cast("array<decimal(38,0)>")
     members = _with_fold(rows, folds).where(F.col("_order") <= block_end[F.col("fold") + 1])
     return members.withColumn("split", _side(F.col("_order") > block_end[F.col("fold")])).drop("_order")

@@ -10,6 +10,7 @@ from panelspark.functions.text import normalize_category
 from panelspark.operators.columns import complete_cases, null_non_finite
 from panelspark.operators.index import PanelIndex
 from panelspark.operators.panel import select_periods, total_by_period
+from panelspark.runtime import spread_scan
 from panelspark.sources.indicators import parse_responses
 from panelspark.sources.tables import read_table
 from panelspark.sources.workbooks import open_workbooks, read_workbooks
@@ -57,7 +58,8 @@ def opened_workbooks(spark: SparkSession, data_dir: str, workbook_dir: str | Non
 def parsed_responses(spark: SparkSession, data_dir: str, indicator: str | None = None) -> DataFrame:
     """All responses, or those for one ``indicator``, parsed and classified."""
     responses = read_table(spark, data_dir, "indicator_responses")
-    return parse_responses(responses.where(F.col("indicator") == indicator) if indicator else responses)
+    wanted = responses.where(F.col("indicator") == indicator) if indicator else responses
+    return parse_responses(spread_scan(wanted))
 
 
 def fund_years(spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
+_SPLIT_BYTES = 128 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -63,10 +64,16 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread_scan(df: DataFrame, row_id: str) -> DataFrame:
-    """Share costly parsing among all cores when a table has too few files to occupy them."""
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a scan is the size of its files. It runs no job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Share costly parsing among all cores when a table is too small to occupy them by its splits."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, row_id) if len(df.inputFiles()) < cores else df
+    too_small = estimated_bytes(df) < cores * _SPLIT_BYTES and len(df.inputFiles()) < cores
+    return df.repartition(cores) if too_small else df
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -43,7 +43,7 @@ def read_workbooks(spark: SparkSession, data_dir: str, folder: str | None = None
     """The stored workbooks, or the ``.xlsx`` files under ``folder`` if one is given."""
     if folder:
         return read_fund_files(spark, folder, "*.[xX][lL][sS][xX]", "workbook_id")
-    return spread_scan(read_table(spark, data_dir, "workbooks"), "workbook_id")
+    return spread_scan(read_table(spark, data_dir, "workbooks"))
 
 
 def open_workbooks(workbooks: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from panelspark.operators import quality
 from panelspark.operators.columns import complete_cases
 from panelspark.operators.panel import latest_versions, total_by_period
 from panelspark.plans.inputs import CATEGORY_SERIES, FUND_SERIES, clean_lines
-from panelspark.runtime import cached, concurrently, task_count
+from panelspark.runtime import cached, concurrently, spread_scan
 from panelspark.sources import indicators, workbooks
 from panelspark.sources.keyed_table import KeyedTable
 from panelspark.sources.outputs import OutputFolder, write_parquet
@@ -61,7 +61,7 @@ def indicator_values(responses: DataFrame, output: OutputFolder) -> LiveTable:
     table = KeyedTable(output.spark, output.path("values"), indicators.SERIES_KEYS, schema)
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        with cached(indicators.parse_responses(arrived)) as parsed:
+        with cached(indicators.parse_responses(spread_scan(arrived))) as parsed:
             offered = indicators.observations(parsed)
             newest = indicators.newest(offered.unionByName(table.read(matching=offered)))
             _write_with_rejects(table, newest, indicators.rejected(parsed), output.path("rejected_responses"), batch)
@@ -123,7 +123,7 @@ def workbook_totals(arrivals: DataFrame, output: OutputFolder) -> LiveTable:
     version = ["received_at", "workbook_id"]
 
     def merge(files: DataFrame, batch: int) -> None:
-        with cached(workbooks.open_workbooks(files.repartition(task_count(output.spark), "workbook_id"))) as opened:
+        with cached(workbooks.open_workbooks(spread_scan(files))) as opened:
             readable = F.col("sheets").isNotNull()
             offered = opened.where(readable).select("fund_id", *version, F.lit(False).alias("stored"))
             stored = table.read(matching=offered).select("fund_id", *version, F.lit(True).alias("stored"))

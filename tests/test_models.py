@@ -4,6 +4,7 @@ import pytest
 
 from panelspark import PanelIndex
 from panelspark.domain import MODEL_FEATURES, TOTAL
+from panelspark.kernels.regression import penalized_slopes
 from panelspark.operators import evaluation, splits
 from panelspark.operators.linear_models import LINEAR_MODELS, linear_predictions
 from panelspark.plans import inputs, models, pooled_models
@@ -74,6 +75,21 @@ def test_lasso(result, holdouts):
     assert_same_rows(result("lasso_predict"), pd.concat(expected), ["row_id"])
 
 
+@pytest.mark.parametrize("n", [2, 3, 5, 40])
+@pytest.mark.parametrize("alpha", [0.05, 1e4, 1e7])
+def test_lasso_is_optimal_even_with_fewer_rows_than_features(n, alpha):
+    rng = np.random.default_rng(n)
+    x = rng.normal(size=(200, n, 1)) + 0.01 * rng.normal(size=(200, n, 6))
+    z = (x - x.mean(1, keepdims=True)) / x.std(1, keepdims=True)
+    table = np.concatenate([z, 1e7 * rng.normal(size=(200, n, 1))], 2)
+    cov = np.array([np.cov(series.T, bias=True) for series in table])
+    with np.errstate(all="ignore"):
+        slopes = penalized_slopes(cov, np.full(200, n), penalties=[(0.0, alpha)])["slopes"][:, 0]
+    pull = cov[:, :-1, -1] - np.einsum("sij,sj->si", cov[:, :-1, :-1], slopes)
+    assert np.abs(pull).max() <= alpha + 1e-4
+    np.testing.assert_allclose(pull[slopes != 0], alpha * np.sign(slopes[slopes != 0]), atol=1e-4)
+
+
 def test_forest_stays_in_range_and_usually_beats_the_training_mean(result, holdouts):
     forest = result("forest_predict")
     expected = [
