@@ -1,4 +1,4 @@
-"""Looking at files on any file system that Spark can reach."""
+"""Files on any file system that Spark can reach."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and any missing folders, unless it is there."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names of the entries in a folder; none if it does not exist."""
     file_system, location = _resolve(spark, path)

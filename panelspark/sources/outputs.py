@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.runtime import concurrently, scratch_folder
-from panelspark.sources.files import is_file
+from panelspark.sources.files import exists, is_file, touch
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +52,9 @@ class Csv:
 class OutputFolder:
     """The folder that holds a job's results, each table in a subfolder of its name.
 
-    Writing a table again replaces it and touches nothing else in the folder. Without a path, the
-    results go to a new folder in the session's shared scratch space.
+    Writing a table again replaces it. A hidden marker beside each table shows that a job made it, and
+    anything else of that name is never replaced. Without a path, the results go to a new folder in
+    the session's shared scratch space.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -61,6 +62,13 @@ class OutputFolder:
         self.root = str(root) if root else f"{scratch_folder(spark)}/output-{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
+        """Claim the place of a table, or of a part of one, and return it."""
+        table = name.partition("/")[0]
+        marker = f"{self.root}/.{table}.panelspark"
+        if not exists(self.spark, marker):
+            if exists(self.spark, f"{self.root}/{table}"):
+                raise FileExistsError(f"{self.root}/{table} is not the output of a job; choose another folder.")
+            touch(self.spark, marker)
         return f"{self.root}/{name}"
 
     def write(self, name: str, table: DataFrame | Csv) -> DataFrame:

@@ -107,7 +107,7 @@ def test_summary_follows_the_selected_and_reference_years(spark, tables_of, tmp_
     )
     expected = {"n_rows": 3, "first_year": 2, "reference_year": 1, "cagr": 3.0, "top_category": "spend_sdu"}
     assert_same_rows(summary, [expected])
-    sizes = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.iterdir()}
+    sizes = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.glob("[!.]*")}
     assert sizes == {"summary": 1, "trend_series": 3 * 15, "category_shares": 10, "elasticities": 0}
 
 

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from panelspark.plans import exploration, indicator_intake
+from panelspark.sources.outputs import OutputFolder
 from tests.support.frames import assert_same_rows
 from tests.support.odd_tables import plausible_rows, response
 
@@ -20,6 +21,14 @@ def test_profile_writes_all_its_parts_and_leaves_other_files_alone(spark, tables
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    (tmp_path / "dataset").mkdir()
+    (tmp_path / "dataset" / "raw.csv").write_text("keep")
+    with pytest.raises(FileExistsError):
+        OutputFolder(spark, str(tmp_path)).write("dataset", spark.range(1))
+    assert (tmp_path / "dataset" / "raw.csv").read_text() == "keep"
+
+
 def test_every_invalid_response_is_quarantined_once(spark, data_dir, result, tmp_path):
     indicator_intake.ingest_indicator_responses(spark, data_dir, str(tmp_path))
     invalid = result("indicator_response_audit").query("status != 'ok'").rename(columns={"status": "reason"})
