@@ -117,7 +117,9 @@ def integration_order(
     for _ in range(max_differences):
         stages.append(differenced(stages[-1]))
     series = _series(df, index, value).where(F.col("n") >= min_values)
-    candidates = series.select(*index.keys, "n", F.posexplode(F.array(*stages)).alias("stage", "values"))
+    # Decimals are differenced exactly, so that a steady increase is seen as constant, and tested as doubles.
+    as_doubles = F.array(*[stage.cast("array<double>") for stage in stages])
+    candidates = series.select(*index.keys, "n", F.posexplode(as_doubles).alias("stage", "values"))
     passes = (F.array_min("values") == F.array_max("values")) | (F.col("adf_stationary") & F.col("kpss_stationary"))
     tested = _with_adf(_with_kpss(candidates)).withColumn("differences", F.when(passes, F.col("stage")))
     decided = ranked(tested, index.keys, [F.asc_nulls_last("differences"), F.desc("stage")], top=1)
