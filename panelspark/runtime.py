@@ -1,15 +1,17 @@
 """How jobs use the cluster: shared scratch space, caching and parallelism."""
 
-import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.sources.files import delete_on_exit
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -21,20 +23,22 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """This application's folder inside ``spark.checkpoint.dir``, which every executor can reach.
+def _default_scratch(spark: SparkSession) -> str:
+    """On one machine the folder that Spark removes with the session; on a cluster the warehouse, if it is shared."""
+    if is_local(spark):
+        return f"{SparkFiles.getRootDirectory()}/scratch"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if urlparse(warehouse).scheme in ("", "file"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return f"{warehouse}/panelspark-scratch"
 
-    Only a local session without that setting falls back to a temporary folder.
-    """
+
+def scratch_folder(spark: SparkSession) -> str:
+    """This application's folder inside ``spark.checkpoint.dir``, which every executor can reach."""
     context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     current = context.getCheckpointDir()
-    if shared:
-        if not current or urlparse(shared).path.rstrip("/") not in current:
-            context.setCheckpointDir(shared)
-    elif not current:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="panelspark-"))
+    if not current or (shared and urlparse(shared).path.rstrip("/") not in current):
+        context.setCheckpointDir(shared or _default_scratch(spark))
     return context.getCheckpointDir()
 
 
@@ -44,6 +48,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: compressed, of known size and read column by column.
+
+    The table is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path, compression="zstd")
+    delete_on_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions in the block. Lineage is kept, so lost blocks are recomputed."""

@@ -32,6 +32,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application just made removed when the application ends."""
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names of the entries in a folder; none if it does not exist."""
     file_system, location = _resolve(spark, path)

@@ -15,6 +15,7 @@ def sql_statements() -> dict[str, str]:
     shared = _SHARED.read_text(encoding="utf-8")
     return {
         path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PACKAGE.glob("*/sql/*.sql"))
+        for package in ("plans", "streaming")
+        for path in sorted(_PACKAGE.glob(f"{package}/sql/*.sql"))
         if path != _SHARED
     }
