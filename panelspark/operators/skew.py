@@ -1,4 +1,7 @@
-"""Finding keys that hold too many rows for one task, and joining in spite of them."""
+"""Finding keys that hold too many rows for one task, and joining in spite of them.
+
+The limits here choose between plans. No result depends on them.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -6,33 +9,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.runtime import checkpoint, estimated_bytes
+from panelspark.runtime import computed_once, estimated_bytes
 
 log = logging.getLogger(__name__)
 
 # Rows of a single key that one task is trusted to sort or join.
 TASK_ROWS = 500_000
-# Only this many of the largest keys get special treatment. Any other key holds under 0.01% of the
-# rows, and the ordinary path handles it exactly.
-MAX_HOT_KEYS = 10_000
 # An input smaller than this fits in one task whole, so its keys need not be counted.
 SMALL_INPUT_BYTES = 8 << 20
 BROADCAST_BYTES = 64 << 20
 
 
+def fits_broadcast() -> Column:
+    """Aggregate: whether the rows, measured generously by their size as JSON, may be broadcast."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)) <= BROADCAST_BYTES
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more than ``TASK_ROWS`` rows and their ``key_rows``, or None if there are none.
+    """All keys with more than ``TASK_ROWS`` rows and their ``key_rows``, or None if there are none.
 
-    There are at most ``MAX_HOT_KEYS`` of them, so the result is safe to broadcast.
+    The result is marked for broadcast if its measured size allows that.
     """
     if estimated_bytes(df) < SMALL_INPUT_BYTES:
         return None
-    counts = df.groupBy(*keys).agg(F.count("*").alias("key_rows")).where(F.col("key_rows") > TASK_ROWS)
-    largest = counts.orderBy(F.desc("key_rows"), *keys).limit(MAX_HOT_KEYS).collect()
-    if not largest:
+    hot = computed_once(df.groupBy(*keys).agg(F.count("*").alias("key_rows")).where(F.col("key_rows") > TASK_ROWS))
+    found, largest, is_small = hot.agg(F.count("*"), F.max("key_rows"), fits_broadcast()).first()
+    if not found:
         return None
-    log.info("Splitting %d hot keys; the largest is %s", len(largest), largest[0].asDict())
-    return df.sparkSession.createDataFrame(largest, counts.schema)
+    log.info("Splitting %d hot keys; the largest has %d rows", found, largest)
+    return F.broadcast(hot) if is_small else hot
 
 
 def split_by_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -42,12 +47,7 @@ def split_by_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFr
         return df, None
     if not keys:
         return df.limit(0), df
-    return df.join(F.broadcast(hot), list(keys), "left_anti"), df.join(F.broadcast(hot), list(keys), "left_semi")
-
-
-def fits_broadcast() -> Column:
-    """Aggregate: whether the rows, measured generously by their size as JSON, may be broadcast."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)) <= BROADCAST_BYTES
+    return df.join(hot, list(keys), "left_anti"), df.join(hot, list(keys), "left_semi")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,7 +56,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     hot = hot_keys(rows, on)
     if hot is None:
         return rows.join(lookup, on, how)
-    hot = F.broadcast(hot.toDF(*[f"_hot_{name}" for name in hot.columns]))
+    hot = hot.toDF(*[f"_hot_{name}" for name in hot.columns])
     salts = F.coalesce(F.ceil(F.col("_hot_key_rows") / TASK_ROWS), F.lit(1))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
@@ -75,7 +75,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     The lookup is computed once and measured. If it is small it is broadcast and ``rows`` are not
     shuffled at all; otherwise the join is salted. Without join columns it must be a single row.
     """
-    lookup = checkpoint(lookup)
+    lookup = computed_once(lookup)
     if not on:
         return attach_single_row(rows, lookup, how)
     if lookup.agg(fits_broadcast()).first()[0]:

@@ -23,25 +23,30 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def _default_scratch(spark: SparkSession) -> str:
+def _default_scratch(spark: SparkSession) -> str | None:
     """On one machine the folder that Spark removes with the session; on a cluster the warehouse, if it is shared."""
     if is_local(spark):
         return f"{SparkFiles.getRootDirectory()}/scratch"
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if urlparse(warehouse).scheme in ("", "file"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return f"{warehouse}/panelspark-scratch"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "")
+    return None if urlparse(warehouse).scheme in ("", "file") else f"{warehouse}/panelspark-scratch"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """This application's folder inside ``spark.checkpoint.dir``, which every executor can reach."""
+def _find_scratch_folder(spark: SparkSession) -> str | None:
     context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     current = context.getCheckpointDir()
-    if not current or (shared and urlparse(shared).path.rstrip("/") not in current):
-        context.setCheckpointDir(shared or _default_scratch(spark))
+    is_outdated = not current or (shared and urlparse(shared).path.rstrip("/") not in current)
+    if is_outdated and (root := shared or _default_scratch(spark)):
+        context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """This application's folder inside ``spark.checkpoint.dir``, which every executor can reach."""
+    if folder := _find_scratch_folder(spark):
+        return folder
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that it outlives the executors that made it."""
     scratch_folder(df.sparkSession)
@@ -60,6 +65,11 @@ def scratch_table(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def computed_once(df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> DataFrame:
+    """Keep a deterministic ``df`` for several readers: in ``store``, or in the cache if no folder is shared."""
+    return store(df) if _find_scratch_folder(df.sparkSession) else df.persist()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions in the block. Lineage is kept, so lost blocks are recomputed."""

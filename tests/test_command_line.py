@@ -5,7 +5,7 @@ import pytest
 
 from panelspark.__main__ import main
 from panelspark.catalog import all_jobs
-from panelspark.runtime import scratch_folder
+from panelspark.runtime import computed_once, scratch_folder
 
 
 def test_every_job_is_listed_and_described(capsys):
@@ -39,3 +39,7 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}))
+
+
+def test_lookups_are_cached_on_a_cluster_without_a_shared_folder():
+    assert computed_once(SimpleNamespace(sparkSession=cluster_session({}), persist=lambda: "cached")) == "cached"

@@ -18,7 +18,6 @@ from tests.support.frames import assert_same_rows, physical_plan, to_pandas
 def tiny_limits(monkeypatch):
     def turn_down(task_rows: int = 30, broadcast_bytes: int = skew.BROADCAST_BYTES) -> None:
         monkeypatch.setattr(skew, "TASK_ROWS", task_rows)
-        monkeypatch.setattr(skew, "MAX_HOT_KEYS", 20)
         monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
         monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
 
