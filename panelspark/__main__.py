@@ -1,72 +1,13 @@
 """Run the jobs from the command line: ``python -m panelspark run JOB DATA_DIR``."""
 
-import argparse
-import inspect
-import json
-import logging
 from collections.abc import Sequence
 
 from panelspark.catalog import all_jobs
-from panelspark.session import get_session
-from panelspark.sources.outputs import OutputFolder
-
-
-def _option(text: str) -> tuple[str, object]:
-    """``name=value``, where the value is JSON or else plain text."""
-    name, _, value = text.partition("=")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="panelspark", description="Spending analytics for many funds at once.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    commands.add_parser("describe", help="explain a job and its options").add_argument("job")
-    run = commands.add_parser("run", help="run a job")
-    run.add_argument("job")
-    run.add_argument("data_dir", help="folder of the input tables")
-    run.add_argument("--output", help="folder for the job's tables; a job without any writes its result there")
-    run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job option")
-    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
-    run.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not on the submitted cluster")
-    return parser
+from panelspark.command_line import run_command
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser, jobs = _parser(), all_jobs()
-    args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, job in sorted(jobs.items()):
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
-        return
-    if args.job not in jobs:
-        parser.error(f"there is no job {args.job!r}; see 'panelspark list'")
-    job = jobs[args.job]
-    parameters = inspect.signature(job).parameters
-    defaults = {name: option.default for name, option in parameters.items() if option.kind is option.KEYWORD_ONLY}
-    if args.command == "describe":
-        print(inspect.getdoc(job))
-        for name, value in defaults.items():
-            print(f"  --set {name}={json.dumps(value)}")
-        return
-    options = dict(args.set)
-    if unknown := sorted(set(options) - set(defaults)):
-        parser.error(f"{args.job} has no option {unknown[0]!r}; see 'panelspark describe {args.job}'")
-
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("panelspark").setLevel(logging.INFO)
-    spark = get_session(args.local)
-    if "output_dir" in parameters:
-        result = job(spark, args.data_dir, args.output, **options)
-    else:
-        result = job(spark, args.data_dir, **options)
-        if args.output:
-            result = OutputFolder(spark, args.output).write(args.job, result)
-    if args.show:
-        result.show(args.show)
+    run_command("panelspark", "Spending analytics for many funds at once.", all_jobs(), argv)
 
 
 if __name__ == "__main__":

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,17 +12,23 @@ from panelspark import plans
 from panelspark.plans import inputs
 from panelspark.streaming import jobs as streaming_jobs
 
+Job = Callable[..., DataFrame]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that start with the parameters ``spark`` and ``data_dir``."""
-    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    batch = [importlib.import_module(module.name) for module in found]
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of some modules that start with the parameters ``spark`` and ``data_dir``."""
     return {
         name: function
-        for module in (*batch, streaming_jobs)
-        if module is not inputs
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def all_jobs() -> dict[str, Job]:
+    """The batch and streaming jobs on the funds' tables."""
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    batch = [importlib.import_module(module.name) for module in found if module.name != inputs.__name__]
+    return jobs_in(*batch, streaming_jobs)
