@@ -26,6 +26,18 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the rows of ``values`` between each offset and the next. Spark moves these faster than arrays."""
+    byte_offsets = pa.array(offsets * values[:1].nbytes).cast(pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets.buffers()[1], pa.py_buffer(values)])
+
+
+def values_of(runs: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Undo ``binary_runs``: all values, and the offsets of the runs among them."""
+    data, offsets = bytes_of(runs)
+    return data.view(dtype), offsets // dtype.itemsize
+
+
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows whose sizes, apart from the last row's, add up to less than ``limit``."""
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))

@@ -1,11 +1,10 @@
-"""A class-based bigram language model (Brown et al. 1992), with classes found by exchange (Kneser and Ney 1993).
+"""A class-based bigram language model (Brown et al. 1992), with classes found by exchange.
 
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
-The exchange moves *units* between classes. Each frequent word is a unit, and the rarer words, whose
-own contexts are too few to place them, move together with others of the same ending. That also
-gives unknown words a class. Unit bigrams and the count of every word are taken over the whole
-corpus; the vocabulary stays a table, and only its most frequent entries travel with the tasks.
+All counts are exact and taken over the whole corpus. The words' counts and classes stay tables that
+grow with it. Only their most frequent entries travel with the tasks, which keeps hot words out of
+every shuffle, and the other words of a text are looked up by joins.
 """
 
 import math
@@ -15,249 +14,161 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.names import column, named
-from panelspark.llm.batches import bytes_of, offsets_of, text_slices
-from panelspark.llm.documents import id_type, text_of
-from panelspark.runtime import scratch_table, spread_scan
+from panelspark.llm.batches import binary_runs, offsets_of, slices, values_of
+from panelspark.llm.documents import id_type
+from panelspark.llm.vocabulary import END, count_words, most_frequent, places_in, texts_of, tokenized
+from panelspark.llm.word_classes import UnitClasses, Units, cluster_units, count_bigrams, move_words, witten_bell
+from panelspark.operators.skew import lookup_join
+from panelspark.runtime import scratch_table
 
-# The token that ends every text, and precedes its first word. No word can hold a space.
-END = " "
-_ENDING_BYTES = 3
-_SLICE_BYTES = 8 << 20
-_WORDS_HELD = 1 << 20
-
-
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens of some texts, the texts as one run of indexes into those, and each text's offset in it."""
-    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    encoded = words.values.dictionary_encode()
-    ends = words.offsets.to_numpy()[1:]
-    indexes = np.insert(encoded.indices.to_numpy(), ends, len(encoded.dictionary))
-    indexes = indexes[indexes != encoded.dictionary.index("").as_py()]
-    offsets = np.append(0, np.flatnonzero(indexes == len(encoded.dictionary)) + 1)
-    return pa.concat_arrays([encoded.dictionary, pa.array([END], texts.type)]), indexes, offsets
+# The first phase of the exchange holds a matrix of this many rows and columns at most.
+MAX_UNITS = 16_384
+_TOKENS_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
-class Units:
-    """The things that the exchange assigns to classes: ``words`` on their own, then ``groups`` of endings."""
-
-    words: pa.Array
-    groups: int
-
-    def __len__(self) -> int:
-        return len(self.words) + self.groups
-
-    def of(self, tokens: pa.Array) -> np.ndarray:
-        data, offsets = bytes_of(tokens)
-        endings = np.zeros(len(tokens), np.uint32)
-        for back in range(1, _ENDING_BYTES + 1):
-            places = offsets[1:] - back
-            endings = (endings + data[np.maximum(places, 0)] * (places >= offsets[:-1])) * np.uint32(0x9E3779B1)
-        own = pc.index_in(tokens, self.words).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, len(self.words) + (endings >> 8) % self.groups)
-
-
-def _count_word_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        totals = pa.Table.from_batches(held).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        return totals.rename_columns(["word", "count"]).to_batches()
-
-    held = []
-    for batch in text_slices(batches, _SLICE_BYTES):
-        distinct, indexes, _ = _tokens(batch["text"])
-        counts = np.bincount(indexes)
-        held.append(pa.record_batch({"word": distinct, "count": counts}).filter(counts > 0))
-        if sum(map(len, held)) >= _WORDS_HELD:
-            yield from summed(held)
-            held = []
-    if held:
-        yield from summed(held)
-
-
-def _sparse_rows(lefts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    rows, rights = np.nonzero(counts)
-    offsets = np.searchsorted(rows, np.arange(len(counts) + 1)).astype(np.int32)
-    lists = {"rights": rights.astype(np.int16), "counts": counts[rows, rights]}
-    batch = pa.record_batch({"left": lefts} | {name: pa.ListArray.from_arrays(offsets, x) for name, x in lists.items()})
-    return batch.filter(np.diff(offsets) > 0)
-
-
-def _count_pair_batches(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
-    pairs = np.zeros(len(units) ** 2, np.int64)
-    for batch in text_slices(batches, _SLICE_BYTES):
-        distinct, indexes, _ = _tokens(batch["text"])
-        sequence = units.of(distinct)[indexes]
-        np.add.at(pairs, np.roll(sequence, 1) * len(units) + sequence, 1)
-    yield _sparse_rows(np.arange(len(units)), pairs.reshape(len(units), -1))
-
-
-def _sum_row_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    totals = {}
-    for batch in batches:
-        for left, rights, counts in zip(batch["left"].to_pylist(), batch["rights"], batch["counts"]):
-            totals.setdefault(left, np.zeros(size, np.int64))[rights.values.to_numpy()] += counts.values.to_numpy()
-    if totals:
-        yield _sparse_rows(np.array(list(totals)), np.stack(list(totals.values())))
-
-
-def _unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each other. Only this matrix, of a size fixed by the options, is collected."""
-    schema = "left long, rights array<short>, counts array<long>"
-    parts = texts.mapInArrow(partial(_count_pair_batches, units=units), schema)
-    rows = parts.repartition("left").mapInArrow(partial(_sum_row_batches, size=len(units)), schema)
-    bigrams = np.zeros((len(units), len(units)))
-    for batch in rows.toArrow().to_batches():
-        lefts = batch["left"].take(batch["rights"].value_parent_indices())
-        bigrams[lefts.to_numpy(), batch["rights"].flatten().to_numpy()] = batch["counts"].flatten().to_numpy()
-    return bigrams
-
-
-def _words_per_unit(vocabulary: DataFrame, units: Units) -> np.ndarray:
-    @F.arrow_udf("long")
-    def unit(words: pa.Array) -> pa.Array:
-        return pa.array(units.of(words), pa.int64())
+class Lexicon:
+    """What every task knows: the ``frequent`` words with ``count`` and ``word_class``, and where others ``start``."""
 
-    counts = dict(vocabulary.groupBy(unit("word")).count().collect())
-    return np.array([counts.get(number, 0) for number in range(len(units))])
+    start: UnitClasses
+    frequent: pa.RecordBatch
+    smoothing: float
 
+    def _read_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, distinct, indexes, offsets in tokenized(batches):
+            places = places_in(distinct, self.frequent["word"])
+            counts, classes = (np.append(self.frequent[name], 0)[places] for name in ("count", "word_class"))
+            codes = np.where(places < 0, 2 * self.start.of(distinct) + 1, 2 * classes).astype(self.start.code_type)
+            per_text, is_rare = partial(np.add.reduceat, indices=offsets[:-1]), (places < 0)[indexes]
+            n_rare = per_text(is_rare, dtype=np.int64)
+            yield pa.record_batch(
+                {
+                    "id": rows["id"],
+                    "n_tokens": np.diff(offsets),
+                    "n_known": np.diff(offsets) - n_rare,
+                    "base_score": per_text(np.log10(counts + 1.0)[indexes]),
+                    "score": per_text(np.log10(counts + self.smoothing)[indexes]),
+                    "codes": binary_runs(codes[indexes], offsets),
+                    "rare": pa.ListArray.from_arrays(np.int32(offsets_of(n_rare)), distinct.take(indexes[is_rare])),
+                }
+            )
+
+    def read(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each text as a numbered ``row`` of sums and ``codes``, and each rare ``word`` of a row with its ``ordinal``.
+
+        The sums of log counts take the rare words for unknown. A token's code is twice its class, and
+        one more if it is rare and so still has the class of its ending.
+        """
+        schema = f"""id {id_type(texts, "id")}, n_tokens long, n_known long, base_score double, score double,
+            codes binary, rare array<string>"""
+        rows = texts.mapInArrow(self._read_batches, schema).withColumn("row", F.monotonically_increasing_id())
+        rows = scratch_table(rows)
+        return rows.drop("rare"), rows.select("row", F.posexplode("rare").alias("ordinal", "word"))
 
-def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
 
+def _with_moves(rows: DataFrame, rare: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add to each row the ``moves`` of its rare words."""
+    moved = lookup_join(rare, moves.drop("count"), ["word"])
+    per_row = moved.groupBy("row").agg(F.collect_list(F.struct("ordinal", "moved_to")).alias("moves"))
+    return rows.join(per_row, "row", "left")
 
-def exchange_classes(bigrams: np.ndarray, classes: int, tolerance: float = 1e-3) -> np.ndarray:
-    """A class for each row of a matrix of bigram counts, chosen to maximize the likelihood of class bigrams.
 
-    Each unit in turn, most frequent first, leaves its class and joins the one where it adds most.
-    Sweeps go on until one gains no more than ``tolerance`` nats per token.
-    """
-    totals = bigrams.sum(axis=1)
-    by_frequency = np.argsort(-totals, kind="stable")
-    assigned = np.argsort(by_frequency) % classes
-    membership, incoming = np.eye(classes)[assigned], bigrams.T.copy()
-    pairs, sizes = membership.T @ bigrams @ membership, totals @ membership
-    gained = math.inf
-    while gained > tolerance * totals.sum():
-        gained = 0.0
-        for unit in by_frequency[: np.count_nonzero(totals)]:
-            old, loops, total = assigned[unit], bigrams[unit, unit], totals[unit]
-            after, before = np.bincount(assigned, bigrams[unit], classes), np.bincount(assigned, incoming[unit], classes)
-            after[old] -= loops
-            before[old] -= loops
-
-            def shift(target: int, sign: int) -> None:
-                pairs[target] += sign * after
-                pairs[:, target] += sign * before
-                pairs[target, target] += sign * loops
-                sizes[target] += sign * total
-
-            shift(old, -1)
-            present, within = _x_log_x(pairs), pairs.diagonal()
-            across = _x_log_x(pairs + after) - present + (_x_log_x(pairs + before[:, None]) - present).T
-            np.fill_diagonal(across, _x_log_x(within + after + before + loops) - present.diagonal())
-            gains = across.sum(axis=1) - 2 * (_x_log_x(sizes + total) - _x_log_x(sizes))
-            new = gains.argmax() if gains.max() - gains[old] > 1e-9 * total else old
-            shift(new, 1)
-            assigned[unit], gained = new, gained + gains[new] - gains[old]
-    return assigned
+def _classes(codes: pa.Array, moves: pa.Array, code_type: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The classes of all tokens and the offsets of the texts among them, a bounded slice at a time."""
+    texts = pa.record_batch({"codes": codes, "moves": moves})
+    for part in slices(texts, np.diff(values_of(codes, code_type)[1]), _TOKENS_AT_ONCE):
+        values, offsets = values_of(part["codes"], code_type)
+        classes, rare = (values >> 1).astype(np.int64), np.flatnonzero(values & 1)
+        firsts = np.repeat(np.searchsorted(rare, offsets[:-1]), part["moves"].value_lengths().fill_null(0))
+        ordinals, targets = (field.to_numpy() for field in part["moves"].flatten().flatten())
+        classes[rare[firsts + ordinals]] = targets
+        yield classes, offsets
 
 
-@dataclass(frozen=True)
-class ClassTables:
-    """The part of a model that every task holds. Its size is bounded by the options of training."""
-
-    units: Units
-    classes: np.ndarray
-    transitions: np.ndarray
-    class_masses: np.ndarray
-    frequent: pa.RecordBatch
-    smoothing: float
-
+def _with_word_class(vocabulary: DataFrame, start: UnitClasses, moves: DataFrame) -> DataFrame:
+    @F.arrow_udf("long")
+    def starting_class(words: pa.Array) -> pa.Array:
+        return pa.array(start.of(words), pa.int64())
 
-def _score_batches(batches: Iterable[pa.RecordBatch], tables: ClassTables) -> Iterator[pa.RecordBatch]:
-    """Score all but the counts of the words outside the frequent ones, which are listed as ``rare``."""
-    steps, frequencies = np.log10(tables.transitions / tables.class_masses), np.append(tables.frequent["count"], 0)
-    for batch in text_slices(batches, _SLICE_BYTES):
-        distinct, indexes, offsets = _tokens(batch["text"])
-        classes = tables.classes[tables.units.of(distinct)][indexes]
-        counts = frequencies[pc.index_in(distinct, tables.frequent["word"]).fill_null(-1).to_numpy()]
-        per_text, is_rare = partial(np.add.reduceat, indices=offsets[:-1]), (counts == 0)[indexes]
-        rare_counts = per_text(is_rare, dtype=np.int64)
-        emissions = np.log10(counts + tables.smoothing)[indexes]
-        yield pa.record_batch(
-            {
-                "id": batch["id"],
-                "n_tokens": np.diff(offsets),
-                "n_known": np.diff(offsets) - rare_counts,
-                "base_score": per_text(np.log10(counts + 1.0)[indexes]),
-                "score": per_text(steps[np.roll(classes, 1), classes] + emissions),
-                "rare": pa.ListArray.from_arrays(np.int32(offsets_of(rare_counts)), distinct.take(indexes[is_rare])),
-            }
-        )
-
-
-def _texts(docs: DataFrame, text_column: str, *others) -> DataFrame:
-    return spread_scan(docs.select(*others, F.make_valid_utf8(text_of(text_column)).alias("text")))
+    words = lookup_join(vocabulary, moves.drop("count"), ["word"], "left")
+    return words.select("word", "count", F.coalesce("moved_to", starting_class("word")).cast("int").alias("word_class"))
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """A trained model. ``vocabulary`` holds each ``word`` with its ``count``: ``tokens`` in all, ``types`` distinct."""
+    """A trained model of ``tokens`` tokens, ``types`` of them distinct.
+
+    ``vocabulary`` holds each ``word`` with its ``count``, and ``moves`` the words that left the class
+    of their ending. A class's mass is the smoothed count of its words.
+    """
 
     vocabulary: DataFrame
+    moves: DataFrame
+    lexicon: Lexicon
+    transitions: np.ndarray
+    class_masses: np.ndarray
     tokens: int
     types: int
-    tables: ClassTables
 
     def word_classes(self) -> DataFrame:
         """The vocabulary with each word's ``word_class``."""
-        units, classes = self.tables.units, self.tables.classes
-
-        @F.arrow_udf("int")
-        def word_class(words: pa.Array) -> pa.Array:
-            return pa.array(classes[units.of(words)], pa.int32())
-
-        return self.vocabulary.withColumn("word_class", word_class("word"))
+        return _with_word_class(self.vocabulary, self.lexicon.start, self.moves)
+
+    def _with_rare_counts(self, rows: DataFrame, rare: DataFrame) -> DataFrame:
+        """Correct each row's sums for its rare words that the vocabulary knows."""
+        gains = {
+            "n_known": F.count("*"),
+            "base_score": F.sum(F.log10(F.col("count") + 1)),
+            "score": F.sum(F.log10(F.col("count") / self.lexicon.smoothing + 1)),
+        }
+        # Frequent words never reach this join. Adaptive execution splits one that only these texts use a lot.
+        known = rare.join(self.vocabulary.hint("shuffle_hash"), "word")
+        rows = rows.join(known.groupBy("row").agg(F.struct(*named(**gains)).alias("gain")), "row", "left")
+        return rows.withColumns({name: F.col(name) + F.coalesce(F.col("gain")[name], F.lit(0)) for name in gains})
 
     def score(self, docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """One row per input row: its id, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
-        ``score`` is the log10 probability of the whole text, its end included, and ``base_score`` the
-        same under an add-one unigram model, for comparison. Both are always finite. A null, empty or
-        blank text is the end token alone. Rows are scored on their own, whether ids are null or
-        repeated, and other columns are ignored.
+        ``score`` is the log10 probability of the whole text, however long, its end included, and
+        ``base_score`` the same under an add-one unigram model, for comparison. Both are always finite.
+        A null, empty or blank text is the end token alone. Rows are scored on their own, whether ids
+        are null or repeated. Other columns are ignored, and an empty table gives no rows.
         """
-        schema = f"""id {id_type(docs, id_column)}, n_tokens long, n_known long, base_score double, score double,
-            rare array<string>"""
-        texts = _texts(docs, text_column, column(id_column).alias("id"))
-        partly = texts.mapInArrow(partial(_score_batches, tables=self.tables), schema)
-        partly = scratch_table(partly.withColumn("row", F.monotonically_increasing_id()))
+        steps, code_type = np.log10(self.transitions / self.class_masses), self.lexicon.start.code_type
 
-        # Frequent words never reach this join. Adaptive execution splits one that only these texts use a lot.
-        found = partly.select("row", F.explode("rare").alias("word")).join(self.vocabulary.hint("shuffle_hash"), "word")
-        gains = named(
-            n_known=F.count("*"),
-            base_score=F.sum(F.log10(F.col("count") + 1)),
-            score=F.sum(F.log10(F.col("count") / self.tables.smoothing + 1)),
-        )
-        rows = partly.drop("rare").join(found.groupBy("row").agg(F.struct(*gains).alias("gain")), "row", "left")
-        known, base, score = (
-            F.col(name) + F.coalesce(F.col("gain")[name], F.lit(0)) for name in ("n_known", "base_score", "score")
-        )
-        base = base - F.col("n_tokens") * math.log10(self.tokens + self.types + 1)
-        results = named(n_known=known, base_score=base, score=score, perplexity=F.pow(10, -score / F.col("n_tokens")))
-        return rows.select(F.col("id").alias(id_column), "n_tokens", *results)
-
-
-def _witten_bell(pairs: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-    """P(next class | class), trusting ``backoff`` by how many different classes were seen to follow."""
-    followers = np.maximum(np.count_nonzero(pairs, axis=1, keepdims=True), 1)
-    return (pairs + followers * backoff) / (pairs.sum(axis=1, keepdims=True) + followers)
+        @F.arrow_udf("double")
+        def class_score(codes: pa.Array, moves: pa.Array) -> pa.Array:
+            runs = _classes(codes, moves, code_type)
+            sums = [np.add.reduceat(steps[np.roll(classes, 1), classes], offsets[:-1]) for classes, offsets in runs]
+            return pa.array(np.concatenate(sums))
+
+        rows, rare = self.lexicon.read(texts_of(docs, text_column, column(id_column)))
+        rows = self._with_rare_counts(_with_moves(rows, rare, self.moves), rare)
+        base = F.col("base_score") - F.col("n_tokens") * math.log10(self.tokens + self.types + 1)
+        scores = named(base_score=base, score=F.col("score") + class_score("codes", "moves"))
+        scored = rows.select(F.col("id").alias(id_column), "n_tokens", "n_known", *scores)
+        return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+
+
+def _frequent_classes(words: pa.Array, start: UnitClasses, moves: DataFrame) -> np.ndarray:
+    """The classes of the most frequent ``words``, whose moves are among as many of the most frequent moves."""
+    moved = most_frequent(moves, len(words))
+    places = places_in(words, moved["word"])
+    return np.where(places < 0, start.of(words), np.append(moved["moved_to"], 0)[places])
+
+
+def _class_pairs(texts: DataFrame, lexicon: Lexicon, moves: DataFrame) -> np.ndarray:
+    code_type = lexicon.start.code_type
+
+    def sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (classes for batch in batches for classes, _ in _classes(*batch.columns, code_type))
+
+    rows = _with_moves(*lexicon.read(texts), moves)
+    return count_bigrams(rows.select("codes", "moves"), sequences, len(lexicon.start))
 
 
 def train_class_bigrams(
@@ -267,34 +178,36 @@ def train_class_bigrams(
     classes: int = 64,
     single_words: int = 1536,
     ending_groups: int = 512,
+    min_count: int = 8,
     smoothing: float = 0.5,
     frequent_words: int = 200_000,
 ) -> ClassBigramModel:
-    """Count every word and bigram of ``docs``, and cluster the words into at most ``classes`` classes.
+    """Count every word and class bigram of ``docs``, with the words clustered into at most ``classes`` classes.
 
-    Words are runs of characters other than ASCII white space, with A-Z in lower case. The
-    ``single_words`` most frequent are clustered one by one, ties in code point order, and all others
-    in ``ending_groups`` groups. Each word's count is raised by ``smoothing``, and each group has one
-    unknown word of that count, so probabilities add up to 1. Tasks hold the counts of the
-    ``frequent_words`` and the rest are joined, which changes the work and not the result.
+    The exchange starts with the ``single_words`` most frequent words, ties in code point order, and
+    all others in ``ending_groups`` groups. Then every word seen ``min_count`` times may leave its
+    group; a rarer one has too few neighbours to be placed by them. Each word's count is raised by
+    ``smoothing``, and each group has one unknown word of that count, so probabilities add up to 1.
+    Tasks hold the ``frequent_words`` and the rest are joined, which changes the work and not the result.
 
     Null counts as an empty text, repeated rows count as often as they occur, and texts count whole.
-    An empty table gives a model to which every token is unknown.
+    Other columns are ignored. An empty table gives a model to which every token is unknown.
     """
-    if min(classes, single_words, ending_groups) < 1 or single_words + ending_groups > 16_384 or smoothing <= 0:
-        raise ValueError("classes, single_words, ending_groups and smoothing must be positive, with 16384 units at most.")
-    texts = _texts(docs, text_column)
-    counts = texts.mapInArrow(_count_word_batches, "word string, count long")
-    vocabulary = scratch_table(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    most_frequent = vocabulary.orderBy(F.desc("count"), "word").limit(max(frequent_words, single_words)).toArrow()
-    frequent = pa.record_batch({name: most_frequent[name].combine_chunks() for name in ("word", "count")})
-
-    units = Units(frequent["word"].take(np.arange(min(single_words, len(frequent)))), ending_groups)
-    bigrams, types = _unit_bigrams(texts, units), _words_per_unit(vocabulary, units)
-    _, assigned = np.unique(exchange_classes(bigrams, classes), return_inverse=True)
-    membership = np.eye(assigned.max() + 1)[assigned]
-    unknown_words = np.arange(len(units)) >= len(units.words)
-    masses = (bigrams.sum(axis=1) + smoothing * (types + unknown_words)) @ membership
-    transitions = _witten_bell(membership.T @ bigrams @ membership, masses / masses.sum())
-    tables = ClassTables(units, assigned, transitions, masses, frequent, smoothing)
-    return ClassBigramModel(vocabulary, int(bigrams.sum()), int(types.sum()), tables)
+    if min(classes, single_words, ending_groups, smoothing) <= 0 or single_words + ending_groups > MAX_UNITS:
+        raise ValueError(f"The sizes and smoothing must be positive, with at most {MAX_UNITS} single words and groups.")
+    texts = texts_of(docs, text_column, F.lit(0))
+    vocabulary = scratch_table(count_words(texts))
+    frequent = most_frequent(vocabulary, max(frequent_words, single_words))
+    singles = frequent["word"].take(np.arange(min(single_words, len(frequent))))
+    start = cluster_units(texts, Units(singles, ending_groups), classes)
+    free_words = vocabulary.where((F.col("count") >= min_count) & (F.col("word") != END))
+    moves = scratch_table(move_words(texts, start, free_words))
+
+    frequent = frequent.append_column("word_class", pa.array(_frequent_classes(frequent["word"], start, moves)))
+    lexicon = Lexicon(start, frequent, smoothing)
+    pairs = _class_pairs(texts, lexicon, moves)
+    types = dict(_with_word_class(vocabulary, start, moves).groupBy("word_class").count().collect())
+    unknown = np.bincount(start.assigned[len(singles) :], minlength=len(start))
+    masses = pairs.sum(axis=1) + smoothing * (unknown + [types.get(number, 0) for number in range(len(start))])
+    transitions = witten_bell(pairs, masses / masses.sum())
+    return ClassBigramModel(vocabulary, moves, lexicon, transitions, masses, int(pairs.sum()), sum(types.values()))

@@ -15,21 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.names import column, named
-from panelspark.llm.batches import bytes_of, concatenated_ranges, offsets_of, text_slices
+from panelspark.llm.batches import binary_runs, concatenated_ranges, offsets_of, text_slices, values_of
 from panelspark.llm.documents import id_type, text_of
 from panelspark.llm.tokenizing import Encoder, WordEncoder, encodes_word_by_word, read_vocabulary
 from panelspark.runtime import scratch_table, spread_scan
 
-# Token ids are stored as little-endian unsigned integers of this many bytes.
-ID_BYTES = 4
+# Token ids are stored as little-endian unsigned 32-bit integers.
+TOKEN_ID = np.dtype("<u4")
 _SLICE_BYTES = 8 << 20
 
 
-def _binary(data: np.ndarray, token_offsets: np.ndarray) -> pa.Array:
-    offsets = pa.array(token_offsets * ID_BYTES).cast(pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, offsets.buffers()[1], pa.py_buffer(data)])
-
-
 def _tokenize_batches(
     batches: Iterable[pa.RecordBatch], encoder_type: type[Encoder], vocabulary: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
@@ -37,13 +32,14 @@ def _tokenize_batches(
     for batch in text_slices(batches, _SLICE_BYTES):
         encoder = encoder or encoder_type(vocabulary)
         ids, offsets = encoder.encode(batch["text"])
-        ids, offsets = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), offsets + np.arange(len(offsets))
+        ids = np.insert(ids, offsets[1:], end_id).astype(TOKEN_ID, copy=False)
+        offsets = offsets + np.arange(len(offsets))
         yield pa.record_batch(
             {
                 "id": batch["id"],
                 "partition": np.full(len(batch), TaskContext.get().partitionId()),
                 "end": tokens_before + offsets[1:],
-                "ids": _binary(ids, offsets),
+                "ids": binary_runs(ids, offsets),
             }
         )
         tokens_before += offsets[-1]
@@ -57,8 +53,8 @@ def _partition_offsets(tokenized: DataFrame) -> np.ndarray:
 
 def _cut_batches(batches: Iterable[pa.RecordBatch], bases: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, offsets = bytes_of(batch["ids"])
-        tokens = np.diff(offsets) // ID_BYTES
+        ids, offsets = values_of(batch["ids"], TOKEN_ID)
+        tokens = np.diff(offsets)
         ends = bases[batch["partition"].to_numpy()] + batch["end"].to_numpy()
         begins = ends - tokens
         counts = (ends - 1) // length - begins // length + 1
@@ -70,7 +66,7 @@ def _cut_batches(batches: Iterable[pa.RecordBatch], bases: np.ndarray, length: i
                 "id": batch["id"].take(row),
                 "start": starts - begins[row],
                 "length": lengths,
-                "ids": _binary(data, offsets_of(lengths)),
+                "ids": binary_runs(ids, offsets_of(lengths)),
                 "doc_tokens": tokens[row],
                 "sequence_id": sequence,
                 "offset": starts - sequence * length,
@@ -130,7 +126,7 @@ def assemble_sequences(
         F.sum("length").alias("tokens"),
     )
     missing = F.when(F.bit_count("tokens") > 1, sequence_length - F.col("tokens")).otherwise(0).cast("int")
-    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(ID_BYTES, "little").hex()), missing))
+    padding = F.unhex(F.repeat(F.lit(np.array(pad_id, TOKEN_ID).tobytes().hex()), missing))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     return sequences.select(
         "sequence_id", F.concat(ids, padding).alias("ids"), "tokens", F.col("pieces.boundary").alias("boundaries")

@@ -2,13 +2,16 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from panelspark.llm import jobs
-from panelspark.llm.class_lm import END, exchange_classes, train_class_bigrams
+from panelspark.llm.class_lm import train_class_bigrams
+from panelspark.llm.vocabulary import END
+from panelspark.llm.word_classes import exchange_classes
 from tests.llm.support import documents, prose, rows_of, tuples_of, with_clashing_columns, words_of
 
 GRAMMAR = (["the", "a", "some"], ["cat", "dog", "bird", "fish"], ["runs", "sleeps", "eats"])
@@ -20,6 +23,12 @@ def sentences(count: int) -> list[tuple[int, str]]:
     return [(number, " ".join(map(draw.choice, GRAMMAR))) for number in range(count)]
 
 
+# Words that share an ending, so that only their own neighbours can tell them apart.
+RARE_NOUNS, RARE_VERBS = ([f"{stem}{number}ing" for number in range(6)] for stem in ("noun", "verb"))
+RARE_SENTENCES = [f"the {noun} eats" for noun in RARE_NOUNS] + [f"a dog {verb}" for verb in RARE_VERBS]
+WIDE_CORPUS = [*sentences(600), *enumerate([*RARE_SENTENCES * 9, prose(1, 60)], 600)]
+
+
 def tokens_of(text: str | None) -> list[str]:
     return [*words_of(text, lower=True), END]
 
@@ -54,28 +63,51 @@ def test_classes_recover_a_grammar_and_prefer_its_order(spark):
     model = train_class_bigrams(documents(spark, sentences(300)), **OPTIONS)
     classes = dict(tuples_of(model.word_classes(), "word", "word_class"))
     assert all(len({classes[word] for word in words}) == 1 for words in GRAMMAR) and len(set(classes.values())) == 4
-    texts = ["The cat sleeps", "sleeps cat the", "qq ww zz"]
-    right, reversed_order, unknown = (row["perplexity"] for row in rows_of(model.score(documents(spark, enumerate(texts)))))
+    texts = documents(spark, enumerate(["The cat sleeps", "sleeps cat the", "qq ww zz"]))
+    right, reversed_order, unknown = (row["perplexity"] for row in rows_of(model.score(texts)))
     assert right < 3 and right * 100 < min(reversed_order, unknown)
 
 
-@pytest.mark.parametrize("frequent_words", [0, 1000])
-def test_scores_follow_a_distribution_that_sums_to_one(spark, frequent_words):
-    rows = [*sentences(100), (100, prose(1, 300))]
-    model = train_class_bigrams(documents(spark, rows), frequent_words=frequent_words, **OPTIONS)
-    tables, counts = model.tables, Counter(token for _, text in rows for token in tokens_of(text))
+@pytest.fixture(scope="module", params=[0, 1000], ids="tasks_hold_{}_words".format)
+def wide_model(request, spark):
+    """A model of ``WIDE_CORPUS``, trained in batches so small that they divide the rows of a word."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    return train_class_bigrams(documents(session, WIDE_CORPUS), frequent_words=request.param, **OPTIONS)
+
+
+def test_words_beyond_the_most_frequent_find_their_own_class(wide_model):
+    classes = dict(tuples_of(wide_model.word_classes(), "word", "word_class"))
+    assert {classes[word] for word in RARE_NOUNS} == {classes["cat"]} != {classes["runs"]}
+    assert {classes[word] for word in RARE_VERBS} == {classes["runs"]}
+    assert {count for (count,) in tuples_of(wide_model.moves.where("word LIKE '%ing'"), "count")} == {9}
 
-    def probability(previous, token):
-        before, own = tables.classes[tables.units.of(pa.array([previous, token]))]
-        return tables.transitions[before, own] * (counts[token] + 0.5) / tables.class_masses[own]
 
+def test_scores_follow_exact_counts_and_a_distribution_that_sums_to_one(wide_model):
+    start, known = wide_model.lexicon.start, dict(tuples_of(wide_model.word_classes(), "word", "word_class"))
     strangers = [f"new{number}" for number in range(40)]
-    one_per_group = dict(zip(tables.units.of(pa.array(strangers)), strangers)).values()
+    one_per_group = list(dict(zip(start.units.of(pa.array(strangers)), strangers)).values())
+
+    def class_of(token):
+        return known[token] if token in known else start.of(pa.array([token]))[0]
+
+    stream = [token for _, text in WIDE_CORPUS for token in tokens_of(text)]
+    counts, pairs, masses = Counter(stream), Counter(pairwise(map(class_of, [END, *stream]))), Counter()
+    for token in (*counts, *one_per_group):
+        masses[class_of(token)] += counts[token] + 0.5
+
+    def probability(previous, token):
+        before, own = class_of(previous), class_of(token)
+        seen = [count for (left, _), count in pairs.items() if left == before]
+        transition = (pairs[before, own] + len(seen) * masses[own] / masses.total()) / (sum(seen) + len(seen))
+        return transition * (counts[token] + 0.5) / masses[own]
+
     assert sum(probability("cat", token) for token in (*counts, *one_per_group)) == pytest.approx(1)
-    tokens = tokens_of(text := f"a dog new7 {prose(1, 20)} {prose(2, 20)}")
-    [scored] = rows_of(model.score(documents(spark, [(1, text)])))
-    assert scored["score"] == pytest.approx(sum(map(math.log10, map(probability, [END, *tokens], tokens))))
-    assert scored["n_known"] == sum(token in counts for token in tokens)
+    texts = [f"a dog new7 {prose(1, 20)} {prose(2, 20)}", "the cat", " ".join([*RARE_NOUNS, "new1", *RARE_VERBS])]
+    scores = rows_of(wide_model.score(documents(wide_model.moves.sparkSession, enumerate(texts * 3))))
+    for scored, tokens in zip(scores, map(tokens_of, texts * 3), strict=True):
+        assert scored["score"] == pytest.approx(sum(map(math.log10, map(probability, [END, *tokens], tokens))))
+        assert scored["n_known"] == sum(token in counts for token in tokens)
 
 
 def test_odd_rows(spark):
