@@ -32,14 +32,18 @@ Candidates = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
 
 
 class PrefixForest:
-    """The trees of one shard, end to end in one sorted array: a key is a tree's number and then a hash string."""
+    """The trees of one shard, end to end in one sorted array: a key is a tree's number and then a hash string.
+
+    Equal vectors share one leaf.
+    """
 
     def __init__(self, vectors: np.ndarray, trees: int, seed: int) -> None:
-        self.size = len(vectors)
+        distinct, leaf_of_row = np.unique(vectors, axis=0, return_inverse=True)
+        self.size, self.leaf_of_row = len(distinct), leaf_of_row.ravel()
         self.planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1], HASH_BITS), np.float32)
-        keys = self._keys(vectors)
+        keys = self._keys(distinct)
         order = np.argsort(keys, axis=1)
-        self.keys, self.rows = np.take_along_axis(keys, order, axis=1).ravel(), order.astype(np.int32).ravel()
+        self.keys, self.leaves = np.take_along_axis(keys, order, axis=1).ravel(), order.astype(np.int32).ravel()
 
     def _keys(self, vectors: np.ndarray) -> np.ndarray:
         vectors = vectors.astype(np.float32)
@@ -53,23 +57,35 @@ class PrefixForest:
         return HASH_BITS - np.frexp((self.keys[beside] ^ keys).min(axis=0))[1]
 
     def _ascend(self, keys: np.ndarray, depths: np.ndarray, wanted: int) -> np.ndarray:
-        """Per tree and query, the bounds of the matches of the longest prefix that has ``wanted``, or else of all.
+        """Per tree and query, the bounds of its matches once the trees offer ``wanted`` on average, or else all.
 
-        The trees step up together, and each joins in at its own depth. They count their matches
-        apart, so that a crowd which a few of them run into does not end the search of the others.
+        All trees are at one level, which each joins at its own depth. They take the next step in
+        turn until there are enough matches. No tree counts for more than twice its share, so a crowd
+        that a few of them run into does not end the search of the others.
         """
-        bounds = np.zeros((2, *keys.shape), np.int64)
+
+        def counted(bounds: np.ndarray) -> np.ndarray:
+            return np.minimum(bounds[1] - bounds[0], 2 * wanted)
+
+        bounds, enough = np.zeros((2, *keys.shape), np.int64), wanted * len(keys)
         for level in range(depths.max(), -1, -1):
-            ascending, dropped = (depths >= level) & (bounds[1] - bounds[0] < wanted), HASH_BITS - level
+            offered, wider, dropped = counted(bounds).sum(axis=0), bounds.copy(), HASH_BITS - level
+            if offered.min() >= enough:
+                break
+            ascending = (depths >= level) & (offered < enough)
             prefixes = keys[ascending] >> dropped
-            bounds[:, ascending] = np.searchsorted(self.keys, [prefixes << dropped, (prefixes + 1) << dropped])
+            wider[:, ascending] = np.searchsorted(self.keys, [prefixes << dropped, (prefixes + 1) << dropped])
+            gains = counted(wider) - counted(bounds)
+            bounds = np.where(offered + gains.cumsum(axis=0) - gains < enough, wider, bounds)
         return bounds
 
     def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
+        """Each query's matches in any tree, as rows of the shard."""
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             keys = self._keys(queries[start : start + _QUERIES_AT_ONCE])
             for low, high in self._ascend(keys, self._descend(keys), wanted).transpose(2, 0, 1):
-                yield np.flatnonzero(np.bincount(self.rows[concatenated_ranges(low, high - low)]))
+                matches = np.bincount(self.leaves[concatenated_ranges(low, high - low)], minlength=self.size)
+                yield np.flatnonzero(matches[self.leaf_of_row])
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -141,11 +157,13 @@ def _search(
     return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
-def _forest_candidates(vectors: np.ndarray, queries: np.ndarray, trees: int, wanted: int, seed: int):
+def _forest_candidates(
+    vectors: np.ndarray, queries: np.ndarray, trees: int, wanted: int, seed: int
+) -> Iterator[np.ndarray]:
     return PrefixForest(vectors, trees, seed).candidates(queries, wanted)
 
 
-def _all_candidates(vectors: np.ndarray, queries: np.ndarray):
+def _all_candidates(vectors: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
     return (np.arange(len(vectors)) for _ in queries)
 
 
@@ -157,7 +175,7 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     trees: int = 256,
-    matches_per_tree: int = 20,
+    matches_per_tree: int = 28,
     shard_rows: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
@@ -187,12 +205,12 @@ def recall(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     shard_rows: int = 16_384,
-) -> float | None:
-    """The share of the true ``k`` nearest neighbours of ``queries`` that ``found`` holds; None if there are none.
+) -> DataFrame:
+    """One row: the number of true ``k`` nearest ``neighbours`` of all queries, and the share ``found``, its ``recall``.
 
     Every query is compared with every vector, so pass some of the queries when tuning on a large table.
     """
     pair = ["query_id", id_column]
     true = _search(vectors, queries, k, _all_candidates, id_column, vector_column, shard_rows)
     hits = true.join(found.select(*map(column, pair), F.lit(1).alias("hit")), pair, "left")
-    return hits.agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
+    return hits.agg(*named(neighbours=F.count("*"), recall=F.avg(F.coalesce("hit", F.lit(0)))))
