@@ -8,27 +8,36 @@ nulls, texts count whole however long they are, and no documents give no rows.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.llm import exact_dedup, language_id, mixing, packing, simhash
-from panelspark.llm.jobs import SOURCE_WEIGHTS, read_corpus
+from panelspark.llm.documents import read_corpus
+from panelspark.llm.jobs import SOURCE_WEIGHTS
 from panelspark.sources.outputs import OutputFolder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that the model rejects.
 
-    Texts without a letter go. Unlabelled documents are judged like all others, and repeated rows alike.
+    Null and empty texts go, like all without a letter. Unlabelled documents are judged like the
+    others, and repeated rows alike. If no document has a label, no language is known and all go.
     """
     return language_id.train_language_identifier(docs).accepted(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep one row: the longest, then that of smallest id."""
+    """Of texts that differ only in white space, keep one row: the longest, then that of smallest id.
+
+    Null, empty and blank texts are one group, a null id loses ties, and of repeated rows one stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints, keep one row: that of smallest id."""
+    """Of each group of linked SimHash fingerprints, keep one row: that of smallest id.
+
+    Texts without words have the fingerprint 0, a null id comes last, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -36,9 +45,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Resample the same number of words so that the sources reach their weights.
 
     A document comes up to three times under its own id, or in part where a block ends inside it, or
-    not at all. One without words is never taken.
+    not at all, and ``n_chars`` follows its text. One without words is never taken, repeated rows are
+    one document, and null is a source of its own.
     """
-    return mixing.mix_sources(docs, SOURCE_WEIGHTS).passages()
+    mixed = mixing.mix_sources(docs, SOURCE_WEIGHTS).passages()
+    lengths = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
+    return mixed.withColumns(lengths)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from panelspark.llm import (
     surrogates,
     url_filter,
 )
+from panelspark.llm.documents import read_corpus
 from panelspark.llm.url_filter import ALLOW, BLOCK, Rule
-from panelspark.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SITE_RULES = (
@@ -35,10 +35,6 @@ SURROGATE_KEY_SETTING = "spark.panelspark.surrogate.secret"
 EXACT_DUPLICATES_SQL = (Path(__file__).parent / "sql" / "exact_duplicates.sql").read_text(encoding="utf-8")
 
 
-def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, table))
-
-
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document's id puts it in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -56,6 +52,18 @@ def source_mixture(
     return mixing.mix_sources(read_corpus(spark, data_dir), weights, share=share, max_passes=max_passes).usage()
 
 
+def mixture_layout(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weights: Mapping[str, float] | Sequence[float] = SOURCE_WEIGHTS,
+    share: float = 1.0,
+    max_passes: float = 3.0,
+) -> DataFrame:
+    """List the spans of documents that fill each slot of each shard of the mix, for a data loader."""
+    return mixing.mix_sources(read_corpus(spark, data_dir), weights, share=share, max_passes=max_passes).pieces()
+
+
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace personal data and secrets in every document by consistent surrogates.
 
@@ -99,12 +107,28 @@ def packed_pieces(
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, *, sequence_length: int = 2048, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Pack all documents, and give each training sequence as one row of token ids with its document boundaries."""
+    docs = read_corpus(spark, data_dir)
+    pieces = packing.pack_documents(docs, sequence_length=sequence_length, tokenizer_file=tokenizer_file)
+    return packing.assemble_sequences(pieces, sequence_length=sequence_length)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50) -> DataFrame:
     """Find the nearest embeddings, among all, of those whose id is a multiple of ``query_every``."""
     vectors = read_corpus(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
+def neighbour_recall(spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50) -> DataFrame:
+    """Measure the share of the true nearest embeddings that the search finds, by comparing queries with all rows."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    return neighbours.recall(neighbours.nearest_neighbours(vectors, queries, k), vectors, queries, k)
+
+
 def url_verdicts(
     spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] = SITE_RULES, soft_hits: int = 2
 ) -> DataFrame:

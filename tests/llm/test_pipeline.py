@@ -2,6 +2,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -43,5 +44,14 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_a_rerun_resumes(spark,
     assert len(rows_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"))) == len(pieces)
 
 
+def test_mixed_passages_state_their_own_length(spark):
+    docs = documents(spark, [(n, prose(n, 3000), f"s{n % 3}") for n in range(6)], "source")
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "unused")
+    rows = rows_of(mixed)
+    assert mixed.dtypes == docs.dtypes and any(len(words_of(row["text"])) < 3000 for row in rows)
+    assert all(row["n_chars"] == len(row["text"]) for row in rows)
+
+
 def test_empty_table(spark, tmp_path):
     assert run_on(spark, documents(spark, [], "lang", "source"), tmp_path) == [[]] * 5
