@@ -30,6 +30,9 @@ _START, _END = f"(?<![{_WORD_CHARACTER}])", f"(?![{_WORD_CHARACTER}])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
 _NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+# How the access keys of well-known public services begin.
+_KEY_PREFIXES = "AKIA|AIza|gh[opsu]_|xox[abp]-|sk[_-](?:live_|test_)?|Bearer "
+_SHORTENED_IPV6 = f"[23Ff][0-9A-Fa-f]{{3}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
 _LOCAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
 
 
@@ -60,10 +63,10 @@ SHAPES = (
         r"""(?<=")[^\s"]{6,}+(?=")|(?<=')[^\s']{6,}+(?=')|(?=[\w+/=-]{0,63}[0-9])[\w+/=-]{8,}+""",
         """["']?""",
     ),
-    Shape("secret", "AKIA|AIza|gh[opsu]_|xox[abp]-|sk[_-](?:live_|test_)?|Bearer ", r"[\w-]{16,}+(?:\.[\w-]{8,}+){0,2}"),
+    Shape("secret", _KEY_PREFIXES, r"[\w-]{16,}+(?:\.[\w-]{8,}+){0,2}"),
     Shape("iban", "", "[A-Z]{2}[0-9]{2}(?=[A-Z ]{0,6}[0-9]{3})(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?"),
     Shape("ipv4", "", rf"(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9]{{1,3}}(?![\w@]))"),
-    Shape("ipv6", "", f"{_HEXTET}(?::{_HEXTET}){{7}}|[23Ff][0-9A-Fa-f]{{3}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"),
+    Shape("ipv6", "", f"{_HEXTET}(?::{_HEXTET}){{7}}|{_SHORTENED_IPV6}"),
     Shape("card", "", r"(?<![0-9]\.)[0-9]{14,19}+|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"),
     Shape("national_id", "", "[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     Shape("phone", r"(?:\+?1[ .-]?)?", _LOCAL_PHONE),

@@ -231,7 +231,8 @@ def train_language_identifier(
     totals = totals.limit(MAX_LANGUAGES + 1).collect()
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} has over {MAX_LANGUAGES} values, which cannot all be languages.")
-    calibrates = in_fold & F.col("language").isin([row.language for row in totals if row.outside >= _DOCUMENTS_TO_SPARE])
+    plentiful = [row.language for row in totals if row.outside >= _DOCUMENTS_TO_SPARE]
+    calibrates = in_fold & F.col("language").isin(plentiful)
     sizes = {row.language: row.size for row in totals}
     passages = _sample_passages(labelled.where(~calibrates), sizes, sample_passages, seed) if sizes else []
     return LanguageIdentifier(_calibrate(_descend(passages, steps, learning_rate, seed), labelled.where(calibrates)))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.names import column, evaluated_once, named
+from panelspark.functions.names import column, evaluated_once
 from panelspark.llm.documents import document_key, packed, unpacked
 from panelspark.llm.entities import GIVEN_NAMES, NAME, mention_pattern, parsed
 from panelspark.llm.groups import spread_join

@@ -115,4 +115,5 @@ def filter_urls(
     rows = packed(pages, url=url, host=host, path=path)
     # The function is deterministic. Marking it otherwise keeps Spark from running it twice to push a filter.
     rows = rows.withColumn("judged", judge.asNondeterministic()("url", "host", "path"))
-    return unpacked(rows, {"host": F.col("host"), "path": F.col("path")} | {name: F.col("judged")[name] for name in fields})
+    findings = {name: F.col("judged")[name] for name in fields}
+    return unpacked(rows, {"host": F.col("host"), "path": F.col("path")} | findings)

@@ -111,7 +111,7 @@ def test_scores_follow_exact_counts_and_a_distribution_that_sums_to_one(wide_mod
 
 
 def test_odd_rows(spark):
-    rows = [(None, "a"), (1, None), (2, ""), (3, " \v\n"), (4, " É\xa0x  y "), (4, " É\xa0x  y "), (5, prose(1, 200_000))]
+    rows = [(None, "a"), (1, None), (2, ""), (3, " \v\n"), *[(4, " É\xa0x  y ")] * 2, (5, prose(1, 200_000))]
     docs = with_clashing_columns(documents(spark, rows), "score", "word")
     model = train_class_bigrams(docs, **OPTIONS)
     found = rows_of(model.score(docs))

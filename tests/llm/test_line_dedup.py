@@ -33,7 +33,8 @@ def test_job_matches_a_sequential_pass(spark, corpus_dir, corpus):
 def test_dense_repeats_with_a_shuffled_join(spark, monkeypatch, window):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     draw = random.Random(1)
-    rows = [(n, "\n".join(draw.choices(["a", "b", " b\r", "c", "d", "e", ""], k=draw.randrange(14)))) for n in range(150)]
+    lines = ["a", "b", " b\r", "c", "d", "e", ""]
+    rows = [(n, "\n".join(draw.choices(lines, k=draw.randrange(14)))) for n in range(150)]
     found = remove_repeated_lines(documents(spark, rows), window_lines=window)
     assert tuples_of(found, "doc_id", "text", "lines_removed") == one_by_one(rows, window)
 

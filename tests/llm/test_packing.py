@@ -46,7 +46,8 @@ def test_job_puts_every_id_in_one_piece_and_leaves_no_gap(spark, corpus_dir, cor
     result, position, covered = jobs.packed_pieces(spark, corpus_dir), 0, defaultdict(int)
     for piece in sorted(rows_of(result), key=lambda piece: (piece["sequence_id"], piece["offset"])):
         ids, start, length = expected[piece["doc_id"]], piece["start"], piece["length"]
-        assert (piece["sequence_id"], piece["offset"]) == divmod(position, 2048) and 0 < length <= 2048 - piece["offset"]
+        assert (piece["sequence_id"], piece["offset"]) == divmod(position, 2048)
+        assert 0 < length <= 2048 - piece["offset"]
         assert start == covered[piece["doc_id"]] and piece["doc_tokens"] == len(ids)
         assert piece["ids_crc32"] == zlib.crc32(np.array(ids[start : start + length], "<u4").tobytes())
         position += length

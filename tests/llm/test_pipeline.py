@@ -24,7 +24,8 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_a_rerun_resumes(spark,
     clean = [(n, prose(n, 200, syllables[name]), name, f"s{n % 3}") for n, name in enumerate([*syllables] * 60)]
     long = prose(500, 30_000, syllables["ka"])
     odd = [(200, long, None, None), (None, prose(501, 200, syllables["zu"]), "zu", "s1")]
-    rejected = [(300, None, "ka", "s0"), (301, "", "ka", "s0"), (302, "12 34", None, None), (303, "при вет", None, "s1")]
+    rejected = [(300, None, "ka", "s0"), (301, "", "ka", "s0"), (302, "12 34", None, None)]
+    rejected.append((303, "при вет", None, "s1"))
     copies, near_copy = [clean[0], (400, clean[1][1].replace(" ", "\n"), "zu", "s2")], (401, long + " ka", "ka", "s0")
     rows = [*clean, *odd, near_copy, *copies, *rejected]
     docs = with_clashing_columns(documents(spark, rows, "lang", "source"), "score", "fingerprint")
@@ -37,7 +38,8 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_a_rerun_resumes(spark,
     for row in mixed:
         words[row["source"]] += len(words_of(row["text"]))
     assert words == {name: round(total * weight / 13) for name, weight in {"s0": 5, "s1": 2, "s2": 1, None: 5}.items()}
-    encoded = Tokenizer.from_str(read_vocabulary()).encode_batch([row["text"] for row in mixed], add_special_tokens=False)
+    tokenizer = Tokenizer.from_str(read_vocabulary())
+    encoded = tokenizer.encode_batch([row["text"] for row in mixed], add_special_tokens=False)
     assert sum(piece["length"] for piece in pieces) == sum(len(text.ids) + 1 for text in encoded)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda *_: pytest.fail("ran again")) for name in NAMES])

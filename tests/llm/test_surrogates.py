@@ -73,7 +73,8 @@ def test_surrogates_keep_type_and_format_and_depend_on_the_key(spark):
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    texts = ["Maria Silvestre met Peter Silvestre . Silvestre told Maria", "ask Dr. Silvestre", "Анна Петрова и Иван Петров"]
+    texts = ["Maria Silvestre met Peter Silvestre . Silvestre told Maria", "ask Dr. Silvestre"]
+    texts.append("Анна Петрова и Иван Петров")
     family, doctor, russian, clean = map(str.split, replaced(spark, [*texts, "Silvestre and Maria"]))
     assert family[0] == family[8] != "Maria" and family[0] in GIVEN_NAMES["female Latin"]
     assert family[3] != "Peter" and family[3] in GIVEN_NAMES["male Latin"]
@@ -94,13 +95,14 @@ def test_collisions_are_drawn_again_and_a_full_format_is_widened(spark, monkeypa
 
 @pytest.mark.parametrize("key", [b"short", b"long" * 30])
 def test_keyed_hash_is_standard(spark, key):
-    assert spark.range(1).select(hmac_sha256(key, F.lit("é"))).first()[0] == hmac.digest(key, "é".encode(), "sha256").hex()
+    digest = spark.range(1).select(hmac_sha256(key, F.lit("é"))).first()[0]
+    assert digest == hmac.digest(key, "é".encode(), "sha256").hex()
 
 
 def test_odd_rows(spark):
     harmless = "Version 1.2.3.4.5 of 2024-01-31 at 12:30:45, 999.1.1.1, pi 3.14159265358979, a@b, token: unknown, a::b"
     long = f"{prose(1, 50_000)} {'x' * 200_000} {'1 ' * 20_000}and "
-    rows = [(None, "a@b.test"), (1, None), (2, ""), (3, harmless), (4, "a@b.test"), (4, "a@b.test"), (5, long + "a@b.test")]
+    rows = [(None, "a@b.test"), (1, None), (2, ""), (3, harmless), *[(4, "a@b.test")] * 2, (5, long + "a@b.test")]
     docs = with_clashing_columns(documents(spark, rows), "replacements", "kind")
     found = replace_entities(docs, KEY)
     assert found.columns == [*docs.columns, "n_entities"]
