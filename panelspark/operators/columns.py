@@ -1,41 +1,12 @@
-"""Cleaning and choosing columns. The decisions come from the schema, so they cost no pass over the data."""
+"""Cleaning columns. The decisions come from the schema, so they cost no pass over the data."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DecimalType, NumericType
+from pyspark.sql.types import DecimalType
 
-from panelspark.functions.names import column, quoted
+from panelspark.functions.names import quoted
 from panelspark.functions.numeric import all_present
-from panelspark.functions.text import parse_number
-
-
-def clean_column_names(df: DataFrame, underscores: bool = True) -> DataFrame:
-    """Trim the column names and optionally turn inner spaces into underscores. Collisions are refused."""
-    names = [name.strip().replace(" ", "_") if underscores else name.strip() for name in df.columns]
-    collisions = sorted({name for name in names if names.count(name) > 1})
-    if collisions:
-        raise ValueError(f"Column names collide after cleaning: {collisions}")
-    return df.toDF(*names)
-
-
-def conform_columns(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Rename to each role the first of its aliases that is present. Roles without one are left out."""
-    roles = {}
-    for role, candidates in aliases.items():
-        present = [name for name in candidates if name in df.columns]
-        if present and role not in df.columns:
-            roles[present[0]] = role
-    return df.toDF(*[roles.get(name, name) for name in df.columns])
-
-
-def measure_columns(df: DataFrame, prefix: str = "", exclude: Collection[str] = ()) -> list[str]:
-    """The names of the numeric columns that start with ``prefix`` and are not excluded."""
-    return [
-        field.name
-        for field in df.schema
-        if isinstance(field.dataType, NumericType) and field.name.startswith(prefix) and field.name not in exclude
-    ]
 
 
 def is_decimal(df: DataFrame, name: str) -> bool:
@@ -49,12 +20,6 @@ def null_non_finite(df: DataFrame) -> DataFrame:
     return df.selectExpr(*[cleaned.get(kind, "{0}").format(quoted(name)) for name, kind in df.dtypes])
 
 
-def coerce_numeric(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Convert those of the named columns that hold text to doubles; junk becomes null."""
-    kinds = dict(df.dtypes)
-    return df.withColumns({name: parse_number(column(name)) for name in names if kinds[name] == "string"})
-
-
 def complete_cases(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows that have a value in every named column."""
     return df.where(all_present(names))

@@ -1,7 +1,6 @@
 """Building panels from ledgers, and reshaping and slicing them."""
 
 from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,13 +10,6 @@ from panelspark.functions.numeric import add_up
 from panelspark.operators.index import PanelIndex
 
 
-def union_categories(tables: Mapping[str, DataFrame], category: str = "category") -> DataFrame:
-    """Stack one table per category into a ledger, tagging each row with its category."""
-    if not tables:
-        raise ValueError("At least one category table is needed.")
-    return reduce(DataFrame.unionByName, [df.withColumn(category, F.lit(name)) for name, df in tables.items()])
-
-
 def total_by_period(ledger: DataFrame, index: PanelIndex, total: str, amount: str = "amount") -> DataFrame:
     """Sum and count (``n_lines``) the lines that have a period and an amount.
 
@@ -117,9 +109,9 @@ def first_rows(df: DataFrame, index: PanelIndex, count: int = 30) -> DataFrame:
     return ranked(df, index.keys, index.order, count, "position")
 
 
-def with_steps(df: DataFrame, index: PanelIndex, steps: int, last_period: str = "last_period") -> DataFrame:
+def with_steps(df: DataFrame, index: PanelIndex, steps: int | Column, last_period: str = "last_period") -> DataFrame:
     """Repeat each row for ``step`` 1 to ``steps``, with the period that many steps after its last."""
-    if steps < 1:
+    if isinstance(steps, int) and steps < 1:
         raise ValueError(f"steps must be at least 1, not {steps}")
     repeated = df.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
     return repeated.withColumn(index.period, F.try_add(F.col(last_period), F.col("step")))

@@ -11,7 +11,7 @@ from panelspark.functions.distributions import normal_cdf, normal_quantile
 from panelspark.functions.metrics import error_metrics
 from panelspark.functions.text import parse_number, parse_whole_number
 from panelspark.kernels.special import f_tail, t_critical
-from panelspark.operators import columns, evaluation, growth, panel, profiling, quality, ranking, splits
+from panelspark.operators import columns, evaluation, growth, profiling, quality, ranking, splits
 from panelspark.operators.forecasting import Arima, Smoothing
 from panelspark.operators.regression import fit_ols
 from panelspark.plans import overview
@@ -71,24 +71,6 @@ def test_shares_can_include_the_total(spark):
     assert_same_rows(shares, {"rank": [1, 2, 3], "category": ["total", "a", "b"], "share": [1, 0.25, 0]})
 
 
-def test_category_tables_stack_into_a_ledger(spark):
-    ledger = panel.union_categories({"a": series_frame(spark, [1, None]), "b": series_frame(spark, [2, 3])})
-    assert_same_rows(panel.total_by_period(ledger, SERIES, "total", "value"), {"year": [2000, 2001], "total": 3.0})
-    assert_same_rows(ledger.groupBy("category").count(), {"category": ["a", "b"], "count": 2})
-
-
-def test_a_raw_table_is_conformed_by_its_schema(spark):
-    raw = spark.createDataFrame(
-        [("2020", "7d", 1, 2.0, "x")], [" ano", "Taxa média ", "despesa_a", "despesa_total", "n"]
-    )
-    named = columns.conform_columns(columns.clean_column_names(raw), {"year": ["Ano", "ano"], "insured": ["Segurados"]})
-    typed = columns.coerce_numeric(named, ["year", "Taxa_média", "despesa_a"])
-    assert typed.first().asDict() == {"year": 2020, "Taxa_média": None, "despesa_a": 1, "despesa_total": 2, "n": "x"}
-    assert columns.measure_columns(typed, "despesa_", exclude=["despesa_total"]) == ["despesa_a"]
-    with pytest.raises(ValueError, match="collide"):
-        columns.clean_column_names(raw.withColumn("ano ", F.lit(1)))
-
-
 def test_measures_may_have_dots_accents_and_backticks_in_their_names(spark):
     x, y = "EC.GDP.CUR", "Inflação `média`"
     rows = spark.createDataFrame([(t, float(t * t + 1), 3.0 * t * t + t % 2) for t in range(1, 10)], ["year", x, y])
