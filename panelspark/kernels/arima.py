@@ -7,7 +7,7 @@ import numpy as np
 from panelspark.kernels.optimize import binary_scale, minimize
 
 ARIMA_FIELDS = """forecast array<double>, ar array<double>, ma array<double>, constant double, sigma2 double,
-    log_likelihood double, converged boolean"""
+    log_likelihood double"""
 
 _LIMIT = 0.999
 
@@ -81,7 +81,7 @@ def fit_arima(y, *, order, steps):
         return errors * np.exp(log_variance / 2)
 
     upper = np.array([_LIMIT] * (p + q) + [0 if d else np.inf])
-    params, converged = minimize(residuals, _starting_grid(p + q)[None], len(y), -upper, upper)
+    params = minimize(residuals, _starting_grid(p + q)[None], len(y), -upper, upper)
 
     errors, log_variance = innovations(params[:, None], everyone)
     sigma2 = (errors[:, 0] ** 2).sum(1) / n * scale[:, 0] ** 2
@@ -99,5 +99,4 @@ def fit_arima(y, *, order, steps):
         "constant": (constant * scale + centre)[:, 0],
         "sigma2": sigma2 * defined,
         "log_likelihood": -n / 2 * (np.log(2 * np.pi * sigma2) + 1 + log_variance[:, 0, 0]),
-        "converged": converged,
     }

@@ -7,25 +7,28 @@ The errors are not assumed stationary, so the first two rows only start the recu
 
 import itertools
 from collections import namedtuple
-from functools import partial
 
 import numpy as np
 
-from panelspark.kernels.linalg import apply, diagonal, pseudo_inverse, standardized, sweep_regressors
+from panelspark.kernels.linalg import apply, diagonal, standardized, sweep_regressors
 from panelspark.kernels.optimize import best_candidate, binary_scale, minimize, sum_of_squares
-from panelspark.kernels.special import f_tail
+from panelspark.kernels.special import f_tail, t_critical, t_two_sided
 
 ARIMAX_FIELDS = """slopes array<double>, phi double, theta double, sigma2 double, log_likelihood double,
-    converged boolean, std_error array<double>, last_error double, next_change double, next_variance double,
-    errors array<double>"""
+    std_error array<double>, p_value array<double>, t_critical double, last_error double, next_change double,
+    next_variance double, errors array<double>"""
 VARIANCE_TEST_FIELDS = "p_value double"
 
+# The likelihood is flat at the ends of theta's range, so an estimate beyond this lies on the end.
+THETA_BOUND = 0.99
+
+_GRID_POINTS, _GRID_REACH = 25, 2.5
 _LIMITS = np.array([np.inf, 1])
 _VALLEY_OFFSETS = (0.05, 0.25, 0.55, 0.9, 1.3, 1.75, 2.3)
 # An innovation variance this small, relative to the response's changes, is rounding noise.
 _PERFECT_FIT = 1e-22
 
-_Profile = namedtuple("_Profile", "errors log_determinant variances slopes slope_units")
+_Profile = namedtuple("_Profile", "errors log_determinant variances slopes slope_variances")
 
 
 def _whiten(z, theta):
@@ -55,16 +58,7 @@ def _profile(changes, observed, params):
     slope_units = kept / norms[..., :-1]
     slopes = swept[..., -1, :-1] * norms[..., -1:] * slope_units
     errors = white[..., -1, :] - apply(white[..., :-1, :].mT, slopes)
-    return _Profile(errors, log_determinant, variances, slopes, slope_units)
-
-
-def _log_likelihood(changes, observed, candidates):
-    """At candidates that list the slopes, ``phi``, ``theta`` and ``sigma2``."""
-    slopes, params, sigma2 = candidates[..., :-3], candidates[..., -3:-1], candidates[..., -1]
-    error_changes = changes[:, None, -1] - slopes @ changes[:, :-1]
-    white, log_determinant, _ = _innovations(error_changes[:, :, None], observed, params)
-    n = observed.sum(1, keepdims=True)
-    return -(n * np.log(2 * np.pi * sigma2) + log_determinant + sum_of_squares(white[:, :, 0]) / sigma2) / 2
+    return _Profile(errors, log_determinant, variances, slopes, -diagonal(swept)[..., :-1] * slope_units**2)
 
 
 def _best_of_all_regions(residuals, series):
@@ -78,27 +72,44 @@ def _best_of_all_regions(residuals, series):
         grid = np.array([(side * offset - theta, theta) for theta in thetas for offset in _VALLEY_OFFSETS])
         starts.append(best_candidate(residuals, grid[None, np.abs(grid[:, 0]) < 1.7], rows)[0])
     starts = np.concatenate(starts)[:, None]
-    params, converged = minimize(
-        lambda params, descents: residuals(params, descents % series), starts, len(starts), -_LIMITS, _LIMITS, 25, 1e-7
+    params = minimize(
+        lambda params, descents: residuals(params, descents % series), starts, len(starts), -_LIMITS, _LIMITS, 1e-7
     )
     best = sum_of_squares(residuals(params.reshape(-1, series, 2).swapaxes(0, 1), rows)).argmin(1) * series + rows
-    return params[best], converged[best]
+    return params[best]
 
 
-def _standard_errors(log_likelihood, estimates, units):
-    """From the observed information, by central differences in steps of ``units``.
+def _standard_errors(changes, observed, estimates, degrees):
+    """Root mean squared distances from the ``estimates``, over all values of phi and theta by their likelihood.
 
-    A parameter with unit 0 is held fixed, and there are no errors away from a maximum.
+    A short series leaves those two wide open, and its likelihood often peaks at an end of theta's
+    range. The curvature there would make the slopes look far too certain, so the errors are averaged
+    over the models instead (Buckland, Burnham and Augustin 1997). The grid is finest at the estimates.
     """
-    size = estimates.shape[1]
-    information = np.zeros((len(estimates), size, size))
-    moves = np.eye(size) * units[:, None, :]
-    for i, (a, b) in itertools.product(range(size), itertools.product((1, -1), repeat=2)):
-        information[:, i] -= a * b * log_likelihood(estimates[:, None] + a * moves[:, i, None] + b * moves) / 4
-    free = units > 0
-    corr, scale = standardized(information * free[:, None] * free[:, :, None])
-    at_maximum = np.linalg.eigvalsh(corr + np.eye(size) * ~free[:, None])[:, :1] > 1e-7
-    return np.where(free & at_maximum, np.sqrt(diagonal(pseudo_inverse(corr))) / scale * units, np.nan)
+    root = np.sqrt(observed.sum(1, keepdims=True))
+    stretch = np.arcsinh(_GRID_REACH * root) * np.linspace(-1, 1, _GRID_POINTS)
+    offsets, widths, degrees = np.sinh(stretch) / root, np.cosh(stretch), degrees[:, None]
+    log_weights, squares = [], []
+    for offset, width in zip(offsets.T[..., None], widths.T[..., None]):
+        params = estimates[:, None, -3:-1] + np.stack(np.broadcast_arrays(offsets, offset), 2)
+        fit = _profile(changes, observed, params)
+        sigma2 = (sum_of_squares(fit.errors) / degrees)[..., None]
+        log_weight = np.log(widths * width) - (fit.log_determinant + degrees * np.log(sigma2[..., 0])) / 2
+        log_weights.append(np.where(np.abs(params[..., 1]) <= 1, log_weight, -np.inf))
+        within = np.concatenate([sigma2 * fit.slope_variances, 0 * params, 2 * sigma2**2 / degrees[..., None]], 2)
+        squares.append(within + (np.concatenate([fit.slopes, params, sigma2], 2) - estimates[:, None]) ** 2)
+    log_weights = np.concatenate(log_weights, 1)[..., None]
+    weights = np.exp(log_weights - log_weights.max(1, keepdims=True))
+    return np.sqrt((weights * np.concatenate(squares, 1)).sum(1, where=weights > 0) / weights.sum(1))
+
+
+def _inference(changes, observed, estimates, free_slopes):
+    """Standard errors, two-sided p-values and the reach of a 95% interval, by Student's t."""
+    degrees = observed.sum(1) - free_slopes.sum(1)
+    std_error = _standard_errors(changes, observed, estimates, degrees)
+    std_error[:, :-3][~free_slopes] = np.nan
+    std_error[np.abs(estimates[:, -2]) > THETA_BOUND, -2] = np.nan
+    return std_error, t_two_sided(estimates / std_error, degrees[:, None] - 2), t_critical(degrees - 2, 0.95)
 
 
 def fit_arimax(table, *, inference):
@@ -118,15 +129,16 @@ def fit_arimax(table, *, inference):
         fit = _profile(changes[rows], observed[rows], params)
         return fit.errors * np.exp(fit.log_determinant / (2 * n[rows, None]))[..., None]
 
-    params, converged = _best_of_all_regions(residuals, len(table))
+    params = _best_of_all_regions(residuals, len(table))
     phi, theta = params.T
     fit = _Profile(*(part[:, 0] for part in _profile(changes, observed, params[:, None])))
     sigma2 = sum_of_squares(fit.errors) / n
     sigma2 = np.where(sigma2 > _PERFECT_FIT, sigma2, np.nan)
 
-    estimates, likelihood = np.column_stack([fit.slopes, params, sigma2]), partial(_log_likelihood, changes, observed)
-    nudges = 1e-3 * np.column_stack([fit.slope_units * np.sqrt(sigma2)[:, None], np.full_like(params, 0.1), sigma2])
-    std_error = _standard_errors(likelihood, estimates, nudges) if inference else np.full_like(estimates, np.nan)
+    estimates = np.column_stack([fit.slopes, params, sigma2])
+    std_error, p_value, reach = np.nan * estimates, np.nan * estimates, np.nan * n
+    if inference:
+        std_error, p_value, reach = _inference(changes, observed, estimates, fit.slope_variances > 0)
 
     slope_scale = y_scale[:, None] / x_scale
     last_row, last_changes = table[everyone, n + 1], changes[everyone, :, n]
@@ -137,9 +149,10 @@ def fit_arimax(table, *, inference):
         "phi": phi,
         "theta": theta,
         "sigma2": sigma2 * y_scale**2,
-        "log_likelihood": likelihood(estimates[:, None])[:, 0] - n * np.log(y_scale),
-        "converged": converged,
+        "log_likelihood": -(n * (np.log(2 * np.pi * sigma2) + 1) + fit.log_determinant) / 2 - n * np.log(y_scale),
         "std_error": std_error * np.column_stack([slope_scale, np.ones_like(params), y_scale**2]),
+        "p_value": p_value,
+        "t_critical": reach,
         "last_error": last_row[:, -1] - (last_row[:, :-1] * fit.slopes * slope_scale).sum(1),
         "next_change": (phi * last_change + theta * last_shock) * y_scale,
         "next_variance": fit.variances[everyone, n],

@@ -53,9 +53,6 @@ def kernel_column(kernel: Kernel, fields: str, *inputs: Column | str, **options)
     """
 
     def run(*arrays: pa.Array) -> pa.Array:
-        # Once a block this large has been freed, glibc keeps the memory of NumPy's temporaries for reuse
-        # instead of faulting it in again for each one, which saves up to a third of a kernel's time.
-        np.empty(30_000_000, np.uint8)
         chunks, results = list(_chunks(_lengths(arrays[0]))), []
         for rows in chunks:
             with np.errstate(all="ignore"):

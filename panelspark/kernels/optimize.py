@@ -46,15 +46,16 @@ def damped_steps(residuals, params, rows, lower, upper, damping=_DAMPING):
     return np.clip(moved, lower[:, :, None], upper[:, :, None]).reshape(series, -1, size)
 
 
-def minimize(residuals, starts, series, lower, upper, max_iterations=50, tolerance=1e-9):
-    """Descend from the best of each series' ``starts``. Returns the parameters and whether they converged."""
+def minimize(residuals, starts, series, lower, upper, tolerance=1e-9):
+    """Descend from the best of each series' ``starts`` for as long as a step gains the share ``tolerance``.
+
+    There is no limit on the steps. Series leave the batch as they converge, so slow ones cost little.
+    """
     rows = np.arange(series)
     params, loss = best_candidate(residuals, starts, rows)
     lower, upper = np.broadcast_to(lower, params.shape), np.broadcast_to(upper, params.shape)
     rows = rows[np.isfinite(loss) & (loss > 0) & (lower < upper).any(1)]
-    for _ in range(max_iterations):
-        if not len(rows):
-            break
+    while len(rows):
         steps = damped_steps(residuals, params[rows, None], rows, lower[rows, None], upper[rows, None])
         # With large residuals the undamped step often falls short, so a longer one competes too.
         longer = np.clip(params[rows] + 3 * (steps[:, 0] - params[rows]), lower[rows], upper[rows])
@@ -63,7 +64,7 @@ def minimize(residuals, starts, series, lower, upper, max_iterations=50, toleran
         improved = stepped_loss < loss[rows] * (1 - tolerance)
         rows = rows[improved]
         params[rows], loss[rows] = stepped[improved], stepped_loss[improved]
-    return params, np.isfinite(loss) & ~np.isin(np.arange(series), rows)
+    return params
 
 
 def binary_scale(values, axis):

@@ -14,7 +14,7 @@ OLS_FIELDS = """rank int, well_posed boolean, unexplained double, f_statistic do
     condition_number double, t_critical double, slopes array<double>, estimate array<double>,
     std_error array<double>, p_value array<double>, vif array<double>,
     scaled_estimate array<double>, scaled_std_error array<double>"""
-PENALIZED_FIELDS = "independent boolean, slopes array<array<double>>"
+PENALIZED_FIELDS = "independent boolean, scales array<double>, slopes array<array<double>>"
 
 
 def variance_inflation(mean, cov):
@@ -121,17 +121,23 @@ def ordinary_least_squares(mean, cov, n, *, level):
 def _lasso(corr, target, alpha):
     """Minimize ``b' corr b / 2 - target' b + alpha |b|`` exactly, by feature-sign search (Lee et al. 2007).
 
-    Coordinate descent would crawl here, because the drivers of one fund are nearly collinear.
+    Coordinate descent would crawl here, because the drivers of one fund are nearly collinear. Exact
+    arithmetic never returns to a pattern of signs, so a series that does is optimal up to rounding.
     """
     size = target.shape[1]
     slopes = np.zeros_like(target)
     rows, optimal_on_support = np.arange(len(target)), np.ones(len(target), bool)
-    for _ in range(20 * size):
+    visited = np.empty((0, *slopes.shape))
+    while True:
         pull = (target[rows] - apply(corr[rows], slopes[rows])) * (slopes[rows] == 0)
         unfinished = ~optimal_on_support | (np.abs(pull).max(1) > alpha * (1 + 1e-9))
+        pattern = np.full(slopes.shape, np.nan)
+        pattern[rows[optimal_on_support]] = np.sign(slopes[rows[optimal_on_support]])
+        unfinished &= ~(visited == pattern).all(2).any(0)[rows]
+        visited = np.concatenate([visited, pattern[None]])
         rows, pull, optimal_on_support = rows[unfinished], pull[unfinished], optimal_on_support[unfinished]
         if not len(rows):
-            break
+            return slopes
         current = slopes[rows]
         entering = (np.arange(size) == np.abs(pull).argmax(1)[:, None]) & optimal_on_support[:, None]
         signs = np.sign(np.where(entering, pull, current))
@@ -143,7 +149,6 @@ def _lasso(corr, target, alpha):
         travel = np.minimum(crossing.min(1, keepdims=True), 1)
         slopes[rows] = np.where(crossing <= travel, 0, current + travel * (goal - current))
         optimal_on_support = travel[:, 0] == 1
-    return slopes
 
 
 def penalized_slopes(cov, n, *, penalties):
@@ -160,5 +165,6 @@ def penalized_slopes(cov, n, *, penalties):
     varies = diagonal(features) > 0
     return {
         "independent": (np.isfinite(inflation(features)) | ~varies).all(1),
+        "scales": scale,
         "slopes": np.stack(slopes, 1) * (varies / scale[:, :-1])[:, None],
     }

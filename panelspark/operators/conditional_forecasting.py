@@ -1,7 +1,7 @@
 """Forecasts of a target that are conditional on its drivers continuing at their past growth."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.distributions import normal_cdf
 from panelspark.functions.metrics import error_metrics
 from panelspark.functions.names import column, named
-from panelspark.functions.numeric import add_up, doubles, ratio
+from panelspark.functions.numeric import add_up, all_present, doubles, ratio
 from panelspark.functions.residuals import chi_squared_2_tail, jarque_bera
 from panelspark.functions.series import centred, lagged_product, power_sum
 from panelspark.kernels import arimax
@@ -22,6 +22,7 @@ from panelspark.operators.moments import at_slot, per_term
 from panelspark.operators.panel import with_steps
 from panelspark.operators.regression import OlsModels
 from panelspark.operators.summary import in_time_order, summarize
+from panelspark.runtime import computed_once
 
 MIN_ROWS = 8
 MAX_STEPS = 20
@@ -63,13 +64,13 @@ class ArimaxModels:
     def parameters(self) -> DataFrame:
         """The estimates and information criteria. Errors that are not ``stationary`` make forecasts explode."""
         stationary = (F.abs("fit.phi") < 1).alias("stationary")
-        return self.fits.select(
-            *self.index.keys, "n_rows", *self._estimates(), *self._criteria(), stationary, "fit.converged", "status"
-        )
+        return self.fits.select(*self.index.keys, "n_rows", *self._estimates(), *self._criteria(), stationary, "status")
+
+    def forecast(self, steps: int | Column) -> DataFrame:
+        """Projected drivers, conditional mean and 95% interval, which takes parameters and drivers as known.
 
-    def forecast(self, steps: int) -> DataFrame:
-        """Projected drivers, conditional mean and 95% interval, which takes parameters and drivers as known."""
-        check_horizon(steps)
+        ``steps`` may be an expression that gives each series a horizon of its own.
+        """
         so_far = Window.partitionBy(*self.index.keys).orderBy("step")
         # A shock moves the next change by phi times the last, so it adds up to ``carry`` in the level.
         decay, carry = F.pow("fit.phi", F.col("step") - 1), F.col("_carry")
@@ -90,20 +91,25 @@ class ArimaxModels:
         )
 
     def coefficient_tests(self) -> DataFrame:
-        """A normal test and 95% interval for each parameter. The models must be fitted with ``inference``."""
+        """A t test and 95% interval for each parameter. The models must be fitted with ``inference``.
+
+        The errors allow for not knowing phi and theta. No test is valid for a theta that is
+        ``on_bound``, at -1 or 1, or for the slope of a redundant driver, so those have none.
+        """
         estimate, std_error = F.array(*self._estimates())[F.col("slot")], at_slot("fit.std_error")
-        terms = per_term(self.fits, [*self.drivers, "phi", "theta", "sigma2"])
-        return terms.withColumn("_tail", -F.abs(ratio(estimate, std_error))).select(
+        reach = F.col("fit.t_critical") * std_error
+        return per_term(self.fits, [*self.drivers, "phi", "theta", "sigma2"]).select(
             *self.index.keys,
             "term",
             "n_rows",
             *named(
                 estimate=estimate,
+                on_bound=(F.col("term") == "theta") & (F.abs(estimate) > arimax.THETA_BOUND),
                 std_error=std_error,
-                z_value=ratio(estimate, std_error),
-                p_value=2 * normal_cdf("_tail"),
-                ci_low=estimate - INTERVAL_REACH * std_error,
-                ci_high=estimate + INTERVAL_REACH * std_error,
+                t_value=ratio(estimate, std_error),
+                p_value=at_slot("fit.p_value"),
+                ci_low=estimate - reach,
+                ci_high=estimate + reach,
             ),
             *self._criteria(),
             "status",
@@ -163,16 +169,18 @@ def backtest_arimax(
     """Score forecasts of each series' last periods that were made without them, drivers included.
 
     ``coverage`` is the share of the ``n_test`` held-out rows inside their 95% interval, and
-    ``baseline_rmse`` the error of repeating the last training value. Held-out periods more than
-    ``MAX_STEPS`` after the training data cannot be forecast and do not count.
+    ``baseline_rmse`` the error of repeating the last training value. Each series is forecast as far
+    as its last period, across any gap. One whose ``status`` is too_short or failed has no scores.
     """
+    keys, actual = list(index.keys), column(target)
     rows = splits.holdout(complete_cases(df, [*drivers, target]), index, test_periods)
+    models = fit_arimax(rows.where(splits.is_train()), index, drivers, target)
+    ends = summarize(rows, index, F.max(index.period).alias("_end"))
+    models = replace(models, fits=computed_once(index.attach(models.fits, ends)))
+    forecasts = models.forecast(F.col("_end") - F.col("last_period")).where(F.col("status") == "ok").drop(*drivers)
     tests = splits.with_last_training_value(rows, index, target, "_last")
-    forecasts = fit_arimax(rows.where(splits.is_train()), index, drivers, target).forecast(MAX_STEPS)
-    forecasts = forecasts.where(F.col("status") == "ok").drop(*drivers)
-    actual = column(target)
-    return summarize(
-        tests.join(forecasts, [*index.keys, index.period]),
+    scores = summarize(
+        index.by(index.period).attach(tests, forecasts),
         index,
         F.count("*").alias("n_test"),
         *error_metrics(actual, F.col("forecast")),
@@ -181,6 +189,9 @@ def backtest_arimax(
             baseline_rmse=F.sqrt(F.avg((actual - F.col("_last")) ** 2)),
         ),
     )
+    series = summarize(df, index, F.count_if(all_present([*drivers, target])).alias("n_rows"))
+    statuses = index.attach(series, models.fits.select(*keys, "status"), "left").fillna({"status": splits.TOO_SHORT})
+    return index.attach(statuses, scores, "left")
 
 
 def scenario_forecast(

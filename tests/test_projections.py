@@ -133,10 +133,23 @@ def test_coefficient_tests_describe_the_forecast_model(result, fits):
             {"fund_id": fit.fund_id, "term": term, "estimate": fit[name]} | criteria for term, name in terms.items()
         ]
     assert_same_rows(tested, expected, ["fund_id", "term"])
-    known = tested.dropna(subset="std_error")
-    assert len(known) > 0.9 * len(tested)
-    two_sided = [2 * brute_force.normal_cdf(-abs(z)) for z in known.estimate / known.std_error]
-    np.testing.assert_allclose(known.p_value, two_sided, atol=1e-12)
+    bounded = tested.on_bound.astype(bool)
+    assert bounded.any() and (bounded == ((tested.term == "theta") & (tested.estimate.abs() > 0.99))).all()
+    assert tested.p_value[bounded].isna().all() and tested.std_error[~bounded].notna().mean() > 0.9
+    full_rank = tested[~bounded].groupby("fund_id").filter(lambda terms: terms.std_error.notna().all())
+    two_sided = [brute_force.f_tail(t * t, 1, n - 7) for t, n in zip(full_rank.t_value, full_rank.n_rows)]
+    np.testing.assert_allclose(full_rank.p_value, two_sided, atol=1e-7)
+
+
+@pytest.mark.parametrize("n_rows", [14, 20])
+def test_short_series_seldom_credit_unrelated_drivers_and_still_find_a_strong_one(spark, n_rows):
+    walks = np.random.default_rng(n_rows).normal(size=(400, n_rows, 4)).cumsum(1)
+    rows = pd.DataFrame(walks.reshape(-1, 4), columns=["strong", "a", "b", "y"])
+    rows = rows.assign(series=rows.index // n_rows, year=rows.index % n_rows, y=rows.y + 4 * rows.strong)
+    models = fit_arimax(spark.createDataFrame(rows), PanelIndex(("series",)), ["strong", "a", "b"], "y", inference=True)
+    tested = to_pandas(models.coefficient_tests())
+    significant = (tested.p_value < 0.05).groupby(tested.term).mean()
+    assert significant["strong"] > 0.9 and significant[["a", "b", "phi", "theta"]].max() <= 0.1
 
 
 def test_intervals_cover_the_parameters_of_simulated_series(spark):
@@ -163,7 +176,15 @@ def test_backtest_scores_the_forecast_made_from_the_earlier_rows(spark, tables_o
         "baseline_rmse": brute_force.metrics(held_out[TOTAL], rows[-4][TOTAL])["rmse"],
     }
     folder = tables_of(fund_years=rows + plausible_rows(2, range(2000, 2010)))
-    assert_same_rows(projections.arimax_backtest(spark, folder), [expected])
+    assert_same_rows(projections.arimax_backtest(spark, folder).where("status = 'ok'"), [expected])
+
+
+def test_backtest_reaches_across_any_gap_and_accounts_for_every_fund(spark, tables_of):
+    rows = plausible_rows(1, [*range(1990, 2002), 2023, 2024, 2025]) + plausible_rows(2, range(2000, 2010))
+    rows += [row | {TOTAL: value} for fund, value in ((3, 5.0), (4, None)) for row in plausible_rows(fund, range(15))]
+    expected = {"fund_id": [1, 2, 3, 4], "status": ["ok", "too_short", "failed", "too_short"]}
+    tested = projections.arimax_backtest(spark, tables_of(fund_years=rows))
+    assert_same_rows(tested, expected | {"n_test": [3, None, None, None]})
 
 
 def test_horizon_and_refused_funds(spark, tables_of, tmp_path):
