@@ -24,8 +24,8 @@ def _side(held_out: Column) -> Column:
     return F.when(held_out, TEST).otherwise(TRAIN)
 
 
-def _dated(df: DataFrame, index: PanelIndex, count: int) -> DataFrame:
-    if count < 1:
+def _dated(df: DataFrame, index: PanelIndex, count: int | Column) -> DataFrame:
+    if isinstance(count, int) and count < 1:
         raise ValueError(f"A split needs at least one test period or fold, not {count}")
     return df.where(F.col(index.period).isNotNull())
 
@@ -58,19 +58,20 @@ def with_last_training_value(rows: DataFrame, index: PanelIndex, value: str, nam
     return index.with_previous(known, {name: "_known"}).where(is_test()).drop("_known")
 
 
-def _training_rows(n: Column, fold: Column | int, folds: int) -> Column:
+def _training_rows(n: Column, fold: Column | int, folds: Column | int) -> Column:
     """Rows that ``fold`` trains on. The test blocks have equal size and the last ends the series."""
     return n - (folds - fold) * F.floor(n / (folds + 1))
 
 
-def _with_fold(df: DataFrame, folds: int) -> DataFrame:
+def _with_fold(df: DataFrame, folds: Column | int) -> DataFrame:
     return df.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
 
 
-def expanding_folds(df: DataFrame, index: PanelIndex, folds: int = 4) -> DataFrame:
+def expanding_folds(df: DataFrame, index: PanelIndex, folds: int | Column = 4) -> DataFrame:
     """Repeat each row for every ``fold`` it is in. A fold tests on one block of rows and trains on all before it.
 
     Folds go by ``position`` among the series' ``n`` rows, and a series needs more rows than folds.
+    ``folds`` may be an expression that is the same for all rows of a series.
     """
     n, position, fold = F.col("n"), F.col("position"), F.col("fold")
     members = _with_fold(index.with_position(_dated(df, index, folds)).where(n > folds), folds)

@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from panelspark.domain import MODEL_FEATURES, TOTAL
 from panelspark.operators import evaluation, forests, splits
 from panelspark.operators.columns import complete_cases
-from panelspark.operators.index import PanelIndex
 from panelspark.plans import inputs
 from panelspark.plans.inputs import FUND_ROWS
 from panelspark.plans.models import MODEL_PREFIXES, VARIABLES
+from panelspark.runtime import computed_once
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return complete_cases(inputs.dated_rows(spark, data_dir, VARIABLES), VARIABLES)
+    return computed_once(complete_cases(inputs.dated_rows(spark, data_dir, VARIABLES), VARIABLES))
 
 
 def pooled_forest_predict(spark: SparkSession, data_dir: str, *, test_years: int = 3) -> DataFrame:
     """Predict every fund's latest years with one forest that learns from the earlier years of all."""
     rows = splits.pooled_holdout(_examples(spark, data_dir), FUND_ROWS, test_years)
-    predictions = forests.binned_forest_predictions(rows, PanelIndex(), MODEL_FEATURES, TOTAL)
+    predictions = forests.pooled_forest_predictions(rows, MODEL_FEATURES, TOTAL)
     return predictions.select("row_id", "fund_id", "year", "actual", "predicted")
 
 
@@ -32,7 +32,7 @@ def pooled_model_comparison(spark: SparkSession, data_dir: str, *, test_years: i
 def pooled_time_series_cv(spark: SparkSession, data_dir: str, *, folds: int = 4) -> DataFrame:
     """Give each pooled model's error on successive blocks of time, refitting on all that came before."""
     members = splits.pooled_folds(_examples(spark, data_dir), FUND_ROWS, folds)
-    predictions = evaluation.pooled_predictions(members, FUND_ROWS, MODEL_FEATURES, TOTAL, pools=("fold",))
+    predictions = evaluation.pooled_predictions(members, FUND_ROWS, MODEL_FEATURES, TOTAL, folds)
     scores = evaluation.score(predictions, ["fold"], F.min("year").alias("first_test_year"))
     errors = [evaluation.of_model(model, "rmse").alias(f"{prefix}_rmse") for prefix, model in MODEL_PREFIXES.items()]
     return scores.groupBy("fold", "n_train", "n_test", "first_test_year").agg(*errors)

@@ -175,6 +175,15 @@ def test_comparison_on_chosen_features_and_years(spark, tables_of):
     assert_same_rows(compared, [expected])
 
 
+def test_a_fund_can_train_on_the_features_it_has(spark, tables_of, tmp_path):
+    rows = [row | {TOTAL: 3.0 * row["insured"], "inflation": None} for row in plausible_rows(1, range(2000, 2012))]
+    rows += [row | dict.fromkeys(FEATURES) for row in plausible_rows(2, range(2000, 2012))]
+    folder = tables_of(fund_years=rows)
+    compared = models.model_comparison_report(spark, folder, str(tmp_path), skip_absent_features=True)
+    assert_same_rows(compared, [{"fund_id": 1, "n_train": 9, "linear_rmse": 0.0}], atol=1e-6)
+    assert_same_rows(pd.read_parquet(tmp_path / "refused_funds"), [{"fund_id": 2}])
+
+
 @pytest.mark.parametrize("test_years", [0, 7])
 def test_comparison_refuses_an_odd_number_of_test_years(spark, test_years):
     with pytest.raises(ValueError, match="test_years"):
