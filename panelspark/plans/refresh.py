@@ -9,11 +9,13 @@ from panelspark.operators.columns import complete_cases
 from panelspark.operators.panel import total_by_period
 from panelspark.plans import inputs
 from panelspark.plans.inputs import COVERAGE_VERSION, FUND_SERIES
-from panelspark.runtime import checkpoint
+from panelspark.runtime import cached, computed_once
 from panelspark.sources.keyed_table import KeyedTable
 from panelspark.sources.outputs import OutputFolder
 
 _KEYS = ("fund_id", "year")
+# The stored table numbers its writes by the year of the batch times this, plus the revision of that batch.
+_REVISIONS = 1_000_000
 
 
 def _received_after(year: int) -> Column:
@@ -36,6 +38,18 @@ def _merged(rows: DataFrame) -> DataFrame:
     )
 
 
+def _apply(dataset: KeyedTable, arrivals: DataFrame, batch: int) -> None:
+    """Merge all that a batch has brought into the state before it. A revision stores only what it changes."""
+    first = batch * _REVISIONS
+    merged = _merged(arrivals.unionByName(dataset.read(matching=arrivals, before=first))).select(*dataset.schema.names)
+    if not dataset.has_applied(first):
+        dataset.upsert(merged, first)
+        return
+    with cached(merged.subtract(dataset.read(matching=arrivals))) as changed:
+        if not changed.isEmpty():
+            dataset.upsert(changed, dataset.last_batch() + 1)
+
+
 def refresh_dataset_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -47,10 +61,9 @@ def refresh_dataset_upsert(
     """Bring the stored dataset up to date, one year of arrivals at a time.
 
     Batch ``first_batch`` loads all that was received up to the end of that year, and each later year
-    is a batch of its own. A batch is applied once, so pass the last finished year as
-    ``through_batch`` while data are still arriving. A rerun reads only what came after the batches
-    already applied. Writes ``dataset``, which also keeps the years that have only one side so far;
-    the result shows those that have both.
+    is a batch of its own, up to ``through_batch`` if that is given. The newest batch stays open: a rerun
+    rebuilds it from the state before it and all its rows, and reads nothing older. Writes ``dataset``,
+    which also keeps the years that have only one side so far; the result shows those that have both.
     """
     if through_batch is not None and through_batch < first_batch:
         raise ValueError(f"through_batch {through_batch} comes before first_batch {first_batch}.")
@@ -58,14 +71,13 @@ def refresh_dataset_upsert(
     path = OutputFolder(spark, output_dir).path("dataset")
     dataset = KeyedTable(spark, path, _KEYS, _arrivals(lines, coverage, first_batch).schema)
 
-    applied = dataset.last_batch()
-    pending = F.lit(True) if applied is None else _received_after(applied)
+    open_batch = (dataset.last_batch() or 0) // _REVISIONS
+    pending = _received_after(open_batch - 1) if open_batch > first_batch else F.lit(True)
     if through_batch is not None:
         pending &= ~_received_after(through_batch)
-    arrivals = checkpoint(_arrivals(lines.where(pending), coverage.where(pending), first_batch))
+    arrivals = computed_once(_arrivals(lines.where(pending), coverage.where(pending), first_batch))
     for batch in sorted(arrivals.agg(F.collect_set("last_batch")).first()[0]):
-        new = arrivals.where(F.col("last_batch") == batch)
-        dataset.upsert(_merged(new.unionByName(dataset.read(matching=new))), batch)
+        _apply(dataset, arrivals.where(F.col("last_batch") == batch), batch)
 
     return complete_cases(dataset.read(), [TOTAL, "coverage"]).select(
         *_KEYS, TOTAL, "n_lines", *[f"coverage.{name}" for name in ("row_id", *KEY_DRIVERS)], "last_batch"

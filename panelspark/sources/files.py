@@ -1,5 +1,7 @@
 """Files on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def file_bytes(spark: SparkSession, path: str) -> int:
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's bytes, and when it was last changed."""
+    file_system, location = _resolve(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
     file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -1,87 +1,118 @@
 """Upserts into plain Parquet, safe to repeat after a failure."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from panelspark.sources.files import child_names
-from panelspark.sources.outputs import is_complete, write_parquet
+from panelspark.functions.names import named
+from panelspark.operators.skew import fits_broadcast
+from panelspark.runtime import task_count
+from panelspark.sources.files import child_names, is_file, read_text, touch, write_text
+from panelspark.sources.outputs import write_parquet
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_MANIFEST, _APPLIED = "_buckets.json", "_APPLIED"
+
+# For each bucket, the batches whose folders hold its rows.
+Manifest = list[list[int]]
 
 
 class KeyedTable:
     """A table that changes by numbered batches: a key's rows are those of the last batch that wrote it.
 
-    A batch writes only its own rows, into a folder of its own, and counts once that write is
-    complete. So the folders are the record of applied batches, a stop leaves the table as it was,
-    and applying a batch again does nothing. After ``snapshot_every`` batches the whole table is
-    written anew, which bounds what a reader merges. Nothing is deleted: folders older than the last
-    snapshot may be expired. There must be one writer at a time.
+    Rows lie in hash ``buckets`` of their first key, by default one per task of the cluster that starts
+    the table. A batch writes only its own rows, into a folder of its own, and counts once that is
+    marked as applied. So a stop leaves the table as it was, and applying a batch again does nothing.
+    A bucket that has come to ``max_pieces`` pieces is rewritten as one, which bounds what a reader
+    merges. Nothing is deleted, and there must be one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType,
+        buckets: int | None = None,
+        max_pieces: int = 32,
     ) -> None:
         self.spark, self.path, self.keys, self.schema = spark, path, list(keys), schema
-        self.snapshot_every = snapshot_every
-
-    def _current_folders(self) -> dict[int, str]:
-        """The complete batches back to the last snapshot, newest first."""
-        entries = [name.partition("-") for name in child_names(self.spark, self.path)]
-        batches = [(int(number), kind) for kind, _, number in entries if kind in (_CHANGES, _SNAPSHOT)]
-        folders = {}
-        for batch, kind in sorted(batches, reverse=True):
-            folder = self._folder(kind, batch)
-            if is_complete(self.spark, folder):
-                folders[batch] = folder
-                if kind == _SNAPSHOT:
-                    break
-        return folders
-
-    def _folder(self, kind: str, batch: int) -> str:
-        return f"{self.path}/{kind}-{batch:09d}"
-
-    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        numbered = rows.select(*self.schema.names, F.lit(batch).cast("long").alias("_batch"))
-        write_parquet(numbered, self._folder(kind, batch))
-
-    def last_batch(self) -> int | None:
-        return max(self._current_folders(), default=None)
+        self.buckets, self.max_pieces = buckets or task_count(spark), max_pieces
 
-    def has_applied(self, batch: int) -> bool:
-        last = self.last_batch()
-        return last is not None and batch <= last
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch-{batch:09d}"
+
+    def _bucket(self, manifest: Manifest) -> Column:
+        return F.pmod(F.hash(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)), F.lit(len(manifest)))
+
+    def _empty_manifest(self) -> Manifest:
+        return [[] for _ in range(self.buckets)]
+
+    def _manifest(self, before: int | None = None) -> Manifest:
+        if (batch := self.last_batch(before)) is None:
+            return self._empty_manifest()
+        return json.loads(read_text(self.spark, f"{self._folder(batch)}/{_MANIFEST}"))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those that agree with a row of ``matching`` on the keys it has."""
-        folders = self._current_folders()
+    def _rows(self, manifest: Manifest, buckets: Iterable[int], wanted: DataFrame | None = None) -> DataFrame:
+        pieces = [(batch, bucket) for bucket in buckets for batch in manifest[bucket]]
         stored = StructType([*self.schema.fields, StructField("_batch", LongType())])
-        rows = self.spark.read.schema(stored).parquet(*folders.values())
-        if not folders:
+        rows = self.spark.read.schema(stored).parquet(*[f"{self._folder(batch)}/_bucket={n}" for batch, n in pieces])
+        if not pieces:
             return rows.limit(0).drop("_batch")
-        if matching is not None:
-            on = [key for key in self.keys if key in matching.columns]
-            rows = rows.join(matching.select(*on).distinct(), on, "left_semi")
-        if len(folders) > 1:
+        if wanted is not None:
+            rows = rows.join(wanted, wanted.columns, "left_semi")
+        if any(len(manifest[bucket]) > 1 for _, bucket in pieces):
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.select(*self.schema.names)
 
+    def _write(self, rows: DataFrame, kept: Manifest, batch: int) -> None:
+        """Store ``rows`` as a batch on top of the pieces that are ``kept``."""
+        folder = self._folder(batch)
+        placed = rows.select(*self.schema.names, *named(_batch=F.lit(batch).cast("long"), _bucket=self._bucket(kept)))
+        write_parquet(placed.repartitionById(len(kept), "_bucket"), folder, partition_by="_bucket")
+        written = set(child_names(self.spark, folder))
+        manifest = [[*old, batch] if f"_bucket={bucket}" in written else old for bucket, old in enumerate(kept)]
+        write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        touch(self.spark, f"{folder}/{_APPLIED}")
+
+    def last_batch(self, before: int | None = None) -> int | None:
+        names = [name for name in child_names(self.spark, self.path) if name.startswith("batch-")]
+        for batch in sorted((int(name.removeprefix("batch-")) for name in names), reverse=True):
+            if (before is None or batch < before) and is_file(self.spark, f"{self._folder(batch)}/{_APPLIED}"):
+                return batch
+        return None
+
+    def has_applied(self, batch: int) -> bool:
+        last = self.last_batch()
+        return last is not None and batch <= last
+
+    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current ``before`` a batch.
+
+        ``matching`` must have the first key. It selects the rows that agree with one of its own on all
+        keys that it has, and only their buckets are opened.
+        """
+        manifest = self._manifest(before)
+        if matching is None or not any(manifest):
+            return self._rows(manifest, range(len(manifest)))
+        wanted = matching.select(*[key for key in self.keys if key in matching.columns]).distinct()
+        touched, is_small = wanted.agg(F.collect_set(self._bucket(manifest)), fits_broadcast()).first()
+        return self._rows(manifest, touched, F.broadcast(wanted) if is_small else wanted)
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Replace all rows of the keys in ``rows``, unless the batch is already applied."""
-        folders = self._current_folders()
-        if folders and batch <= max(folders):
+        if self.has_applied(batch):
             return
-        if len(folders) < self.snapshot_every:
-            self._write(rows, _CHANGES, batch)
-        else:
-            untouched = self.read().join(rows.select(*self.keys), self.keys, "left_anti")
-            self._write(untouched.unionByName(rows.select(*self.schema.names)), _SNAPSHOT, batch)
+        manifest, rows = self._manifest(), rows.select(*self.schema.names)
+        crowded = {bucket for bucket, batches in enumerate(manifest) if len(batches) >= self.max_pieces}
+        if crowded:
+            rows = rows.unionByName(self._rows(manifest, crowded).join(rows.select(*self.keys), self.keys, "left_anti"))
+        self._write(rows, [[] if bucket in crowded else batches for bucket, batches in enumerate(manifest)], batch)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table, unless the batch is already applied."""
         if not self.has_applied(batch):
-            self._write(rows, _SNAPSHOT, batch)
+            self._write(rows, self._empty_manifest(), batch)

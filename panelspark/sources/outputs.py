@@ -19,10 +19,10 @@ _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 _NULL_MARKER = chr(0xFFFF)
 
 
-def write_parquet(df: DataFrame, path: str, **options) -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: str | None = None, **options) -> None:
     """Write a table in place of any earlier or half-written one, and mark it as complete."""
     writer = df.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, mode="overwrite")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     log.info("Wrote %s", path)
 
 

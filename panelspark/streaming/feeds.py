@@ -9,18 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelspark.runtime import task_count
-from panelspark.sources.files import file_bytes, is_file
-from panelspark.sources.outputs import OutputFolder, is_complete, write_parquet
+from panelspark.sources.files import child_names, is_file, size_and_time, touch
+from panelspark.sources.outputs import OutputFolder, write_parquet
 from panelspark.sources.tables import SCHEMAS, read_table, table_path
 
 MAX_FILES_PER_BATCH = 10_000
 MIN_PART_BYTES = 1 << 20
+_STAMP = "_copy_of-"
 
 
-def _split_file(table: DataFrame, size: int, folder: str, batches: int) -> None:
-    """Copy a file into enough parts for every batch to occupy the cores, in order and without a shuffle."""
-    per_batch = min(math.ceil(size / batches / MIN_PART_BYTES), table.sparkSession.sparkContext.defaultParallelism)
-    write_parquet(table, folder, maxRecordsPerFile=math.ceil(table.count() / (batches * per_batch)))
+def _split_file(table: DataFrame, path: str, folder: str, batches: int) -> None:
+    """Copy a file, once, into enough parts for every batch to occupy the cores, in order and without a shuffle."""
+    spark = table.sparkSession
+    size, changed_at = size_and_time(spark, path)
+    stamp = f"{_STAMP}{size}-{changed_at}"
+    stamps = [name for name in child_names(spark, folder) if name.startswith(_STAMP)]
+    if not stamps:
+        per_batch = min(math.ceil(size / batches / MIN_PART_BYTES), spark.sparkContext.defaultParallelism)
+        write_parquet(table, folder, maxRecordsPerFile=math.ceil(table.count() / (batches * per_batch)))
+        touch(spark, f"{folder}/{stamp}")
+    elif stamps != [stamp]:
+        raise ValueError(f"{path} has changed since it was streamed. Use a new output folder, or stream a folder.")
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, output: OutputFolder, batches: int) -> DataFrame:
@@ -28,14 +37,14 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, output: Out
 
     A folder is streamed in place, so files added to it later are picked up. A file stream cannot
     divide a single file, so such a table is first split, once, into parts under the output folder.
+    If that file changes later, its new rows cannot be told from the old, and a rerun refuses it.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
     folder = path = table_path(data_dir, name)
     if is_file(spark, path):
         folder = output.path(f"{name}_parts")
-        if not is_complete(spark, folder):
-            _split_file(read_table(spark, data_dir, name), file_bytes(spark, path), folder, batches)
+        _split_file(read_table(spark, data_dir, name), path, folder, batches)
     files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
     per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)

@@ -152,39 +152,36 @@ def _monthly_tallies(lines: DataFrame) -> DataFrame:
     )
 
 
-def _first_sightings(lines: DataFrame, seen_dir: str, batch: int) -> DataFrame:
+def _first_sightings(lines: DataFrame, seen: KeyedTable, batch: int) -> DataFrame:
     """The distinct lines that no earlier batch had.
 
-    A repeat has the arrival time of its original, so only the months of this batch are searched.
+    A repeat has the arrival time of its original, so only the lines seen at this batch's times are compared.
     """
-    if batch == 0:
-        return lines.distinct()
-    months = lines.select("arrival_month").distinct().agg(F.collect_list("arrival_month")).first()[0]
-    seen = lines.sparkSession.read.schema(lines.schema).parquet(seen_dir)
-    earlier = seen.where((F.col("batch") < batch) & F.col("arrival_month").isin(months))
-    both = lines.withColumn("batch", F.lit(batch)).unionByName(earlier)
-    return both.groupBy(*lines.columns).agg(F.min("batch").alias("batch")).where(F.col("batch") == batch).drop("batch")
+    return lines.subtract(seen.read(matching=lines.select("arrival_date", "received_at"), before=batch))
 
 
 def arrival_quality(lines: DataFrame, output: OutputFolder) -> LiveTable:
     """Per month of arrival: the lines, and how many are incomplete, late or repeats of another.
 
     Telling repeats exactly means remembering every distinct line, which is too much for executor
-    state. They are kept in the table ``seen_lines`` instead, notes as SHA-256 digests.
+    state. They are kept in the table ``seen_lines`` instead, by date of arrival and with notes as
+    SHA-256 digests.
     """
-    keyed = lines.withColumns(
-        {"note": F.unhex(F.sha2("note", 256)), "arrival_month": F.date_format("received_at", "yyyy-MM")}
-    )
-    table = KeyedTable(output.spark, output.path("monthly_counts"), ["arrival_month"], _monthly_tallies(keyed).schema)
+    month = F.date_format("received_at", "yyyy-MM").alias("arrival_month")
+    content = F.struct(*lines.drop("received_at", "note").columns, F.unhex(F.sha2("note", 256)).alias("note"))
+    sighting = named(arrival_date=F.col("received_at").cast("date"), received_at=F.col("received_at"), line=content)
+    sightings, tallies = lines.select(*sighting).schema, _monthly_tallies(lines.select("*", month)).schema
+    seen = KeyedTable(output.spark, output.path("seen_lines"), sightings.names, sightings)
+    table = KeyedTable(output.spark, output.path("monthly_counts"), ["arrival_month"], tallies, buckets=1)
 
     def count(arrived: DataFrame, batch: int) -> None:
         if table.has_applied(batch):
             return
-        originals = _first_sightings(arrived, output.path("seen_lines"), batch).sortWithinPartitions("arrival_month")
-        originals = output.write(f"seen_lines/batch={batch}", originals)
-        corrections = originals.select("arrival_month", F.lit(-1).alias("n_repeats"))
-        counts = table.read().unionByName(_monthly_tallies(arrived)).unionByName(corrections, allowMissingColumns=True)
-        sums = [F.sum(name).alias(name) for name in table.schema.names[1:]]
-        table.replace(counts.groupBy("arrival_month").agg(*sums), batch)
-
-    return LiveTable(output.spark, [batch_writer(keyed, output, "monthly_counts", count)], table.read)
+        with cached(_first_sightings(arrived.select(*sighting), seen, batch)) as originals:
+            seen.upsert(originals, batch)
+            counts = table.read().unionByName(_monthly_tallies(arrived.select("*", month)))
+            counts = counts.unionByName(originals.select(month, F.lit(-1).alias("n_repeats")), allowMissingColumns=True)
+            sums = [F.sum(name).alias(name) for name in tallies.names[1:]]
+            table.replace(counts.groupBy("arrival_month").agg(*sums), batch)
+
+    return LiveTable(output.spark, [batch_writer(lines, output, "monthly_counts", count)], table.read)

@@ -18,6 +18,8 @@ from tests.support.frames import assert_same_rows, to_pandas
 from tests.support.odd_tables import line, response
 from tests.support.xlsx import workbook
 
+KEYED = StructType().add("key", "integer").add("value", "string")
+
 
 @pytest.fixture
 def stop_after_write(monkeypatch):
@@ -26,8 +28,8 @@ def stop_after_write(monkeypatch):
     def arm(stopping_batch: int) -> None:
         write = KeyedTable._write
 
-        def write_and_stop(table, rows, kind, batch):
-            write(table, rows, kind, batch)
+        def write_and_stop(table, rows, kept, batch):
+            write(table, rows, kept, batch)
             if batch == stopping_batch:
                 monkeypatch.setattr(KeyedTable, "_write", write)
                 raise RuntimeError("stopped")
@@ -53,27 +55,73 @@ def deliver(spark, tables_of, tmp_path):
 
 
 def test_keyed_table(spark, tmp_path):
-    schema = StructType.fromDDL("key int, value string")
-    table = KeyedTable(spark, str(tmp_path), ["key"], schema, snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], KEYED, buckets=1, max_pieces=2)
 
-    def content() -> list[tuple]:
-        return sorted(map(tuple, table.read().collect()))
+    def content(**options) -> list[tuple]:
+        return sorted(map(tuple, table.read(**options).collect()))
 
     assert content() == [] and table.last_batch() is None
-    table.upsert(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], schema), 0)
-    table.upsert(spark.createDataFrame([(1, "d")], schema), 1)
-    table.upsert(spark.createDataFrame([(1, "ignored")], schema), 1)
-    shutil.copytree(tmp_path / "changes-000000000", tmp_path / "snapshot-000000002", ignore=lambda *_: ["_SUCCESS"])
+    table.upsert(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], KEYED), 0)
+    table.upsert(spark.createDataFrame([(1, "d")], KEYED), 1)
+    table.upsert(spark.createDataFrame([(1, "ignored")], KEYED), 1)
+    shutil.copytree(tmp_path / "batch-000000000", tmp_path / "batch-000000002", ignore=lambda *_: ["_APPLIED"])
     assert content() == [(1, "d"), (2, "c")] and not table.has_applied(2)
-    table.upsert(spark.createDataFrame([(3, "e")], schema), 2)
-    assert content() == [(1, "d"), (2, "c"), (3, "e")]
-    assert all("snapshot" in path for path in table.read().inputFiles())
+    table.upsert(spark.createDataFrame([(3, "e")], KEYED), 2)
+    assert content() == [(1, "d"), (2, "c"), (3, "e")] and content(before=1) == [(1, "a"), (1, "b"), (2, "c")]
+    assert all("batch-000000002" in path for path in table.read().inputFiles())
+
+
+def test_a_batch_of_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path):
+    everyone = spark.createDataFrame([(key, "old") for key in range(100)], KEYED)
+    KeyedTable(spark, str(tmp_path), ["key"], KEYED, buckets=8).upsert(everyone, 0)
+    table = KeyedTable(spark, str(tmp_path), ["key"], KEYED, max_pieces=2)
+    one = spark.createDataFrame([(7, "new")], KEYED)
+    for batch in (1, 2):
+        assert len({Path(path).parent.name for path in table.read(matching=one).inputFiles()}) == 1
+        table.upsert(one, batch)
+    batches = sorted(Path(path).parent.parent.name for path in table.read().inputFiles())
+    assert batches == ["batch-000000000"] * 7 + ["batch-000000002"]
+    assert_same_rows(table.read(), everyone.where("key != 7").union(one))
+    assert_same_rows(table.read(matching=one), one)
+
+
+@pytest.mark.parametrize("year", [2023, 2025])
+def test_refresh_takes_up_later_rows_of_its_newest_batch(spark, tables_of, tmp_path, stop_after_write, year):
+    drivers = [{"row_id": 1, "fund_id": 1, "year": 2020, "received_at": datetime(2021, 1, 1)}]
+    arrivals = {7: datetime(2021, 1, 1), 100: datetime(year, 2, 1), 50: datetime(year, 9, 1), 1: datetime(2026, 1, 1)}
+    lines = [line(1, 2020, amount, received_at=time) for amount, time in arrivals.items()]
+
+    def refresh(count: int):
+        folder = tables_of(ledger_lines=lines[:count], coverage_rows=drivers)
+        return refresh_dataset_upsert(spark, folder, str(tmp_path))
+
+    assert_same_rows(refresh(2), [{"spend_total": 107, "n_lines": 2}])
+    stop_after_write(year * 1_000_000 + 1)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh(3)
+    assert_same_rows(refresh(4), [{"spend_total": 158, "n_lines": 4, "last_batch": 2026}])
+
+
+def test_a_single_file_that_changed_after_it_was_streamed_is_refused(spark, tables_of, tmp_path):
+    output, folder = OutputFolder(spark, str(tmp_path)), tables_of(ledger_lines=[line(1, 2020, 5)])
+    read_table_stream(spark, folder, "ledger_lines", output, 1)
+    shutil.copy(f"{tables_of(ledger_lines=[line(1, 2020, 5), line(1, 2021, 6)])}/ledger_lines.parquet", folder)
+    with pytest.raises(ValueError, match="changed"):
+        read_table_stream(spark, folder, "ledger_lines", output, 1)
+
+
+def test_repeats_are_recognized_across_batches(deliver):
+    first = [line(1, 2020, 5), line(1, 2020, 5), line(1, None, None, note="")]
+    deliver(jobs.stream_arrival_quality, "ledger_lines", first)
+    counts = deliver(jobs.stream_arrival_quality, "ledger_lines", [*first[1:], line(1, None, None), line(1, 2023, 5)])
+    expected = {"arrival_month": "2024-03", "n_lines": 7, "n_no_year": 3, "n_no_amount": 3, "n_late": 3, "n_repeats": 3}
+    assert_same_rows(counts, [expected])
 
 
 def test_refresh_resumes_and_ignores_a_repeat(spark, data_dir, result, tmp_path, stop_after_write):
     initial = refresh_dataset_upsert(spark, data_dir, str(tmp_path), through_batch=2023)
     assert set(to_pandas(initial).last_batch) == {2023}
-    stop_after_write(2025)
+    stop_after_write(2025_000_000)
     with pytest.raises(RuntimeError, match="stopped"):
         refresh_dataset_upsert(spark, data_dir, str(tmp_path))
     for _ in range(2):
