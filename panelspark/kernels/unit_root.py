@@ -5,21 +5,42 @@ import numpy as np
 from panelspark.kernels.linalg import EXPLAINED, diagonal, standardized, sweep
 
 ADF_FIELDS = "lags int, statistic double"
+PRODUCT_FIELDS = "products array<array<double>>"
 
 
-def _nested_fits(design, used, noise):
-    """Regress the last column on the first one, two and so on, with intercept, over the ``used`` rows.
+def _design(y, most_lags):
+    """For each change of a series: the previous level, the earlier changes, and the change itself."""
+    y = np.pad(y, ((0, 0), (0, 2)), constant_values=np.nan)
+    change = np.diff(y)
+    return np.stack([y[:, :-1], *[np.roll(change, lag, 1) for lag in range(1, most_lags + 1)], change], 2)
 
-    Returns, per number of columns, the AIC (infinite for a degenerate regression) and the t ratio of
-    the first column. Columns that vary by no more than ``noise`` count as constant.
-    """
+
+def _rows_from(design, first):
+    return np.isfinite(design[:, :, -1]) & (np.arange(design.shape[1]) >= first[:, None])
+
+
+def _rounding_noise(peak):
+    return 16 * np.spacing(np.nan_to_num(peak))
+
+
+def _centred_products(design, used, noise):
+    """Sums of products over the ``used`` rows, and their count. Columns that vary within ``noise`` are constant."""
     count = used.sum(1)
     design = np.where(used[:, :, None], design, 0)
     centred = (design - design.sum(1, keepdims=True) / count[:, None, None]) * used[:, :, None]
     centred *= np.abs(centred).max(1, keepdims=True) > noise[:, None, None]
-    matrix, _ = standardized(centred.mT @ centred)
+    return centred.mT @ centred, count
+
+
+def _nested_fits(products, count):
+    """Regress the last column on the first one, two and so on, given their centred sums of ``products``.
+
+    Returns, per number of columns, the AIC (infinite for a degenerate regression) and the t ratio of
+    the first column.
+    """
+    matrix, _ = standardized(products)
     sound, criteria, ratios = True, [], []
-    for k in range(design.shape[2] - 1):
+    for k in range(products.shape[2] - 1):
         matrix, usable = sweep(matrix, k)
         unexplained, slopes = matrix[:, -1, -1], matrix[:, -1, : k + 1]
         inflation = slopes**2 / unexplained[:, None] - diagonal(matrix)[:, : k + 1]
@@ -29,24 +50,45 @@ def _nested_fits(design, used, noise):
     return np.stack(criteria, 1), np.stack(ratios, 1)
 
 
+def _best_lags(criteria, max_lags, choose_lags):
+    """The allowed number of lags with the lowest AIC, and whether there is any."""
+    allowed = (np.less_equal if choose_lags else np.equal)(np.arange(criteria.shape[1]), max_lags[:, None])
+    criteria = np.where(allowed, criteria, np.inf)
+    return criteria.argmin(1).astype(np.int32), np.isfinite(criteria.min(1))
+
+
 def dickey_fuller(y, max_lags, *, choose_lags):
     """The t ratio of the previous level, with the number of lagged differences that has the lowest AIC.
 
     Candidates are compared on the rows usable at ``max_lags``, and the winner is refitted on all it can use.
     """
-    y = np.pad(y, ((0, 0), (0, 2)), constant_values=np.nan)
-    change = np.diff(y)
-    lagged = [np.roll(change, lag, 1) for lag in range(1, max(max_lags.max(), 0) + 1)]
-    design = np.stack([y[:, :-1], *lagged, change], 2)
-    noise = 16 * np.spacing(np.nan_to_num(np.abs(y)).max(1))
+    design, noise = _design(y, max_lags.max()), _rounding_noise(np.nan_to_num(np.abs(y)).max(1))
+    criteria, _ = _nested_fits(*_centred_products(design, _rows_from(design, max_lags), noise))
+    lags, found = _best_lags(criteria, max_lags, choose_lags)
+    _, ratios = _nested_fits(*_centred_products(design, _rows_from(design, lags), noise))
+    return {"lags": lags, "statistic": np.where(found, ratios[np.arange(len(y)), lags], np.nan)}
 
-    def rows_from(first):
-        return np.isfinite(change) & (np.arange(change.shape[1]) >= first[:, None])
 
-    criteria, _ = _nested_fits(design, rows_from(max_lags), noise)
-    allowed = (np.less_equal if choose_lags else np.equal)(np.arange(criteria.shape[1]), max_lags[:, None])
-    criteria = np.where(allowed, criteria, np.inf)
-    lags = criteria.argmin(1)
-    _, ratios = _nested_fits(design, rows_from(lags), noise)
-    statistic = np.where(np.isfinite(criteria.min(1)), ratios[np.arange(len(y)), lags], np.nan)
-    return {"lags": lags.astype(np.int32), "statistic": statistic}
+def regression_products(y, lags, slope):
+    """Over the rows of a segment that have all ``lags``, the sums of products of 1, the change and the regressors.
+
+    Changes are taken less the series' ``slope``, so that centring the sums later cancels no digits.
+    """
+    design = _design(y, lags.max())
+    used = _rows_from(design, lags)[:, :, None]
+    design[:, :, 1:] -= slope[:, None, None]
+    columns = np.concatenate([used, np.where(used, np.roll(design, 1, 2), 0)], 2)
+    return {"products": columns.mT @ columns}
+
+
+def fit_products(products, max_lags, peak, *, choose_lags):
+    """The best lags and their t ratio, from the ``regression_products`` of all segments of each series."""
+    missing = (0, max(3 - products.shape[1], 0))
+    products = np.nan_to_num(np.pad(products, ((0, 0), missing, missing)))
+    count, sums, raw = products[:, 0, :1], products[:, 0, 1:], products[:, 1:, 1:]
+    centred = raw - sums[:, :, None] * (sums / count)[:, None]
+    varies = diagonal(centred) > np.maximum(count * _rounding_noise(peak)[:, None] ** 2, 1e-12 * diagonal(raw))
+    response_last = np.roll(centred * varies[:, :, None] * varies[:, None], -1, (1, 2))
+    criteria, ratios = _nested_fits(response_last, count[:, 0])
+    lags, found = _best_lags(criteria, max_lags, choose_lags)
+    return {"lags": lags, "statistic": np.where(found, ratios[np.arange(len(lags)), lags], np.nan)}

@@ -12,6 +12,9 @@ from panelspark.functions.names import column, named
 from panelspark.operators import quantiles, skew
 from panelspark.runtime import checkpoint, task_count
 
+# Set this to true or false once you know whether any series is too long for a task, and no job counts them again.
+LONG_SERIES_SETTING = "spark.panelspark.longSeries"
+
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _EARLIER = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -52,9 +55,9 @@ class PanelIndex:
 
     def suited_to(self, df: DataFrame) -> PanelIndex:
         """This index, or its ``BlockedIndex`` if a series of ``df`` is too long for one task."""
-        if skew.hot_keys(df, self.keys) is None:
-            return self
-        return BlockedIndex(self.keys, self.period, self.tiebreak)
+        stated = df.sparkSession.conf.get(LONG_SERIES_SETTING, None)
+        has_long_series = stated.lower() == "true" if stated else skew.hot_keys(df, self.keys) is not None
+        return BlockedIndex(self.keys, self.period, self.tiebreak) if has_long_series else self
 
     def set_apart_oversized(self, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of series that fit in a task, and those of the others or None if there are none."""

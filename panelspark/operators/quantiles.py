@@ -16,7 +16,7 @@ from panelspark.functions.names import column, named
 from panelspark.functions.numeric import ratio
 from panelspark.operators import skew
 from panelspark.operators.columns import is_decimal
-from panelspark.runtime import checkpoint
+from panelspark.runtime import computed_once, scratch_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -130,7 +130,7 @@ def values_at_ranks(
     targets = _first_targets(rows, keys, ranks)
     settled = False
     while not settled:
-        targets = checkpoint(targets)
+        targets = computed_once(targets)
         too_wide = (F.col("low") < F.col("high")) & (F.col("size") > skew.TASK_ROWS)
         settled, broadcast = targets.agg(F.count_if(too_wide) == 0, skew.fits_broadcast()).first()
         targets = _narrowed(rows, keys, targets, broadcast)
@@ -165,11 +165,15 @@ def with_sorted_quantiles(
 def with_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, probabilities: Mapping[str, float], count: str
 ) -> DataFrame:
-    """Like ``with_sorted_quantiles``, but the rows of hot groups are neither sorted nor shuffled."""
+    """Like ``with_sorted_quantiles``, but the rows of hot groups are neither sorted nor shuffled.
+
+    ``df`` is read at most three times: to count the groups, for the ordinary rows, and to store the hot ones.
+    """
     ordinary, hot = skew.split_by_size(df, keys)
     ordinary = with_sorted_quantiles(ordinary, keys, value, probabilities, count)
     if hot is None:
         return ordinary
+    hot = computed_once(hot, scratch_table)
     per_key = describe_large_groups(hot, keys, value, probabilities)
     per_key = per_key.select(*keys, F.col("n").alias(count), *map(column, probabilities))
     return ordinary.unionByName(skew.lookup_join(hot, per_key, keys, "left").fillna({count: 0}))

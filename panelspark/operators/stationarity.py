@@ -1,6 +1,6 @@
 """Unit-root and stationarity tests, and the order of integration that they suggest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.distributions import normal_cdf, polynomial
@@ -17,8 +17,10 @@ from panelspark.functions.series import (
 from panelspark.kernels import unit_root
 from panelspark.kernels.batching import kernel_column
 from panelspark.operators.index import PanelIndex
+from panelspark.operators.long_series import segments_of
 from panelspark.operators.panel import ranked
 from panelspark.operators.summary import in_time_order, summarize
+from panelspark.runtime import computed_once
 
 SIGNIFICANCE = 0.05
 
@@ -38,16 +40,17 @@ def _series(df: DataFrame, index: PanelIndex, value: str) -> DataFrame:
     return summarize(df, index, *named(n=F.count(x), values=in_time_order(index, x, x.isNotNull())))
 
 
-def _with_adf(series: DataFrame, lags: int | None = None) -> DataFrame:
-    n, statistic = F.size("values"), F.col("adf_statistic")
-    max_lags = F.least(F.ceil(12 * F.pow(n / 100, 0.25)), F.floor(n / 2) - 2) if lags is None else F.lit(lags)
-    values = F.col("values").cast("array<double>")
-    fit = kernel_column(unit_root.dickey_fuller, unit_root.ADF_FIELDS, values, max_lags, choose_lags=lags is None)
+def _max_adf_lags(n: Column) -> Column:
+    return F.least(F.ceil(12 * F.pow(n / 100, 0.25)), F.floor(n / 2) - 2)
+
+
+def _adf_verdicts(fitted: DataFrame) -> DataFrame:
+    """Turn the kernel's ``_fit`` into the test's columns."""
+    statistic = F.col("adf_statistic")
     score = F.when(statistic <= _ADF_JOIN, polynomial("adf_statistic", _ADF_LEFT))
     p_value = F.when(statistic < _ADF_MIN, 0.0).when(statistic > _ADF_MAX, 1.0).otherwise(normal_cdf("_score"))
     return (
-        series.withColumn("_fit", fit)
-        .withColumn("adf_lags", F.when(F.col("_fit.statistic").isNotNull(), F.col("_fit.lags")))
+        fitted.withColumn("adf_lags", F.when(F.col("_fit.statistic").isNotNull(), F.col("_fit.lags")))
         .withColumn("adf_statistic", F.col("_fit.statistic"))
         .withColumn("_score", score.otherwise(polynomial("adf_statistic", _ADF_RIGHT)))
         .withColumn("adf_p", p_value)
@@ -56,30 +59,66 @@ def _with_adf(series: DataFrame, lags: int | None = None) -> DataFrame:
     )
 
 
-def _with_kpss(series: DataFrame) -> DataFrame:
-    """The bandwidth is chosen as in Hobijn, Franses and Ooms (2004).
+def _with_adf(series: DataFrame, lags: int | None = None) -> DataFrame:
+    max_lags = _max_adf_lags(F.size("values")) if lags is None else F.lit(lags)
+    values = F.col("values").cast("array<double>")
+    fit = kernel_column(unit_root.dickey_fuller, unit_root.ADF_FIELDS, values, max_lags, choose_lags=lags is None)
+    return _adf_verdicts(series.withColumn("_fit", fit))
 
-    The long-run variance with Bartlett weights equals a mean of squared moving sums, which takes one
-    pass however many lags there are.
-    """
-    n, errors, pilot, width = F.size("values"), F.col("_errors"), F.col("_pilot"), F.col("kpss_lags") + 1
-    testable = (n >= 3) & (F.array_min("values") < F.array_max("values"))
-    pilot_lags = F.sequence(F.lit(0), F.floor(F.pow(n, 2 / 9)).cast("int"))
+
+def _pilot_lags(n: Column) -> Column:
+    return F.floor(F.pow(n, 2 / 9)).cast("int")
+
+
+def _kpss_bandwidth(n: Column, pilot: Column) -> Column:
+    """The lags of Hobijn, Franses and Ooms (2004), from the lagged products up to ``_pilot_lags``."""
     s0 = 2 * total(pilot) - pilot[0]
     s1 = 2 * total(F.transform(pilot, lambda product, lag: lag * product))
     bandwidth = F.least(n - 1, F.floor(1.1447 * F.cbrt(n * ratio(s1, s0) ** 2))).cast("int")
-    statistic = ratio(width * squared_running_sums(errors), n * squared_moving_sums(errors, width))
+    return F.when(F.abs(s0) > 1e-12 * pilot[0], bandwidth)
+
+
+def _kpss_verdicts(series: DataFrame, n: Column, running_squares: Column, moving_squares: Column) -> DataFrame:
+    """The long-run variance with Bartlett weights is a mean of squared moving sums: one pass for any lags."""
     return (
-        series.withColumn("_errors", F.when(testable, centred(F.col("values"))))
-        .withColumn("_pilot", F.transform(pilot_lags, lambda lag: lagged_product(errors, lag)))
-        .withColumn("kpss_lags", F.when(F.abs(s0) > 1e-12 * pilot[0], bandwidth))
-        .withColumn("kpss_statistic", statistic)
+        series.withColumn("kpss_statistic", ratio((F.col("kpss_lags") + 1) * running_squares, n * moving_squares))
         .withColumn("kpss_p", interpolate(F.col("kpss_statistic"), _KPSS_TABLE))
         .withColumn("kpss_stationary", F.col("kpss_p") > SIGNIFICANCE)
-        .drop("_errors", "_pilot")
     )
 
 
+def _with_kpss(series: DataFrame) -> DataFrame:
+    n, errors = F.size("values"), F.col("_errors")
+    testable = (n >= 3) & (F.array_min("values") < F.array_max("values"))
+    pilot = F.transform(F.sequence(F.lit(0), _pilot_lags(n)), lambda lag: lagged_product(errors, lag))
+    prepared = (
+        series.withColumn("_errors", F.when(testable, centred(F.col("values"))))
+        .withColumn("_pilot", pilot)
+        .withColumn("kpss_lags", _kpss_bandwidth(n, F.col("_pilot")))
+    )
+    squares = squared_running_sums(errors), squared_moving_sums(errors, F.col("kpss_lags") + 1)
+    return _kpss_verdicts(prepared, n, *squares).drop("_errors", "_pilot")
+
+
+def _long_series_tests(df: DataFrame, index: PanelIndex, value: str) -> DataFrame:
+    """The columns of ``_with_kpss`` and ``_with_adf``, from sums over segments."""
+    n, per_series = F.col("n"), PanelIndex(index.keys)
+    segments = segments_of(df, index, value, F.greatest(_max_adf_lags(n) + 1, _pilot_lags(n)))
+    pilot_lags = F.when((n >= 3) & F.col("varies"), _pilot_lags(n))
+    series = segments.series.withColumns({"_pilot_lags": pilot_lags, "_lags": _max_adf_lags(n)})
+    series = per_series.attach(series, segments.lagged_products(series, "_pilot_lags"), "left")
+    series = series.withColumn("kpss_lags", _kpss_bandwidth(n, F.col("lagged_products")))
+    # The lags are chosen on the rows that the largest number can use, and then refitted on all that they can.
+    for choose_lags in (True, False):
+        inputs = ("products", "_lags", "peak")
+        fit = kernel_column(unit_root.fit_products, unit_root.ADF_FIELDS, *inputs, choose_lags=choose_lags)
+        summed = per_series.attach(series, segments.regression_products(series, "_lags"), "left")
+        chosen = F.when(F.col("_fit.statistic").isNotNull(), F.col("_fit.lags")).otherwise(-1)
+        series = computed_once(summed.withColumn("_fit", fit).withColumn("_lags", chosen).drop("products"))
+    series = per_series.attach(series, segments.squared_sums(series, "kpss_lags"), "left")
+    return _adf_verdicts(_kpss_verdicts(series, n, F.col("running"), F.col("moving")))
+
+
 def _one_test(tested: DataFrame, index: PanelIndex, test: str) -> DataFrame:
     names = {"lags": "lags", "statistic": "statistic", "p": "p_value", "stationary": "stationary"}
     return tested.select(*index.keys, "n", *[F.col(f"{test}_{part}").alias(name) for part, name in names.items()])
@@ -100,10 +139,17 @@ def kpss(df: DataFrame, index: PanelIndex, value: str) -> DataFrame:
 
 
 def classify(df: DataFrame, index: PanelIndex, value: str) -> DataFrame:
-    """Both tests, and a ``verdict``: I(0) if both find the series stationary, I(1) if neither, else ambiguous."""
+    """Both tests, and a ``verdict``: I(0) if both find the series stationary, I(1) if neither, else ambiguous.
+
+    A series that is too long for a task is never brought together, and gets the same results.
+    """
+    short, long = index.set_apart_oversized(df)
+    tested = _with_adf(_with_kpss(_series(short, index, value))).drop("values")
+    if long is not None:
+        tested = tested.unionByName(_long_series_tests(long, index, value).select(*tested.columns))
     adf, level = F.col("adf_stationary"), F.col("kpss_stationary")
     verdict = F.when(adf != level, "ambiguous").when(adf & level, "I(0)").when(~adf & ~level, "I(1)")
-    return _with_adf(_with_kpss(_series(df, index, value))).drop("values").withColumn("verdict", verdict)
+    return tested.withColumn("verdict", verdict)
 
 
 def integration_order(

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.catalog import all_jobs
-from panelspark.operators import quantiles, skew
-from panelspark.operators.index import BlockedIndex
+from panelspark.operators import quantiles, skew, stationarity
+from panelspark.operators.columns import null_non_finite
+from panelspark.operators.index import LONG_SERIES_SETTING, BlockedIndex, PanelIndex
 from panelspark.plans import inputs
+from panelspark.runtime import computed_once
 from tests.support.frames import assert_same_rows, physical_plan, to_pandas
 
 
@@ -38,6 +40,9 @@ def tiny_limits(monkeypatch):
         "ledger_model_leaderboard",
         "reuse_saved_reports",
         "ledger_line_outliers",
+        "forest_predict",
+        "time_series_cv",
+        "model_comparison_report",
     ],
 )
 def test_long_series_are_split_without_changing_results(spark, data_dir, result, tiny_limits, job):
@@ -54,14 +59,44 @@ def test_lookups_too_large_to_broadcast_give_the_same_results(spark, data_dir, r
     assert_same_rows(all_jobs()[job](spark, data_dir), ordinary)
 
 
-def test_only_oversized_series_get_a_binned_forest(spark, data_dir, result, tiny_limits):
-    ordinary, sizes = result("forest_predict"), result("holdout_last_years").fund_id.value_counts()
-    tiny_limits(task_rows=100)
-    predicted = to_pandas(all_jobs()["forest_predict"](spark, data_dir))
-    assert_same_rows(predicted, ordinary.drop(columns="predicted"))
-    assert predicted.predicted.between(predicted.train_min, predicted.train_max).all()
-    changed = predicted.merge(ordinary, on=["row_id", "fund_id"]).query("predicted_x != predicted_y")
-    assert set(changed.fund_id) == set(sizes[sizes > 100].index)
+def test_stationarity_from_segments_matches_that_of_whole_series(spark, tiny_limits):
+    rng = np.random.default_rng(2)
+    series = {
+        "noise": rng.normal(size=300),
+        "walk": 1e9 + np.convolve(rng.normal(size=200), [1, 0.8, 0.5], "same").cumsum(),
+        "constant": np.full(40, 0.1),
+        "line": 5e7 + 0.1 * np.arange(40),
+        "sparse": [1.0, 3.0, *[np.nan] * 30],
+        "absent": np.full(30, np.nan),
+        "short": rng.normal(size=6),
+    }
+    rows = pd.concat(pd.DataFrame({"name": name, "year": range(len(y)), "y": y}) for name, y in series.items())
+    panel = null_non_finite(spark.createDataFrame(rows))
+    whole = to_pandas(stationarity.classify(panel, PanelIndex(("name",)), "y"))
+    tiny_limits(task_rows=7)
+    assert_same_rows(stationarity.classify(panel, BlockedIndex(("name",)), "y"), whole, ["name"], rtol=1e-6)
+
+
+def test_line_outliers_scan_the_ledger_three_times_with_a_hot_group(spark, data_dir, tiny_limits, monkeypatch):
+    tiny_limits()
+    plans = []
+
+    def recorded(df, *store):
+        plans.append(physical_plan(df))
+        return computed_once(df, *store)
+
+    for module in (skew, quantiles):
+        monkeypatch.setattr(module, "computed_once", recorded)
+    plans.append(physical_plan(all_jobs()["ledger_line_outliers"](spark, data_dir)))
+    assert "".join(plans).count("ledger_lines.parquet") == 3
+
+
+@pytest.mark.parametrize(("stated", "index_type"), [("true", BlockedIndex), ("false", PanelIndex)])
+def test_a_session_can_state_whether_series_are_long(spark, data_dir, monkeypatch, stated, index_type):
+    monkeypatch.setattr(skew, "hot_keys", lambda *_: pytest.fail("counted again"))
+    session = spark.newSession()
+    session.conf.set(LONG_SERIES_SETTING, stated)
+    assert type(inputs.fund_panel(session, data_dir)[1]) is index_type
 
 
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, tiny_limits):
