@@ -14,6 +14,8 @@ from panelspark.operators.panel import row_total
 from panelspark.operators.profiling import QUANTILE_ACCURACY
 from panelspark.operators.summary import Summary, distinct_periods, summarize
 
+_PERIODS_AT_ONCE = 65_536
+
 
 @dataclass(frozen=True)
 class OutlierRule:
@@ -66,16 +68,30 @@ def duplicate_periods(df: DataFrame, index: PanelIndex) -> DataFrame:
     )
 
 
-def absent_periods(period: str) -> Column:
-    """Aggregate: the periods between the first and the last that have no row, in ascending order."""
-    return F.array_except(F.sequence(F.min(period), F.max(period)), distinct_periods(period))
+def gaps(period: str) -> Column:
+    """Aggregate: the ``first`` and ``last`` of each run of periods without a row, in ascending order."""
+
+    def between(before: Column, after: Column) -> Column:
+        return F.when(after - 1 > before, F.struct(*named(first=before + 1, last=after - 1)))
+
+    present = distinct_periods(period)
+    return F.array_compact(F.zip_with(present, F.slice(present, 2, F.size(present)), between))
+
+
+def periods_in(gaps: Column) -> Column:
+    """Every single period of some ``gaps``."""
+    return F.flatten(F.transform(gaps, lambda gap: F.sequence(gap["first"], gap["last"])))
 
 
 def missing_periods(df: DataFrame, index: PanelIndex) -> DataFrame:
-    """One row per series and period that is absent between its first and last."""
+    """One row per series and period that is absent between its first and last. A long gap is listed in pieces."""
     present = index.colocate(df.select(*index.keys, index.period).distinct())
-    gaps = summarize(present, index, absent_periods(index.period).alias("absent"))
-    return gaps.select(*index.keys, F.explode("absent").alias(index.period))
+    period, last, start = F.col(index.period), F.col("_last"), F.col("_start")
+    following = F.lead(period).over(Window.partitionBy(*index.keys).orderBy(period))
+    runs = present.withColumn("_last", following - 1).where(last > period)
+    pieces = runs.withColumn("_start", F.explode(F.sequence(period + 1, last, F.lit(_PERIODS_AT_ONCE))))
+    piece = F.sequence(start, F.least(F.try_add(start, F.lit(_PERIODS_AT_ONCE - 1)), last))
+    return pieces.select(*index.keys, F.explode(piece).alias(index.period))
 
 
 def unreconciled_totals(df: DataFrame, parts: Sequence[str], total: str, tolerance: float) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from panelspark import PanelIndex
 from panelspark.domain import MEASURES, TOTAL
+from panelspark.operators.quality import missing_periods
 from panelspark.operators.reports import quality_findings, with_report
 from panelspark.plans import data_quality
 from tests.support import brute_force
@@ -54,7 +55,14 @@ def test_report_states_the_findings(spark):
 
 def test_a_table_without_the_target_is_still_checked(spark):
     findings = quality_findings(series_frame(spark, [1, 2], [2011, 2013]), PanelIndex(), "absent").first()
-    assert (findings.missing_periods, findings.low, findings.mean_change) == ([2012], None, None)
+    assert (findings.gaps, findings.low, findings.mean_change) == ([(2012, 2012)], None, None)
+
+
+def test_a_mistyped_year_keeps_the_report_short_and_the_list_whole(spark):
+    series = series_frame(spark, [1, 2, 3], [2018, 2020, 202_101])
+    report = with_report(quality_findings(series, PanelIndex(), "value"), PanelIndex()).first().report
+    assert "- Missing years: 2019, 2021 to 202100\n" in report
+    assert sorted(to_pandas(missing_periods(series, PanelIndex())).year) == [2019, *range(2021, 202_101)]
 
 
 def test_report_lists_the_ten_columns_with_most_nulls(spark, tables_of):
