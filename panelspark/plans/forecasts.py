@@ -1,5 +1,7 @@
 """Jobs that forecast spending from its own past, and that test such forecasts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,22 @@ def _monthly_forecast() -> list[Column | str]:
     return ["fund_id", "step", *date, "n", "forecast"]
 
 
-def arima_forecast(spark: SparkSession, data_dir: str, *, steps: int = 6) -> DataFrame:
-    """Forecast each fund's yearly total with ARIMA(1,1,1)."""
-    totals = FUND_SERIES.colocate(inputs.fund_totals(spark, data_dir))
-    forecasts = forecasting.forecast(totals, FUND_SERIES, TOTAL, Arima(1, 1, 1), steps)
-    coefficients = named(phi=F.col("ar")[0], theta=F.col("ma")[0])
+def _lag_coefficients(array: str, name: str, lags: int) -> list[Column]:
+    return [F.col(array)[lag].alias(f"{name}{lag + 1}" if lag else name) for lag in range(lags)]
+
+
+def arima_forecast(
+    spark: SparkSession, data_dir: str, *, order: Sequence[int] = (1, 1, 1), steps: int = 6
+) -> DataFrame:
+    """Forecast each fund's yearly total with ARIMA of an ``order`` (p, d, q).
+
+    The coefficients are ``phi``, ``phi2`` and so on, likewise ``theta``, and a ``constant`` if d is 0.
+    """
+    model, totals = Arima(*order), FUND_SERIES.colocate(inputs.fund_totals(spark, data_dir))
+    forecasts = forecasting.forecast(totals, FUND_SERIES, TOTAL, model, steps)
+    coefficients = [*_lag_coefficients("ar", "phi", model.p), *_lag_coefficients("ma", "theta", model.q)]
+    if model.d == 0:
+        coefficients.append(F.col("constant"))
     return forecasts.select("fund_id", "step", "year", "n", "forecast", *coefficients, "sigma2", "log_likelihood")
 
 
@@ -49,20 +62,26 @@ def arima_order_selection(
     return forecasts.select("fund_id", "step", "year", "n", "forecast", "p", "d", "q", "ar", "ma", "sigma2", "aicc")
 
 
-def holt_forecast(spark: SparkSession, data_dir: str, *, steps: int = 6) -> DataFrame:
-    """Forecast each fund's yearly spending in each category with Holt's linear trend."""
+def holt_forecast(spark: SparkSession, data_dir: str, *, trend: str = "additive", steps: int = 6) -> DataFrame:
+    """Forecast each fund's yearly spending in each category by smoothing, with Holt's linear trend by default.
+
+    ``trend`` is none, additive or multiplicative. The last suits only series that stay above 0.
+    """
     totals = CATEGORY_SERIES.colocate(inputs.category_totals(spark, data_dir))
-    forecasts = forecasting.forecast(totals, CATEGORY_SERIES, "amount", Smoothing(), steps)
+    forecasts = forecasting.forecast(totals, CATEGORY_SERIES, "amount", Smoothing(trend), steps)
     start = named(level0=F.col("states")[0], trend0=F.col("states")[1])
     return forecasts.select("fund_id", "category", "step", "year", "n", "forecast", "alpha", "beta", *start, "sse")
 
 
-def seasonal_forecast(spark: SparkSession, data_dir: str, *, steps: int = MONTHS) -> DataFrame:
-    """Forecast the monthly spending of funds that report by month, with additive trend and season.
+def seasonal_forecast(
+    spark: SparkSession, data_dir: str, *, trend: str = "additive", season: str = "additive", steps: int = MONTHS
+) -> DataFrame:
+    """Forecast the monthly spending of funds that report by month, by smoothing with a trend and a season.
 
+    Each is none, additive or multiplicative. The last suits only series that stay above 0.
     ``states`` holds the starting level and trend, then the effects of January to December.
     """
-    model = Smoothing("additive", "additive", MONTHS)
+    model = Smoothing(trend, season, MONTHS)
     forecasts = forecasting.forecast(_monthly_totals(spark, data_dir), MONTHLY_SERIES, TOTAL, model, steps)
     return forecasts.select(*_monthly_forecast(), "alpha", "beta", "gamma", "states", "sse")
 

@@ -25,6 +25,14 @@ from panelspark.runtime import cached
 from panelspark.sources.outputs import OutputFolder
 from panelspark.sources.tables import read_table
 
+# The fewest and the most categories that a chart of shares may show.
+MIN_TOP_SHARES, MAX_TOP_SHARES = 3, 30
+
+
+def check_top_shares(top: int) -> None:
+    if not MIN_TOP_SHARES <= top <= MAX_TOP_SHARES:
+        raise ValueError(f"top must be between {MIN_TOP_SHARES} and {MAX_TOP_SHARES}, not {top}.")
+
 
 def ledger_overview(spark: SparkSession, data_dir: str, *, years: Collection[int] = SELECTED_YEARS) -> DataFrame:
     """Count each fund's lines, years and categories, and how many lines fall in the selected ``years``."""
@@ -102,17 +110,19 @@ def publish_spending_summary(
     *,
     years: Collection[int] | None = None,
     reference_year: int | None = None,
+    top: int = 10,
 ) -> DataFrame:
     """Publish all that a spending dashboard shows for each fund.
 
     Counts, growth, trends and elasticities use the selected ``years`` (default: all). Shares are
     those of the first row of ``reference_year`` (default: the fund's latest), selected or not.
-    Writes ``summary``, ``trend_series``, ``category_shares`` and ``elasticities``.
+    Writes ``summary``, ``trend_series``, the ``top`` ``category_shares`` and ``elasticities``.
     """
+    check_top_shares(top)
     rows, index = inputs.fund_panel(spark, data_dir)
     selected = panel.select_periods(rows, index, years)
     reference_rows = panel.first_rows(panel.reference_period(rows, index, reference_year), index, 1)
-    shares = ranking.top_column_shares(reference_rows, index, CATEGORY_COLUMNS, TOTAL)
+    shares = ranking.top_column_shares(reference_rows, index, CATEGORY_COLUMNS, TOTAL, top)
     extent = named(n_rows=F.count("*"), n_years=F.size(distinct_periods("year")).cast("long"), first_year=F.min("year"))
     figures = summarize(selected, index, *extent, growth.growth_rates(TOTAL))
     summary = figures.join(shares.where(F.col("rank") == 1), "fund_id", "left").select(

@@ -27,8 +27,11 @@ def _observation(row: Column, offset: Column) -> Column:
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace ``payload`` by a ``status`` and, if that is ok, the array of its ``observations``.
 
-    The status is the first that applies of http_error, not_json, bad_shape and bad_date.
+    The status is the first that applies of http_error, not_json, bad_shape and bad_date. Of a key
+    that an object repeats, the last value counts. Spark allows that only by a setting of the session,
+    which this turns on.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # Spark's parser stops after the first value and ignores whatever follows. Parsing the payload inside
     # a list that must end with the payload's own hash shows that all of it was read.
     seal, rows, found = F.xxhash64("payload"), F.col("_rows"), F.col("_found")
