@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelspark.domain import COLUMN_OF_CATEGORY, DRIVER_HEADERS, TOTAL
+from panelspark.operators.index import BlockedIndex
 from panelspark.operators.panel import latest_deliveries
 from panelspark.plans import inputs
 from panelspark.runtime import cached
@@ -22,21 +23,23 @@ _USUAL_HEADERS = {
     **{name: csv_datasets.CATEGORY_PREFIX + category for category, name in COLUMN_OF_CATEGORY.items()},
     TOTAL: csv_datasets.TOTAL_HEADER,
 }
-_ROW_BITS = 21
+# A row's place in its file is a positive int.
+_PLACE_BITS = 31
 
 
 def _import(
-    output: OutputFolder, rows: DataFrame, files: DataFrame, file_id: str, place: str, **rejected: DataFrame
+    output: OutputFolder, rows: DataFrame, files: DataFrame, file_id: str, place: str, **left_out: DataFrame
 ) -> DataFrame:
-    """``row_id`` is the file's id followed by the row's place in it. Head counts are rounded to whole people."""
+    """``row_id`` is the file's rank by id followed by the row's place in it. Head counts are rounded."""
     current = latest_deliveries(rows, ["fund_id"], "received_at", file_id)
-    current = current.withColumn("row_id", F.shiftleft(file_id, _ROW_BITS) + F.col(place))
+    ranks = BlockedIndex().with_value_rank(current.select(file_id).distinct(), file_id, "file_rank", "n_files")
+    current = current.join(ranks, file_id).withColumn("row_id", F.col("file_rank") * 2**_PLACE_BITS + F.col(place))
     columns = []
     for field in StructType.fromDDL(SCHEMAS["fund_years"]):
         value = F.round(field.name) if field.dataType.typeName() == "long" else F.col(field.name)
         columns.append(value.try_cast(field.dataType).alias(field.name))
-    imported_files = files.join(current.select(file_id).distinct(), file_id, "left_semi")
-    return output.write_all(**{_TABLE: current.select(*columns)}, imported_files=imported_files, **rejected)[_TABLE]
+    imported_files = files.join(ranks, file_id, "left_semi")
+    return output.write_all(**{_TABLE: current.select(*columns)}, imported_files=imported_files, **left_out)[_TABLE]
 
 
 def csv_to_fund_years(
@@ -44,13 +47,15 @@ def csv_to_fund_years(
 ) -> DataFrame:
     """Make CSV datasets ready for analysis. A measure is found by its aliases, else by its usual header.
 
-    Writes ``fund_years.parquet``, ``imported_files`` and ``rejected_files``.
+    Writes ``fund_years.parquet``, ``imported_files``, ``rejected_files``, and the ``unused_columns`` that
+    are none of the usual measures. ``csv_own_column_analysis`` covers those too.
     """
     output, aliases = OutputFolder(spark, output_dir), csv_datasets.read_aliases(spark, data_dir)
     headers = {name: [*aliases.get(name, []), usual] for name, usual in _USUAL_HEADERS.items()}
     with cached(csv_datasets.parse_files(csv_datasets.read_dataset_files(spark, data_dir, csv_dir))) as parsed:
         rows, files = csv_datasets.typed_rows(parsed, headers), parsed.drop("headers", "records")
-        return _import(output, rows, files, "file_id", "record_number", rejected_files=csv_datasets.rejected(parsed))
+        rejected, unused = csv_datasets.rejected(parsed), csv_datasets.unused_columns(parsed, headers)
+        return _import(output, rows, files, "file_id", "record_number", rejected_files=rejected, unused_columns=unused)
 
 
 def workbooks_to_fund_years(

@@ -50,3 +50,14 @@ def test_imported_csv_rows_are_those_of_each_funds_latest_loaded_file(result, ta
     latest = loaded.sort_values(["received_at", "file_id"]).groupby("fund_id").file_id.last()
     expected = loaded[loaded.file_id.isin(latest)][["fund_id", "year", "spend_total", "employed", "inflation"]]
     assert_same_rows(result("csv_to_fund_years"), expected)
+
+
+def test_row_ids_are_unique_and_ordered_for_any_file_ids_and_other_columns_are_listed(spark, tables_of, tmp_path):
+    files = [
+        {"file_id": file_id, "fund_id": fund_id, "received_at": datetime(2024, 1, 1), "content": "ano,x\n2020\n2021"}
+        for fund_id, file_id in enumerate([-(2**63), 5, 5 + 2**43, 2**63 - 1])
+    ]
+    imported = imports.csv_to_fund_years(spark, tables_of(dataset_files=files), str(tmp_path)).toPandas()
+    in_order = imported.sort_values(["fund_id", "year"]).row_id
+    assert len(in_order) == 8 and in_order.is_unique and in_order.is_monotonic_increasing
+    assert_same_rows(pd.read_parquet(tmp_path / "unused_columns"), {"position": [2] * 4, "header": "x"})
