@@ -1,4 +1,7 @@
-"""A Spark session with the settings that suit this library. Every job also runs on a plain session."""
+"""A Spark session with the settings that suit this library.
+
+None of them is required. On a cluster, jobs that store working tables need ``spark.checkpoint.dir``.
+"""
 
 from collections.abc import Mapping
 
