@@ -72,11 +72,11 @@ def _best_of_all_regions(residuals, series):
         grid = np.array([(side * offset - theta, theta) for theta in thetas for offset in _VALLEY_OFFSETS])
         starts.append(best_candidate(residuals, grid[None, np.abs(grid[:, 0]) < 1.7], rows)[0])
     starts = np.concatenate(starts)[:, None]
-    params = minimize(
+    params, converged = minimize(
         lambda params, descents: residuals(params, descents % series), starts, len(starts), -_LIMITS, _LIMITS, 1e-7
     )
     best = sum_of_squares(residuals(params.reshape(-1, series, 2).swapaxes(0, 1), rows)).argmin(1) * series + rows
-    return params[best]
+    return params[best], converged[best]
 
 
 def _standard_errors(changes, observed, estimates, degrees):
@@ -113,7 +113,7 @@ def _inference(changes, observed, estimates, free_slopes):
 
 
 def fit_arimax(table, *, inference):
-    """Fit tables shaped [series, time, column], the response last. A perfect fit has no maximum and gives NaN.
+    """Fit tables shaped [series, time, column], the response last. A perfect or unconverged fit gives NaN.
 
     ``last_error``, ``next_change`` and ``next_variance`` are the state that a forecast starts from: the
     last regression error, its expected next difference, and that one's variance in units of ``sigma2``.
@@ -129,11 +129,11 @@ def fit_arimax(table, *, inference):
         fit = _profile(changes[rows], observed[rows], params)
         return fit.errors * np.exp(fit.log_determinant / (2 * n[rows, None]))[..., None]
 
-    params = _best_of_all_regions(residuals, len(table))
+    params, converged = _best_of_all_regions(residuals, len(table))
     phi, theta = params.T
     fit = _Profile(*(part[:, 0] for part in _profile(changes, observed, params[:, None])))
     sigma2 = sum_of_squares(fit.errors) / n
-    sigma2 = np.where(sigma2 > _PERFECT_FIT, sigma2, np.nan)
+    sigma2 = np.where(converged & (sigma2 > _PERFECT_FIT), sigma2, np.nan)
 
     estimates = np.column_stack([fit.slopes, params, sigma2])
     std_error, p_value, reach = np.nan * estimates, np.nan * estimates, np.nan * n

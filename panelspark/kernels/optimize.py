@@ -8,6 +8,8 @@ import numpy as np
 
 from panelspark.kernels.linalg import apply, standardized
 
+MAX_STEPS = 500
+
 _NUDGE = 1e-6
 _DAMPING = np.array([1e-11, 0.02, 0.7, 20.0])
 
@@ -49,13 +51,16 @@ def damped_steps(residuals, params, rows, lower, upper, damping=_DAMPING):
 def minimize(residuals, starts, series, lower, upper, tolerance=1e-9):
     """Descend from the best of each series' ``starts`` for as long as a step gains the share ``tolerance``.
 
-    There is no limit on the steps. Series leave the batch as they converge, so slow ones cost little.
+    Series leave the batch as they converge. Returns the parameters, and whether each series did so
+    within ``MAX_STEPS``; one whose optimum lies at infinity never does.
     """
     rows = np.arange(series)
     params, loss = best_candidate(residuals, starts, rows)
     lower, upper = np.broadcast_to(lower, params.shape), np.broadcast_to(upper, params.shape)
     rows = rows[np.isfinite(loss) & (loss > 0) & (lower < upper).any(1)]
-    while len(rows):
+    for _ in range(MAX_STEPS):
+        if not len(rows):
+            break
         steps = damped_steps(residuals, params[rows, None], rows, lower[rows, None], upper[rows, None])
         # With large residuals the undamped step often falls short, so a longer one competes too.
         longer = np.clip(params[rows] + 3 * (steps[:, 0] - params[rows]), lower[rows], upper[rows])
@@ -64,7 +69,7 @@ def minimize(residuals, starts, series, lower, upper, tolerance=1e-9):
         improved = stepped_loss < loss[rows] * (1 - tolerance)
         rows = rows[improved]
         params[rows], loss[rows] = stepped[improved], stepped_loss[improved]
-    return params
+    return params, np.isfinite(loss) & ~np.isin(np.arange(series), rows)
 
 
 def binary_scale(values, axis):

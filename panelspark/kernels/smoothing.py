@@ -11,7 +11,7 @@ import numpy as np
 from panelspark.kernels.optimize import best_candidate, binary_scale, damped_steps, minimize, sum_of_squares
 
 SMOOTHING_FIELDS = """forecast array<double>, alpha double, beta double, gamma double, states array<double>,
-    sse double"""
+    sse double, converged boolean"""
 
 ABSENT, ADDITIVE, MULTIPLICATIVE = 0, 1, 2
 
@@ -97,7 +97,7 @@ def fit_smoothing(y, slots, trend_form, season_form, *, season_length, steps):
     grids = [np.array(grid) * max_weights[:, None] for grid in _weight_grids(season_length > 1)]
     starts = np.stack([_best_start(residuals, weights, neutral, max_states) for weights in grids], 1)
     lower, upper = np.column_stack([0 * max_weights, -max_states]), np.column_stack([max_weights, max_states])
-    params = minimize(residuals, starts, len(y), lower, upper, tolerance=1e-6)
+    params, converged = minimize(residuals, starts, len(y), lower, upper, tolerance=1e-6)
 
     predictions = _predict(params[:, None], y, slots, trend_form, season_form)[:, 0]
     alpha = params[:, 0]
@@ -108,4 +108,5 @@ def fit_smoothing(y, slots, trend_form, season_form, *, season_length, steps):
         "gamma": (1 - alpha) * params[:, 2],
         "states": params[:, 3:] * np.where(is_factor, 1, scale),
         "sse": sum_of_squares(np.where(np.isnan(y), 0, y - predictions)) * scale[:, 0] ** 2,
+        "converged": converged,
     }

@@ -1,4 +1,8 @@
-"""Jobs that forecast spending from its own past, and that test such forecasts."""
+"""Jobs that forecast spending from its own past, and that test such forecasts.
+
+The jobs that select a model always say whether its fit ``converged``. The others add that column
+with ``show_convergence``.
+"""
 
 from collections.abc import Sequence
 
@@ -33,12 +37,21 @@ def _monthly_forecast() -> list[Column | str]:
     return ["fund_id", "step", *date, "n", "forecast"]
 
 
+def _convergence(shown: bool) -> list[str]:
+    return ["converged"] if shown else []
+
+
 def _lag_coefficients(array: str, name: str, lags: int) -> list[Column]:
     return [F.col(array)[lag].alias(f"{name}{lag + 1}" if lag else name) for lag in range(lags)]
 
 
 def arima_forecast(
-    spark: SparkSession, data_dir: str, *, order: Sequence[int] = (1, 1, 1), steps: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    order: Sequence[int] = (1, 1, 1),
+    steps: int = 6,
+    show_convergence: bool = False,
 ) -> DataFrame:
     """Forecast each fund's yearly total with ARIMA of an ``order`` (p, d, q).
 
@@ -49,7 +62,8 @@ def arima_forecast(
     coefficients = [*_lag_coefficients("ar", "phi", model.p), *_lag_coefficients("ma", "theta", model.q)]
     if model.d == 0:
         coefficients.append(F.col("constant"))
-    return forecasts.select("fund_id", "step", "year", "n", "forecast", *coefficients, "sigma2", "log_likelihood")
+    fit = (*coefficients, "sigma2", "log_likelihood", *_convergence(show_convergence))
+    return forecasts.select("fund_id", "step", "year", "n", "forecast", *fit)
 
 
 def arima_order_selection(
@@ -59,10 +73,13 @@ def arima_order_selection(
     candidates = [Arima(p, differences, terms - p) for terms in range(max_terms + 1) for p in range(terms + 1)]
     totals = FUND_SERIES.colocate(inputs.fund_totals(spark, data_dir))
     forecasts = forecasting.best_arima_forecast(totals, FUND_SERIES, TOTAL, candidates, steps)
-    return forecasts.select("fund_id", "step", "year", "n", "forecast", "p", "d", "q", "ar", "ma", "sigma2", "aicc")
+    fit = ("p", "d", "q", "ar", "ma", "sigma2", "aicc", "converged")
+    return forecasts.select("fund_id", "step", "year", "n", "forecast", *fit)
 
 
-def holt_forecast(spark: SparkSession, data_dir: str, *, trend: str = "additive", steps: int = 6) -> DataFrame:
+def holt_forecast(
+    spark: SparkSession, data_dir: str, *, trend: str = "additive", steps: int = 6, show_convergence: bool = False
+) -> DataFrame:
     """Forecast each fund's yearly spending in each category by smoothing, with Holt's linear trend by default.
 
     ``trend`` is none, additive or multiplicative. The last suits only series that stay above 0.
@@ -70,11 +87,18 @@ def holt_forecast(spark: SparkSession, data_dir: str, *, trend: str = "additive"
     totals = CATEGORY_SERIES.colocate(inputs.category_totals(spark, data_dir))
     forecasts = forecasting.forecast(totals, CATEGORY_SERIES, "amount", Smoothing(trend), steps)
     start = named(level0=F.col("states")[0], trend0=F.col("states")[1])
-    return forecasts.select("fund_id", "category", "step", "year", "n", "forecast", "alpha", "beta", *start, "sse")
+    fit = ("alpha", "beta", *start, "sse", *_convergence(show_convergence))
+    return forecasts.select("fund_id", "category", "step", "year", "n", "forecast", *fit)
 
 
 def seasonal_forecast(
-    spark: SparkSession, data_dir: str, *, trend: str = "additive", season: str = "additive", steps: int = MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trend: str = "additive",
+    season: str = "additive",
+    steps: int = MONTHS,
+    show_convergence: bool = False,
 ) -> DataFrame:
     """Forecast the monthly spending of funds that report by month, by smoothing with a trend and a season.
 
@@ -83,7 +107,8 @@ def seasonal_forecast(
     """
     model = Smoothing(trend, season, MONTHS)
     forecasts = forecasting.forecast(_monthly_totals(spark, data_dir), MONTHLY_SERIES, TOTAL, model, steps)
-    return forecasts.select(*_monthly_forecast(), "alpha", "beta", "gamma", "states", "sse")
+    fit = ("alpha", "beta", "gamma", "states", "sse", *_convergence(show_convergence))
+    return forecasts.select(*_monthly_forecast(), *fit)
 
 
 def smoothing_variant_selection(
@@ -94,7 +119,7 @@ def smoothing_variant_selection(
         _monthly_totals(spark, data_dir), MONTHLY_SERIES, TOTAL, MONTHS, held_out_years * MONTHS, steps
     )
     choice = ("trend", "season", "holdout_rmse", "variant_rmse")
-    return forecasts.select(*_monthly_forecast(), *choice, "alpha", "beta", "gamma", "sse")
+    return forecasts.select(*_monthly_forecast(), *choice, "alpha", "beta", "gamma", "sse", "converged")
 
 
 def holdout_cutoff(spark: SparkSession, data_dir: str, *, test_years: int = 3) -> DataFrame:

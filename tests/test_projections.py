@@ -9,6 +9,7 @@ import pytest
 
 from panelspark import PanelIndex
 from panelspark.domain import KEY_DRIVERS, TOTAL
+from panelspark.kernels import arimax, optimize
 from panelspark.operators.conditional_forecasting import fit_arimax
 from panelspark.plans import projections
 from tests.support import brute_force
@@ -152,6 +153,12 @@ def test_short_series_seldom_credit_unrelated_drivers_and_still_find_a_strong_on
     assert significant["strong"] > 0.9 and significant[["a", "b", "phi", "theta"]].max() <= 0.1
 
 
+def test_an_unconverged_fit_counts_as_failed(monkeypatch):
+    monkeypatch.setattr(optimize, "MAX_STEPS", 0)
+    walks = np.random.default_rng(0).normal(size=(3, 14, 2)).cumsum(1)
+    assert np.isnan(arimax.fit_arimax(walks, inference=False)["sigma2"]).all()
+
+
 def test_intervals_cover_the_parameters_of_simulated_series(spark):
     rng, rows = np.random.default_rng(3), []
     for series in range(200):

@@ -42,7 +42,6 @@ def tiny_limits(monkeypatch):
         "ledger_line_outliers",
         "forest_predict",
         "time_series_cv",
-        "model_comparison_report",
     ],
 )
 def test_long_series_are_split_without_changing_results(spark, data_dir, result, tiny_limits, job):
@@ -52,6 +51,13 @@ def test_long_series_are_split_without_changing_results(spark, data_dir, result,
     assert_same_rows(all_jobs()[job](spark, data_dir), ordinary)
 
 
+def test_long_series_get_the_same_model_comparison(spark, data_dir, result, tiny_limits):
+    ordinary = result("model_comparison_report")
+    tiny_limits()
+    # The error of an exact fit to totals of 1e8 is rounding noise of about 1e-7, which depends on the order of sums.
+    assert_same_rows(all_jobs()["model_comparison_report"](spark, data_dir), ordinary, atol=1e-6)
+
+
 @pytest.mark.parametrize("job", ["describe_ledger_amounts", "approx_line_outliers", "publish_dataset_with_gdp"])
 def test_lookups_too_large_to_broadcast_give_the_same_results(spark, data_dir, result, tiny_limits, job):
     ordinary = result(job)

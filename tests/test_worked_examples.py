@@ -101,6 +101,7 @@ def test_forecast_models_can_be_chosen(run):
     assert_same_rows(run("arima_forecast", order=(0, 1, 0), steps=1), [{"year": 2015, "forecast": 100.0}])
     assert_same_rows(run("arima_forecast", order=(0, 0, 0), steps=1), [{"constant": 19.0, "forecast": 19.0}])
     assert {"phi", "phi2", "theta"} < set(run("arima_forecast", order=(2, 1, 1)).columns)
+    assert run("holt_forecast", show_convergence=True).first().converged
     assert run("holt_forecast", trend="none").select("forecast", "trend0").distinct().count() == 1
 
 
