@@ -57,6 +57,17 @@ def subwords(text: bytes) -> Iterator[np.ndarray]:
         yield (np.concatenate(buckets) >> 32 - BUCKET_BITS).astype(np.intp)
 
 
+def _bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text's subwords and how often each counts. A long text is tallied, so its bag stays small."""
+    if len(text) < _CHARACTERS_AT_ONCE:
+        ids = np.concatenate([np.empty(0, np.intp), *subwords(text)])
+        return ids, np.ones(len(ids), np.float32)
+    tally = np.zeros(1 << BUCKET_BITS)
+    for ids in subwords(text):
+        tally += np.bincount(ids, minlength=len(tally))
+    return np.flatnonzero(tally), tally[tally > 0]
+
+
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
     shifted = logits - logits.max(axis=-1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
@@ -84,12 +95,11 @@ class Classifier:
         logits = np.zeros((len(texts), len(self.languages)))
         counts, familiar = np.zeros(len(texts)), np.zeros(len(texts))
         for row, text in enumerate(texts):
-            portions = list(subwords(text.as_py()))
-            if portions:
-                counts[row] = sum(map(len, portions))
-                total = sum(np.ones(len(ids), np.float32) @ self.embeddings.take(ids, axis=0) for ids in portions)
-                logits[row] = total @ self.weights / counts[row]
-                familiar[row] = sum(np.count_nonzero(self.seen[logits[row].argmax()].take(ids)) for ids in portions)
+            ids, repeats = _bag(text.as_py())
+            if len(ids):
+                counts[row] = repeats.sum()
+                logits[row] = repeats @ self.embeddings.take(ids, axis=0) @ self.weights / counts[row]
+                familiar[row] = repeats @ self.seen[logits[row].argmax()].take(ids)
         return logits, counts, familiar / np.maximum(counts, 1)
 
     def verdicts(self, texts: pa.Array, min_score: float) -> pa.Array:

@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelspark.llm import jobs, language_id
@@ -38,6 +39,14 @@ def test_subwords_stay_inside_words_and_ignore_portions(monkeypatch):
     assert buckets(prose(1, 50)) == whole
 
 
+def test_tallying_a_text_gives_the_same_evidence(model, monkeypatch):
+    texts = pa.array([prose(1, 300, SYLLABLES["ka"]), prose(2, 300, "zu bor при"), "1234 " * 40], pa.binary())
+    listed = model.classifier.evidence(texts)
+    monkeypatch.setattr(language_id, "_CHARACTERS_AT_ONCE", 50)
+    for tallied, expected in zip(model.classifier.evidence(texts), listed):
+        assert tallied == pytest.approx(expected, rel=1e-3)
+
+
 def test_unknown_scripts_and_unclear_texts_are_rejected(spark, model):
     texts = [prose(900, 30, SYLLABLES["zu"]), prose(901, 30, "при вет мир до ма"), "ren tu turen"]
     clear, foreign, unclear = rows_of(model.predict(documents(spark, enumerate(texts)), min_score=0.9))
