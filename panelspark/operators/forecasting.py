@@ -176,26 +176,28 @@ def backtest(
 ) -> DataFrame:
     """Forecast the test rows of a ``guarded_holdout`` from its training rows, and score each model.
 
-    There is one row per series, ``model`` and ``step``, on which the model's metrics repeat. Periods
-    must not repeat, and a series takes part only if it suits every model.
+    There is one row per series, ``model`` and ``step``, on which the model's metrics repeat, as does
+    whether its fit ``converged``. Periods must not repeat, and a series takes part only if it suits every model.
     """
     history = F.col("history")
     held_out = in_time_order(index, F.struct(index.period, column(value).alias("actual")), splits.is_test())
     series = summarize(rows, index, _history(index, value, splits.is_train()), held_out.alias("held_out"))
     for model in models.values():
         series = series.where(model.accepts(history))
+    fits = {f"_fit_{place}": model.fit(history, test_periods) for place, model in enumerate(models.values())}
     forecasts = [
-        F.struct(*named(model=F.lit(name), forecast=model.fit(history, test_periods)["forecast"]))
-        for name, model in models.items()
+        F.struct(*named(model=F.lit(name), forecast=F.col(fit)["forecast"], converged=F.col(fit)["converged"]))
+        for name, fit in zip(models, fits)
     ]
-    per_model = series.withColumns({"n_train": F.size(history).cast("long"), "fits": F.array(*forecasts)})
+    fitted = series.withColumns(fits | {"n_train": F.size(history).cast("long")})
+    per_model = fitted.withColumn("fits", F.array(*forecasts))
     steps = per_model.select("*", F.inline("fits")).select("*", F.posexplode("held_out").alias("slot", "row"))
     predicted = F.col("forecast")[F.col("slot")]
     step = F.struct((F.col("slot") + 1).alias("step"), "row.*", predicted.alias("forecast"))
-    scored = steps.groupBy(*index.keys, "model", "n_train").agg(
+    scored = steps.groupBy(*index.keys, "model", "n_train", "converged").agg(
         F.collect_list(step).alias("steps"), *error_metrics(F.col("row.actual"), predicted)
     )
-    return scored.select(*index.keys, "model", "n_train", F.inline("steps"), "mae", "rmse", "r2")
+    return scored.select(*index.keys, "model", "n_train", F.inline("steps"), "mae", "rmse", "r2", "converged")
 
 
 def no_change_baseline(df: DataFrame, index: PanelIndex, value: str, test_periods: int = 3) -> DataFrame:

@@ -21,6 +21,7 @@ from panelspark.runtime import cached
 from panelspark.sources.outputs import OutputFolder
 
 MONTHS = 12
+UNSUITED = "unsuited_to_model"
 # A month's period is the number of months since January of year 0.
 MONTHLY_SERIES = PanelIndex(("fund_id",), "period")
 
@@ -135,19 +136,28 @@ def baseline_metrics(spark: SparkSession, data_dir: str, *, test_years: int = 3)
 
 
 def forecast_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, test_years: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    test_years: int = 3,
+    order: Sequence[int] = (1, 1, 1),
+    trend: str = "additive",
+    show_convergence: bool = False,
 ) -> DataFrame:
     """Score ARIMA and exponential smoothing on each fund's last years, which neither has seen.
 
-    Writes ``backtest`` and ``refused_funds``.
+    ``order`` is the ARIMA model's (p, d, q), and ``trend`` that of the smoothing: none, additive or
+    multiplicative. Writes ``backtest``, which always says whether a fit ``converged``, and
+    ``refused_funds``: those that are too short, and those whose training years do not suit a model.
     """
+    models = {"ARIMA": Arima(*order), "ETS": Smoothing(trend)}
     totals = FUND_SERIES.colocate(inputs.fund_totals(spark, data_dir))
     with cached(splits.guarded_holdout(totals, FUND_SERIES, test_years)) as rows:
-        refused = rows.where(F.col("split") == splits.TOO_SHORT).withColumnRenamed("split", "reason")
-        written = OutputFolder(spark, output_dir).write_all(
-            backtest=forecasting.backtest(rows, FUND_SERIES, TOTAL, {"ARIMA": Arima(), "ETS": Smoothing()}, test_years),
-            refused_funds=refused.groupBy("fund_id", "reason").agg(F.count("*").alias("n_years")),
-        )
-    return written["backtest"].select(
-        "fund_id", "model", "step", "year", "n_train", "actual", "forecast", "mae", "rmse", "r2"
-    )
+        output = OutputFolder(spark, output_dir)
+        scored = output.write("backtest", forecasting.backtest(rows, FUND_SERIES, TOTAL, models, test_years))
+        reason = F.when(F.col("split") == splits.TOO_SHORT, splits.TOO_SHORT).otherwise(UNSUITED).alias("reason")
+        refused = rows.join(scored.select("fund_id"), "fund_id", "left_anti")
+        output.write("refused_funds", refused.groupBy("fund_id", reason).agg(F.count("*").alias("n_years")))
+    metrics = ("mae", "rmse", "r2", *_convergence(show_convergence))
+    return scored.select("fund_id", "model", "step", "year", "n_train", "actual", "forecast", *metrics)
