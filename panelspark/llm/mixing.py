@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.names import column, named, quoted
-from panelspark.llm.batches import concatenated_ranges
+from panelspark.llm.batches import concatenated_ranges, offsets_of
 from panelspark.llm.documents import SPACE, WORD, document_key, packed, text_of, unpacked
 from panelspark.operators.skew import lookup_join
 from panelspark.runtime import scratch_table, spread_scan, task_count
@@ -28,6 +28,7 @@ from panelspark.runtime import scratch_table, spread_scan, task_count
 MAX_SOURCES = 100_000
 # Shards that draw from a common stock of blocks. Any run of this many holds the target mix exactly.
 SHARDS_PER_STOCK = 32
+_RANGE = ["source_number", "range"]
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, max_passes: float) -> list[Fraction]:
@@ -139,6 +140,18 @@ def _source_table(
     return pa.table(columns)
 
 
+def _range_bases(ranged: DataFrame) -> DataFrame:
+    """Each range's ``base``: the words of its source in the ranges before it.
+
+    There is at most one range per source and four more per task, so their totals are collected and broadcast.
+    """
+    totals = ranged.groupBy(*_RANGE).agg(F.sum("size").alias("size")).toArrow()
+    totals = totals.sort_by([(name, "ascending") for name in _RANGE])
+    sources, before = totals["source_number"].to_numpy(), offsets_of(totals["size"].to_numpy())[:-1]
+    bases = totals.select(_RANGE).append_column("base", [before - before[np.searchsorted(sources, sources)]])
+    return F.broadcast(ranged.sparkSession.createDataFrame(bases))
+
+
 def _lay_out(documents: DataFrame, seed: int) -> DataFrame:
     """Add each document's ``offset``: the words of its source that precede it in the seeded order.
 
@@ -147,16 +160,10 @@ def _lay_out(documents: DataFrame, seed: int) -> DataFrame:
     """
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "document"), 32)
     ranged = documents.withColumns({"order": order, "range": F.shiftright(order * F.col("ranges"), 32)})
-
-    def words_before(group: list[str], *order: str) -> Column:
-        window = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("size").over(window) - F.col("size")
-
-    cell = ["source_number", "range"]
-    totals = ranged.groupBy(*cell).agg(F.sum("size").alias("size"))
-    bases = totals.select(*cell, words_before(["source_number"], "range").alias("base"))
-    offset = F.col("base") + words_before(cell, "order", "document")
-    return ranged.join(bases, cell).withColumn("offset", offset).drop("order", "range", "ranges", "base")
+    so_far = Window.partitionBy(*_RANGE).orderBy("order", "document").rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.col("base") + F.sum("size").over(so_far) - F.col("size")
+    based = ranged.join(_range_bases(ranged), _RANGE)
+    return based.withColumn("offset", offset).drop("order", "range", "ranges", "base")
 
 
 def _pieces(documents: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
