@@ -18,6 +18,7 @@ from panelspark.plans.indicator_intake import gdp_series, with_gdp
 from panelspark.runtime import cached
 from panelspark.sources import indicators, workbooks
 from panelspark.sources.outputs import OutputFolder
+from panelspark.sources.tables import table_path
 
 # A fund's rows all come from one sheet, whose size the file format bounds.
 STUDY_ROWS = PanelIndex(("fund_id",), tiebreak="sheet_row")
@@ -64,11 +65,13 @@ def study_end_to_end(
 
     The stages write ``workbook_rows``, ``rejected_workbooks``, ``gdp`` and ``rejected_responses``;
     then ``dataset``; then ``statistics``, ``leaderboards`` and ``forecasts``; and last ``reports``.
-    Running again into the same folder resumes after the tables that are complete, so new input needs
-    a new folder.
+    Running again into the same folder resumes after the tables that are complete. If the input files or
+    ``steps`` have changed since, the folder is refused.
     """
     check_horizon(steps)
-    output = OutputFolder(spark, output_dir)
+    raw = [workbook_dir or table_path(data_dir, "workbooks")]
+    raw += [table_path(data_dir, name) for name in ("funds", "indicator_responses")]
+    output = OutputFolder.resumable(spark, output_dir, raw, steps=steps)
     with (
         cached(inputs.opened_workbooks(spark, data_dir, workbook_dir)) as opened,
         cached(inputs.parsed_responses(spark, data_dir, GDP_INDICATOR)) as responses,

@@ -1,5 +1,6 @@
 """Files on any file system that Spark can reach."""
 
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,12 @@ def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
     return status.getLen(), status.getModificationTime()
 
 
+def listing_digest(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A hash of the names, sizes and times of all files under ``paths``. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     with closing(file_system.open(location)) as stream:

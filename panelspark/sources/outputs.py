@@ -1,15 +1,17 @@
 """Writing a job's results and reading them back."""
 
+import hashlib
+import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.runtime import concurrently, scratch_folder
-from panelspark.sources.files import exists, is_file, touch
+from panelspark.sources.files import child_names, exists, is_file, listing_digest, touch
 
 log = logging.getLogger(__name__)
 
@@ -17,6 +19,7 @@ _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 # Spark reads an empty unquoted field as this marker and the marker as null, so a quoted "" stays empty
 # text. The marker is a Unicode noncharacter, which text does not contain.
 _NULL_MARKER = chr(0xFFFF)
+_ORIGIN = ".made_from-"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None, **options) -> None:
@@ -61,6 +64,20 @@ class OutputFolder:
         self.spark = spark
         self.root = str(root) if root else f"{scratch_folder(spark)}/output-{uuid.uuid4().hex}"
 
+    @classmethod
+    def resumable(cls, spark: SparkSession, root: str | None, inputs: Sequence[str], **options) -> "OutputFolder":
+        """A folder for ``write_missing``, tied to the present files under ``inputs`` and to the job's ``options``.
+
+        If an earlier run had other files or options, its tables would be stale, and the folder is refused.
+        """
+        if root:
+            state = json.dumps([listing_digest(spark, inputs), options], sort_keys=True)
+            origin = _ORIGIN + hashlib.sha256(state.encode()).hexdigest()
+            if any(name.startswith(_ORIGIN) and name != origin for name in child_names(spark, str(root))):
+                raise ValueError(f"The input or the options have changed since {root} was written. Use a new folder.")
+            touch(spark, f"{root}/{origin}")
+        return cls(spark, root)
+
     def path(self, name: str) -> str:
         """Claim the place of a table, or of a part of one, and return it."""
         table = name.partition("/")[0]

@@ -46,3 +46,22 @@ def test_a_series_of_another_indicator_and_range_replaces_the_earlier_one(spark,
     assert written == "country,year,gdp_usd,response_id\nZZZ,1999,2.5,2\n"
     with pytest.raises(ValueError, match="range"):
         indicator_intake.publish_gdp_series(spark, folder, first_year=2030)
+
+
+def test_a_folder_is_resumed_only_with_the_same_files_and_options(spark, tmp_path):
+    def resume(output="out", steps=6):
+        return OutputFolder.resumable(spark, str(tmp_path / output), [str(tmp_path / "raw")], steps=steps)
+
+    (tmp_path / "raw" / "2024").mkdir(parents=True)
+    (tmp_path / "raw" / "2024" / "first.csv").write_text("1")
+    resume().write_missing(numbers=lambda: spark.range(3))
+    assert resume().write_missing(numbers=lambda: pytest.fail("built again"))["numbers"].count() == 3
+    with pytest.raises(ValueError, match="changed"):
+        resume(steps=7)
+    (tmp_path / "raw" / "2024" / "second.csv").write_text("2")
+    with pytest.raises(ValueError, match="changed"):
+        resume()
+    resume("other")
+    (tmp_path / "raw" / "2024" / "second.csv").write_text("23")
+    with pytest.raises(ValueError, match="changed"):
+        resume("other")
