@@ -14,6 +14,7 @@ from panelspark.llm import exact_dedup, language_id, mixing, packing, simhash
 from panelspark.llm.documents import read_corpus
 from panelspark.llm.jobs import SOURCE_WEIGHTS
 from panelspark.sources.outputs import OutputFolder
+from panelspark.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,9 +72,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the table ``documents``, and return the packed pieces.
 
     Each stage is written as Parquet under ``output_dir`` and read back for the next. A rerun with the
-    same folder resumes after the last stage that was completely written.
+    same folder resumes after the last stage that was completely written, and is refused if the files
+    of ``documents`` have changed since.
     """
-    output, docs = OutputFolder(spark, output_dir), read_corpus(spark, sf_dir)
+    docs = read_corpus(spark, sf_dir)
+    output = OutputFolder.resumable(spark, output_dir, [table_path(sf_dir, "documents")])
     for name, stage in STAGES:
         docs = output.write_missing(**{name: partial(stage, spark, docs, sf_dir)})[name]
     return docs

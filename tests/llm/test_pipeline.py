@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from panelspark.llm.tokenizing import read_vocabulary
-from tests.llm.support import documents, prose, rows_of, with_clashing_columns, words_of
+from tests.llm.support import documents, prose, rows_of, tuples_of, with_clashing_columns, words_of
 
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -44,6 +44,21 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_a_rerun_resumes(spark,
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda *_: pytest.fail("ran again")) for name in NAMES])
     assert len(rows_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"))) == len(pieces)
+    docs.write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="changed"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+def test_later_stages_take_the_odd_rows_that_earlier_ones_would_drop(spark):
+    short, long = prose(1, 30), prose(2, 40_000)
+    rows = [(1, None, None), (2, "", "a"), (3, short, "a"), (3, short, "a"), (None, short, "a"), (5, long, "a")]
+    docs = with_clashing_columns(documents(spark, rows, "source"), "fingerprint", "offset")
+    exact, near, mixed, pieces = (stage(spark, docs, "unused") for _, stage in corpus_pipeline.STAGES[1:])
+    assert exact.columns == near.columns == mixed.columns == docs.columns
+    kept = [tuples_of(stage, "doc_id", "text", "source") for stage in (exact, near, mixed)]
+    assert kept == [[rows[number] for number in numbers] for numbers in ((0, 2, 5), (0, 2, 5), (4, 2, 5))]
+    starts = tuples_of(pieces.where("start = 0"), "doc_id", "doc_tokens")
+    assert [doc_id for doc_id, _ in starts] == [None, 1, 2, 3, 3, 5] and starts[1:3] == [(1, 1), (2, 1)]
 
 
 def test_mixed_passages_state_their_own_length(spark):
