@@ -69,17 +69,24 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return scattered.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", cheap_part: Column | None = None
+) -> DataFrame:
     """Inner, left or anti join of many, possibly skewed ``rows`` to a ``lookup`` with few rows per key.
 
     The lookup is computed once and measured. If it is small it is broadcast and ``rows`` are not
     shuffled at all; otherwise the join is salted. Without join columns it must be a single row.
+
+    Salting first counts the keys of ``rows``. Where those are costly to compute, name a ``cheap_part``
+    of them: if none of its values is hot, no key can be, and the keys are not counted.
     """
     lookup = computed_once(lookup)
     if not on:
         return attach_single_row(rows, lookup, how)
     if lookup.agg(fits_broadcast()).first()[0]:
         return rows.join(F.broadcast(lookup), list(on), how)
+    if cheap_part is not None and hot_keys(rows.withColumn("_part", cheap_part), ["_part"]) is None:
+        return rows.join(lookup, list(on), how)
     return salted_join(rows, lookup, on, how)
 
 
