@@ -5,9 +5,9 @@ projections. A query descends each tree to its longest matching prefix. All tree
 together, a bit at a time, until they offer enough candidates, and those are ranked exactly.
 
 Vectors are dealt into shards of bounded size with a forest each, and queries visit every shard in
-blocks. So a task's memory and the recall do not depend on the size of the table, and a crowd of
-equal vectors is spread like any others. A forest is several times as large as its vectors and quick
-to grow, so each task grows its own from the seed and none is shuffled.
+blocks. So a task's memory and the recall do not depend on the size of the table, and a crowd that
+shares a vector or an id is spread like any other rows. A forest is several times as large as its
+vectors and quick to grow, so each task grows its own from the seed and none is shuffled.
 """
 
 import math
@@ -124,6 +124,11 @@ def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda component: component != 0))
 
 
+def _dealt(rows: DataFrame, name: str, parts: int) -> DataFrame:
+    """The distinct rows, each with one of ``parts`` numbers as ``name``."""
+    return rows.distinct().withColumn(name, F.pmod(F.hash("id", "vector"), F.lit(parts)))
+
+
 def _search(
     vectors: DataFrame,
     queries: DataFrame,
@@ -138,8 +143,8 @@ def _search(
     shards = max(1, math.ceil(vectors.count() / shard_rows))
     blocks = max(1, math.ceil(queries.count() / shard_rows))
 
-    def dealt(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        rows = _usable(table, id_column, vector_column).withColumn(own, F.pmod(F.hash("id"), F.lit(own_count)))
+    def in_cells(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        rows = _dealt(_usable(table, id_column, vector_column), own, own_count)
         copies = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
         cells = copies.withColumn("dimensions", F.size("vector"))
         return cells.repartition(task_count(table.sparkSession), *cell).groupBy(*cell)
@@ -148,7 +153,8 @@ def _search(
         return _search_cell(asked, shard, k, candidates)
 
     cell = ("shard", "block", "dimensions")
-    cells = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(vectors, "shard", shards, "block", blocks))
+    asking = in_cells(queries, "block", blocks, "shard", shards)
+    cells = asking.cogroup(in_cells(vectors, "shard", shards, "block", blocks))
     schema = f"query_id {id_type(queries, id_column)}, id {id_type(vectors, id_column)}, score double"
     found = cells.applyInArrow(search_cell, schema).repartition("query_id")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
