@@ -43,6 +43,11 @@ def unpacked(rows: DataFrame, results: dict[str, Column]) -> DataFrame:
     return rows.select(*by_name.values())
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join at most one row of ``findings`` to each ``document``. Texts are read once, unless some id is hot."""
+    return lookup_join(rows, findings, ["document"], how, cheap_part=F.col("document.id"))
+
+
 def keep_documents(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, given one row of ``document`` and ``kept`` for each of them.
 
@@ -51,7 +56,7 @@ def keep_documents(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFra
     """
     tallies = verdicts.groupBy("document").agg(*named(kept=F.bool_or("kept"), rows=F.count("*")))
     exceptions = scratch_table(tallies.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
-    marked = lookup_join(packed(docs, document=key), exceptions, ["document"], "left")
+    marked = with_findings(packed(docs, document=key), exceptions)
     staying = marked.where(F.col("kept").isNull())
     if not exceptions.where("kept").isEmpty():
         staying = staying.unionByName(marked.where("kept").dropDuplicates(["document"]))

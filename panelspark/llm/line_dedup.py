@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.names import column, named
-from panelspark.llm.documents import document_key, packed, unpacked
+from panelspark.llm.documents import document_key, packed, unpacked, with_findings
 from panelspark.llm.groups import part_of
-from panelspark.operators.skew import lookup_join
 
 _BLANKS = " \t\v\f\r"
 _SPANS = "array<struct<start: int, stop: int>>"
@@ -80,7 +79,7 @@ def remove_repeated_lines(
         raise ValueError("window_lines must be positive.")
     key = document_key(id_column, text_column)
     removals = _merged_spans(_later_occurrences(_windows(docs, key, text_column, window_lines)))
-    rows = lookup_join(packed(docs, document=key), removals, ["document"], "left")
+    rows = with_findings(packed(docs, document=key), removals)
     text, spans = F.col("row").getField(text_column), F.coalesce("spans", F.array().cast(_SPANS))
     results = {
         text_column: F.when(F.col("spans").isNull(), text).otherwise(_without_spans(text, F.col("spans"))),

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.names import column, named, quoted
 from panelspark.llm.batches import concatenated_ranges, offsets_of
-from panelspark.llm.documents import SPACE, WORD, document_key, packed, text_of, unpacked
-from panelspark.operators.skew import lookup_join
+from panelspark.llm.documents import SPACE, WORD, document_key, packed, text_of, unpacked, with_findings
 from panelspark.runtime import scratch_table, spread_scan, task_count
 
 # The table of sources is broadcast, and each shard draws from all of them. More than these raise an error.
@@ -222,7 +221,7 @@ class Mixture:
         text = F.col("row").getField(self.text_column)
         is_cut = F.array_min("runs.length") < F.col("size")
         words = F.when(is_cut, F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0))
-        rows = lookup_join(packed(self.docs, document=self._key), plans, ["document"]).withColumn("words", words)
+        rows = with_findings(packed(self.docs, document=self._key), plans, "inner").withColumn("words", words)
         run = F.slice("words", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
         passage = F.when(F.col("length") < F.col("size"), F.array_join(run, "")).otherwise(text)
         cut = rows.select("row", "size", "words", F.inline("runs")).select(

@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.names import column, evaluated_once
-from panelspark.llm.documents import document_key, packed, unpacked
+from panelspark.llm.documents import document_key, packed, unpacked, with_findings
 from panelspark.llm.entities import GIVEN_NAMES, NAME, mention_pattern, parsed
 from panelspark.llm.groups import spread_join
-from panelspark.operators.skew import lookup_join
 from panelspark.runtime import scratch_table, spread_scan
 
 
@@ -207,7 +206,7 @@ def replace_entities(
     in_order = F.sort_array(F.collect_set(F.struct("number", replacement.alias("new"))))
     by_document = assigned.groupBy("document").agg(in_order["new"].alias("replacements"))
 
-    joined = lookup_join(rows, by_document, ["document"], "left")
+    joined = with_findings(rows, by_document)
     pieces = F.zip_with(F.split("text", pattern), "replacements", lambda gap, new: F.concat_ws("", gap, new.surrogate))
     replacements = F.coalesce("replacements", F.array())
     results = {
