@@ -30,8 +30,12 @@ _START, _END = f"(?<![{_WORD_CHARACTER}])", f"(?![{_WORD_CHARACTER}])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
 _NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
-# How the access keys of well-known public services begin.
-_KEY_PREFIXES = "AKIA|AIza|gh[opsu]_|xox[abp]-|sk[_-](?:live_|test_)?|Bearer "
+# How the access keys of well-known public services, and JSON web tokens, begin.
+_KEY_PREFIX = "(?:(?:Bearer )?(?:AKIA|AIza|gh[opsu]_|xox[abp]-|sk[_-](?:live_|test_)?|eyJ)|Bearer )"
+_KEY = r"[\w-]{16,}+(?:\.[\w-]{8,}+){0,2}"
+_SECRET_IS = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)["']? {0,3}[:=] {0,3}["']?"""
+# The country calling codes of one and of two digits. All others have three.
+_SHORT_CALLING_CODES = "[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
 _SHORTENED_IPV6 = f"[23Ff][0-9A-Fa-f]{{3}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
 _LOCAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
 
@@ -57,23 +61,30 @@ SHAPES = (
         rf"[\p{{L}}\p{{N}}_][\p{{L}}\p{{N}}._%+-]{{0,127}}+@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}",
         f"[{_WORD_CHARACTER}&&[^0-9]]{{2,24}}+",
     ),
+    Shape("secret", _SECRET_IS + _KEY_PREFIX, rf"""{_KEY}(?![^\s"'])"""),
     Shape(
         "secret",
-        r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)["']? {0,3}[:=] {0,3}["']?""",
+        _SECRET_IS,
         r"""(?<=")[^\s"]{6,}+(?=")|(?<=')[^\s']{6,}+(?=')|(?=[\w+/=-]{0,63}[0-9])[\w+/=-]{8,}+""",
         """["']?""",
     ),
-    Shape("secret", _KEY_PREFIXES, r"[\w-]{16,}+(?:\.[\w-]{8,}+){0,2}"),
+    Shape("secret", _KEY_PREFIX, _KEY),
+    Shape("secret", "BEGIN (?:[A-Z]{2,12} )?PRIVATE KEY-----", r"[A-Za-z0-9+/=\s]{16,}+", "-----END"),
     Shape("iban", "", "[A-Z]{2}[0-9]{2}(?=[A-Z ]{0,6}[0-9]{3})(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?"),
     Shape("ipv4", "", rf"(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9]{{1,3}}(?![\w@]))"),
     Shape("ipv6", "", f"{_HEXTET}(?::{_HEXTET}){{7}}|{_SHORTENED_IPV6}"),
+    Shape("mac", "", "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}"),
     Shape("card", "", r"(?<![0-9]\.)[0-9]{14,19}+|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"),
     Shape("national_id", "", "[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     Shape("phone", r"(?:\+?1[ .-]?)?", _LOCAL_PHONE),
-    Shape("phone", r"\+(?:[0-9]{1,3}[ .-]|[0-9])", r"\(?[0-9](?:[ .()-]{0,2}[0-9]){6,13}"),
+    Shape(
+        "phone",
+        rf"\+(?:[0-9]{{1,3}}[ .-]|{_SHORT_CALLING_CODES}|[0-9]{{1,3}})",
+        r"\(?[0-9](?:[ .()-]{0,2}[0-9]){6,13}",
+    ),
 )
 # A name's ending stays, since it often tells the gender: Ivanov and Ivanova are one family.
-NAME_SHAPE = Shape(NAME, "", r"\P{Z}{2,}?", "(?:ова?|ева?|ина?|ск(?:ий|ая)|ος|ου|ης|sk[ia]|ova?|[aoаяαη])?")
+NAME_SHAPE = Shape(NAME, "", r"\P{Z}{2,}?", "(?iu:ова?|ева?|ина?|ск(?:ий|ая)|ος|ου|ης|sk[ia]|ova?|[aoаяαη])?")
 
 
 def _literals(words: Iterable[str]) -> str:
@@ -84,13 +95,14 @@ def mention_pattern(text: Column, given_names: Iterable[str]) -> Column:
     """The pattern that matches every mention in this text: any of the shapes, or a name that the text introduces.
 
     A name is introduced by a title, or by a given name before a capitalized word. Each of its words
-    is then a mention wherever it stands in that text, so a later bare surname is found too.
+    is then a mention wherever it stands in that text, also in capitals, so a bare surname is found too.
     """
     given = _literals(given_names) or "(?!)"
     cue = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?=(?:{given}) {_NAME_WORD})"
     person = rf"(?=\p{{Lu}}){_START}(?:{cue})({_NAME_WORD}(?: {_NAME_WORD}){{0,2}}){_END}"
     people = F.regexp_extract_all(text, F.lit(person), 1)
-    words = F.array_distinct(F.flatten(F.transform(people, lambda name: F.split(name, " "))))
+    spellings = F.transform(people, lambda name: F.split(F.concat_ws(" ", name, F.upper(name)), " "))
+    words = F.array_distinct(F.flatten(spellings))
     names = F.array_join(F.transform(F.sort_array(words, asc=False), lambda word: F.concat(F.lit("|"), word)), "")
     shapes = "|".join(f"(?:{shape.lead})(?:{shape.value})(?:{shape.tail})" for shape in SHAPES)
     return F.concat(F.lit(rf"(?:{_START}|(?=[+(]))(?:{shapes}"), names, F.lit(f"){_END}"))

@@ -45,6 +45,9 @@ ALPHABETS = {
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
 _HEX_ALPHABETS = {"[0-9]": "0123456789", "[a-f]": "abcdef"}
+# Letters that could make the end of a drawn name read as an ending, and those that take their place there.
+# Endings are added after the check for collisions, where "Tuka" would not meet "Tuk" with its "a".
+_ENDING_LETTERS, _STEM_LETTERS = "aoivkавнαη", "uuentуклει"
 _SYMBOL = r"[\p{L}\p{N}]"
 _NUMBER_KINDS = ("card", "iban", "national_id", "phone")
 # A format that is still crowded after so many draws gets one more character, so every entity is served.
@@ -108,18 +111,24 @@ def _with_iban_digits(country: Column, account: Column) -> Column:
     return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
 
 
+def _as_stem(name: Column) -> Column:
+    last = F.translate(F.right(name, F.lit(1)), _ENDING_LETTERS, _STEM_LETTERS)
+    return F.concat(F.left(name, F.length(name) - 1), last)
+
+
 def _drawn(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
     """Each ``kind`` and ``entity`` with the ``surrogate`` that it draws in this attempt."""
     kind, entity, digest, drawn = map(F.col, ("kind", "entity", "digest", "drawn"))
     extra = attempt // _DRAWS_PER_WIDTH
     template = F.lower(F.concat(F.repeat(F.coalesce(F.get(_symbols(entity), 0), F.lit("0")), extra), entity))
-    is_hex = kind.isin("secret", "ipv6") & template.rlike(r"\A[0-9a-f:-]+\z")
+    is_hex = kind.isin("secret", "ipv6", "mac") & template.rlike(r"\A[0-9a-f:-]+\z")
     alike = F.when(is_hex, _redrawn(template, digest, _HEX_ALPHABETS)).otherwise(_redrawn(template, digest, ALPHABETS))
     octets = [F.pmod(F.xxhash64(digest, F.lit(place)), 254 if place else 223) + 1 for place in range(4 + extra)]
     surrogate = (
         F.when(kind == "ipv4", F.concat_ws(".", *octets))
         .when(kind == "card", _with_luhn_digit(F.concat(entity.substr(1, 1), F.substr(drawn, F.lit(3)))))
         .when(kind == "iban", _with_iban_digits(entity.substr(1, 2), F.substr(drawn, F.lit(5))))
+        .when(kind == NAME, _as_stem(drawn))
         .otherwise(drawn)
     )
     keyed = hmac_sha256(key, F.concat_ws("\n", F.lit(attempt), kind, entity))
@@ -165,7 +174,8 @@ def _mentions(texts: DataFrame, pattern: Column, following: Mapping[str, str]) -
     found = texts.select("document", F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("number", "mention"))
     parts = found.select("*", F.inline(F.array(parsed(F.col("mention")))))
     next_name = F.str_to_map(F.lit(",".join(f"{name}:{other}" for name, other in following.items())))
-    given = F.when(F.col("kind") == NAME, F.initcap(F.try_element_at(next_name, F.lower("mention"))))
+    other = F.when(F.col("kind") == NAME, F.try_element_at(next_name, F.lower("mention")))
+    given = F.when(F.col("mention") == F.upper("mention"), F.upper(other)).otherwise(F.initcap(other))
     return parts.withColumns({"given": given, "entity": F.when(given.isNull(), _entity(F.col("kind"), F.col("value")))})
 
 
@@ -177,7 +187,7 @@ def replace_entities(
     text_column: str = "text",
     given_names: Mapping[str, Sequence[str]] = GIVEN_NAMES,
 ) -> DataFrame:
-    """``docs`` with surrogates for names, e-mail and IP addresses, phone, card, account and id numbers, and secrets.
+    """``docs`` with surrogates for names, mail and network addresses, phone, card, account and id numbers, and keys.
 
     A given name becomes another of its pool in ``given_names``, and so keeps its gender and script.
     Other values keep their script, case, punctuation and length. Country codes, top-level domains

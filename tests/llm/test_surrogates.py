@@ -2,6 +2,7 @@
 
 import hmac
 import ipaddress
+import itertools
 import re
 
 import pytest
@@ -84,6 +85,34 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert doctor[:2] == ["ask", "Dr."] and clean == ["Silvestre", "and", "Maria"]
 
 
+def test_names_stay_distinct_whether_or_not_they_keep_an_ending(spark):
+    names = ["".join(letters) for letters in itertools.product("BDKLMNRT", "aeiu", "dlmnt", "ae")]
+    new = {text.removeprefix("Dr. ") for text in replaced(spark, [f"Dr. {name}" for name in names])}
+    assert len(new - set(names)) == len(names)
+
+
+def test_one_entity_gets_one_surrogate_however_it_is_written(spark):
+    token = "ghp_madeUpForTheTests0123456789"
+    texts = ["+44 20 7946 0958 or +442079460958", "+238 555 01 23 or +2385550123", f'token = "{token}" or {token}']
+    *phones, tokens, names = replaced(spark, [*texts, "Maria Silveira or MARIA SILVEIRA"])
+    assert all(spaced.replace(" ", "") == bare for spaced, bare in (text.split(" or ") for text in phones))
+    assert [text.split()[0] for text in phones] == ["+44", "+238"] and not set(phones) & set(texts)
+    assert re.fullmatch(r'token = "(ghp_\w+)" or \1', tokens) and token not in tokens
+    plain, capitals = names.split(" or ")
+    assert plain.upper() == capitals != "MARIA SILVEIRA" and shape(plain).endswith(" Aaaaaaaa")
+
+
+def test_key_blocks_web_tokens_and_hardware_addresses_keep_their_frame(spark):
+    body, frame = "bWFkZSB1cCBmb3IgdGhl+/\nIHRlc3RzLCBubyBrZXk=", "-----{} RSA PRIVATE KEY-----"
+    web_token = "eyJmadeUpForTheTests0.eyJmadeUpClaims.madeUpSignature"
+    texts = [f"{frame.format('BEGIN')}\n{body}\n{frame.format('END')}", f"Bearer {web_token}", web_token]
+    texts.append("00:00:5E:00:53:AF")
+    new = block, header, bare, address = replaced(spark, texts)
+    assert not set(new) & set(texts) and list(map(shape, new)) == list(map(shape, texts))
+    assert block.split("\n")[::3] == texts[0].split("\n")[::3] and not set(block.split()) & set(body.split())
+    assert header == f"Bearer {bare}" and bare.startswith("eyJ") and re.fullmatch("[0-9A-F:]+", address)
+
+
 def test_collisions_are_drawn_again_and_a_full_format_is_widened(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "_DRAWS_PER_WIDTH", 2)
     real = [*"0123456789", *map(str, range(10, 50))]
