@@ -22,7 +22,7 @@ SHUFFLING_JOBS = [
 @pytest.mark.parametrize("job", SHUFFLING_JOBS, ids=lambda job: job.__name__)
 def test_lost_shuffle_files_change_no_result(spark, corpus_dir, job):
     undisturbed = rows_of(job(spark, corpus_dir))
-    with losing_shuffle_files(spark, every=1):
+    with losing_shuffle_files(spark):
         disturbed = rows_of(job(spark, corpus_dir))
     for found, expected in zip(disturbed, undisturbed, strict=True):
         assert found == {name: pytest.approx(x) if isinstance(x, float) else x for name, x in expected.items()}
