@@ -27,6 +27,8 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Seño
 # No entity starts or ends inside a word of a script that puts spaces between words.
 _WORD_CHARACTER = r"0-9A-Za-zÀ-ԯ"
 _START, _END = f"(?<![{_WORD_CHARACTER}])", f"(?![{_WORD_CHARACTER}])"
+# Most words: in lower case, standing alone and not being assigned a value. No mention starts with one.
+_PLAIN_WORD = r"\p{Ll}++[,.]?+\s(?! {0,2}[:=])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
 _NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
@@ -105,7 +107,7 @@ def mention_pattern(text: Column, given_names: Iterable[str]) -> Column:
     words = F.array_distinct(F.flatten(spellings))
     names = F.array_join(F.transform(F.sort_array(words, asc=False), lambda word: F.concat(F.lit("|"), word)), "")
     shapes = "|".join(f"(?:{shape.lead})(?:{shape.value})(?:{shape.tail})" for shape in SHAPES)
-    return F.concat(F.lit(rf"(?:{_START}|(?=[+(]))(?:{shapes}"), names, F.lit(f"){_END}"))
+    return F.concat(F.lit(rf"(?:{_START}|(?=[+(]))(?!{_PLAIN_WORD})(?:{shapes}"), names, F.lit(f"){_END}"))
 
 
 def parsed(mention: Column) -> Column:

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from panelspark.llm import jobs, surrogates
+from panelspark.llm import entities, jobs, surrogates
 from panelspark.llm.entities import GIVEN_NAMES
 from panelspark.llm.surrogates import assign_surrogates, hmac_sha256, replace_entities
 from panelspark.runtime import scratch_table
@@ -113,11 +113,25 @@ def test_key_blocks_web_tokens_and_hardware_addresses_keep_their_frame(spark):
     assert header == f"Bearer {bare}" and bare.startswith("eyJ") and re.fullmatch("[0-9A-F:]+", address)
 
 
+def test_skipping_plain_words_loses_no_mention(spark, corpus, monkeypatch):
+    assignments = [f"password{' ' * gap}{sign} madeup123" for gap in range(4) for sign in ":="]
+    planted = [f"see, also.\n{mention} then" for mention in (*MENTIONS, *assignments, "ab:cd:ef:ab:cd:ef", "Dr. Roe")]
+    docs = documents(spark, enumerate([*planted, *(doc["text"] for doc in corpus)]))
+
+    def mentions() -> list[tuple]:
+        pattern = entities.mention_pattern(F.col("text"), GIVEN_NAMES["female Latin"])
+        return tuples_of(docs.select("doc_id", F.regexp_extract_all("text", pattern, 0).alias("mentions")))
+
+    found = mentions()
+    monkeypatch.setattr(entities, "_PLAIN_WORD", "(?!)")
+    assert found == mentions() and all(len(listed) == 1 for _, listed in found[: len(planted)])
+
+
 def test_collisions_are_drawn_again_and_a_full_format_is_widened(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "_DRAWS_PER_WIDTH", 2)
     real = [*"0123456789", *map(str, range(10, 50))]
-    entities = spark.createDataFrame([("phone", value) for value in real], "kind string, entity string")
-    assigned = dict(tuples_of(assign_surrogates(entities, b"key", reserved=["777"]), "entity", "surrogate"))
+    phones = spark.createDataFrame([("phone", value) for value in real], "kind string, entity string")
+    assigned = dict(tuples_of(assign_surrogates(phones, b"key", reserved=["777"]), "entity", "surrogate"))
     assert sorted(assigned) == sorted(real) and len(set(assigned.values()) - {*real, "77", "777"}) == len(real)
     assert any(len(new) == len(old) for old, new in assigned.items())
 
