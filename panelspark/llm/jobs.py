@@ -1,25 +1,32 @@
 """The corpus operators as jobs on the tables ``documents``, ``embeddings`` and ``pages`` of a data folder."""
 
+import hashlib
+import os
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm import (
     class_lm,
     exact_dedup,
+    fingerprints,
     language_id,
     line_dedup,
     mixing,
     neighbours,
     packing,
+    periodic_runs,
     simhash,
     surrogates,
+    token_alignment,
     url_filter,
 )
 from panelspark.llm.documents import read_corpus
 from panelspark.llm.url_filter import ALLOW, BLOCK, Rule
+from panelspark.runtime import spread_scan
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SITE_RULES = (
@@ -29,6 +36,7 @@ SITE_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 # Spark hides a setting whose name holds "secret" from its logs.
 SURROGATE_KEY_SETTING = "spark.panelspark.surrogate.secret"
 # The result of ``exact_duplicates``, stated a second time in DuckDB's SQL.
@@ -150,3 +158,49 @@ def class_bigram_scores(spark: SparkSession, data_dir: str, *, classes: int = 64
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts differ only in white space, and tell which one of each group stays."""
     return exact_dedup.duplicate_groups(read_corpus(spark, data_dir))
+
+
+def _tokenizer_files(folder: str | None, names: Sequence[str]) -> list[str]:
+    return [os.path.join(folder or os.environ["TOKENIZER_DIR"], name) for name in names]
+
+
+def _sha256_unless_empty(texts: pa.Array) -> pa.Array:
+    contents = texts.cast(pa.binary()).to_pylist()
+    return pa.array([hashlib.sha256(content).hexdigest() if content else "" for content in contents], pa.string())
+
+
+def tokenizer_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer_dir: str | None = None,
+    tokenizers: Sequence[str] = ALIGNED_TOKENIZERS,
+) -> DataFrame:
+    """Align two tokenizers on every document, and tell how usual its links are, with a digest of its groups."""
+    docs, files = read_corpus(spark, data_dir), _tokenizer_files(tokenizer_dir, tokenizers)
+    alignment = token_alignment.align_tokenizers(docs, *files, keep_of_groups=_sha256_unless_empty)
+    return alignment.documents().withColumnRenamed("groups", "groups_sha256")
+
+
+def token_translations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer_dir: str | None = None,
+    tokenizers: Sequence[str] = ALIGNED_TOKENIZERS,
+) -> DataFrame:
+    """Count the documents that link each pair of ids of two tokenizers, and mark each id's most usual partners."""
+    docs, files = read_corpus(spark, data_dir), _tokenizer_files(tokenizer_dir, tokenizers)
+    return token_alignment.align_tokenizers(docs, *files, keep_of_groups=_sha256_unless_empty).pairs()
+
+
+def collapsed_repetitions(spark: SparkSession, data_dir: str, *, min_length: int = 12) -> DataFrame:
+    """List the periodic runs of words in every document, and give its text with each run cut to one period."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    return periodic_runs.find_periodic_runs(docs, min_length=min_length).drop("text")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str, *, size: int = 64) -> DataFrame:
+    """Give every document a fingerprint that tells equal texts and measures how much others share."""
+    docs = spread_scan(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return fingerprints.fingerprint_documents(docs, size=size).drop("text")

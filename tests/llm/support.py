@@ -1,10 +1,12 @@
 """Building small corpora. All texts here are made up for the tests."""
 
+import hashlib
 import random
 import re
 import string
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,3 +57,23 @@ def smallest_reachable(nodes: Iterable, edges: Iterable[tuple]) -> dict:
         low, high = sorted([find(left), find(right)])
         root[high] = low
     return {node: find(node) for node in root}
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def plain_runs(words: Sequence, min_length: int = 12) -> list[tuple[int, int, int]]:
+    """The start, length and smallest period of each run, found by trying every period."""
+    symbols, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // 2 + 1):
+        changes = np.flatnonzero(np.diff(symbols[period:] == symbols[:-period], prepend=False, append=False))
+        starts, lengths = changes[::2], changes[1::2] - changes[::2] + period
+        for stretch in np.column_stack([starts, lengths])[lengths >= max(min_length, 2 * period)].tolist():
+            periods.setdefault(tuple(stretch), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def plain_collapse(words: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> str:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)

@@ -16,6 +16,7 @@ SHUFFLING_JOBS = [
     jobs.nearest_embeddings,
     jobs.class_bigram_scores,
     jobs.exact_duplicates,
+    jobs.tokenizer_alignment,
 ]
 
 
