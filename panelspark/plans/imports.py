@@ -4,11 +4,14 @@ The table is written as ``fund_years.parquet``, so the output folder serves as a
 Each fund is represented by its latest file that gives any rows, and ``imported_files`` says which that is.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelspark.domain import COLUMN_OF_CATEGORY, DRIVER_HEADERS, TOTAL
+from panelspark.domain import COLUMN_OF_CATEGORY, DRIVER_HEADERS, MEASURES, TOTAL
+from panelspark.functions.names import named
 from panelspark.operators.index import BlockedIndex
 from panelspark.operators.panel import latest_deliveries
 from panelspark.plans import inputs
@@ -27,19 +30,28 @@ _USUAL_HEADERS = {
 _PLACE_BITS = 31
 
 
+def measure_headers(aliases: csv_datasets.Aliases) -> csv_datasets.Aliases:
+    """The CSV headers of every measure: its aliases, and then its usual header."""
+    return {name: [*aliases.get(name, []), usual] for name, usual in _USUAL_HEADERS.items()}
+
+
+def stored_measures(measures: Sequence[str] = MEASURES) -> dict[str, Column]:
+    """Each measure in its type in ``fund_years``, for which head counts are rounded."""
+    schema = StructType.fromDDL(SCHEMAS["fund_years"])
+    counts = [name for name in measures if schema[name].dataType.typeName() == "long"]
+    return {name: F.round(name).try_cast("long") if name in counts else F.col(name).cast("double") for name in measures}
+
+
 def _import(
     output: OutputFolder, rows: DataFrame, files: DataFrame, file_id: str, place: str, **left_out: DataFrame
 ) -> DataFrame:
-    """``row_id`` is the file's rank by id followed by the row's place in it. Head counts are rounded."""
+    """``row_id`` is the file's rank by id followed by the row's place in it."""
     current = latest_deliveries(rows, ["fund_id"], "received_at", file_id)
     ranks = BlockedIndex().with_value_rank(current.select(file_id).distinct(), file_id, "file_rank", "n_files")
-    current = current.join(ranks, file_id).withColumn("row_id", F.col("file_rank") * 2**_PLACE_BITS + F.col(place))
-    columns = []
-    for field in StructType.fromDDL(SCHEMAS["fund_years"]):
-        value = F.round(field.name) if field.dataType.typeName() == "long" else F.col(field.name)
-        columns.append(value.try_cast(field.dataType).alias(field.name))
+    row_id = (F.col("file_rank") * 2**_PLACE_BITS + F.col(place).cast("int")).alias("row_id")
+    table = current.join(ranks, file_id).select(row_id, "fund_id", "year", *named(**stored_measures()))
     imported_files = files.join(ranks, file_id, "left_semi")
-    return output.write_all(**{_TABLE: current.select(*columns)}, imported_files=imported_files, **left_out)[_TABLE]
+    return output.write_all(**{_TABLE: table}, imported_files=imported_files, **left_out)[_TABLE]
 
 
 def csv_to_fund_years(
@@ -50,10 +62,9 @@ def csv_to_fund_years(
     Writes ``fund_years.parquet``, ``imported_files``, ``rejected_files``, and the ``unused_columns`` that
     are none of the usual measures. ``csv_own_column_analysis`` covers those too.
     """
-    output, aliases = OutputFolder(spark, output_dir), csv_datasets.read_aliases(spark, data_dir)
-    headers = {name: [*aliases.get(name, []), usual] for name, usual in _USUAL_HEADERS.items()}
+    output, headers = OutputFolder(spark, output_dir), measure_headers(csv_datasets.read_aliases(spark, data_dir))
     with cached(csv_datasets.parse_files(csv_datasets.read_dataset_files(spark, data_dir, csv_dir))) as parsed:
-        rows, files = csv_datasets.typed_rows(parsed, headers), parsed.drop("headers", "records")
+        rows, files = csv_datasets.typed_rows(parsed, headers), csv_datasets.file_list(parsed)
         rejected, unused = csv_datasets.rejected(parsed), csv_datasets.unused_columns(parsed, headers)
         return _import(output, rows, files, "file_id", "record_number", rejected_files=rejected, unused_columns=unused)
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.names import named
@@ -56,6 +56,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a ``target`` that must not exist yet."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not rename {source} to {target}.")
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def delete_on_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application just made removed when the application ends."""
     file_system, location = _resolve(spark, path)
@@ -68,21 +82,37 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)] if exists(spark, path) else []
 
 
-def read_fund_files(spark: SparkSession, folder: str, pattern: str, id_column: str) -> DataFrame:
-    """One row per matching file under ``folder``, shaped like the tables that store such files.
+def file_facts(id_column: str, path: Column, changed_at: Column) -> list[Column]:
+    """A file's id, ``fund_id``, ``received_at`` and ``file_name``, as in the tables that store such files.
 
     The id is a hash of the path, and the modification time stands for the arrival. A file belongs to
     the fund of its ``fund_id=<number>`` folder; outside such a folder it is a fund of its own.
-    Spark does not list files of zero bytes.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    fund = F.regexp_extract("path", r"/fund_id=([0-9]+)/", 1).try_cast("bigint")
-    return files.select(
-        F.xxhash64("path").alias(id_column),
-        *named(
-            fund_id=F.coalesce(fund, F.xxhash64("path")),
-            received_at=F.col("modificationTime").cast("timestamp_ntz"),
-            file_name=F.col("path"),
-        ),
-        "content",
-    )
+    fund = F.regexp_extract(path, r"/fund_id=([0-9]+)/", 1).try_cast("bigint")
+    facts = named(fund_id=F.coalesce(fund, F.xxhash64(path)), received_at=changed_at.cast("timestamp_ntz"))
+    return [F.xxhash64(path).alias(id_column), *facts, path.alias("file_name")]
+
+
+def plain_path(uri: Column) -> Column:
+    """A URI of Spark's file index as the binary reader names the file: not percent-encoded, and with no empty host."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^([^/]*:)///", "$1/")
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``path``, ``modificationTime``, ``length`` and ``content`` of every matching file under ``folder``.
+
+    Spark lists a large tree on its executors, but then gives no task a file of zero bytes. Those are
+    found by joining its listing to what the tasks saw, which opens no file. Their time is unknown.
+    """
+    scanned = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
+    # The listing stays in the JVM, which holds it for the scan anyway.
+    uris, text = spark._jvm.scala.Predef.genericWrapArray(scanned._jdf.inputFiles()), spark._jvm.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris.toSeq(), text).toDF(), spark)
+    unseen = listed.select(plain_path(F.col("value")).alias("path")).join(scanned.select("path"), "path", "left_anti")
+    empty = unseen.withColumns({"length": F.lit(0).cast("long"), "content": F.lit(b"")})
+    return scanned.unionByName(empty, allowMissingColumns=True)
+
+
+def fund_files(listing: DataFrame, id_column: str) -> DataFrame:
+    """The files of a listing with their ``file_facts`` and ``content``."""
+    return listing.select(*file_facts(id_column, F.col("path"), F.col("modificationTime")), "content")

@@ -25,7 +25,7 @@ from panelspark.kernels import xlsx
 from panelspark.operators.index import PanelIndex
 from panelspark.operators.panel import join_totals, spread_categories
 from panelspark.runtime import spread_scan
-from panelspark.sources.files import read_fund_files
+from panelspark.sources.files import fund_files, list_files
 from panelspark.sources.tables import read_table
 
 # Headers that mark the year column, and (in any case) the amount column of a spending sheet.
@@ -42,7 +42,7 @@ _IDS = ("workbook_id", "fund_id")
 def read_workbooks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored workbooks, or the ``.xlsx`` files under ``folder`` if one is given."""
     if folder:
-        return read_fund_files(spark, folder, "*.[xX][lL][sS][xX]", "workbook_id")
+        return fund_files(list_files(spark, folder, "*.[xX][lL][sS][xX]"), "workbook_id")
     return spread_scan(read_table(spark, data_dir, "workbooks"))
 
 
