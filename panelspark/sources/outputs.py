@@ -4,14 +4,16 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from panelspark.runtime import concurrently, scratch_folder
-from panelspark.sources.files import child_names, exists, is_file, listing_digest, touch
+from panelspark.sources import files
+from panelspark.sources.files import child_names, exists, is_file, touch
 
 log = logging.getLogger(__name__)
 
@@ -19,13 +21,14 @@ _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 # Spark reads an empty unquoted field as this marker and the marker as null, so a quoted "" stays empty
 # text. The marker is a Unicode noncharacter, which text does not contain.
 _NULL_MARKER = chr(0xFFFF)
-_ORIGIN = ".made_from-"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+_CSV_SCHEMA, _ORIGIN = "_schema.json", ".made_from-"
+_COMMITTED, _IN_PLACE = ".committed", ".in_place"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None, **options) -> None:
     """Write a table in place of any earlier or half-written one, and mark it as complete."""
-    writer = df.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    df.write.options(**options, **_MARK_SUCCESS).parquet(path, mode="overwrite", partitionBy=partition_by)
     log.info("Wrote %s", path)
 
 
@@ -40,29 +43,75 @@ class Csv:
     rows: DataFrame
     headers: Mapping[str, str] = field(default_factory=dict)
 
-    def round_trip(self, path: str) -> DataFrame:
-        headed = self.rows.withColumnsRenamed(dict(self.headers))
-        headed.write.options(**_CSV_DIALECT).csv(
-            path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        )
-        log.info("Wrote %s", path)
-        # Only text can span lines, and files without any can be read in parallel splits.
-        has_text = any(kind == "string" for _, kind in headed.dtypes)
-        reader = headed.sparkSession.read.schema(headed.schema).options(**_CSV_DIALECT)
-        return reader.csv(path, multiLine=has_text, nullValue=_NULL_MARKER, mode="FAILFAST").toDF(*self.rows.columns)
+
+Table = DataFrame | Csv
+
+
+def _load_csv(spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str]) -> DataFrame:
+    headed = StructType([StructField(headers.get(column.name, column.name), column.dataType) for column in schema])
+    # Only text can span lines, and files without any can be read in parallel splits.
+    has_text = any(column.dataType.typeName() == "string" for column in schema)
+    reader = spark.read.schema(headed).options(**_CSV_DIALECT)
+    return reader.csv(path, multiLine=has_text, nullValue=_NULL_MARKER, mode="FAILFAST").toDF(*schema.names)
+
+
+def save_table(table: Table, path: str) -> None:
+    """Write a table to a place that must be free. A CSV table keeps its types in a hidden file."""
+    if isinstance(table, Csv):
+        writer = table.rows.withColumnsRenamed(dict(table.headers)).write.options(**_CSV_DIALECT, **_MARK_SUCCESS)
+        writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        layout = {"schema": table.rows.schema.jsonValue(), "headers": dict(table.headers)}
+        files.write_text(table.rows.sparkSession, f"{path}/{_CSV_SCHEMA}", json.dumps(layout))
+    else:
+        table.write.options(**_MARK_SUCCESS).parquet(path)
+    log.info("Wrote %s", path)
+
+
+def load_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``save_table`` wrote, with the names and types that it had."""
+    if not is_file(spark, f"{path}/{_CSV_SCHEMA}"):
+        return spark.read.parquet(path)
+    layout = json.loads(files.read_text(spark, f"{path}/{_CSV_SCHEMA}"))
+    return _load_csv(spark, path, StructType.fromJson(layout["schema"]), layout["headers"])
+
+
+def save_version(spark: SparkSession, parent: str, label: str, tables: Mapping[str, Table]) -> str:
+    """Write tables side by side into a new subfolder of ``parent``, and return its name, which starts with ``label``.
+
+    If a write fails, the subfolder is removed again.
+    """
+    version = f"{label}-{uuid.uuid4().hex}"
+    writes = [partial(save_table, table, f"{parent}/{version}/{name}") for name, table in tables.items()]
+    try:
+        concurrently(spark, writes)
+    except Exception:
+        files.delete_own(spark, f"{parent}/{version}")
+        raise
+    return version
+
+
+def marked_versions(names: Iterable[str], marker: str) -> set[str]:
+    """The versions that have a ``marker`` among the names in a folder. Being empty, a marker is never half there."""
+    return {name.removesuffix(marker) for name in names if name.endswith(marker)}
 
 
 class OutputFolder:
-    """The folder that holds a job's results, each table in a subfolder of its name.
+    """The folder that holds a job's results, each table in a plain subfolder of its name.
 
-    Writing a table again replaces it. A hidden marker beside each table shows that a job made it, and
-    anything else of that name is never replaced. Without a path, the results go to a new folder in
-    the session's shared scratch space.
+    Writing tables again replaces them, all together or not at all. The new ones are first written
+    whole under ``.versions`` and committed by a marker; only then do they change places with the old
+    ones, by renaming. After a stop, ``read`` serves the old tables if the marker is missing and the new
+    ones if it is there, and the next write finishes the renaming. Replaced tables stay under
+    ``.versions``. There must be one writer at a time.
+
+    A hidden marker beside each table shows that a job made it, and anything else of that name is never
+    replaced. Without a path, the results go to a new folder in the session's shared scratch space.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root) if root else f"{scratch_folder(spark)}/output-{uuid.uuid4().hex}"
+        self._versions = f"{self.root}/.versions"
 
     @classmethod
     def resumable(cls, spark: SparkSession, root: str | None, inputs: Sequence[str], **options) -> "OutputFolder":
@@ -71,7 +120,7 @@ class OutputFolder:
         If an earlier run had other files or options, its tables would be stale, and the folder is refused.
         """
         if root:
-            state = json.dumps([listing_digest(spark, inputs), options], sort_keys=True)
+            state = json.dumps([files.listing_digest(spark, inputs), options], sort_keys=True)
             origin = _ORIGIN + hashlib.sha256(state.encode()).hexdigest()
             if any(name.startswith(_ORIGIN) and name != origin for name in child_names(spark, str(root))):
                 raise ValueError(f"The input or the options have changed since {root} was written. Use a new folder.")
@@ -88,17 +137,56 @@ class OutputFolder:
             touch(self.spark, marker)
         return f"{self.root}/{name}"
 
-    def write(self, name: str, table: DataFrame | Csv) -> DataFrame:
+    def _unfinished(self) -> list[str]:
+        """The folders of the committed versions whose tables may not all be in place yet, oldest first."""
+        names = child_names(self.spark, self._versions)
+        versions = marked_versions(names, _COMMITTED) - marked_versions(names, _IN_PLACE)
+        return [f"{self._versions}/{version}" for version in sorted(versions)]
+
+    def _put_in_place(self, names: Collection[str]) -> None:
+        for version in self._unfinished():
+            for name in set(child_names(self.spark, version)).intersection(names):
+                if exists(self.spark, f"{self.root}/{name}"):
+                    files.move(self.spark, f"{self.root}/{name}", f"{version}.replaced/{name}")
+                files.move(self.spark, f"{version}/{name}", f"{self.root}/{name}")
+                self.spark.catalog.refreshByPath(f"{self.root}/{name}")
+            if not child_names(self.spark, version):
+                touch(self.spark, version + _IN_PLACE)
+
+    def read(self, name: str) -> DataFrame:
+        """A table as last committed, without recomputing or changing anything."""
+        for folder in (*reversed(self._unfinished()), self.root):
+            if is_complete(self.spark, f"{folder}/{name}"):
+                return load_table(self.spark, f"{folder}/{name}")
+        raise FileNotFoundError(f"{self.root} holds no complete table {name}.")
+
+    def replaced(self, name: str) -> list[str]:
+        """Where the earlier complete versions of a table lie, newest first. ``load_table`` reads them."""
+        versions = sorted(marked_versions(child_names(self.spark, self._versions), _COMMITTED), reverse=True)
+        paths = [f"{self._versions}/{version}.replaced/{name}" for version in versions]
+        return [path for path in paths if is_complete(self.spark, path)]
+
+    def write(self, name: str, table: Table) -> DataFrame:
         """Write a table, as Parquet unless it is marked as ``Csv``, and return it as read back."""
-        if isinstance(table, Csv):
-            return table.round_trip(self.path(name))
-        write_parquet(table, self.path(name))
-        return self.spark.read.schema(table.schema).parquet(self.path(name))
-
-    def write_all(self, **tables: DataFrame | Csv) -> dict[str, DataFrame]:
-        """``write`` several independent tables side by side."""
-        written = concurrently(self.spark, [partial(self.write, name, table) for name, table in tables.items()])
-        return dict(zip(tables, written))
+        return self.write_all(**{name: table})[name]
+
+    def write_all(self, **tables: Table) -> dict[str, DataFrame]:
+        """``write`` several independent tables side by side, as one version."""
+        paths = {name: self.path(name) for name in tables}
+        self._put_in_place(tables)
+        if any(exists(self.spark, path) for path in paths.values()):
+            number = len(marked_versions(child_names(self.spark, self._versions), _COMMITTED)) + 1
+            version = save_version(self.spark, self._versions, f"{number:06d}", tables)
+            touch(self.spark, f"{self._versions}/{version}{_COMMITTED}")
+            self._put_in_place(tables)
+        else:
+            concurrently(self.spark, [partial(save_table, table, paths[name]) for name, table in tables.items()])
+
+        def read_back(table: Table, path: str) -> DataFrame:
+            is_csv = isinstance(table, Csv)
+            return load_table(self.spark, path) if is_csv else self.spark.read.schema(table.schema).parquet(path)
+
+        return {name: read_back(table, paths[name]) for name, table in tables.items()}
 
     def write_missing(self, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Like ``write_all``, but a table that an earlier run completed is only read, and never built."""
@@ -109,4 +197,5 @@ class OutputFolder:
                 return self.spark.read.parquet(self.path(name))
             return self.write(name, builders[name]())
 
+        self._put_in_place(builders)
         return dict(zip(builders, concurrently(self.spark, [partial(table, name) for name in builders])))

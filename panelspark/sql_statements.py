@@ -8,14 +8,23 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _SHARED = _PACKAGE / "plans" / "sql" / "shared_views.sql"
+_RELEASE_FIGURES = _SHARED.with_name("yearly_release_figures.sql")
+
+
+def _complete(path: Path) -> str:
+    return f"{_SHARED.read_text(encoding='utf-8')}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+
+
+def release_figures_statement() -> str:
+    """The result of ``publish_yearly_releases`` without the text of its reports."""
+    return _complete(_RELEASE_FIGURES)
 
 
 def sql_statements() -> dict[str, str]:
     """A complete query for each job that SQL can state."""
-    shared = _SHARED.read_text(encoding="utf-8")
     return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.stem: _complete(path)
         for package in ("plans", "streaming")
         for path in sorted(_PACKAGE.glob(f"{package}/sql/*.sql"))
-        if path != _SHARED
+        if path not in (_SHARED, _RELEASE_FIGURES)
     }

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from panelspark.sources.tables import SCHEMAS
-from panelspark.sql_statements import sql_statements
+from panelspark.sql_statements import release_figures_statement, sql_statements
 from tests.support.frames import assert_same_rows, to_pandas
 
 STATEMENTS = sql_statements()
@@ -24,3 +24,10 @@ def test_job_matches_its_statement(job, result, database):
     assert len(expected) > 0
     assert list(result(job).columns) == list(expected.columns)
     assert_same_rows(result(job), expected, rtol=1e-9)
+
+
+def test_releases_match_the_statement_of_their_figures(result, database):
+    expected = to_pandas(database.sql(release_figures_statement()).to_arrow_table())
+    assert expected.n_revised.sum() > 0 and expected.release_year.nunique() > 1
+    assert list(result("publish_yearly_releases").columns.drop("report")) == list(expected.columns)
+    assert_same_rows(result("publish_yearly_releases"), expected)
