@@ -1,5 +1,6 @@
 """Arithmetic and aggregates that stay well defined on zeros, constants and non-finite values."""
 
+import json
 import math
 import operator
 from collections.abc import Iterable, Sequence
@@ -57,6 +58,18 @@ def interpolate(x: Column, points: Sequence[tuple[float, float]]) -> Column:
     return result.when(x.isNotNull(), points[-1][1])
 
 
+def array_literal(values: Iterable[float], kind: str) -> Column:
+    """A constant array of any length. ``lit`` would build an expression for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
+def range_number(value: Column, starts: Sequence[int]) -> Column:
+    """The place, from 0, of the last of the ascending ``starts`` that ``value`` reaches; 0 if it reaches none."""
+    table = array_literal(starts, "bigint")
+    strides = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
+    return F.aggregate(strides, F.lit(0), lambda at, by: F.when(F.get(table, at + by) <= value, at + by).otherwise(at))
+
+
 def is_constant(value: Column) -> Column:
     """Aggregate: whether all non-null values are equal. Unlike a zero variance, this is exact."""
     return F.min(value) == F.max(value)

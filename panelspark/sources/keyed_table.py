@@ -1,32 +1,82 @@
 """Upserts into plain Parquet, safe to repeat after a failure."""
 
 import json
-from collections.abc import Iterable, Sequence
+import math
+from bisect import bisect_left, bisect_right
+from collections import deque
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, IntegralType, LongType, StructField, StructType, TimestampNTZType
 
 from panelspark.functions.names import named
+from panelspark.functions.numeric import array_literal, range_number
 from panelspark.operators.skew import fits_broadcast
-from panelspark.runtime import task_count
-from panelspark.sources.files import child_names, is_file, read_text, touch, write_text
+from panelspark.runtime import cached, task_count
+from panelspark.sources.files import child_names, delete_own, is_file, read_text, touch, write_text
 from panelspark.sources.outputs import write_parquet
 
-_MANIFEST, _APPLIED = "_buckets.json", "_APPLIED"
+BUCKET_ROWS = 2_000_000
+# Fewer rows of a batch than this are not worth a task and a file of their own.
+MIN_TASK_ROWS = 4_000
+_MANIFEST, _APPLIED = "_pieces.json", "_APPLIED"
+_HASHES, _LOWEST = 1 << 31, -(1 << 63)
+_RANGE_TYPES = (IntegralType, DateType, TimestampNTZType)
 
-# For each bucket, the batches whose folders hold its rows.
-Manifest = list[list[int]]
+
+def hash_of(*columns: Column | str) -> Column:
+    """A position that spreads keys evenly."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_HASHES))
+
+
+def day_then_hash(date: Column | str, *columns: Column | str) -> Column:
+    """A position that keeps the days apart and in order, and spreads the rows within each."""
+    return F.unix_date(date).cast("long") * _HASHES + hash_of(*columns)
+
+
+class Piece(NamedTuple):
+    """The ``rows`` that a ``batch`` wrote into a ``bucket``. Their positions run from ``low`` to ``high``."""
+
+    batch: int
+    bucket: int
+    rows: int
+    low: int
+    high: int
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The position at which each bucket ``starts``, and the ``pieces`` that hold the table."""
+
+    starts: list[int]
+    pieces: list[Piece]
+
+    def bucket_at(self, position: int) -> int:
+        return bisect_right(self.starts, position) - 1
+
+    def by_bucket(self) -> dict[int, list[Piece]]:
+        buckets = {}
+        for piece in self.pieces:
+            buckets.setdefault(self.bucket_at(piece.low), []).append(piece)
+        return buckets
 
 
 class KeyedTable:
     """A table that changes by numbered batches: a key's rows are those of the last batch that wrote it.
 
-    Rows lie in hash ``buckets`` of their first key, by default one per task of the cluster that starts
-    the table. A batch writes only its own rows, into a folder of its own, and counts once that is
-    marked as applied. So a stop leaves the table as it was, and applying a batch again does nothing.
-    A bucket that has come to ``max_pieces`` pieces is rewritten as one, which bounds what a reader
-    merges. Nothing is deleted, and there must be one writer at a time.
+    Each row has a ``position``, a non-null long made from its keys: by default a hash of the first.
+    The table starts as some equal ``buckets`` of hashes, by default one per task. A bucket is split
+    when it passes ``bucket_rows``, or when it would leave one task too large a share of a batch. One
+    that has come to ``max_pieces`` pieces is rewritten as one. So what a key costs to read or write
+    does not grow with the table.
+
+    A batch writes into a folder of its own, and counts once that is marked as applied. So a stop
+    leaves the table as it was, and applying a batch again does nothing. There must be one writer at a
+    time. With ``keep_versions``, it removes the pieces that it wrote itself once none of that many
+    latest versions needs them. It never removes what an earlier run wrote; see ``unused_folders``.
     """
 
     def __init__(
@@ -37,50 +87,120 @@ class KeyedTable:
         schema: StructType,
         buckets: int | None = None,
         max_pieces: int = 32,
+        bucket_rows: int = BUCKET_ROWS,
+        position: Column | None = None,
+        keep_versions: int | None = None,
     ) -> None:
+        if min(max_pieces, bucket_rows, 1 if keep_versions is None else keep_versions) < 1:
+            raise ValueError("max_pieces, bucket_rows and keep_versions must be at least 1.")
         self.spark, self.path, self.keys, self.schema = spark, path, list(keys), schema
-        self.buckets, self.max_pieces = buckets or task_count(spark), max_pieces
+        self.buckets, self.max_pieces, self.bucket_rows = buckets or task_count(spark), max_pieces, bucket_rows
+        self.position, self.keep_versions = hash_of(keys[0]) if position is None else position, keep_versions
+        self._own_pieces: set[Piece] = set()
+        self._versions: deque[list[Piece]] = deque(maxlen=keep_versions)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch-{batch:09d}"
 
-    def _bucket(self, manifest: Manifest) -> Column:
-        return F.pmod(F.hash(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)), F.lit(len(manifest)))
+    def _piece_folder(self, piece: Piece) -> str:
+        return f"{self._folder(piece.batch)}/_bucket={piece.bucket}"
 
     def _empty_manifest(self) -> Manifest:
-        return [[] for _ in range(self.buckets)]
+        return Manifest([_LOWEST, *(bucket * _HASHES // self.buckets for bucket in range(1, self.buckets))], [])
 
     def _manifest(self, before: int | None = None) -> Manifest:
         if (batch := self.last_batch(before)) is None:
             return self._empty_manifest()
-        return json.loads(read_text(self.spark, f"{self._folder(batch)}/{_MANIFEST}"))
+        stored = json.loads(read_text(self.spark, f"{self._folder(batch)}/{_MANIFEST}"))
+        return Manifest(stored["starts"], [Piece(*piece) for piece in stored["pieces"]])
+
+    def _typed(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Some columns in the table's own types, on which the positions depend."""
+        given, kinds = dict(rows.dtypes), {name: self.schema[name].dataType.simpleString() for name in names}
+        return rows.select(*[name if given[name] == kind else F.col(name).cast(kind) for name, kind in kinds.items()])
 
-    def _rows(self, manifest: Manifest, buckets: Iterable[int], wanted: DataFrame | None = None) -> DataFrame:
-        pieces = [(batch, bucket) for bucket in buckets for batch in manifest[bucket]]
+    def _scan(self, pieces: Sequence[Piece]) -> DataFrame:
         stored = StructType([*self.schema.fields, StructField("_batch", LongType())])
-        rows = self.spark.read.schema(stored).parquet(*[f"{self._folder(batch)}/_bucket={n}" for batch, n in pieces])
-        if not pieces:
-            return rows.limit(0).drop("_batch")
-        if wanted is not None:
-            rows = rows.join(wanted, wanted.columns, "left_semi")
-        if any(len(manifest[bucket]) > 1 for _, bucket in pieces):
+        rows = self.spark.read.schema(stored).parquet(*map(self._piece_folder, pieces))
+        return rows if pieces else rows.limit(0)
+
+    def _current(self, rows: DataFrame, scanned: Manifest) -> DataFrame:
+        """Drop the rows that a later piece replaces, which takes a shuffle only if pieces share a bucket."""
+        if len(scanned.by_bucket()) < len(scanned.pieces):
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.select(*self.schema.names)
 
+    def _pieces(self, rows: DataFrame, starts: Sequence[int], batch: int) -> list[Piece]:
+        """The pieces that ``rows`` make: at most one per bucket."""
+        extent = F.count("*"), F.min(self.position), F.max(self.position)
+        return [Piece(batch, *row) for row in rows.groupBy(range_number(self.position, starts)).agg(*extent).collect()]
+
+    def _cuts(self, rows: DataFrame, starts: Sequence[int], parts: Sequence[int]) -> list[int]:
+        """The positions that divide the rows of each bucket into its number of about equal ``parts``."""
+        steps, wanted = 4 * max(parts), array_literal(parts, "int")[F.col("bucket")]
+        located = rows.select(self.position.alias("position"), range_number(self.position, starts).alias("bucket"))
+        grid = F.percentile_approx("position", array_literal([i / steps for i in range(steps)], "double"), 4 * steps)
+        sketches = located.where(wanted > 1).groupBy("bucket").agg(grid.alias("grid"))
+        cuts = F.transform(F.sequence(F.lit(1), wanted - 1), lambda i: F.col("grid")[(i / wanted * steps).cast("int")])
+        return [cut for (cut,) in sketches.select(F.explode(cuts)).collect()]
+
+    def _split(self, manifest: Manifest, rows: DataFrame, arriving: Sequence[Piece]) -> Manifest:
+        """Cut the buckets that the ``arriving`` pieces would overfill, or give more than twice a task's share."""
+        share = max(sum(piece.rows for piece in arriving) / self.buckets, MIN_TASK_ROWS)
+        held, parts, starts, affected = manifest.by_bucket(), [1] * len(manifest.starts), set(manifest.starts), []
+        for piece in arriving:
+            stored = held.get(piece.bucket, [])
+            if piece.rows + sum(old.rows for old in stored) <= self.bucket_rows and piece.rows <= 2 * share:
+                continue
+            # Pieces that lie wholly before the new rows, as earlier days do, stay as they are in the old bucket.
+            overlapping = [old for old in stored if old.high >= piece.low]
+            if len(overlapping) < len(stored):
+                starts.add(piece.low)
+            size = piece.rows + sum(old.rows for old in overlapping)
+            parts[piece.bucket] = math.ceil(max(2 * size / self.bucket_rows, piece.rows / share))
+            affected += overlapping
+        if max(parts) > 1:
+            starts.update(self._cuts(rows.union(self._scan(affected).drop("_batch")), manifest.starts, parts))
+        return Manifest(sorted(starts), manifest.pieces)
+
     def _write(self, rows: DataFrame, kept: Manifest, batch: int) -> None:
-        """Store ``rows`` as a batch on top of the pieces that are ``kept``."""
+        """Store ``rows`` as a batch on top of the pieces that are ``kept``. Crowded or cut buckets are rewritten."""
         folder = self._folder(batch)
-        placed = rows.select(*self.schema.names, *named(_batch=F.lit(batch).cast("long"), _bucket=self._bucket(kept)))
-        write_parquet(placed.repartitionById(len(kept), "_bucket"), folder, partition_by="_bucket")
-        written = set(child_names(self.spark, folder))
-        manifest = [[*old, batch] if f"_bucket={bucket}" in written else old for bucket, old in enumerate(kept)]
-        write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        with cached(self._typed(rows, self.schema.names)) as rows:
+            written = self._pieces(rows, kept.starts, batch)
+            layout, merged = self._split(kept, rows, written), Manifest(kept.starts, [])
+            for pieces in kept.by_bucket().values():
+                is_cut = any(layout.bucket_at(piece.low) != layout.bucket_at(piece.high) for piece in pieces)
+                merged.pieces.extend(pieces if is_cut or len(pieces) >= self.max_pieces else [])
+            if merged.pieces:
+                stored = self._current(self._scan(merged.pieces), merged)
+                rows = rows.unionByName(stored.join(rows.select(*self.keys), self.keys, "left_anti"))
+            bucket = range_number(self.position, layout.starts)
+            placed = rows.select("*", *named(_batch=F.lit(batch).cast("long"), _bucket=bucket))
+            tasks = len(written) + len(merged.by_bucket()) + len(layout.starts) - len(kept.starts)
+            write_parquet(placed.repartitionById(tasks or 1, "_bucket"), folder, partition_by="_bucket")
+        if merged.pieces or layout.starts != kept.starts:
+            written = self._pieces(self.spark.read.schema(self.schema).parquet(folder), layout.starts, batch)
+        manifest = Manifest(layout.starts, sorted({*kept.pieces, *written} - {*merged.pieces}))
+        write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(asdict(manifest)))
         touch(self.spark, f"{folder}/{_APPLIED}")
+        if self.keep_versions:
+            self._retire(written, manifest)
 
-    def last_batch(self, before: int | None = None) -> int | None:
+    def _retire(self, written: Sequence[Piece], manifest: Manifest) -> None:
+        self._own_pieces.update(written)
+        self._versions.append(manifest.pieces)
+        for piece in self._own_pieces.difference(*self._versions):
+            delete_own(self.spark, self._piece_folder(piece))
+            self._own_pieces.remove(piece)
+
+    def _batches(self) -> list[int]:
         names = [name for name in child_names(self.spark, self.path) if name.startswith("batch-")]
-        for batch in sorted((int(name.removeprefix("batch-")) for name in names), reverse=True):
+        return sorted(int(name.removeprefix("batch-")) for name in names)
+
+    def last_batch(self, before: int | None = None) -> int | None:
+        for batch in reversed(self._batches()):
             if (before is None or batch < before) and is_file(self.spark, f"{self._folder(batch)}/{_APPLIED}"):
                 return batch
         return None
@@ -92,27 +212,40 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch.
 
-        ``matching`` must have the first key. It selects the rows that agree with one of its own on all
-        keys that it has, and only their buckets are opened.
+        ``matching`` must have the keys that make the position. It selects the rows that agree with one
+        of its own on all keys that it has. Only pieces whose range holds one of its positions are opened,
+        and in them only the row groups within the range of its numbers, dates and times.
         """
         manifest = self._manifest(before)
-        if matching is None or not any(manifest):
-            return self._rows(manifest, range(len(manifest)))
-        wanted = matching.select(*[key for key in self.keys if key in matching.columns]).distinct()
-        touched, is_small = wanted.agg(F.collect_set(self._bucket(manifest)), fits_broadcast()).first()
-        return self._rows(manifest, touched, F.broadcast(wanted) if is_small else wanted)
+        if matching is None or not manifest.pieces:
+            return self._current(self._scan(manifest.pieces), manifest)
+        wanted = self._typed(matching, [key for key in self.keys if key in matching.columns]).distinct()
+        ordered = [field for field in wanted.schema if isinstance(field.dataType, _RANGE_TYPES)]
+        ranges = [F.array(F.min(field.name), F.max(field.name)).cast("array<string>") for field in ordered]
+        edges = sorted({_LOWEST, *(edge for piece in manifest.pieces for edge in (piece.low, piece.high + 1))})
+        reached = F.sort_array(F.collect_set(range_number(self.position, edges)))
+        stretches, is_small, *limits = wanted.agg(reached, fits_broadcast(), *ranges).first()
+        hits = [edges[stretch] for stretch in stretches]
+        opened = [piece for piece in manifest.pieces if bisect_left(hits, piece.low) < bisect_right(hits, piece.high)]
+        rows = self._scan(opened)
+        for field, ends in zip(ordered, limits):
+            rows = rows.where(F.col(field.name).between(*[F.lit(end).cast(field.dataType) for end in ends]))
+        rows = rows.join(F.broadcast(wanted) if is_small else wanted, wanted.columns, "left_semi")
+        return self._current(rows, Manifest(manifest.starts, opened))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Replace all rows of the keys in ``rows``, unless the batch is already applied."""
-        if self.has_applied(batch):
-            return
-        manifest, rows = self._manifest(), rows.select(*self.schema.names)
-        crowded = {bucket for bucket, batches in enumerate(manifest) if len(batches) >= self.max_pieces}
-        if crowded:
-            rows = rows.unionByName(self._rows(manifest, crowded).join(rows.select(*self.keys), self.keys, "left_anti"))
-        self._write(rows, [[] if bucket in crowded else batches for bucket, batches in enumerate(manifest)], batch)
+        if not self.has_applied(batch):
+            self._write(rows, self._manifest(), batch)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table, unless the batch is already applied."""
         if not self.has_applied(batch):
             self._write(rows, self._empty_manifest(), batch)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced pieces. Whoever runs the table may remove them once no reader needs old versions."""
+        last, live = self.last_batch(), set(map(self._piece_folder, self._manifest().pieces))
+        applied = [self._folder(batch) for batch in self._batches() if last is not None and batch <= last]
+        entries = [(folder, name) for folder in applied for name in child_names(self.spark, folder)]
+        return sorted({f"{folder}/{name}" for folder, name in entries if name.startswith("_bucket=")} - live)

@@ -1,5 +1,6 @@
 """Tables that are maintained from streams. The streams may come from any source with the tables' schemas."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,10 +17,17 @@ from panelspark.operators.panel import latest_versions, total_by_period
 from panelspark.plans.inputs import CATEGORY_SERIES, FUND_SERIES, clean_lines
 from panelspark.runtime import cached, concurrently, spread_scan
 from panelspark.sources import indicators, workbooks
-from panelspark.sources.keyed_table import KeyedTable
+from panelspark.sources.keyed_table import KeyedTable, day_then_hash
 from panelspark.sources.outputs import OutputFolder, write_parquet
 from panelspark.streaming.feeds import LiveTable, append_writer, batch_writer
 
+# How many micro-batches a reader has to finish before the files that it was given may be removed.
+KEPT_VERSIONS = 100
+
+
+def _store(output: OutputFolder, name: str, keys: Sequence[str], schema: StructType, **layout) -> KeyedTable:
+    return KeyedTable(output.spark, output.path(name), keys, schema, keep_versions=KEPT_VERSIONS, **layout)
+
 
 def _apply_updates(table: KeyedTable, updates: DataFrame, batch: int) -> None:
     if table.has_applied(batch):
@@ -33,7 +41,7 @@ def _stored_aggregate(
     aggregate: DataFrame, keys: tuple[str, ...], output: OutputFolder, name: str, *also: DataStreamWriter
 ) -> LiveTable:
     """Upsert the rows of a streaming aggregation as they change."""
-    table = KeyedTable(output.spark, output.path(name), keys, aggregate.schema)
+    table = _store(output, name, keys, aggregate.schema)
     upserts = batch_writer(aggregate, output, name, partial(_apply_updates, table))
     return LiveTable(output.spark, [upserts, *also], table.read)
 
@@ -58,7 +66,7 @@ def indicator_values(responses: DataFrame, output: OutputFolder) -> LiveTable:
     One handler feeds both tables, so that each payload is parsed once.
     """
     schema = indicators.observations(indicators.parse_responses(responses)).schema
-    table = KeyedTable(output.spark, output.path("values"), indicators.SERIES_KEYS, schema)
+    table = _store(output, "values", indicators.SERIES_KEYS, schema)
 
     def merge(arrived: DataFrame, batch: int) -> None:
         with cached(indicators.parse_responses(spread_scan(arrived))) as parsed:
@@ -94,9 +102,9 @@ def joined_dataset(lines: DataFrame, coverage: DataFrame, output: OutputFolder)
 def quality_alerts(lines: DataFrame, output: OutputFolder) -> LiveTable:
     """The alerts that stand for each fund. A batch rechecks only the funds that it touches."""
     updates = total_by_period(lines, FUND_SERIES, TOTAL)
-    totals = KeyedTable(output.spark, output.path("totals"), FUND_SERIES.columns, updates.schema)
+    totals = _store(output, "totals", FUND_SERIES.columns, updates.schema)
     schema = StructType.fromDDL("fund_id bigint, alerts map<string, double>")
-    alerts = KeyedTable(output.spark, output.path("alerts"), FUND_SERIES.keys, schema)
+    alerts = _store(output, "alerts", FUND_SERIES.keys, schema)
 
     def recheck(changed: DataFrame, batch: int) -> None:
         with cached(changed):
@@ -119,7 +127,7 @@ def workbook_totals(arrivals: DataFrame, output: OutputFolder) -> LiveTable:
     schema = StructType.fromDDL(
         "fund_id bigint, year int, workbook_id bigint, spend_total double, n_lines bigint, received_at timestamp_ntz"
     )
-    table = KeyedTable(output.spark, output.path("totals"), FUND_SERIES.keys, schema)
+    table = _store(output, "totals", FUND_SERIES.keys, schema)
     version = ["received_at", "workbook_id"]
 
     def merge(files: DataFrame, batch: int) -> None:
@@ -155,24 +163,30 @@ def _monthly_tallies(lines: DataFrame) -> DataFrame:
 def _first_sightings(lines: DataFrame, seen: KeyedTable, batch: int) -> DataFrame:
     """The distinct lines that no earlier batch had.
 
-    A repeat has the arrival time of its original, so only the lines seen at this batch's times are compared.
+    A repeat has the arrival time and the hash of its original, so only the stored lines with those are compared.
     """
-    return lines.subtract(seen.read(matching=lines.select("arrival_date", "received_at"), before=batch))
+    return lines.subtract(seen.read(matching=lines.drop("line"), before=batch).select(*lines.columns))
 
 
 def arrival_quality(lines: DataFrame, output: OutputFolder) -> LiveTable:
     """Per month of arrival: the lines, and how many are incomplete, late or repeats of another.
 
     Telling repeats exactly means remembering every distinct line, which is too much for executor
-    state. They are kept in the table ``seen_lines`` instead, by date of arrival and with notes as
-    SHA-256 digests.
+    state. They are kept in the table ``seen_lines`` instead, with notes as SHA-256 digests. It is laid
+    out by date of arrival and then by a hash of the line: all tasks share the lines of one day, and a
+    batch opens no file that holds only other days.
     """
     month = F.date_format("received_at", "yyyy-MM").alias("arrival_month")
     content = F.struct(*lines.drop("received_at", "note").columns, F.unhex(F.sha2("note", 256)).alias("note"))
-    sighting = named(arrival_date=F.col("received_at").cast("date"), received_at=F.col("received_at"), line=content)
+    sighting = named(
+        arrival_date=F.col("received_at").cast("date"),
+        line_hash=F.xxhash64("received_at", "fund_id", "year", "month", "category", "amount", "note"),
+        received_at=F.col("received_at"),
+        line=content,
+    )
     sightings, tallies = lines.select(*sighting).schema, _monthly_tallies(lines.select("*", month)).schema
-    seen = KeyedTable(output.spark, output.path("seen_lines"), sightings.names, sightings)
-    table = KeyedTable(output.spark, output.path("monthly_counts"), ["arrival_month"], tallies, buckets=1)
+    seen = _store(output, "seen_lines", sightings.names, sightings, position=day_then_hash("arrival_date", "line_hash"))
+    table = _store(output, "monthly_counts", ["arrival_month"], tallies, buckets=1)
 
     def count(arrived: DataFrame, batch: int) -> None:
         if table.has_applied(batch):

@@ -1,5 +1,6 @@
 """Stored tables end up the same however their input is batched, and whenever a run stops."""
 
+import json
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -176,6 +177,16 @@ def test_only_a_newer_readable_workbook_replaces_totals_and_it_does_so_whole(del
     )
 
 
+def test_an_older_response_in_a_later_batch_adds_years_but_replaces_none(deliver):
+    def fetched(response_id: int, day: int, values: dict) -> list[dict]:
+        rows = [{"date": str(year), "value": value} for year, value in values.items()]
+        return [response(response_id, json.dumps([{}, rows]), fetched_at=datetime(2024, 1, day))]
+
+    deliver(jobs.stream_indicator_upsert, "indicator_responses", fetched(1, 5, {2020: 1.5, 2021: None}))
+    values = deliver(jobs.stream_indicator_upsert, "indicator_responses", fetched(2, 4, {2019: 7, 2020: 8, 2021: 9}))
+    assert_same_rows(values, {"year": [2019, 2020, 2021], "value": [7, 1.5, None], "response_id": [2, 1, 1]})
+
+
 def test_a_live_table_can_keep_running(spark, tables_of, tmp_path):
     payload = '[{}, [{"date": "2020", "value": 1.5}]]'
     folder = tables_of(indicator_responses=[response(1, payload), response(2, payload, http_status=503)])
