@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from panelspark.functions.distributions import normal_cdf
 from panelspark.functions.metrics import error_metrics
 from panelspark.functions.names import column, named
-from panelspark.functions.numeric import add_up, all_present, doubles, ratio
+from panelspark.functions.numeric import add_up, all_present, doubles, finite, ratio
 from panelspark.functions.residuals import chi_squared_2_tail, jarque_bera
-from panelspark.functions.series import centred, lagged_product, power_sum
+from panelspark.functions.series import centred, differenced, lagged_product, power_sum
 from panelspark.kernels import arimax
 from panelspark.kernels.batching import kernel_column
 from panelspark.operators import splits
@@ -19,7 +19,7 @@ from panelspark.operators.columns import complete_cases
 from panelspark.operators.growth import growth_paths, projected
 from panelspark.operators.index import PanelIndex
 from panelspark.operators.moments import at_slot, per_term
-from panelspark.operators.panel import with_steps
+from panelspark.operators.panel import latest_versions, with_steps
 from panelspark.operators.regression import OlsModels
 from panelspark.operators.summary import in_time_order, summarize
 from panelspark.runtime import computed_once
@@ -66,11 +66,8 @@ class ArimaxModels:
         stationary = (F.abs("fit.phi") < 1).alias("stationary")
         return self.fits.select(*self.index.keys, "n_rows", *self._estimates(), *self._criteria(), stationary, "status")
 
-    def forecast(self, steps: int | Column) -> DataFrame:
-        """Projected drivers, conditional mean and 95% interval, which takes parameters and drivers as known.
-
-        ``steps`` may be an expression that gives each series a horizon of its own.
-        """
+    def _ahead(self, steps: int | Column) -> DataFrame:
+        """The fits at each ``step``, with ``forecast``, its ``std_error``, ``lower`` and ``upper``."""
         so_far = Window.partitionBy(*self.index.keys).orderBy("step")
         # A shock moves the next change by phi times the last, so it adds up to ``carry`` in the level.
         decay, carry = F.pow("fit.phi", F.col("step") - 1), F.col("_carry")
@@ -79,16 +76,33 @@ class ArimaxModels:
         mean = explained + F.col("fit.last_error") + carry * F.col("fit.next_change")
         future_shocks = F.sum((carry + F.col("fit.theta") * (carry - decay)) ** 2).over(so_far)
         unknown_past = (F.col("fit.next_variance") - 1) * carry**2
-        reach = INTERVAL_REACH * F.sqrt(F.col("fit.sigma2") * (future_shocks + unknown_past))
-        return rows.select(
-            *self.index.keys,
-            "step",
-            self.index.period,
-            *[_projection(i).alias(name) for i, name in enumerate(self.drivers)],
-            *named(forecast=mean, lower=mean - reach, upper=mean + reach),
-            *self._estimates(),
-            "status",
-        )
+        std_error = F.sqrt(F.col("fit.sigma2") * (future_shocks + unknown_past))
+        reach = INTERVAL_REACH * std_error
+        return rows.select("*", *named(forecast=mean, std_error=std_error, lower=mean - reach, upper=mean + reach))
+
+    def forecast(self, steps: int | Column) -> DataFrame:
+        """Projected drivers, conditional mean and 95% interval, which takes parameters and drivers as known.
+
+        ``steps`` may be an expression that gives each series a horizon of its own.
+        """
+        drivers = [_projection(i).alias(name) for i, name in enumerate(self.drivers)]
+        outcome = ("forecast", "lower", "upper", *self._estimates(), "status")
+        return self._ahead(steps).select(*self.index.keys, "step", self.index.period, *drivers, *outcome)
+
+    def forecast_through(self, period: int) -> DataFrame:
+        """``forecast`` up to one named period, for the series that end 1 to ``MAX_STEPS`` periods before it."""
+        horizon = period - F.col("last_period").cast("long")
+        return replace(self, fits=self.fits.where(horizon.between(1, MAX_STEPS))).forecast(horizon.cast("int"))
+
+    def scaled_forecast(self, steps: int) -> DataFrame:
+        """The forecasts and their intervals, with a ``scale`` that makes the errors of different series comparable.
+
+        A short series is often fitted far too well, so the standard error alone would not do. The scale
+        joins it to how far the target would move if each step were as large as its past changes.
+        """
+        scale = finite(F.hypot("std_error", F.col("step") * F.col("typical_change"))).alias("scale")
+        outcome = ("forecast", "lower", "upper", scale)
+        return self._ahead(steps).select(*self.index.keys, "step", self.index.period, *outcome)
 
     def coefficient_tests(self) -> DataFrame:
         """A t test and 95% interval for each parameter. The models must be fitted with ``inference``.
@@ -157,12 +171,26 @@ def fit_arimax(
     ).where(F.col("n_rows") >= MIN_ROWS)
     fit = kernel_column(arimax.fit_arimax, arimax.ARIMAX_FIELDS, "table", inference=inference)
     succeeded = F.col("fit.log_likelihood").isNotNull() & F.col("fit.sigma2").isNotNull()
+    changes = differenced(F.transform("table", lambda row: row[len(drivers)]))
+    series = series.withColumn("typical_change", F.sqrt(power_sum(changes, 2) / (F.col("n_rows") - 1)))
     fits = series.withColumn("fit", fit).drop("table").withColumns(
         {"fit": F.when(succeeded, F.col("fit")), "status": F.when(succeeded, "ok").otherwise("failed")}
     )
     return ArimaxModels(index, tuple(drivers), fits)
 
 
+def held_out_forecasts(df: DataFrame, index: PanelIndex, drivers: Sequence[str], target: str, steps: int) -> DataFrame:
+    """The ``scaled_forecast`` of each series' last ``steps`` periods, made without them, beside their ``actual`` value.
+
+    A step is a distance in periods, so a gap leaves steps without a row and pushes later periods out of
+    reach. Of several rows for a period, the last is the actual value.
+    """
+    rows, periods = splits.holdout(complete_cases(df, [*drivers, target]), index, steps), index.by(index.period).keys
+    forecasts = fit_arimax(rows.where(splits.is_train()), index, drivers, target).scaled_forecast(steps)
+    tests = rows.where(splits.is_test()).select(*index.columns, column(target).cast("double").alias("actual"))
+    return forecasts.join(latest_versions(tests, periods, index.order[1:]).select(*periods, "actual"), list(periods))
+
+
 def backtest_arimax(
     df: DataFrame, index: PanelIndex, drivers: Sequence[str], target: str, test_periods: int = 3
 ) -> DataFrame:
