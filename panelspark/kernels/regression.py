@@ -14,6 +14,7 @@ OLS_FIELDS = """rank int, well_posed boolean, unexplained double, f_statistic do
     condition_number double, t_critical double, slopes array<double>, estimate array<double>,
     std_error array<double>, p_value array<double>, vif array<double>,
     scaled_estimate array<double>, scaled_std_error array<double>"""
+PRUNED_OLS_FIELDS = f"{OLS_FIELDS}, removed_in array<int>"
 PENALIZED_FIELDS = "independent boolean, scales array<double>, slopes array<array<double>>"
 
 
@@ -34,7 +35,7 @@ def prune_by_inflation(cov, *, limit, removal_priority):
     for step in range(1, cov.shape[1] + 1):
         rows = np.flatnonzero(factors.max(1) > limit)
         tied = factors[rows] >= factors[rows].max(1, keepdims=True) * (1 - 1e-9)
-        worst = np.where(tied, removal_priority, -1).argmax(1)
+        worst = np.where(tied, np.broadcast_to(removal_priority, factors.shape)[rows], -1).argmax(1)
         removed_in[rows, worst] = step
         corr[rows, worst, :] = corr[rows, :, worst] = 0
         corr[rows, worst, worst] = 1
@@ -118,6 +119,14 @@ def ordinary_least_squares(mean, cov, n, *, level):
     }
 
 
+def pruned_least_squares(mean, cov, n, removal_priority, *, limit, level):
+    """``ordinary_least_squares`` on the regressors that pruning leaves. The others count as columns of zeros."""
+    removed_in = prune_by_inflation(cov[:, :-1, :-1], limit=limit, removal_priority=removal_priority)["removed_in"]
+    stays = np.pad(removed_in == 0, ((0, 0), (0, 1)), constant_values=True)
+    mean, cov = np.where(stays, mean, 0), np.where(stays[:, :, None] & stays[:, None], cov, 0)
+    return ordinary_least_squares(mean, cov, n, level=level) | {"removed_in": removed_in}
+
+
 def _lasso(corr, target, alpha):
     """Minimize ``b' corr b / 2 - target' b + alpha |b|`` exactly, by feature-sign search (Lee et al. 2007).
 

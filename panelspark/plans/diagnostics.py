@@ -27,6 +27,14 @@ def _forms(rows: DataFrame, index: PanelIndex, always_log: Collection[str]) -> D
     return tested.withColumn("logged", normality.needs_log("variable", always_log))
 
 
+def stationarity_verdicts(rows: DataFrame, index: PanelIndex, forms: DataFrame | None = None) -> DataFrame:
+    """Both tests on each variable of some complete rows, logged where ``forms`` or else its normality test says so."""
+    forms = _forms(rows, index, always_log=()) if forms is None else forms
+    values = normality.in_chosen_forms(rows, index, VARIABLES, forms.where(F.col("n") >= 3))
+    values = values.withColumn("value", F.when(F.col("row_complete"), F.col("value")))
+    return stationarity.classify(values, index.by("variable", "logged"), "value")
+
+
 def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Shapiro-Wilk test on each candidate regressor of each fund."""
     return _forms(*inputs.complete_panel(spark, data_dir, VARIABLES), always_log=()).drop("logged")
@@ -68,7 +76,5 @@ def stationarity_report(
     rows, index = inputs.complete_panel(spark, data_dir, VARIABLES)
     with cached(rows):
         forms = output.write("normality", _forms(rows, index, always_log))
-        values = normality.in_chosen_forms(rows, index, VARIABLES, forms.where(F.col("n") >= 3))
-        values = values.withColumn("value", F.when(F.col("row_complete"), F.col("value")))
-        written = output.write("stationarity", stationarity.classify(values, index.by("variable", "logged"), "value"))
+        written = output.write("stationarity", stationarity_verdicts(rows, index, forms))
     return written.select("fund_id", "variable", "logged", "n", "adf_p", "kpss_p", "verdict")

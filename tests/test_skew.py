@@ -42,6 +42,7 @@ def tiny_limits(monkeypatch):
         "ledger_line_outliers",
         "forest_predict",
         "time_series_cv",
+        "diagnosis_driven_regression",
     ],
 )
 def test_long_series_are_split_without_changing_results(spark, data_dir, result, tiny_limits, job):
