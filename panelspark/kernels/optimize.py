@@ -1,7 +1,9 @@
 """Bounded non-linear least squares for a batch of series at once.
 
 ``residuals(params, rows)`` takes candidates shaped [series, candidate, parameter] for the series
-numbered ``rows`` and returns [series, candidate, time], with zeros past a series' end.
+numbered ``rows`` and returns [series, candidate, time], with zeros past a series' end. A model
+that knows its derivatives also gives ``linearized(params, rows)``: the residuals, and their Jacobian
+shaped [series, candidate, parameter, time].
 """
 
 import numpy as np
@@ -25,22 +27,32 @@ def best_candidate(residuals, candidates, rows):
     return candidates[np.arange(len(rows)), losses.argmin(1)], losses.min(1)
 
 
-def damped_steps(residuals, params, rows, lower, upper, damping=_DAMPING):
+def _finite_differences(residuals, params, rows, free):
+    series, candidates, size = params.shape
+    probes = params[:, :, None] + np.vstack([np.zeros(size), _NUDGE * np.eye(size)[free]])
+    errors = residuals(probes.reshape(series, -1, size), rows).reshape(series, candidates, len(free) + 1, -1)
+    return errors[:, :, 0], np.ascontiguousarray(errors[:, :, 1:] - errors[:, :, :1]) / _NUDGE
+
+
+def damped_steps(residuals, params, rows, lower, upper, damping=_DAMPING, linearized=None):
     """Take one Levenberg-Marquardt step from every candidate, once per damping value.
 
     Parameters whose bounds coincide, or that press against a bound, stay where they are.
     """
-    series, candidates, size = params.shape
+    series, _, size = params.shape
     lower, upper = np.broadcast_to(lower, params.shape), np.broadcast_to(upper, params.shape)
     free = np.flatnonzero((lower < upper).any((0, 1)))
-    probes = params[:, :, None] + np.vstack([np.zeros(size), _NUDGE * np.eye(size)[free]])
-    errors = residuals(probes.reshape(series, -1, size), rows).reshape(series, candidates, len(free) + 1, -1)
-    jacobian = np.ascontiguousarray(errors[:, :, 1:] - errors[:, :, :1]) / _NUDGE
-    gradient = apply(jacobian, errors[:, :, 0])
+    if linearized:
+        errors, jacobian = linearized(params, rows)
+        jacobian = jacobian.take(free, 2)
+    else:
+        errors, jacobian = _finite_differences(residuals, params, rows, free)
+    gradient = apply(jacobian, errors)
     movable = np.where(gradient > 0, (params > lower)[..., free], (params < upper)[..., free])
     curvature, scale = standardized(jacobian @ jacobian.mT * movable[..., None] * movable[..., None, :])
     # A bounded parameter is damped in absolute terms too, or it would leap wherever its effect flattens out.
-    restraint = 1 + np.isfinite(upper[..., free]) * np.nan_to_num(sum_of_squares(errors[:, :, :1]), posinf=0) / scale**2
+    loss = np.nan_to_num(sum_of_squares(errors[:, :, None]), posinf=0)
+    restraint = 1 + np.isfinite(upper[..., free]) * loss / scale**2
     system = curvature[:, :, None] + np.multiply.outer(damping, np.eye(len(free))) * restraint[:, :, None, None]
     pull = np.nan_to_num(gradient * movable / scale, posinf=0, neginf=0)
     moved = np.repeat(params[:, :, None], len(damping), 2)
@@ -48,7 +60,7 @@ def damped_steps(residuals, params, rows, lower, upper, damping=_DAMPING):
     return np.clip(moved, lower[:, :, None], upper[:, :, None]).reshape(series, -1, size)
 
 
-def minimize(residuals, starts, series, lower, upper, tolerance=1e-9):
+def minimize(residuals, starts, series, lower, upper, tolerance=1e-9, linearized=None):
     """Descend from the best of each series' ``starts`` for as long as a step gains the share ``tolerance``.
 
     Series leave the batch as they converge. Returns the parameters, and whether each series did so
@@ -61,7 +73,8 @@ def minimize(residuals, starts, series, lower, upper, tolerance=1e-9):
     for _ in range(MAX_STEPS):
         if not len(rows):
             break
-        steps = damped_steps(residuals, params[rows, None], rows, lower[rows, None], upper[rows, None])
+        bounds = lower[rows, None], upper[rows, None]
+        steps = damped_steps(residuals, params[rows, None], rows, *bounds, linearized=linearized)
         # With large residuals the undamped step often falls short, so a longer one competes too.
         longer = np.clip(params[rows] + 3 * (steps[:, 0] - params[rows]), lower[rows], upper[rows])
         steps = np.concatenate([steps, longer[:, None]], 1)

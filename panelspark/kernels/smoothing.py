@@ -5,6 +5,7 @@ trend and seasonal effects. The shares keep the weights in the usual admissible
 """
 
 import itertools
+from collections import namedtuple
 
 import numpy as np
 
@@ -15,6 +16,9 @@ SMOOTHING_FIELDS = """forecast array<double>, alpha double, beta double, gamma d
 
 ABSENT, ADDITIVE, MULTIPLICATIVE = 0, 1, 2
 
+# The states before each step and the prediction made from them, each shaped [time, series, candidate].
+_Trace = namedtuple("_Trace", "level trend effect prediction")
+
 
 def _arithmetic(multiplicative):
     """How a component joins the level, and how an error is expressed relative to a factor."""
@@ -23,30 +27,111 @@ def _arithmetic(multiplicative):
     if multiplicative.all():
         return np.multiply, np.divide
     return (
-        lambda base, part: np.where(multiplicative, base * part, base + part),
+        lambda base, part, out=None: np.multiply(base, part, np.add(base, part, out), where=multiplicative),
         lambda error, factor: np.where(multiplicative, error / factor, error),
     )
 
 
-def _predict(params, y, slots, trend_form, season_form):
-    """One-step predictions. Past the end of a series the error is 0, which makes them forecasts."""
-    alpha, beta_share, gamma_share, level, trend = np.moveaxis(params[..., :5], -1, 0).copy()
-    trend_weight, season_weight = alpha * beta_share, (1 - alpha) * gamma_share
-    effects, everyone = params[..., 5:].mT.copy(), np.arange(len(y))
+def _effect_sources(slots, season_length):
+    """Per time and series, where its seasonal effect was set: a starting slot, or ``season_length`` plus a time."""
+    everyone, sources = np.arange(len(slots)), np.empty_like(slots.T)
+    latest = np.tile(np.arange(season_length), (len(slots), 1))
+    for t, slot in enumerate(slots.T):
+        sources[t], latest[everyone, slot] = latest[everyone, slot], season_length + t
+    return sources
+
+
+def _smooth(params, y, sources, trend_form, season_form):
+    """Run the recursion. Past the end of a series the error is 0, which makes the predictions forecasts."""
+    alpha, beta_share, gamma_share = np.moveaxis(params[..., :3], -1, 0).copy()
     with_trend, per_level = _arithmetic(trend_form[:, None] == MULTIPLICATIVE)
     with_season, per_factor = _arithmetic(season_form[:, None] == MULTIPLICATIVE)
-    seasonal = season_form.any()
-    observed, y = np.isfinite(y.T)[:, :, None], np.nan_to_num(y.T)[:, :, None]
-    predictions = np.empty((len(y), *alpha.shape))
-    for t, slot in enumerate(slots.T):
-        base, effect = with_trend(level, trend), effects[everyone, slot] if seasonal else 0
-        predictions[t] = with_season(base, effect)
-        error = (y[t] - predictions[t]) * observed[t]
-        correction = alpha * per_factor(error, effect)
-        level, trend = base + correction, trend + trend_weight * per_level(correction, level)
+    season_length, observed, seasonal = params.shape[2] - 5, np.isfinite(y.T)[:, :, None], season_form.any()
+    levels, trends, predictions, effects = np.zeros((4, season_length + y.shape[1], *alpha.shape))
+    levels[0], trends[0], effects[:season_length] = params[..., 3], params[..., 4], np.moveaxis(params[..., 5:], -1, 0)
+    all_effects, places = effects.reshape(-1, alpha.shape[1]), sources * len(y) + np.arange(len(y))
+    level, trend, trend_weight = levels[0], trends[0], alpha * beta_share
+    values = np.nan_to_num(y.T)[:, :, None].repeat(alpha.shape[1], 2)
+    given = values, places, observed * alpha, observed * (1 - alpha) * gamma_share
+    made = predictions, levels[1:], trends[1:], effects[season_length:]
+    for value, place, weight, season_weight, prediction, next_level, next_trend, next_effect in zip(*given, *made):
+        base, effect = with_trend(level, trend), all_effects.take(place, 0) if seasonal else next_effect
+        error = value - with_season(base, effect, prediction)
+        correction = weight * per_factor(error, effect)
+        trend = np.add(trend, trend_weight * per_level(correction, level), next_trend)
+        level = np.add(base, correction, next_level)
         if seasonal:
-            effects[everyone, slot] = effect + season_weight * per_factor(error, base)
-    return np.moveaxis(predictions, 0, -1)
+            np.add(effect, season_weight * per_factor(error, base), next_effect)
+    return _Trace(levels[: len(places)], trends[: len(places)], all_effects.take(places, 0), predictions[: len(places)])
+
+
+def _step_derivatives(params, trace, error, trend_form, season_form):
+    """How each step's new level, trend and effect and its prediction vary with the old states and the three weights."""
+    alpha, beta_share, gamma_share = np.moveaxis(params[..., :3], -1, 0)
+    d_level, d_trend, d_effect, d_alpha, d_beta, d_gamma = np.eye(6)[..., None, None, None]
+    trend_scales, season_scales = (form[:, None] == MULTIPLICATIVE for form in (trend_form, season_form))
+    level, trend = (np.where(trend_scales, state, 1) for state in (trace.level, trace.trend))
+    base = np.where(season_scales, np.where(trend_scales, level * trend, trace.level + trace.trend), 1)
+    effect = np.where(season_scales, trace.effect, 1)
+    level_error, season_error = error / effect, error / base
+
+    d_base = trend * d_level + level * d_trend
+    d_prediction = effect * d_base + base * d_effect
+    d_correction = level_error * d_alpha - alpha / effect * (d_prediction + season_scales * level_error * d_effect)
+    growth = alpha * level_error / level
+    d_growth = (d_correction - trend_scales * growth * d_level) / level
+    d_season_error = -(d_prediction + season_scales * season_error * d_base) / base
+    new_trend = d_trend + alpha * beta_share * d_growth + growth * (beta_share * d_alpha + alpha * d_beta)
+    d_season_weight = (1 - alpha) * d_gamma - gamma_share * d_alpha
+    new_effect = d_effect + (1 - alpha) * gamma_share * d_season_error + season_error * d_season_weight
+    return np.moveaxis([d_base + d_correction, new_trend, new_effect, d_prediction], (0, 1), (-2, -1))
+
+
+def _jacobian(steps, sources, size):
+    """Carry the derivatives by all parameters through the recursion, with one product by the ``steps`` at each time.
+
+    ``carried`` has four rows for each time. Those of the slots before the first time hold the starting values.
+    """
+    (times, series, candidates), season_length, unit = steps.shape[:3], size - 5, np.eye(size)
+    carried = np.zeros((1 + season_length + times, series, candidates, 4, size))
+    carried[0, ..., :3, :], carried[season_length, ..., :2, :] = unit[:3], unit[3:5]
+    carried[1 : 1 + season_length, ..., 2, :] = unit[5:, None, None]
+    previous = np.arange(times)[:, None] + season_length + 0 * sources
+    origins = np.stack([previous, previous, sources + 1, *[0 * sources] * 3], -1)[:, :, None]
+    places = (origins * series * candidates + np.arange(series * candidates).reshape(series, -1, 1)) * 4 + [0, 1, 2] * 2
+    all_rows = carried.reshape(-1, size)
+    for step, place, result in zip(np.ascontiguousarray(steps), places, carried[1 + season_length :]):
+        np.matmul(step, all_rows.take(place, 0), result)
+    return carried[1 + season_length :, ..., 3, :]
+
+
+class _Errors:
+    """The one-step errors of a batch of series, in the forms that ``optimize`` asks for."""
+
+    def __init__(self, y, sources, trend_form, season_form):
+        self.y, self.sources, self.forms = y, sources, (trend_form, season_form)
+        self.lengths, self.latest = np.isfinite(y).sum(1), None
+
+    def _series(self, rows):
+        end = self.lengths[rows].max()
+        return self.y[rows, :end], self.sources[:end, rows], *(form[rows] for form in self.forms)
+
+    def residuals(self, params, rows):
+        y, *others = self._series(rows)
+        trace = _smooth(params, y, *others)
+        self.latest = params, rows, trace
+        return np.where(np.isfinite(y)[:, None], np.moveaxis(trace.prediction, 0, -1) - y[:, None], 0)
+
+    def linearized(self, params, rows):
+        """A descent moves to one of the candidates that it tried last, so the trace of that one is at hand."""
+        (tried, tried_rows, traces), (y, sources, *forms) = self.latest, self._series(rows)
+        at = np.searchsorted(tried_rows, rows)
+        chosen = (tried[at] == params).all(2).argmax(1)
+        trace = _Trace(*(values[: y.shape[1], at, chosen, None] for values in traces))
+        observed = np.isfinite(y.T)[:, :, None]
+        error = np.where(observed, y.T[:, :, None] - trace.prediction, 0)
+        jacobian = _jacobian(_step_derivatives(params, trace, error, *forms), sources, params.shape[2])
+        return np.moveaxis(-error, 0, -1), np.moveaxis(np.where(observed[..., None], jacobian, 0), 0, -1)
 
 
 def _weight_grids(seasonal):
@@ -79,13 +164,8 @@ def fit_smoothing(y, slots, trend_form, season_form, *, season_length, steps):
     y = np.pad(y / scale, ((0, 0), (0, steps)), constant_values=np.nan)
     continued = (slots[everyone, n - 1, None] + np.arange(y.shape[1]) - n[:, None] + 1) % season_length
     slots = np.where(np.isnan(y), continued, np.pad(slots, ((0, 0), (0, steps)))).astype(int)
-
-    def residuals(params, rows):
-        values = y[rows, : n[rows].max()]
-        predictions = _predict(params, values, slots[rows, : n[rows].max()], trend_form[rows], season_form[rows])
-        predictions -= np.nan_to_num(values)[:, None]
-        predictions *= np.isfinite(values)[:, None]
-        return predictions
+    sources = _effect_sources(slots, season_length)
+    errors = _Errors(y, sources, trend_form, season_form)
 
     # An absent component has its weight and states pinned to 0. A factor starts from 1, and a term from 0.
     level_form = np.full(len(y), ADDITIVE)
@@ -95,11 +175,11 @@ def fit_smoothing(y, slots, trend_form, season_form, *, season_length, steps):
     neutral = np.column_stack([np.nanmean(y[:, :season_length], 1), is_factor[:, 1:]])
 
     grids = [np.array(grid) * max_weights[:, None] for grid in _weight_grids(season_length > 1)]
-    starts = np.stack([_best_start(residuals, weights, neutral, max_states) for weights in grids], 1)
+    starts = np.stack([_best_start(errors.residuals, weights, neutral, max_states) for weights in grids], 1)
     lower, upper = np.column_stack([0 * max_weights, -max_states]), np.column_stack([max_weights, max_states])
-    params, converged = minimize(residuals, starts, len(y), lower, upper, tolerance=1e-6)
+    params, converged = minimize(errors.residuals, starts, len(y), lower, upper, 1e-6, errors.linearized)
 
-    predictions = _predict(params[:, None], y, slots, trend_form, season_form)[:, 0]
+    predictions = _smooth(params[:, None], y, sources, trend_form, season_form).prediction[..., 0].T
     alpha = params[:, 0]
     return {
         "forecast": np.take_along_axis(predictions, n[:, None] + np.arange(steps), 1) * scale,

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from panelspark import PanelIndex
+from panelspark.kernels import smoothing
 from panelspark.operators import forecasting
 from panelspark.operators.forecasting import Arima, Smoothing
 from panelspark.plans import forecasts
@@ -174,6 +175,19 @@ def test_every_form_of_smoothing_continues_its_own_pattern(spark, trend, season)
     np.testing.assert_allclose(rows.forecast, pattern[40:], rtol=1e-5)
 
 
+def test_carried_derivatives_equal_central_differences_in_every_form():
+    rng, forms = np.random.default_rng(0), np.array(list(itertools.product(range(3), repeat=2))).T
+    y, slots, rows = rng.uniform(0.5, 1, (9, 30)), rng.integers(4, size=(9, 30)), np.arange(9)
+    y[::2, 22:] = np.nan
+    factors = np.column_stack([forms[0], *[forms[1]] * 4]) == smoothing.MULTIPLICATIVE
+    params = np.column_stack([rng.uniform(0.2, 0.8, (9, 4)), factors + rng.normal(0, 0.02, (9, 5))])[:, None]
+    errors = smoothing._Errors(y, smoothing._effect_sources(slots, 4), *forms)
+    above, below, at = (errors.residuals(params + 1e-6 * sign * np.eye(9), rows) for sign in (1, -1, 0))
+    residuals, jacobian = errors.linearized(params, rows)
+    np.testing.assert_allclose(residuals, at[:, :1])
+    np.testing.assert_allclose(jacobian[:, 0], (above - below) / 2e-6, atol=1e-6)
+
+
 def test_selection_finds_the_form_that_made_the_series(spark):
     forms = list(itertools.product(forecasting.FORMS[1:], repeat=2))
     rows = [("/".join(form), t, float(value)) for form in forms for t, value in enumerate(exact_pattern(*form, 48))]
