@@ -115,3 +115,11 @@ def test_the_number_of_shares_and_the_years_of_cross_validation_can_be_chosen(sp
     run("publish_spending_summary", output_dir=str(tmp_path), top=3)
     assert spark.read.parquet(str(tmp_path / "category_shares")).count() == 3
     assert_same_rows(run("time_series_cv", years=[2020, 2021, 2024], folds=2), [{"fund_id": 1, "n": 3}])
+
+
+def test_the_last_three_distinct_years_of_the_complete_rows_are_held_out(spark, tables_of):
+    years = [2010, 2015, 2016, 2016, 2020, 2024, None]
+    rows = [DATASET[0] | {"row_id": row_id, "year": year} for row_id, year in enumerate(years)]
+    rows[5]["inflation"] = math.inf
+    split = all_jobs()["holdout_last_years"](spark, tables_of(fund_years=[*rows, DATASET[0] | {"fund_id": 2}]))
+    assert_same_rows(split, {"row_id": [0, 1, 2, 3, 4, 9], "split": ["train", *["test"] * 5]})
