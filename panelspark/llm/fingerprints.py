@@ -22,7 +22,7 @@ from panelspark.llm.batches import bytes_of, offsets_of, slices, text_slices
 from panelspark.llm.documents import id_type, text_of
 from panelspark.llm.vocabulary import texts_of
 
-_SLICE_BYTES = 1 << 16
+_SLICE_BYTES = 1 << 18
 # Each toss shrinks the alphabet: from 64 bits to 128 labels, then 14, 8 and 6.
 _TOSSES = 4
 # Between two peaks, 6 labels can only fall 5 times and rise 5 times. Either end of a text may add a name.
@@ -115,16 +115,25 @@ def _parse(texts: pa.Array) -> Iterator[tuple[int, _Level, np.ndarray]]:
             level, height = _next_level(level), height + 1
 
 
+def _signatures(found: Iterable[_Level], texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct signatures of some phrases, by text and ascending, and the offsets of the texts among them."""
+    keys = [np.uint64(text) << 32 | _TIERS.take(length, mode="clip") | name >> 34 for name, length, text in found]
+    keys = np.sort(np.concatenate([np.empty(0, np.uint64), *keys]))
+    keys = np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
+    return keys, keys.searchsorted(np.arange(texts + 1, dtype=np.uint64) << 32)
+
+
 def _fingerprints(texts: pa.Array, size: int) -> Iterator[str]:
-    roots, keys = np.zeros(len(texts), np.uint64), [np.empty(0, np.uint64)]
+    roots, found = np.zeros(len(texts), np.uint64), []
     for _, level, is_new in _parse(texts):
         firsts = np.flatnonzero(level.edges()[:-1])
         roots[level.texts[firsts]] = level.names[firsts]
-        names, lengths, owners = level.where(is_new)
-        keys.append(owners.astype(np.uint64) << 32 | _TIERS.take(lengths, mode="clip") | names >> 34)
-    keys = np.sort(np.concatenate(keys))
-    keys = np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
-    offsets = keys.searchsorted(np.arange(len(texts) + 1, dtype=np.uint64) << 32).tolist()
+        found.append(level.where(is_new))
+    # Most phrases are short, and those matter only in the texts that have too few long ones.
+    is_long = [level.lengths >= len(_TIERS) - 1 for level in found]
+    lacks = np.diff(_signatures(map(_Level.where, found, is_long), len(texts))[1]) < size
+    needed = [level.where(long | lacks[level.texts]) for level, long in zip(found, is_long)]
+    keys, offsets = _signatures(needed, len(texts))
     for root, start, stop in zip(roots.tolist(), offsets, offsets[1:]):
         yield f"{root:016x}:{keys[start:stop][:size].astype('>u4').tobytes().hex('.', 4)}"
 
