@@ -6,16 +6,18 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.sources.files import delete_on_exit
+from panelspark.sources.files import delete_on_exit, delete_own
 
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 _SPLIT_BYTES = 128 << 20
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -56,13 +58,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def scratch_table(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: compressed, of known size and read column by column.
 
-    The table is removed when the application ends.
+    The table is removed when the application ends, or earlier by ``discard``.
     """
     spark = df.sparkSession
     path = f"{scratch_folder(spark)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path, compression="zstd")
     delete_on_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _scratch_paths[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``scratch_table`` has returned, once nothing will read them again."""
+    for table in tables:
+        delete_own(table.sparkSession, _scratch_paths.pop(table))
 
 
 def computed_once(df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> DataFrame:
