@@ -4,27 +4,29 @@ A tree is a sorted array of hash strings, one per vector, whose bits are the sig
 projections. A query descends each tree to its longest matching prefix. All trees then ascend
 together, a bit at a time, until they offer enough candidates, and those are ranked exactly.
 
-Vectors are dealt into shards of bounded size with a forest each, and queries visit every shard in
-blocks. So a task's memory and the recall do not depend on the size of the table, and a crowd that
-shares a vector or an id is spread like any other rows. A forest is several times as large as its
-vectors and quick to grow, so each task grows its own from the seed and none is shuffled.
+The top of the forest spans the cluster: ``prefix_ranges`` cuts its trees into ranges of hash strings,
+and a query goes only to those that its prefix reaches. Within a range a task grows further trees from
+the seed, which is quicker than shuffling them. A range with too many vectors or queries for one task
+is dealt into shards and blocks. At both levels the effort is tuned to a recall on a few of the queries.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.names import column, named
 from panelspark.llm.batches import concatenated_ranges
 from panelspark.llm.documents import id_type
-from panelspark.runtime import task_count
+from panelspark.llm.prefix_ranges import HASH_BITS, Routing, fit_routing, scaled_matrix
+from panelspark.operators.skew import lookup_join
+from panelspark.runtime import scratch_table, task_count
 
-HASH_BITS = 32
 _QUERIES_AT_ONCE = 1024
 
 # From a shard's vectors and some queries to each query's candidates, as rows of the shard.
@@ -88,17 +90,11 @@ class PrefixForest:
                 yield np.flatnonzero(matches[self.leaf_of_row])
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    """The vectors, each scaled by a power of two. That changes no cosine and keeps the squares finite."""
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
 def _search_cell(queries: pa.Table, shard: pa.Table, k: int, candidates: Candidates) -> pa.Table:
     """The ``k`` best candidates of one shard for each query of one block."""
     found = {"query": [], "row": [], "score": []}
     if len(queries) and len(shard):
-        asked, vectors = _matrix(queries), _matrix(shard)
+        asked, vectors = (scaled_matrix(rows["vector"].combine_chunks()) for rows in (queries, shard))
         ids, norms = shard["id"].to_numpy(), np.linalg.norm(vectors, axis=1)
         distinct, id_order = np.unique(ids, return_inverse=True)
         # Further rows of an id may take places among the best, and are weeded out later.
@@ -124,55 +120,92 @@ def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda component: component != 0))
 
 
-def _dealt(rows: DataFrame, name: str, parts: int) -> DataFrame:
-    """The distinct rows, each with one of ``parts`` numbers as ``name``."""
-    return rows.distinct().withColumn(name, F.pmod(F.hash("id", "vector"), F.lit(parts)))
+def _without_spare_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Of the rows with one vector, only the ``k + 1`` smallest ids can be among anyone's nearest."""
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return rows.distinct().withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
 
 
-def _search(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int,
-    candidates: Candidates,
-    id_column: str,
-    vector_column: str,
-    shard_rows: int,
-) -> DataFrame:
-    if k < 1 or shard_rows < 1:
-        raise ValueError("k and shard_rows must be positive.")
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    blocks = max(1, math.ceil(queries.count() / shard_rows))
+def _everywhere(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ranges", F.array(F.lit(0)))
 
-    def in_cells(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        rows = _dealt(_usable(table, id_column, vector_column), own, own_count)
-        copies = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        cells = copies.withColumn("dimensions", F.size("vector"))
-        return cells.repartition(task_count(table.sparkSession), *cell).groupBy(*cell)
+
+def _search(vectors: DataFrame, queries: DataFrame, k: int, candidates: Candidates, shard_rows: int) -> DataFrame:
+    """Search the ``ranges`` of each query among the vectors that lie in them. Both sides are distinct rows."""
+    place, cell = ["range", "dimensions"], ("range", "dimensions", "shard", "block")
+    located = named(range=F.explode("ranges"), dimensions=F.size("vector"))
+    vectors, queries = (rows.select("id", "vector", *located) for rows in (vectors, queries))
+    shards, blocks = (rows.groupBy(*place).agg(F.ceil(F.count("*") / shard_rows)) for rows in (vectors, queries))
+    sizes = shards.join(blocks, place).toDF(*cell)
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> GroupedData:
+        dealt = lookup_join(rows, sizes, place).withColumn(own, F.pmod(F.hash("id", "vector"), F.col(own)))
+        copies = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copies.repartition(2 * task_count(rows.sparkSession), *cell).groupBy(*cell)
 
     def search_cell(asked: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_cell(asked, shard, k, candidates)
 
-    cell = ("shard", "block", "dimensions")
-    asking = in_cells(queries, "block", blocks, "shard", shards)
-    cells = asking.cogroup(in_cells(vectors, "shard", shards, "block", blocks))
-    schema = f"query_id {id_type(queries, id_column)}, id {id_type(vectors, id_column)}, score double"
+    cells = in_cells(queries, "block", "shard").cogroup(in_cells(vectors, "shard", "block"))
+    schema = f"query_id {id_type(queries, 'id')}, id {id_type(vectors, 'id')}, score double"
     found = cells.applyInArrow(search_cell, schema).repartition("query_id")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     ranked = ranked.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")
+    return ranked.select("query_id", "rank", "id", "score")
 
 
-def _forest_candidates(
-    vectors: np.ndarray, queries: np.ndarray, trees: int, wanted: int, seed: int
-) -> Iterator[np.ndarray]:
-    return PrefixForest(vectors, trees, seed).candidates(queries, wanted)
+def _true_neighbours(vectors: np.ndarray, queries: np.ndarray, k: int, floor: float) -> list[np.ndarray]:
+    """Each query's ``k`` nearest rows from a cosine of ``floor`` up, but for its copies, which are always found."""
+    cosines = queries @ vectors.T / np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1))
+    cosines[cosines > 1 - 1e-12] = -np.inf
+    nearest = np.argpartition(-cosines, min(k, len(vectors)) - 1, axis=1)[:, :k]
+    return [rows[own[rows] >= floor] for own, rows in zip(cosines, nearest)]
+
+
+@dataclass(frozen=True)
+class _Effort:
+    """How a task searches: with ``trees``, and as many more than ``matches`` as its ``trials`` need for the ``recall``.
+
+    Only neighbours with a cosine of ``floor`` or more count, as others would lose to those of another range.
+    """
+
+    k: int
+    trees: int
+    matches: int
+    recall: float
+    trials: int
+    floor: float
+    seed: int
+
+
+def _forest_candidates(vectors: np.ndarray, queries: np.ndarray, effort: _Effort) -> Iterator[np.ndarray]:
+    forest, distinct = PrefixForest(vectors, effort.trees, effort.seed), np.unique(queries, axis=0)
+    trials, matches = distinct[:: math.ceil(len(distinct) / effort.trials)], effort.matches
+    needed = _true_neighbours(vectors, trials, effort.k, effort.floor)
+    while True:
+        hits = np.concatenate(list(map(np.isin, needed, forest.candidates(trials, matches))))
+        if hits.sum() >= effort.recall * len(hits):
+            return forest.candidates(queries, matches)
+        matches *= 2
 
 
 def _all_candidates(vectors: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
     return (np.arange(len(vectors)) for _ in queries)
 
 
+def _routed(search: Callable, vectors: DataFrame, queries: DataFrame, routing: Routing | None, k: int) -> DataFrame:
+    """Search the ranges that each query reaches. One that finds too few there ascends to the whole table."""
+    if routing is None:
+        return search(_everywhere(vectors), _everywhere(queries))
+    found = scratch_table(search(scratch_table(routing.homes(vectors)), scratch_table(routing.visits(queries))))
+    served = found.where(F.col("rank") == k).select("query_id")
+    lacking = scratch_table(queries.join(served.toDF("id"), "id", "left_anti"))
+    if lacking.isEmpty():
+        return found
+    return found.join(served, "query_id", "left_semi").union(search(_everywhere(vectors), _everywhere(lacking)))
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -181,25 +214,42 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     trees: int = 256,
-    matches_per_tree: int = 28,
+    matches_per_tree: int = 6,
+    min_recall: float = 0.9,
+    tuning_queries: int = 128,
+    sample_rows: int = 65_536,
     shard_rows: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's ``k`` nearest ``vectors`` found: ``query_id``, ``rank`` from 1, the neighbour's id and ``score``.
 
     The score is the exact cosine in double precision, and ties go to the smaller id. A query never
-    finds its own id, and gets fewer than ``k`` rows only if there are no more. More ``trees`` or
-    ``matches_per_tree`` raise the recall. The defaults reach 0.9 even on unclustered vectors of 64
-    dimensions; clustered ones need far less, which ``recall`` can show.
+    finds its own id, and gets fewer than ``k`` rows only if there are no more.
+
+    Every vector is indexed and every query searched. Ranges are cut at the hash strings of at most
+    ``sample_rows`` vectors. How many ranges a query visits, and how far above ``matches_per_tree`` it
+    ascends in each, is chosen to reach ``min_recall`` with a margin, on at most ``tuning_queries``
+    queries whose true neighbours are worked out. Clustered vectors then cost little. Vectors without
+    any structure, which no index can prune, send each query to most of the table.
 
     Rows with a null id, or a vector that is null, empty, zero or not wholly finite, take no part.
     Vectors meet only those of their own length. Rows that share an id are one item, as near as its
     nearest vector. Other columns are ignored, and an empty side gives no rows.
     """
-    if trees < 1 or matches_per_tree < 1:
-        raise ValueError("trees and matches_per_tree must be positive.")
-    candidates = partial(_forest_candidates, trees=trees, wanted=max(matches_per_tree, k + 1), seed=seed)
-    return _search(vectors, queries, k, candidates, id_column, vector_column, shard_rows)
+    if min(k, trees, matches_per_tree, tuning_queries, sample_rows, shard_rows) < 1 or not 0 <= min_recall <= 1:
+        raise ValueError("min_recall must be from 0 to 1, and all counts positive.")
+    indexed = scratch_table(_without_spare_copies(_usable(vectors, id_column, vector_column), k))
+    asked = scratch_table(_usable(queries, id_column, vector_column).distinct())
+    # Either level may lose a third of what is allowed. The last third is the margin for the error of the trials.
+    recall_of_level, routing, floor = min_recall ** (1 / 3), None, -1.0
+    if indexed.count() > shard_rows:
+        trials = scratch_table(asked.orderBy(F.xxhash64("id", "vector"), "id").limit(tuning_queries))
+        true = scratch_table(_search(_everywhere(indexed), _everywhere(trials), k, _all_candidates, shard_rows))
+        routing = fit_routing(indexed, asked, trials, true, recall_of_level, shard_rows, sample_rows, seed)
+        floor = true.agg(F.coalesce(F.min("score"), F.lit(floor))).first()[0]
+    effort = _Effort(k, trees, max(matches_per_tree, k + 1), recall_of_level, tuning_queries, floor, seed)
+    search = partial(_search, k=k, candidates=partial(_forest_candidates, effort=effort), shard_rows=shard_rows)
+    return _routed(search, indexed, asked, routing, k).withColumnRenamed("id", id_column)
 
 
 def recall(
@@ -217,6 +267,7 @@ def recall(
     Every query is compared with every vector, so pass some of the queries when tuning on a large table.
     """
     pair = ["query_id", id_column]
-    true = _search(vectors, queries, k, _all_candidates, id_column, vector_column, shard_rows)
+    sides = [_everywhere(_usable(rows, id_column, vector_column).distinct()) for rows in (vectors, queries)]
+    true = _search(*sides, k, _all_candidates, shard_rows).withColumnRenamed("id", id_column)
     hits = true.join(found.select(*map(column, pair), F.lit(1).alias("hit")), pair, "left")
     return hits.agg(*named(neighbours=F.count("*"), recall=F.avg(F.coalesce("hit", F.lit(0)))))
