@@ -1,8 +1,9 @@
 """Language identification by a linear softmax on averaged embeddings of hashed subwords (Joulin et al. 2017).
 
 The classifier is trained by stochastic gradient descent on a bounded sample of passages. Its
-probabilities and its test for unknown languages are then calibrated on every document of a fold
-that training did not see. Predictions always read the whole text.
+probabilities and its test for unknown languages are calibrated by cross-fitting: every labelled
+document is judged by a stand-in that was trained in the same way without that document's fold.
+Predictions always read the whole text.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -11,11 +12,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelspark.functions.names import column, named
 from panelspark.llm.documents import packed, text_of, unpacked
+from panelspark.llm.vocabulary import places_in
 from panelspark.runtime import spread_scan
 
 UNDETERMINED = "und"
@@ -23,8 +25,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 5_000
 LONGEST_SUBWORD, BUCKET_BITS, DIMENSIONS = 4, 16, 16
 PASSAGE_BYTES = 192
-# One document in so many is kept for calibration, in languages that have documents to spare.
-_CALIBRATION_FOLDS, _DOCUMENTS_TO_SPARE = 8, 16
+_FOLDS = 2
 _CHARACTERS_AT_ONCE = 1 << 16
 _FAMILIARITY_BINS = 200
 _RESULTS = ("lang_pred", "score", "familiarity", "rejected")
@@ -80,7 +81,11 @@ def _scaled(logits: np.ndarray, counts: np.ndarray, power: float, temperature: f
 
 @dataclass(frozen=True)
 class Classifier:
-    """The parameters that every task holds. ``seen`` marks the buckets that each language used in training."""
+    """The parameters that every task holds.
+
+    ``seen`` marks the buckets that each language used in training, and ``calibrated_on`` counts the
+    documents behind the scaling and the floor.
+    """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
@@ -89,6 +94,7 @@ class Classifier:
     power: float = 0.0
     temperature: float = 1.0
     min_familiarity: float = 0.0
+    calibrated_on: int = 0
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text: its logits, its count of subwords, and the share of them seen in the likeliest language."""
@@ -117,6 +123,10 @@ class LanguageIdentifier:
 
     classifier: Classifier
 
+    @property
+    def knows_a_language(self) -> bool:
+        return bool(self.classifier.seen.any())
+
     def _judged(self, docs: DataFrame, text_column: str, min_score: float) -> DataFrame:
         classifier = self.classifier
 
@@ -137,6 +147,7 @@ class LanguageIdentifier:
 
         Only the text is read, and all of it. Ties go to the first language in code point order.
         Every row is judged on its own, repeated or not, and the four columns replace any of those names.
+        An empty table gives no rows.
         """
         return unpacked(self._judged(docs, text_column, min_score), {name: F.col("verdict")[name] for name in _RESULTS})
 
@@ -145,7 +156,7 @@ class LanguageIdentifier:
         return unpacked(self._judged(docs, text_column, min_score).where("NOT verdict.rejected"), {})
 
 
-def _sample_passages(labelled: DataFrame, sizes: dict[str, int], limit: int, seed: int) -> list[tuple[str, bytes]]:
+def _sample_passages(labelled: DataFrame, sizes: dict[str, int], limit: int, seed: int) -> list[Row]:
     """At most ``limit`` passages from anywhere in the texts, and as far as possible equally many per language."""
     share = limit * PASSAGE_BYTES / len(sizes)
     rates = F.map_from_arrays(F.lit(list(sizes)), F.lit([share / size for size in sizes.values()]))
@@ -156,8 +167,8 @@ def _sample_passages(labelled: DataFrame, sizes: dict[str, int], limit: int, see
 
     drawn = labelled.select("*", F.explode(F.filter(starts, lambda start: draw(start) < 1)).alias("start"))
     passage = F.substring("text", F.col("start"), F.lit(PASSAGE_BYTES))
-    passages = drawn.select(draw(F.col("start")).alias("draw"), "language", passage.alias("passage"))
-    return [(row.language, bytes(row.passage)) for row in passages.orderBy(*passages.columns).limit(limit).collect()]
+    passages = drawn.select(draw(F.col("start")).alias("draw"), "language", passage.alias("passage"), "fold")
+    return passages.orderBy(*passages.columns).limit(limit).collect()
 
 
 def _descend(passages: Sequence[tuple[str, bytes]], steps: int, rate: float, seed: int) -> Classifier:
@@ -184,32 +195,39 @@ def _descend(passages: Sequence[tuple[str, bytes]], steps: int, rate: float, see
     return Classifier(languages, embeddings, weights, seen)
 
 
-def _calibration_batches(batches: Iterable[pa.RecordBatch], model: Classifier) -> Iterator[pa.RecordBatch]:
-    """Per batch, two sums of losses for each candidate scaling, and a histogram of familiarity."""
+def _calibration_sums(model: Classifier, rows: pa.RecordBatch) -> np.ndarray:
+    """Two sums of losses for each candidate scaling, and a histogram of familiarity, over the model's languages."""
+    labels = places_in(rows["language"], pa.array(model.languages))
+    logits, counts, familiarity = model.evidence(rows["text"])
+    judged = (counts > 0) & (labels >= 0) & model.seen.any()
+    logits, labels, familiarity, counts = (values[judged] for values in (logits, labels, familiarity, counts))
+    losses = (-_log_softmax(_scaled(logits, counts, *candidate)) for candidate in zip(_POWERS, _TEMPERATURES))
+    sums = np.array([(loss[np.arange(len(labels)), labels].sum(), loss.mean(axis=1).sum()) for loss in losses])
+    return np.concatenate([*sums.T, np.histogram(familiarity, _FAMILIARITY_BINS, (0, 1))[0]])
+
+
+def _calibration_batches(batches: Iterable[pa.RecordBatch], models: Sequence[Classifier]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        logits, counts, familiarity = model.evidence(batch["text"])
-        labels = np.array(list(map(model.languages.index, batch["language"].to_pylist())))
-        logits, labels, familiarity, counts = (values[counts > 0] for values in (logits, labels, familiarity, counts))
-        losses = (-_log_softmax(_scaled(logits, counts, *candidate)) for candidate in zip(_POWERS, _TEMPERATURES))
-        sums = np.array([(loss[np.arange(len(labels)), labels].sum(), loss.mean(axis=1).sum()) for loss in losses])
-        values = np.concatenate([*sums.T, np.histogram(familiarity, _FAMILIARITY_BINS, (0, 1))[0]])
+        folds = batch["fold"].to_numpy()
+        values = sum(_calibration_sums(model, batch.filter(folds == fold)) for fold, model in enumerate(models))
         yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
 
 
-def _calibrate(model: Classifier, fold: DataFrame) -> Classifier:
+def _calibrate(model: Classifier, stand_ins: Sequence[Classifier], labelled: DataFrame) -> Classifier:
     """Choose the scaling of least loss against smoothed labels (Platt 1999), and the floor on familiarity.
 
-    The floor is half of what 99% of the fold reach, which leaves room for other topics and spellings.
+    The floor is half of what 99% of the documents reach, which leaves room for other topics and spellings.
     """
-    known = spread_scan(fold.where(F.col("language").isin(*model.languages)).select("language", "text"))
-    parts = known.mapInArrow(partial(_calibration_batches, model=model), "cell long, value double")
+    rows = spread_scan(labelled.select("language", "fold", "text"))
+    parts = rows.mapInArrow(partial(_calibration_batches, models=stand_ins), "cell long, value double")
     totals = np.array([value for _, value in sorted(parts.groupBy("cell").sum("value").collect())])
     true_loss, mean_loss, histogram = np.split(totals, [len(_POWERS), 2 * len(_POWERS)])
     if not (documents := histogram.sum()):
         return model
     best = np.argmin((documents + 1) * true_loss + mean_loss)
     lowest = np.searchsorted(histogram.cumsum(), 0.01 * documents, side="right") / _FAMILIARITY_BINS
-    return replace(model, power=_POWERS[best], temperature=_TEMPERATURES[best], min_familiarity=float(lowest / 2))
+    scaled = replace(model, power=_POWERS[best], temperature=_TEMPERATURES[best])
+    return replace(scaled, min_familiarity=float(lowest / 2), calibrated_on=int(documents))
 
 
 def train_language_identifier(
@@ -227,8 +245,8 @@ def train_language_identifier(
     Gradient descent takes ``steps`` steps on at most ``sample_passages`` passages of ``PASSAGE_BYTES``
     bytes; raise both with the number of languages. The model depends on the rows and the seed, not on
     their order. Rows without a label or a letter teach nothing, repeated rows count as often as they
-    occur, and copies of a text fall on one side of the calibration split. With nothing to learn
-    from, the model calls every text ``und``; with too little to calibrate on, it stays unscaled.
+    occur, and copies of a text fall in one fold. With nothing to learn from, the model calls every text
+    ``und``. If no language has a text in both folds, it stays unscaled and its ``calibrated_on`` is 0.
     """
     if sample_passages < 1 or steps < 1 or learning_rate <= 0:
         raise ValueError("sample_passages, steps and learning_rate must be positive.")
@@ -236,13 +254,14 @@ def train_language_identifier(
     labelled = docs.select(*inputs).where(F.col("language").isNotNull() & (F.length("text") > 0))
     # Behind a generator the digest is computed once for a text, and not again for each of its passages.
     labelled = labelled.select("*", F.explode(F.array(F.xxhash64("text"))).alias("digest"))
-    in_fold = F.pmod("digest", F.lit(_CALIBRATION_FOLDS)) == 0
-    totals = labelled.groupBy("language").agg(*named(size=F.sum(F.length("text")), outside=F.count_if(~in_fold)))
-    totals = totals.limit(MAX_LANGUAGES + 1).collect()
-    if len(totals) > MAX_LANGUAGES:
+    labelled = labelled.withColumn("fold", F.pmod("digest", F.lit(_FOLDS)))
+    sizes = dict(labelled.groupBy("language").agg(F.sum(F.length("text"))).limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} has over {MAX_LANGUAGES} values, which cannot all be languages.")
-    plentiful = [row.language for row in totals if row.outside >= _DOCUMENTS_TO_SPARE]
-    calibrates = in_fold & F.col("language").isin(plentiful)
-    sizes = {row.language: row.size for row in totals}
-    passages = _sample_passages(labelled.where(~calibrates), sizes, sample_passages, seed) if sizes else []
-    return LanguageIdentifier(_calibrate(_descend(passages, steps, learning_rate, seed), labelled.where(calibrates)))
+    sample = _sample_passages(labelled, sizes, sample_passages, seed) if sizes else []
+
+    def trained(without_fold: int | None) -> Classifier:
+        passages = [(row.language, bytes(row.passage)) for row in sample if row.fold != without_fold]
+        return _descend(passages, steps, learning_rate, seed)
+
+    return LanguageIdentifier(_calibrate(trained(None), list(map(trained, range(_FOLDS))), labelled))

@@ -1,4 +1,6 @@
+import re
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +77,47 @@ def test_training_ignores_row_order_and_keeps_rare_languages(spark):
     assert first.languages == ("ka", "rare", "zu") and np.array_equal(first.embeddings, second.embeddings)
 
 
+def test_twelve_documents_a_language_are_enough_to_reject_a_foreign_text(spark):
+    rows = [(n, prose(n, 30, SYLLABLES[name]), name) for n in range(12) for name in SYLLABLES]
+    small = train_language_identifier(documents(spark, rows, "lang"), steps=1000)
+    assert small.classifier.calibrated_on == 24 and small.classifier.min_familiarity > 0.3
+    texts = [prose(99, 30, SYLLABLES["ka"]), prose(99, 30, "py chy dif jiq ka")]
+    assert tuples_of(small.accepted(documents(spark, enumerate(texts))), "doc_id") == [(0,)]
+
+
+def plain_logits(text: str, embeddings: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    buckets = []
+    for word in re.findall("[a-z]+", text.lower()):
+        marked = f"\0{word}\0"
+        grams = [marked[start : start + n] for n in range(2, 5) for start in range(len(marked) - n + 1)]
+        hashes = [reduce(lambda so_far, x: (so_far ^ ord(x)) * 0x9E3779B1 % 2**32, gram, 1) for gram in (*word, *grams)]
+        buckets += [value >> 16 for value in hashes]
+    return np.float64(embeddings[buckets]).mean(axis=0) @ weights
+
+
+def test_logits_match_a_plain_forward_pass(model):
+    texts, trained = ["Kalo, a misa!", prose(5, 200, SYLLABLES["zu"])], model.classifier
+    expected = [plain_logits(text, trained.embeddings, trained.weights) for text in texts]
+    np.testing.assert_allclose(trained.evidence(pa.array(texts, pa.binary()))[0], expected, rtol=1e-4)
+
+
+def test_a_step_of_descent_follows_the_numerical_gradient():
+    """The first of two steps is the same as a single one, and the second is taken at half the rate."""
+    text, rate = "kalo misa kalo", 2.0
+    before, after = (language_id._descend([(name, text.encode()) for name in "ab"], steps, rate, 0) for steps in (1, 2))
+    label = (plain_logits(text, after.embeddings - before.embeddings, before.weights)).argmax()
+
+    def loss(embeddings: np.ndarray, weights: np.ndarray) -> float:
+        logits = plain_logits(text, embeddings, weights)
+        return np.logaddexp.reduce(logits) - logits[label]
+
+    start = {"embeddings": np.float64(before.embeddings), "weights": np.float64(before.weights)}
+    for name, values in start.items():
+        direction = np.random.default_rng(0).standard_normal(values.shape)
+        up, down = (loss(**start | {name: values + nudge * direction}) for nudge in (1e-6, -1e-6))
+        assert ((getattr(after, name) - values) * direction).sum() == pytest.approx(rate / 2 * (down - up) / 2e-6, 1e-3)
+
+
 def test_nothing_to_learn_from(spark):
     found = train_language_identifier(documents(spark, [], "lang")).predict(documents(spark, [(1, "words")]))
     assert tuples_of(found, "lang_pred", "score", "rejected") == [("und", 0, True)]
