@@ -5,6 +5,7 @@ but the last return the columns that they were given, extra ones included. Any c
 nulls, texts count whole however long they are, and no documents give no rows.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,21 @@ from panelspark.llm.jobs import SOURCE_WEIGHTS
 from panelspark.sources.outputs import OutputFolder
 from panelspark.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that the model rejects.
 
     Null and empty texts go, like all without a letter. Unlabelled documents are judged like the
-    others, and repeated rows alike. If no document has a label, no language is known and all go.
+    others, and repeated rows alike. If no document teaches a language, none can be called foreign:
+    the stage then warns, and keeps every text that has a letter.
     """
-    return language_id.train_language_identifier(docs).accepted(docs)
+    model = language_id.train_language_identifier(docs)
+    if model.knows_a_language:
+        return model.accepted(docs)
+    log.warning("No document has both a letter and a label in lang, so none is rejected for its language.")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
