@@ -1,28 +1,13 @@
 """Finding personal data and secrets in text, with regular expressions that run inside Spark's engine."""
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NAME = "name"
+from panelspark.llm.person_names import GIVEN_NAMES, Pools, span_pattern
 
-# Common given names, in pools of one gender and script.
-GIVEN_NAMES = {
-    "female Latin": """Alice Amelia Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah Isabel
-        Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucia Maria Marie Mary Olivia Patricia Priya Sarah Sofia
-        Susan""".split(),
-    "male Latin": """Ahmed Antonio Bob Carlos Charles Daniel David Diego George Hans Henry Jacques James Javier John
-        Jorge Joseph Juan Klaus Luis Manuel Matthew Michael Miguel Paul Pedro Peter Pierre Richard Robert Thomas
-        William""".split(),
-    "female Cyrillic": "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    "male Cyrillic": "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
-    "female Greek": "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
-    "male Greek": "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος".split(),
-}
-# Forms of address that announce a name, in English, German, French and Spanish.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra".split()
+NAME = "name"
 
 # No entity starts or ends inside a word of a script that puts spaces between words.
 _WORD_CHARACTER = r"0-9A-Za-zÀ-ԯ"
@@ -31,7 +16,6 @@ _START, _END = f"(?<![{_WORD_CHARACTER}])", f"(?![{_WORD_CHARACTER}])"
 _PLAIN_WORD = r"\p{Ll}++[,.]?+\s(?! {0,2}[:=])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
-_NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 # How the access keys of well-known public services, and JSON web tokens, begin.
 _KEY_PREFIX = "(?:(?:Bearer )?(?:AKIA|AIza|gh[opsu]_|xox[abp]-|sk[_-](?:live_|test_)?|eyJ)|Bearer )"
 _KEY = r"[\w-]{16,}+(?:\.[\w-]{8,}+){0,2}"
@@ -41,6 +25,14 @@ _SHORT_CALLING_CODES = "[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-5
 _SHORTENED_IPV6 = f"[23Ff][0-9A-Fa-f]{{3}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
 _LOCAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
 
+# Numbers as dialled within the United Kingdom and within France, after the trunk prefix 0.
+_NATIONAL_PHONE = r"[1-9][0-9]{1,2} [0-9]{3,4} [0-9]{4}|[17][0-9]{3} [0-9]{6}|[1-9](?:[ .][0-9]{2}){4}"
+_TIMESTAMP = "(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:[0-2][0-9]|3[01])(?:[01][0-9]|2[0-3])(?:[0-5][0-9]){2}"
+# Scripts without capitals show a name only by a form of address: after a common Chinese surname, or before Arabic.
+_HAN_NAME, _HAN_TITLE = r"[王李张張刘劉陈陳杨楊黄黃赵趙吴吳周徐孙孫马馬朱胡林郭何高]\p{IsHan}{0,2}?", "先生|女士|小姐|教授|博士"
+_ARABIC_TITLE = r"(?<!\p{IsArabic})(?:السيد|الدكتور|الأستاذ)ة? "
+_SYMBOL = r"[\p{L}\p{N}]"
+
 
 class Shape(NamedTuple):
     """How an entity of some ``kind`` is written. Only its ``value`` is private; ``lead`` and ``tail`` stay."""
@@ -76,7 +68,8 @@ SHAPES = (
     Shape("ipv4", "", rf"(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9]{{1,3}}(?![\w@]))"),
     Shape("ipv6", "", f"{_HEXTET}(?::{_HEXTET}){{7}}|{_SHORTENED_IPV6}"),
     Shape("mac", "", "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}"),
-    Shape("card", "", r"(?<![0-9]\.)[0-9]{14,19}+|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"),
+    Shape("card", "", rf"(?<![0-9]\.)(?:[0-9]{{16}}|(?!{_TIMESTAMP})[0-9]{{14,19}}+)"),
+    Shape("card", "", "[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"),
     Shape("national_id", "", "[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     Shape("phone", r"(?:\+?1[ .-]?)?", _LOCAL_PHONE),
     Shape(
@@ -84,37 +77,67 @@ SHAPES = (
         rf"\+(?:[0-9]{{1,3}}[ .-]|{_SHORT_CALLING_CODES}|[0-9]{{1,3}})",
         r"\(?[0-9](?:[ .()-]{0,2}[0-9]){6,13}",
     ),
+    Shape("phone", "(?<![0-9][ .])0", f"(?:{_NATIONAL_PHONE})(?![ .][0-9])"),
+    Shape(NAME, "", _HAN_NAME, _HAN_TITLE),
+    Shape(NAME, _ARABIC_TITLE, r"[\p{IsArabic}&&\p{L}]{2,20}+"),
 )
 # A name's ending stays, since it often tells the gender: Ivanov and Ivanova are one family.
 NAME_SHAPE = Shape(NAME, "", r"\P{Z}{2,}?", "(?iu:ова?|ева?|ина?|ск(?:ий|ая)|ος|ου|ης|sk[ia]|ova?|[aoаяαη])?")
 
 
-def _literals(words: Iterable[str]) -> str:
-    return "|".join(rf"\Q{word}\E" for word in sorted(words, key=lambda word: (-len(word), word)))
+def mention_pattern(pools: Pools = GIVEN_NAMES) -> Column:
+    """The pattern of all mentions: any of the shapes, or a span of capitalized words that may name someone.
 
+    A span in mid-sentence includes the space before it.
+    """
+    shapes = "(?:" + "|".join(f"(?:{shape.lead})(?:{shape.value})(?:{shape.tail})" for shape in SHAPES) + f"){_END}"
+    span = span_pattern(pools, shapes) + _END
+    mid_sentence = rf" (?=\p{{Lu}})(?<=[\p{{Ll}},;] )(?!{shapes}){span}"
+    return F.lit(rf"{mid_sentence}|(?:{_START}|(?=[+(]))(?!{_PLAIN_WORD})(?:{shapes}|{span})")
 
-def mention_pattern(text: Column, given_names: Iterable[str]) -> Column:
-    """The pattern that matches every mention in this text: any of the shapes, or a name that the text introduces.
 
-    A name is introduced by a title, or by a given name before a capitalized word. Each of its words
-    is then a mention wherever it stands in that text, also in capitals, so a bare surname is found too.
-    """
-    given = _literals(given_names) or "(?!)"
-    cue = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?=(?:{given}) {_NAME_WORD})"
-    person = rf"(?=\p{{Lu}}){_START}(?:{cue})({_NAME_WORD}(?: {_NAME_WORD}){{0,2}}){_END}"
-    people = F.regexp_extract_all(text, F.lit(person), 1)
-    spellings = F.transform(people, lambda name: F.split(F.concat_ws(" ", name, F.upper(name)), " "))
-    words = F.array_distinct(F.flatten(spellings))
-    names = F.array_join(F.transform(F.sort_array(words, asc=False), lambda word: F.concat(F.lit("|"), word)), "")
-    shapes = "|".join(f"(?:{shape.lead})(?:{shape.value})(?:{shape.tail})" for shape in SHAPES)
-    return F.concat(F.lit(rf"(?:{_START}|(?=[+(]))(?!{_PLAIN_WORD})(?:{shapes}"), names, F.lit(f"){_END}"))
+def symbols(text: Column) -> Column:
+    """The letters and digits."""
+    return F.regexp_extract_all(text, F.lit(_SYMBOL), 0)
 
 
-def parsed(mention: Column) -> Column:
-    """A mention as a struct of the fields of its ``Shape``."""
+def punctuation(text: Column) -> Column:
+    """What stands before, between and after the ``symbols``."""
+    return F.split(text, _SYMBOL)
+
+
+def luhn_digit(digits: Column) -> Column:
+    """The check digit that completes a card number."""
+
+    def weighted(digit: Column, place: Column) -> Column:
+        product = digit.cast("int") * (2 - place % 2)
+        return product - F.when(product > 9, 9).otherwise(0)
 
-    def fields(shape: Shape) -> Column:
-        parts = [F.regexp_extract(mention, shape.parts(), group) for group in (1, 2, 3)]
-        return F.struct(*[part.alias(name) for name, part in zip(Shape._fields, [F.lit(shape.kind), *parts])])
+    total = F.aggregate(F.transform(F.reverse(symbols(digits)), weighted), F.lit(0), lambda total, term: total + term)
+    return F.pmod(-total, 10).cast("string")
 
-    return F.coalesce(*[F.when(mention.rlike(shape.parts()), fields(shape)) for shape in SHAPES], fields(NAME_SHAPE))
+
+def iban_digits(country: Column, account: Column) -> Column:
+    """The two check digits of an international account number."""
+    values = F.transform(symbols(F.concat(account, country, F.lit("00"))), lambda x: F.conv(x, 36, 10).cast("int"))
+    rest = F.aggregate(values, F.lit(0), lambda rest, x: (rest * F.when(x > 9, 100).otherwise(10) + x) % 97)
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
+
+def checks_out(kind: Column, value: Column) -> Column:
+    """Whether a card or account number has right check digits. Sixteen digits are a card even if mistyped."""
+    has_luhn_digit = luhn_digit(F.left(value, F.length(value) - 1)) == F.right(value, F.lit(1))
+    is_iban = iban_digits(value.substr(1, 2), F.substr(value, F.lit(5))) == value.substr(3, 2)
+    is_card = (F.array_size(symbols(value)) == 16) | has_luhn_digit
+    return F.when(kind == "card", is_card).when(kind == "iban", is_iban).otherwise(True)
+
+
+def fields(mention: Column, shape: Shape) -> Column:
+    """A mention as a struct of the fields of a ``Shape``."""
+    parts = [F.regexp_extract(mention, shape.parts(), group) for group in (1, 2, 3)]
+    return F.struct(*[part.alias(name) for name, part in zip(Shape._fields, [F.lit(shape.kind), *parts])])
+
+
+def parsed(mention: Column) -> Column:
+    """The ``fields`` of the first shape that a mention has; null for a span."""
+    return F.coalesce(*[F.when(mention.rlike(shape.parts()), fields(mention, shape)) for shape in SHAPES])

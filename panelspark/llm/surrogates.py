@@ -1,24 +1,38 @@
 """Replacing personal data by keyed surrogates of the same type, using only Spark's built-in functions.
 
 Mentions are reduced to *entities*, so that one phone number is one entity however it is written.
-Each entity draws a surrogate from an HMAC of itself. A draw that equals any real entity of the corpus
-or another surrogate is discarded and drawn again. So equal entities stay equal across all documents,
-different ones stay different, and without the key a surrogate cannot be traced or confirmed.
+Each entity draws a surrogate from an HMAC of itself. A draw that equals a real entity of the corpus,
+a capitalized word that stays in it, or another surrogate is discarded and drawn again. So equal entities
+stay equal across all documents, different ones stay different, and without the key a surrogate cannot
+be traced or confirmed. Only given names, which come from small pools, may stand in for one another.
 """
 
 import hashlib
-import hmac
 import itertools
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.names import column, evaluated_once
+from panelspark.functions.names import column, evaluated_once, named
 from panelspark.llm.documents import document_key, packed, unpacked, with_findings
-from panelspark.llm.entities import GIVEN_NAMES, NAME, mention_pattern, parsed
+from panelspark.llm.entities import (
+    NAME,
+    NAME_SHAPE,
+    checks_out,
+    fields,
+    iban_digits,
+    luhn_digit,
+    mention_pattern,
+    parsed,
+    punctuation,
+    symbols,
+)
 from panelspark.llm.groups import spread_join
+from panelspark.llm.person_names import GIVEN_NAMES, WORD, Pools, folded, judge_words
+from panelspark.operators.skew import lookup_join
 from panelspark.runtime import scratch_table, spread_scan
 
 
@@ -48,10 +62,11 @@ _HEX_ALPHABETS = {"[0-9]": "0123456789", "[a-f]": "abcdef"}
 # Letters that could make the end of a drawn name read as an ending, and those that take their place there.
 # Endings are added after the check for collisions, where "Tuka" would not meet "Tuk" with its "a".
 _ENDING_LETTERS, _STEM_LETTERS = "aoivkавнαη", "uuentуклει"
-_SYMBOL = r"[\p{L}\p{N}]"
 _NUMBER_KINDS = ("card", "iban", "national_id", "phone")
 # A format that is still crowded after so many draws gets one more character, so every entity is served.
 _DRAWS_PER_WIDTH = 8
+# Likewise a given name gets one more part, as in "Anna-Lisa".
+_DRAWS_PER_PART = 4
 
 
 def hmac_sha256(key: bytes, message: Column) -> Column:
@@ -61,24 +76,9 @@ def hmac_sha256(key: bytes, message: Column) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
 
-def _next_given_names(pools: Iterable[Sequence[str]], key: bytes) -> dict[str, str]:
-    """Map each given name to the next of its pool in a keyed circular order, which moves all and merges none."""
-    following = {}
-    for pool in pools:
-        names = sorted({name.lower() for name in pool}, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
-        if len(names) < 2 or following.keys() & names:
-            raise ValueError("Each pool of given names needs at least two names, and a name may be in only one.")
-        following |= zip(names, names[1:] + names[:1])
-    return following
-
-
-def _symbols(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_SYMBOL), 0)
-
-
 def _entity(kind: Column, value: Column) -> Column:
     """What all ways of writing one value have in common."""
-    bare_number = F.lower(F.array_join(_symbols(value), ""))
+    bare_number = F.lower(F.array_join(symbols(value), ""))
     return F.when(kind == "secret", value).when(kind.isin(*_NUMBER_KINDS), bare_number).otherwise(F.lower(value))
 
 
@@ -96,38 +96,37 @@ def _redrawn(template: Column, digest: Column, alphabets: Mapping[str, str]) ->
     return F.array_join(F.transform(F.regexp_extract_all(template, F.lit("(?s)."), 0), redraw), "")
 
 
-def _with_luhn_digit(digits: Column) -> Column:
-    def weighted(digit: Column, place: Column) -> Column:
-        product = digit.cast("int") * (2 - place % 2)
-        return product - F.when(product > 9, 9).otherwise(0)
-
-    total = F.aggregate(F.transform(F.reverse(_symbols(digits)), weighted), F.lit(0), lambda total, term: total + term)
-    return F.concat(digits, F.pmod(-total, 10).cast("string"))
+def _as_stem(name: Column) -> Column:
+    last = F.translate(F.right(name, F.lit(1)), _ENDING_LETTERS, _STEM_LETTERS)
+    return F.concat(F.left(name, F.length(name) - 1), last)
 
 
-def _with_iban_digits(country: Column, account: Column) -> Column:
-    values = F.transform(_symbols(F.concat(account, country, F.lit("00"))), lambda x: F.conv(x, 36, 10).cast("int"))
-    rest = F.aggregate(values, F.lit(0), lambda rest, x: (rest * F.when(x > 9, 100).otherwise(10) + x) % 97)
-    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+def _is_given() -> Column:
+    """Whether an ``entity`` is a given name, which is written after its pool and a colon."""
+    return (F.col("kind") == NAME) & F.col("entity").contains(":")
 
 
-def _as_stem(name: Column) -> Column:
-    last = F.translate(F.right(name, F.lit(1)), _ENDING_LETTERS, _STEM_LETTERS)
-    return F.concat(F.left(name, F.length(name) - 1), last)
+def _given_name(pool: Column, digest: Column, pools: Pools, parts: int) -> Column:
+    members = F.from_json(F.lit(json.dumps(pools, default=list)), "map<string, array<string>>")[pool]
+    places = [F.pmod(F.xxhash64(digest, F.lit(part)), F.array_size(members)).cast("int") for part in range(parts)]
+    return F.lower(F.concat_ws("-", *[members[place] for place in places]))
 
 
-def _drawn(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
+def _drawn(entities: DataFrame, key: bytes, attempt: int, pools: Pools) -> DataFrame:
     """Each ``kind`` and ``entity`` with the ``surrogate`` that it draws in this attempt."""
     kind, entity, digest, drawn = map(F.col, ("kind", "entity", "digest", "drawn"))
     extra = attempt // _DRAWS_PER_WIDTH
-    template = F.lower(F.concat(F.repeat(F.coalesce(F.get(_symbols(entity), 0), F.lit("0")), extra), entity))
+    template = F.lower(F.concat(F.repeat(F.coalesce(F.get(symbols(entity), 0), F.lit("0")), extra), entity))
     is_hex = kind.isin("secret", "ipv6", "mac") & template.rlike(r"\A[0-9a-f:-]+\z")
     alike = F.when(is_hex, _redrawn(template, digest, _HEX_ALPHABETS)).otherwise(_redrawn(template, digest, ALPHABETS))
     octets = [F.pmod(F.xxhash64(digest, F.lit(place)), 254 if place else 223) + 1 for place in range(4 + extra)]
+    card, account = F.concat(entity.substr(1, 1), F.substr(drawn, F.lit(3))), F.substr(drawn, F.lit(5))
+    given = _given_name(F.substring_index(entity, ":", 1), digest, pools, 1 + attempt // _DRAWS_PER_PART)
     surrogate = (
         F.when(kind == "ipv4", F.concat_ws(".", *octets))
-        .when(kind == "card", _with_luhn_digit(F.concat(entity.substr(1, 1), F.substr(drawn, F.lit(3)))))
-        .when(kind == "iban", _with_iban_digits(entity.substr(1, 2), F.substr(drawn, F.lit(5))))
+        .when(kind == "card", F.concat(card, luhn_digit(card)))
+        .when(kind == "iban", F.concat(entity.substr(1, 2), iban_digits(entity.substr(1, 2), account), account))
+        .when(_is_given(), given)
         .when(kind == NAME, _as_stem(drawn))
         .otherwise(drawn)
     )
@@ -136,20 +135,30 @@ def _drawn(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
     return digested.withColumn("drawn", alike).select("kind", "entity", surrogate.alias("surrogate"))
 
 
-def assign_surrogates(entities: DataFrame, key: bytes, reserved: Sequence[str] = ()) -> DataFrame:
+def assign_surrogates(
+    entities: DataFrame,
+    key: bytes,
+    reserved: Sequence[str] = (),
+    pools: Pools = GIVEN_NAMES,
+    staying: DataFrame | None = None,
+) -> DataFrame:
     """Add a ``surrogate`` to distinct pairs of ``kind`` and ``entity``, in as many rounds as collisions require.
 
-    Within a kind, no two surrogates are equal, and none equals an entity or starts a ``reserved`` word.
+    Within a kind, no two surrogates are equal, and none equals an entity or one of the pairs that are
+    ``staying``. A given name never draws itself, and no other surrogate starts a ``reserved`` word.
     """
     prefixes = sorted({word[:length] for word in reserved for length in range(1, len(word) + 1)})
+    is_own = folded(F.col("surrogate")) == folded(F.substring_index("entity", ":", -1))
     is_reserved = F.array_contains(F.split(F.lit(" ".join(prefixes)), " "), F.col("surrogate"))
-    real = entities.select("kind", F.lower("entity").alias("surrogate"))
+    is_reserved = F.when(_is_given(), is_own).otherwise(is_reserved)
+    real = entities if staying is None else entities.union(staying).distinct()
+    real = real.select("kind", F.lower("entity").alias("surrogate"))
     # A value that is already taken has no entity here, and so comes before all that lay claim to it.
     claim = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("entity")))
     waiting, served = entities, []
     for attempt in itertools.count():
         taken = reduce(DataFrame.union, [earlier.drop("entity") for earlier in served], real)
-        claims = _drawn(waiting, key, attempt).unionByName(taken, allowMissingColumns=True)
+        claims = _drawn(waiting, key, attempt, pools).unionByName(taken, allowMissingColumns=True)
         outcome = scratch_table(claims.withColumn("won", (claim == 1) & ~is_reserved).where("entity IS NOT NULL"))
         served.append(outcome.where("won").drop("won"))
         waiting = outcome.where("NOT won")
@@ -158,25 +167,59 @@ def assign_surrogates(entities: DataFrame, key: bytes, reserved: Sequence[str] =
 
 
 def _written_like(value: Column, surrogate: Column) -> Column:
-    """The letters and digits of ``surrogate`` with the case and the punctuation of ``value``."""
+    """The letters and digits of ``surrogate`` with the case and, where they fit, the punctuation of ``value``."""
 
     def cased(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
-    symbols = F.zip_with(_symbols(value), _symbols(surrogate), cased)
-    spelled = F.array_join(F.zip_with(F.split(value, _SYMBOL), symbols, lambda gap, x: F.concat_ws("", gap, x)), "")
-    as_drawn = F.when(value.rlike(r"\A\p{Lu}"), F.initcap(surrogate)).otherwise(surrogate)
-    return F.when(F.size(_symbols(value)) == F.size(_symbols(surrogate)), spelled).otherwise(as_drawn)
+    written = F.zip_with(symbols(value), symbols(surrogate), cased)
+    spelled = F.array_join(F.zip_with(punctuation(value), written, lambda gap, x: F.concat_ws("", gap, x)), "")
+    capitalized = F.array_join(F.transform(F.split(surrogate, "-"), F.initcap), "-")
+    as_name = F.when(value == F.upper(value), F.upper(surrogate)).otherwise(capitalized)
+    as_drawn = F.when(value.rlike(r"\A\p{Lu}"), as_name).otherwise(surrogate)
+    fits = (F.size(symbols(value)) == F.size(symbols(surrogate))) & (F.col("kind") != "ipv4") & ~_is_given()
+    return F.when(fits, spelled).otherwise(as_drawn)
+
+
+def _name_parts(words: DataFrame) -> DataFrame:
+    """The words that are names, with their fields and ``entity``. A given name is replaced whole."""
+    word, pool = F.col("word"), F.col("pool")
+    parts = words.where("is_name").select("*", F.inline(F.array(fields(word, NAME_SHAPE))))
+    value = F.when(pool.isNull(), F.col("value")).otherwise(word)
+    tail, entity = F.when(pool.isNull(), F.col("tail")).otherwise(""), F.concat_ws(":", pool, F.lower(value))
+    return parts.select("mention", "place", "kind", "lead", *named(value=value, tail=tail, entity=entity))
+
+
+def _staying_words(words: DataFrame) -> DataFrame:
+    """What no surrogate name may be: each word that stays, and its stem, to which an ending might be added."""
+    forms = F.array("word", fields(F.col("word"), NAME_SHAPE)["value"])
+    return words.where("NOT is_name").select(F.lit(NAME), F.explode(forms))
+
 
+def _spliced(text: Column, pattern: Column, changes: Column) -> Column:
+    """``text`` with some matches replaced. ``changes`` lists their ``number`` and ``new`` text, in order."""
 
-def _mentions(texts: DataFrame, pattern: Column, following: Mapping[str, str]) -> DataFrame:
-    """Each mention with its ``number`` in the document, its parts, and its ``entity`` or the ``given`` name for it."""
-    found = texts.select("document", F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("number", "mention"))
-    parts = found.select("*", F.inline(F.array(parsed(F.col("mention")))))
-    next_name = F.str_to_map(F.lit(",".join(f"{name}:{other}" for name, other in following.items())))
-    other = F.when(F.col("kind") == NAME, F.try_element_at(next_name, F.lower("mention")))
-    given = F.when(F.col("mention") == F.upper("mention"), F.upper(other)).otherwise(F.initcap(other))
-    return parts.withColumns({"given": given, "entity": F.when(given.isNull(), _entity(F.col("kind"), F.col("value")))})
+    def spliced(tiles: Column) -> Column:
+        def up_to(previous: Column, change: Column) -> Column:
+            last = F.coalesce(2 * change["number"], F.array_size(tiles) - 2)
+            return F.concat_ws("", F.transform(F.sequence(2 * previous + 2, last), lambda at: tiles[at]), change["new"])
+
+        return F.concat_ws("", F.zip_with(F.array_prepend(changes["number"], -1), changes, up_to))
+
+    gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
+    # As the argument of a function the tiles are made once, and not again for each change.
+    return F.transform(F.array(F.flatten(F.zip_with(gaps, matches, lambda gap, x: F.array(gap, x)))), spliced)[0]
+
+
+def _rewritten(parts: DataFrame) -> DataFrame:
+    """Each mention with its ``new`` text and its ``replacements``. A part without a place is the whole mention."""
+    new = F.concat("lead", _written_like(F.col("value"), F.col("surrogate")), "tail")
+    change, changes = F.struct(*named(number=F.col("place"), new=new), "kind"), F.col("changes")
+    mentions = parts.groupBy("mention").agg(F.sort_array(F.collect_list(change)).alias("changes"))
+    in_span = _spliced(F.col("mention"), F.lit(WORD), changes)
+    text = F.when(changes[0]["number"].isNull(), changes[0]["new"]).otherwise(in_span)
+    listed = F.transform(changes, lambda change: F.struct(*named(kind=change["kind"], surrogate=change["new"])))
+    return mentions.select("mention", *named(new=text, replacements=listed))
 
 
 def replace_entities(
@@ -185,11 +228,12 @@ def replace_entities(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    given_names: Mapping[str, Sequence[str]] = GIVEN_NAMES,
+    given_names: Pools = GIVEN_NAMES,
 ) -> DataFrame:
     """``docs`` with surrogates for names, mail and network addresses, phone, card, account and id numbers, and keys.
 
-    A given name becomes another of its pool in ``given_names``, and so keeps its gender and script.
+    A name that any document introduces is replaced in all, as ``person_names`` describes. A given name
+    becomes another of its pool in ``given_names``, or of the pool that its title and script point to.
     Other values keep their script, case, punctuation and length. Country codes, top-level domains
     and the endings of surnames stay, and card and account numbers get valid check digits. The same
     key and corpus give the same surrogates. The key appears in query plans, and the detected values
@@ -198,30 +242,32 @@ def replace_entities(
     Every row is returned, with ``n_entities`` and ``replacements`` (the ``kind`` and ``surrogate`` of
     each mention in order, never the original) added or in place of columns of those names. A text
     without entities, null and empty included, is unchanged. Texts are searched whole, however long.
-    Ids may be null or repeat, and repeated rows get the same result.
+    Ids may be null or repeat, and repeated rows get the same result. An empty table gives no rows.
     """
     if not key:
         raise ValueError("The key must not be empty.")
     key = key.encode() if isinstance(key, str) else key
-    following = _next_given_names(given_names.values(), key)
-    pattern = mention_pattern(F.col("text"), itertools.chain(*given_names.values()))
+    pattern = mention_pattern(given_names)
     rows = packed(spread_scan(docs), document=document_key(id_column, text_column), text=column(text_column))
-
-    mentions = scratch_table(_mentions(rows, pattern, following).drop("mention"))
-    entities = scratch_table(mentions.select("kind", "entity").dropna().distinct())
-    assigned = spread_join(mentions, assign_surrogates(entities, key, list(following)), ["kind", "entity"], "document")
-    value, drawn = F.col("value"), F.col("surrogate")
-    written = F.when(F.col("kind") == "ipv4", drawn).otherwise(_written_like(value, drawn))
-    replacement = F.struct("kind", F.coalesce("given", F.concat("lead", written, "tail")).alias("surrogate"))
-    in_order = F.sort_array(F.collect_set(F.struct("number", replacement.alias("new"))))
-    by_document = assigned.groupBy("document").agg(in_order["new"].alias("replacements"))
-
-    joined = with_findings(rows, by_document)
-    pieces = F.zip_with(F.split("text", pattern), "replacements", lambda gap, new: F.concat_ws("", gap, new.surrogate))
-    replacements = F.coalesce("replacements", F.array())
+    found = F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("number", "mention")
+    mentions = scratch_table(rows.select("document", found))
+    distinct = scratch_table(mentions.groupBy("mention").count().withColumn("shape", parsed(F.col("mention"))))
+
+    kind, value = F.col("kind"), F.col("value")
+    shaped = distinct.select("mention", "shape.*").where(kind.isNotNull() & checks_out(kind, value))
+    words = judge_words(distinct.where("shape IS NULL").drop("shape"), rows, given_names)
+    parts = _name_parts(words).unionByName(shaped.withColumn("entity", _entity(kind, value)), allowMissingColumns=True)
+    entities = scratch_table(parts.select("kind", "entity").distinct())
+    listed = [name.lower() for pool in given_names.values() for name in pool]
+    assigned = assign_surrogates(entities, key, listed, given_names, _staying_words(words))
+    rewritten = _rewritten(spread_join(parts, assigned, ["kind", "entity"], "mention"))
+
+    in_order, changes = F.sort_array(F.collect_set(F.struct("number", "new", "replacements"))), F.col("changes")
+    by_document = lookup_join(mentions, rewritten, ["mention"]).groupBy("document").agg(in_order.alias("changes"))
+    replacements = F.coalesce(F.flatten(changes["replacements"]), F.array())
     results = {
-        text_column: F.when(F.col("replacements").isNull(), F.col("text")).otherwise(F.array_join(pieces, "")),
+        text_column: F.when(changes.isNull(), F.col("text")).otherwise(_spliced(F.col("text"), pattern, changes)),
         "n_entities": F.size(replacements),
         "replacements": replacements,
     }
-    return unpacked(joined, results)
+    return unpacked(with_findings(rows, by_document), results)

@@ -4,12 +4,14 @@ import hmac
 import ipaddress
 import itertools
 import re
+import time
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from panelspark.llm import entities, jobs, surrogates
-from panelspark.llm.entities import GIVEN_NAMES
+from panelspark.llm.person_names import GIVEN_NAMES
 from panelspark.llm.surrogates import assign_surrogates, hmac_sha256, replace_entities
 from panelspark.runtime import scratch_table
 from tests.llm.support import documents, prose, rows_of, tuples_of, with_clashing_columns
@@ -76,13 +78,95 @@ def test_surrogates_keep_type_and_format_and_depend_on_the_key(spark):
 def test_names_keep_gender_script_and_coreference(spark):
     texts = ["Maria Silvestre met Peter Silvestre . Silvestre told Maria", "ask Dr. Silvestre"]
     texts.append("Анна Петрова и Иван Петров")
-    family, doctor, russian, clean = map(str.split, replaced(spark, [*texts, "Silvestre and Maria"]))
+    family, doctor, russian, elsewhere = map(str.split, replaced(spark, [*texts, "Silvestre and Maria"]))
     assert family[0] == family[8] != "Maria" and family[0] in GIVEN_NAMES["female Latin"]
     assert family[3] != "Peter" and family[3] in GIVEN_NAMES["male Latin"]
     assert family[1] == family[4] == family[6] == doctor[2] != "Silvestre" and shape(family[1]) == shape("Silvestre")
     assert russian[0] in GIVEN_NAMES["female Cyrillic"] and russian[3] in GIVEN_NAMES["male Cyrillic"]
     assert russian[1] == russian[4] + "а" != "Петрова" and re.fullmatch("[А-Я][а-я]{3}ов", russian[4])
-    assert doctor[:2] == ["ask", "Dr."] and clean == ["Silvestre", "and", "Maria"]
+    assert doctor[:2] == ["ask", "Dr."] and elsewhere == [family[1], "and", family[0]]
+
+
+def test_no_surrogate_is_a_name_that_stays_in_the_text(spark):
+    pools = {"female Latin": ["Mary", "Alice", "Emma"]}
+    docs = documents(spark, [(1, "Mary Smith met Alice. Mary thanked Alice."), (2, "Emma left")])
+    first, second = (row["text"] for row in rows_of(replace_entities(docs, "k", given_names=pools)))
+    assert re.fullmatch(r"([A-Z][a-z]+-[A-Z][a-z]+) [A-Z][a-z]{4} met Alice\. \1 thanked Alice\.", first)
+    assert "Smith" not in first and second == "Emma left"
+
+
+def test_names_are_found_in_their_usual_forms_and_titles_tell_the_gender(spark):
+    female, male = ("(?:" + "|".join([*GIVEN_NAMES[f"{gender} Latin"], "-"]) + ")+" for gender in ("female", "male"))
+    expected = {
+        "Mrs. Winifred Oakes and Mr. Dunstan Oakes": rf"Mrs\. {female} (\w{{5}}) and Mr\. {male} \1",
+        "Ask Kevin Brown": rf"Ask {male} \w{{5}}",
+        "José García, María López": rf"{male} \w{{6}}, {female} \w{{5}}",
+        "John F. Kennedy": rf"{male} F\. \w{{7}}",
+        "Maria da Silva-Costa": rf"{female} da \w{{5}}-\w{{5}}",
+        "Whitlock, Peter": rf"\w{{8}}, {male}",
+        "Mr. van der Berg": r"Mr\. van der \w{4}",
+        "王小明先生": r"\w{3}先生",
+        "السيدة فاطمة": r"السيدة \w{5}",
+        "020 7946 0958 is +44 20 7946 0958": r"0(\d\d \d{4} \d{4}) is \+44 \1",
+        "06 12 34 56 78": r"0\d( \d\d){4}",
+    }
+    new = replaced(spark, expected)
+    assert [text for text, pattern in zip(new, expected.values()) if not re.fullmatch(pattern, text)] == []
+    private = "Winifred Dunstan Oakes Brown García López Kennedy Silva Costa Whitlock Berg 小明 فاطمة 7946".split()
+    assert not [word for word in (*private, "12 34 56") if word in " ".join(new)]
+
+
+def test_ordinary_words_and_numbers_that_fail_their_check_stay(spark):
+    harmless = ["Will you come in May?", "Brown bread is brown, so brown, all brown.", "at 20240131123045"]
+    harmless += ["order 123456789012345", "GB83 WEST 1234 5698 7654 32", "The New York Times"]
+    people = ["Dr. Will May", "Will May left", "Kevin Brown", "so said Brown", "Thanks, John", "378282246310005"]
+    *unchanged, doctor, again, full, bare, thanks, card = replaced(spark, harmless + people)
+    assert unchanged == harmless and not {doctor, again, full, bare, thanks, card} & set(people)
+    assert again == f"{doctor[4:]} left" and bare == f"so said {full.split()[1]}" and thanks.startswith("Thanks, ")
+
+
+def test_a_long_text_full_of_names_takes_hardly_longer_than_a_short_one(spark):
+    def seconds(count: int) -> float:
+        names = map("".join, itertools.islice(itertools.product("BDKLMNRT", *["aeiu", "dlmnrst"] * 4), count))
+        started = time.perf_counter()
+        [text] = replaced(spark, [" ".join(f"Dr. {name} saw {name} and" for name in names)])
+        assert len(set(re.findall(r"Dr\. (\w{9}) saw \1 and", text))) == count
+        return time.perf_counter() - started
+
+    assert seconds(16_000) < 5 * seconds(1_000)
+
+
+def plain_surrogates(numbers: set[str], key: bytes) -> dict[str, str]:
+    """The draws for numbers, an entity and a digit at a time."""
+
+    def drawn(entity: str, attempt: int) -> str:
+        digest = hmac.digest(key, f"{attempt}\nnational_id\n{entity}".encode(), "sha256").hex().encode()
+        seed, places = xxhash.xxh64_intdigest(digest, 42), range(len(entity) + attempt // 8)
+        return "".join(str(xxhash_long(place.to_bytes(4, "little"), seed) % 10) for place in places)
+
+    def xxhash_long(data: bytes, seed: int) -> int:
+        return int.from_bytes(xxhash.xxh64_digest(data, seed), "big", signed=True)
+
+    assigned = {}
+    for attempt in itertools.takewhile(lambda _: len(assigned) < len(numbers), itertools.count()):
+        for entity in sorted(numbers - assigned.keys()):
+            if drawn(entity, attempt) not in {*numbers, *assigned.values()}:
+                assigned[entity] = drawn(entity, attempt)
+    return assigned
+
+
+def test_draws_collisions_and_replacement_match_a_plain_version(spark):
+    crowded = set(map(str, range(10, 35)))
+    table = spark.createDataFrame([("national_id", number) for number in crowded], "kind string, entity string")
+    assert dict(tuples_of(assign_surrogates(table, b"k"), "entity", "surrogate")) == plain_surrogates(crowded, b"k")
+
+    texts = ["900-12-3456", "First 900-12-3456, Then 901-00-0001 and 900-12-3456. The End", "Nothing Here"]
+    assigned = plain_surrogates({"900123456", "901000001"}, KEY.encode())
+
+    def plainly(match: re.Match) -> str:
+        return "{}{}{}-{}{}-{}{}{}{}".format(*assigned[match[0].replace("-", "")])
+
+    assert replaced(spark, texts) == [re.sub(r"\d{3}-\d\d-\d{4}", plainly, text) for text in texts]
 
 
 def test_names_stay_distinct_whether_or_not_they_keep_an_ending(spark):
@@ -119,7 +203,7 @@ def test_skipping_plain_words_loses_no_mention(spark, corpus, monkeypatch):
     docs = documents(spark, enumerate([*planted, *(doc["text"] for doc in corpus)]))
 
     def mentions() -> list[tuple]:
-        pattern = entities.mention_pattern(F.col("text"), GIVEN_NAMES["female Latin"])
+        pattern = entities.mention_pattern()
         return tuples_of(docs.select("doc_id", F.regexp_extract_all("text", pattern, 0).alias("mentions")))
 
     found = mentions()
