@@ -79,7 +79,7 @@ def filter_urls(
 
     Every row is returned and judged on its own, repeated or not, with no shuffle. A null or empty
     URL is allowed, and one without ``://`` has no host but is still searched, as is all of a very long
-    one. The new columns replace any of those names.
+    one. The new columns replace any of those names. An empty table gives no rows.
     """
     rules = [Rule(*rule) for rule in rules]
     weights = {_folded(term): weight for term, weight in (weighted_terms() if terms is None else terms).items()}

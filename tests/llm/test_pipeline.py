@@ -70,5 +70,11 @@ def test_mixed_passages_state_their_own_length(spark):
     assert all(row["n_chars"] == len(row["text"]) for row in rows)
 
 
+def test_a_corpus_without_labels_keeps_its_texts_with_a_warning(spark, caplog):
+    docs = documents(spark, [(1, prose(1, 50), None), (2, None, None), (3, "12 34", "ka")], "lang")
+    assert tuples_of(corpus_pipeline.keep_known_languages(spark, docs, "unused"), "doc_id") == [(1,)]
+    assert "none is rejected for its language" in caplog.text
+
+
 def test_empty_table(spark, tmp_path):
     assert run_on(spark, documents(spark, [], "lang", "source"), tmp_path) == [[]] * 5
