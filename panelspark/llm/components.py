@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.names import named
 from panelspark.llm.groups import spread_join
-from panelspark.runtime import scratch_table
+from panelspark.runtime import discard, scratch_table
 
 EDGES = "child long, parent long"
 # Edges that a task contracts at once. More would save rounds but not change the result.
@@ -74,5 +74,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     oriented = ends.select(F.greatest("left", "right").cast("long"), F.least("left", "right").cast("long"))
     edges = _contract(oriented.toDF("child", "parent"))
     while not _are_stars(edges):
-        edges = _contract(_lift(edges))
+        earlier, edges = edges, _contract(_lift(edges))
+        discard(earlier)
     return edges.toDF("node", "root")
