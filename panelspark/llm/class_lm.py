@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from panelspark.functions.names import column, named
 from panelspark.llm.batches import binary_runs, offsets_of, slices, values_of
 from panelspark.llm.documents import id_type
-from panelspark.llm.vocabulary import END, count_words, most_frequent, places_in, texts_of, tokenized
-from panelspark.llm.word_classes import UnitClasses, Units, cluster_units, count_bigrams, move_words, witten_bell
+from panelspark.llm.vocabulary import count_words, most_frequent, places_in, sliced, texts_of, tokenized
+from panelspark.llm.word_classes import UnitClasses, Units, cluster_units, witten_bell
+from panelspark.llm.word_exchange import exchange_words
 from panelspark.operators.skew import lookup_join
-from panelspark.runtime import scratch_table
+from panelspark.runtime import discard, scratch_table
 
-# The first phase of the exchange holds a matrix of this many rows and columns at most.
+# The starting classes are found on a matrix of this many rows and columns at most.
 MAX_UNITS = 16_384
 _TOKENS_AT_ONCE = 1 << 21
 
@@ -138,7 +139,9 @@ class ClassBigramModel:
         A null, empty or blank text is the end token alone. Rows are scored on their own, whether ids
         are null or repeated. Other columns are ignored, and an empty table gives no rows.
         """
-        steps, code_type = np.log10(self.transitions / self.class_masses), self.lexicon.start.code_type
+        # A class that all its words have left has no mass, and no token steps into it.
+        with np.errstate(invalid="ignore"):
+            steps, code_type = np.log10(self.transitions / self.class_masses), self.lexicon.start.code_type
 
         @F.arrow_udf("double")
         def class_score(codes: pa.Array, moves: pa.Array) -> pa.Array:
@@ -161,32 +164,22 @@ def _frequent_classes(words: pa.Array, start: UnitClasses, moves: DataFrame) ->
     return np.where(places < 0, start.of(words), np.append(moved["moved_to"], 0)[places])
 
 
-def _class_pairs(texts: DataFrame, lexicon: Lexicon, moves: DataFrame) -> np.ndarray:
-    code_type = lexicon.start.code_type
-
-    def sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (classes for batch in batches for classes, _ in _classes(*batch.columns, code_type))
-
-    rows = _with_moves(*lexicon.read(texts), moves)
-    return count_bigrams(rows.select("codes", "moves"), sequences, len(lexicon.start))
-
-
 def train_class_bigrams(
     docs: DataFrame,
     *,
     text_column: str = "text",
     classes: int = 64,
-    single_words: int = 1536,
-    ending_groups: int = 512,
-    min_count: int = 8,
+    single_words: int = 1024,
+    ending_groups: int = 2048,
+    tolerance: float = 0.01,
     smoothing: float = 0.5,
     frequent_words: int = 200_000,
 ) -> ClassBigramModel:
     """Count every word and class bigram of ``docs``, with the words clustered into at most ``classes`` classes.
 
-    The exchange starts with the ``single_words`` most frequent words, ties in code point order, and
-    all others in ``ending_groups`` groups. Then every word seen ``min_count`` times may leave its
-    group; a rarer one has too few neighbours to be placed by them. Each word's count is raised by
+    Starting classes are found for the ``single_words`` most frequent words, ties in code point order, and
+    for all others in ``ending_groups`` groups. From there every word, however rare or common, is exchanged
+    in rounds, until one gains at most ``tolerance`` nats per token. Each word's count is raised by
     ``smoothing``, and each group has one unknown word of that count, so probabilities add up to 1.
     Tasks hold the ``frequent_words`` and the rest are joined, which changes the work and not the result.
 
@@ -195,17 +188,16 @@ def train_class_bigrams(
     """
     if min(classes, single_words, ending_groups, smoothing) <= 0 or single_words + ending_groups > MAX_UNITS:
         raise ValueError(f"The sizes and smoothing must be positive, with at most {MAX_UNITS} single words and groups.")
-    texts = texts_of(docs, text_column, F.lit(0))
-    vocabulary = scratch_table(count_words(texts))
+    corpus = sliced(texts_of(docs, text_column, F.lit(0)))
+    vocabulary = scratch_table(count_words(corpus))
     frequent = most_frequent(vocabulary, max(frequent_words, single_words))
     singles = frequent["word"].take(np.arange(min(single_words, len(frequent))))
-    start = cluster_units(texts, Units(singles, ending_groups), classes)
-    free_words = vocabulary.where((F.col("count") >= min_count) & (F.col("word") != END))
-    moves = scratch_table(move_words(texts, start, free_words))
+    start = cluster_units(corpus, Units(singles, ending_groups), classes)
+    moves, pairs = exchange_words(corpus, start, tolerance)
+    discard(corpus)
 
     frequent = frequent.append_column("word_class", pa.array(_frequent_classes(frequent["word"], start, moves)))
     lexicon = Lexicon(start, frequent, smoothing)
-    pairs = _class_pairs(texts, lexicon, moves)
     types = dict(_with_word_class(vocabulary, start, moves).groupBy("word_class").count().collect())
     unknown = np.bincount(start.assigned[len(singles) :], minlength=len(start))
     masses = pairs.sum(axis=1) + smoothing * (unknown + [types.get(number, 0) for number in range(len(start))])

@@ -18,12 +18,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from panelspark.functions.names import named
 from panelspark.llm.batches import offsets_of
+from panelspark.llm.integer_frames import compress, decompress
 from panelspark.runtime import task_count
 
 ID_BITS, ROW_BITS = 20, 23
@@ -40,20 +40,8 @@ RUN_TYPE = pa.struct(
 )
 
 
-def _compress(values: np.ndarray) -> bytes:
-    """Non-negative integers in as few bytes as they need. Bytes of equal weight lie together, which packs better."""
-    width = np.min_scalar_type(values.max()).itemsize
-    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _decompress(frame: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(frame[1:]), np.uint8).reshape(frame[0], -1)
-    return np.stack(list(planes), axis=1).view(f"<u{frame[0]}").ravel().astype(np.int64)
-
-
 def _run_row(radix: int, first_row: int, pairs: np.ndarray, **columns: np.ndarray) -> dict:
-    frames = {name: _compress(values) for name, values in {"pairs": np.diff(pairs, prepend=0), **columns}.items()}
+    frames = {name: compress(values) for name, values in {"pairs": np.diff(pairs, prepend=0), **columns}.items()}
     return {"radix": radix, "first_row": first_row, "bytes": sum(map(len, frames.values())), **frames}
 
 
@@ -103,7 +91,7 @@ class _OpenRun:
 
     def __init__(self, row: dict) -> None:
         self.row, self.has_records = row, row["gaps"] is not None
-        self.pairs, self.counts = _decompress(row["pairs"]).cumsum(), _decompress(row["sizes"])
+        self.pairs, self.counts = decompress(row["pairs"]).cumsum(), decompress(row["sizes"])
         self.is_best = np.zeros(len(self.pairs), bool)
 
     def stretches(self) -> Iterator[tuple[int, "_OpenRun", slice]]:
@@ -113,7 +101,7 @@ class _OpenRun:
         return zip(lefts[firsts].tolist(), repeat(self), map(slice, firsts, [*firsts[1:], len(lefts)]))
 
     def contributions(self) -> pa.RecordBatch:
-        sizes, gaps, links = (_decompress(self.row[name]) for name in ("sizes", "gaps", "links"))
+        sizes, gaps, links = (decompress(self.row[name]) for name in ("sizes", "gaps", "links"))
         reached = offsets_of(gaps)
         rows = reached[1:] - np.repeat(reached[offsets_of(sizes)[:-1]], sizes)
         n_best, count_sum = np.zeros((2, rows.max() + 1), np.int64)

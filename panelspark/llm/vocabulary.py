@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.batches import text_slices
 from panelspark.llm.documents import text_of
-from panelspark.runtime import spread_scan
+from panelspark.llm.integer_frames import compress, decompress
+from panelspark.runtime import scratch_table, spread_scan
 
 # The token that ends every text, and precedes its first word. No word can hold a space.
 END = " "
@@ -49,6 +50,32 @@ def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
         yield Tokens(rows, pa.concat_arrays([distinct, pa.array([END], distinct.type)]), indexes, offsets)
 
 
+def joined(words: pa.Array) -> str:
+    """Many tokens as one value, separated by line feeds, which none of them holds."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), "\n")[0].as_py()
+
+
+def separated(words: pa.Scalar) -> pa.Array:
+    return pc.split_pattern(words, "\n").values
+
+
+def _slice_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tokens in tokenized(batches):
+        yield pa.record_batch({"words": [joined(tokens.distinct)], "indexes": [compress(tokens.indexes)]})
+
+
+def sliced(texts: DataFrame) -> DataFrame:
+    """Tokenize once for many passes: store each numbered ``slice`` as its distinct ``words`` and ``indexes``."""
+    rows = texts.mapInArrow(_slice_batches, "words string, indexes binary")
+    return scratch_table(rows.withColumn("slice", F.monotonically_increasing_id()))
+
+
+def unsliced(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    for batch in batches:
+        for words, indexes in zip(batch["words"], batch["indexes"]):
+            yield separated(words), decompress(indexes.as_py())
+
+
 def places_in(words: pa.Array, listed: pa.Array) -> np.ndarray:
     """Where each word is ``listed``, or -1."""
     return pc.index_in(words, listed).fill_null(-1).to_numpy()
@@ -60,9 +87,9 @@ def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return totals.rename_columns(["word", "count"]).to_batches()
 
     held = []
-    for tokens in tokenized(batches):
-        counts = np.bincount(tokens.indexes)
-        held.append(pa.record_batch({"word": tokens.distinct, "count": counts}).filter(counts > 0))
+    for words, indexes in unsliced(batches):
+        counts = np.bincount(indexes)
+        held.append(pa.record_batch({"word": words, "count": counts}).filter(counts > 0))
         if sum(map(len, held)) >= _WORDS_HELD:
             yield from summed(held)
             held = []
@@ -70,9 +97,9 @@ def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from summed(held)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Every ``word`` of the texts, the end token included, with its ``count``."""
-    counts = texts.mapInArrow(_count_batches, "word string, count long")
+def count_words(slices: DataFrame) -> DataFrame:
+    """Every ``word`` of some ``sliced`` texts, the end token included, with its ``count``."""
+    counts = slices.mapInArrow(_count_batches, "word string, count long")
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 

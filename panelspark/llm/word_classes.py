@@ -1,10 +1,9 @@
 """Assigning words to classes by exchange (Kneser and Ney 1993): a word moves to where the corpus gets likeliest.
 
-Moving a very frequent word changes the best place of all others, so the exchange has two phases.
-The first moves *units* one at a time until they settle: each of the most frequent words, and all
-other words in groups by their ending. It works on a matrix of fixed size that counts the whole
-corpus, and it also gives unknown words a class. The second frees the words of those groups, however
-many there are. Each is a tiny part of its class, so the tasks move them all at once.
+Moving a very frequent word changes the best place of all others, so words that move at once need a
+good start. This module finds it. It moves *units* one at a time until they settle: each of the most
+frequent words, and all other words in groups by their ending. That takes a matrix of fixed size, which
+counts the whole corpus, and it also gives unknown words a class. ``word_exchange`` then frees every word.
 """
 
 import math
@@ -16,9 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelspark.llm.batches import binary_runs, bytes_of, offsets_of, values_of
-from panelspark.llm.vocabulary import places_in, tokenized
-from panelspark.operators.skew import lookup_join
+from panelspark.llm.batches import bytes_of
+from panelspark.llm.vocabulary import places_in, unsliced
 
 _ENDING_BYTES = 3
 
@@ -28,7 +26,7 @@ Sequences = Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]]
 
 @dataclass(frozen=True)
 class Units:
-    """What the first phase assigns to classes: ``words`` on their own, then ``groups`` of endings."""
+    """What gets a starting class: ``words`` on their own, then ``groups`` of endings."""
 
     words: pa.Array
     groups: int
@@ -46,12 +44,12 @@ class Units:
         return np.where(own >= 0, own, len(self.words) + (endings >> 8) % self.groups)
 
     def sequences(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (self.of(tokens.distinct)[tokens.indexes] for tokens in tokenized(batches))
+        return (self.of(words)[indexes] for words, indexes in unsliced(batches))
 
 
 @dataclass(frozen=True)
 class UnitClasses:
-    """The outcome of the first phase: the class ``assigned`` to each unit, and the counts of class ``pairs``."""
+    """Where words start: the class ``assigned`` to each unit, and the counts of class ``pairs``."""
 
     units: Units
     assigned: np.ndarray
@@ -111,7 +109,7 @@ def witten_bell(pairs: np.ndarray, backoff: np.ndarray) -> np.ndarray:
     return (pairs + followers * backoff) / (pairs.sum(axis=1, keepdims=True) + followers)
 
 
-def _x_log_x(counts: np.ndarray) -> np.ndarray:
+def x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
@@ -123,9 +121,9 @@ def _add_unit(pairs: np.ndarray, target: int, before: np.ndarray, after: np.ndar
 
 def _joining_gains(pairs: np.ndarray, before: np.ndarray, after: np.ndarray, loops: float) -> np.ndarray:
     """How much ``_add_unit`` would raise the sum of n log n over ``pairs``, for each target."""
-    present = _x_log_x(pairs)
-    cells = _x_log_x(pairs + after) - present + (_x_log_x(pairs + before[:, None]) - present).T
-    np.fill_diagonal(cells, _x_log_x(pairs.diagonal() + before + after + loops) - present.diagonal())
+    present = x_log_x(pairs)
+    cells = x_log_x(pairs + after) - present + (x_log_x(pairs + before[:, None]) - present).T
+    np.fill_diagonal(cells, x_log_x(pairs.diagonal() + before + after + loops) - present.diagonal())
     return cells.sum(axis=1)
 
 
@@ -151,7 +149,7 @@ def exchange_classes(bigrams: np.ndarray, classes: int, tolerance: float = 1e-3)
             after[old] -= loops
             _add_unit(pairs, old, -before, -after, -loops)
             sizes[old] -= total
-            gains = _joining_gains(pairs, before, after, loops) - 2 * (_x_log_x(sizes + total) - _x_log_x(sizes))
+            gains = _joining_gains(pairs, before, after, loops) - 2 * (x_log_x(sizes + total) - x_log_x(sizes))
             new = gains.argmax() if gains.max() - gains[old] > 1e-9 * total else old
             _add_unit(pairs, new, before, after, loops)
             sizes[new] += total
@@ -159,63 +157,9 @@ def exchange_classes(bigrams: np.ndarray, classes: int, tolerance: float = 1e-3)
     return assigned
 
 
-def cluster_units(texts: DataFrame, units: Units, classes: int) -> UnitClasses:
-    """The first phase. Classes that end up without a unit are left out."""
-    bigrams = count_bigrams(texts, units.sequences, len(units))
+def cluster_units(slices: DataFrame, units: Units, classes: int) -> UnitClasses:
+    """The starting classes for some ``sliced`` texts. Classes that end up without a unit are left out."""
+    bigrams = count_bigrams(slices, units.sequences, len(units))
     used, assigned = np.unique(exchange_classes(bigrams, classes), return_inverse=True)
     membership = np.eye(len(used))[assigned]
     return UnitClasses(units, assigned, membership.T @ bigrams @ membership)
-
-
-def _neighbour_batches(batches: Iterable[pa.RecordBatch], start: UnitClasses) -> Iterator[pa.RecordBatch]:
-    """Per slice and word of the groups of endings, the classes before and after each of its occurrences."""
-    for _, distinct, indexes, _ in tokenized(batches):
-        units = start.units.of(distinct)
-        classes = start.assigned[units].astype(start.code_type)[indexes]
-        places = np.flatnonzero((units >= len(start.units.words))[indexes])
-        places = places[np.argsort(indexes[places])]
-        counts = np.bincount(indexes[places], minlength=len(distinct))
-        neighbours = binary_runs(classes.take(places[:, None] + [-1, 1], mode="wrap"), offsets_of(counts))
-        yield pa.record_batch({"word": distinct, "neighbours": neighbours}).filter(counts > 0)
-
-
-def _contexts(batches: Iterable[pa.RecordBatch], start: UnitClasses) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """From rows sorted by word: the words, and how often each class stands before and then after each of them."""
-    words, contexts, width = [], None, 2 * len(start)
-    for batch in batches:
-        encoded = batch["word"].dictionary_encode()
-        neighbours, offsets = values_of(batch["neighbours"], start.code_type)
-        rows = np.repeat(encoded.indices.to_numpy().astype(np.int64), np.diff(offsets))
-        cells = rows * width + np.arange(len(rows)) % 2 * len(start) + neighbours
-        arrived = np.bincount(cells, minlength=len(encoded.dictionary) * width).reshape(-1, width)
-        if len(words) and words[-1] == encoded.dictionary[0]:
-            arrived[0] += contexts[-1]
-            words, contexts = words[:-1], contexts[:-1]
-        if len(words):
-            yield words, contexts
-        words, contexts = encoded.dictionary, arrived
-    if len(words):
-        yield words, contexts
-
-
-def _move_batches(batches: Iterable[pa.RecordBatch], start: UnitClasses) -> Iterator[pa.RecordBatch]:
-    shares = (start.pairs.sum(axis=1) + 1) / (start.pairs.sum() + len(start))
-    affinity = np.log(witten_bell(start.pairs, shares) / shares)
-    for words, contexts in _contexts(batches, start):
-        fits = contexts @ np.vstack([affinity, affinity.T])
-        gains = fits.max(axis=1) - fits[np.arange(len(words)), start.of(words)]
-        moves = pa.record_batch({"word": words, "count": contexts.sum(axis=1) // 2, "moved_to": fits.argmax(axis=1)})
-        yield moves.filter(gains > math.log(len(start)))
-
-
-def move_words(texts: DataFrame, start: UnitClasses, free_words: DataFrame) -> DataFrame:
-    """The second phase: the ``free_words`` that leave the class of their ending, with ``count`` and ``moved_to``.
-
-    A word goes where the class transitions make its own neighbours likeliest. The best of many
-    classes fits somewhat better by chance alone, so it must fit better by a factor of their number.
-    """
-    neighbours = texts.mapInArrow(partial(_neighbour_batches, start=start), "word string, neighbours binary")
-    by_word = lookup_join(neighbours, free_words.select("word"), ["word"]).repartition("word")
-    return by_word.sortWithinPartitions("word").mapInArrow(
-        partial(_move_batches, start=start), "word string, count long, moved_to long"
-    )

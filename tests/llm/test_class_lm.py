@@ -59,6 +59,37 @@ def test_exchange_ends_where_no_single_move_raises_the_likelihood():
     assert max(map(likelihood, moves)) == pytest.approx(likelihood(assigned), abs=1e-6)
 
 
+def chained_texts(seed: int) -> list[str]:
+    """Words of very unequal frequency from three hidden classes that tend to follow each other in a circle."""
+    draw, hidden, texts = random.Random(seed), 0, ["", "again again again"]
+    for _ in range(60):
+        words = []
+        for _ in range(draw.randrange(40)):
+            hidden = (hidden + draw.choices(range(3), [1, 8, 0])[0]) % 3
+            words.append(f"w{hidden}-{int(draw.paretovariate(0.8))}")
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_no_word_of_the_whole_vocabulary_can_gain_by_moving_once_the_exchange_ends(spark):
+    texts, options = chained_texts(1), {"classes": 4, "single_words": 4, "ending_groups": 2, "tolerance": 0}
+    model = train_class_bigrams(documents(spark, enumerate(texts)), **options)
+    classes, stream = dict(tuples_of(model.word_classes(), "word", "word_class")), sum(map(tokens_of, texts), [END])
+    home, bigrams = dict(zip(classes, model.lexicon.start.of(pa.array(list(classes))))), Counter(pairwise(stream))
+
+    def likelihood(assigned: dict) -> float:
+        pairs, sizes = Counter(), Counter()
+        for (left, right), count in bigrams.items():
+            pairs[assigned[left], assigned[right]] += count
+            sizes[assigned[left]] += count
+        fit = sum(count * math.log(count / sizes[left] / sizes[right]) for (left, right), count in pairs.items())
+        return fit - math.log(4) * sum(assigned[word] != home[word] for word in home)
+
+    assert len(model.class_masses) == 4 and likelihood(classes) > likelihood(home) + 100
+    best = max(likelihood(classes | {word: target}) for word in classes for target in range(4))
+    assert best == pytest.approx(likelihood(classes), abs=1e-3)
+
+
 def test_classes_recover_a_grammar_and_prefer_its_order(spark):
     model = train_class_bigrams(documents(spark, sentences(300)), **OPTIONS)
     classes = dict(tuples_of(model.word_classes(), "word", "word_class"))

@@ -14,7 +14,8 @@ from tests.llm.support import documents, prose, sha256, tuples_of, with_clashing
 
 # Made up for the test: white space of all kinds, special tokens, the space mark, and scripts that need byte fallback.
 ODD_PARTS = [
-    *"a the ing 's 'll 12 . é 漢字 😀 \x00 \x1c \x85 \xa0 \u2003 \u3000 Á ā <|endoftext|> <s> </s> <unk> <0x41>".split(" "),
+    *"a the ing 's 'll 12 . é 漢字 😀 \x00 \x1c \x85 \xa0 \u2003 \u3000 Á ā".split(" "),
+    *"<|endoftext|> <s> </s> <unk> <0x41>".split(),
     *[" ", " ", " ", "  ", "\n", "\r\n", "\t"],
 ]
 
