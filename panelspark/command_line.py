@@ -1,4 +1,4 @@
-"""The commands ``list``, ``describe`` and ``run``, for any set of jobs."""
+"""The commands ``list``, ``describe``, ``run`` and ``read``, for any set of jobs."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from panelspark.catalog import Job
 from panelspark.session import get_session
 from panelspark.sources.outputs import OutputFolder
+from panelspark.sources.releases import Releases
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -30,11 +31,25 @@ def _parser(program: str, description: str) -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("--output", help="folder for the job's tables; a job without any writes its result there")
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job option")
-    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
-    run.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not on the submitted cluster")
+    read = commands.add_parser("read", help="print a table as last committed, without recomputing it")
+    read.add_argument("output", help="folder that a job has written")
+    read.add_argument("table")
+    read.add_argument("--release", metavar="NUMBER", help="read from this release, or from the 'current' one")
+    for command in (run, read):
+        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+        command.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not on a cluster")
     return parser
 
 
+def _print_table(args: argparse.Namespace) -> None:
+    spark = get_session(args.local)
+    if args.release:
+        table = Releases(spark, args.output).table(args.table, None if args.release == "current" else int(args.release))
+    else:
+        table = OutputFolder(spark, args.output).read(args.table)
+    table.show(args.show)
+
+
 def run_command(program: str, description: str, jobs: Mapping[str, Job], argv: Sequence[str] | None) -> None:
     parser = _parser(program, description)
     args = parser.parse_args(argv)
@@ -42,6 +57,9 @@ def run_command(program: str, description: str, jobs: Mapping[str, Job], argv: S
         for name, job in sorted(jobs.items()):
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
+    if args.command == "read":
+        _print_table(args)
+        return
     if args.job not in jobs:
         parser.error(f"there is no job {args.job!r}; see '{program} list'")
     job = jobs[args.job]

@@ -13,19 +13,13 @@ from panelspark.plans import inputs
 from panelspark.plans.data_quality import yearly_reports
 from panelspark.plans.inputs import FUND_SERIES
 from panelspark.runtime import cached, computed_once
-from panelspark.sources.outputs import Csv, OutputFolder
+from panelspark.sources.outputs import Csv
 from panelspark.sources.releases import Releases
 
-_FOLDER = "releases"
 _MONEY = "decimal(28,2)"
 _FIGURES = ("fund_id", "n_years", TOTAL, "n_new", "n_revised", "revision", "outlier_count", "drift", "report")
 
 
-def yearly_releases(spark: SparkSession, output_dir: str) -> Releases:
-    """What ``publish_yearly_releases`` has published in a folder, to be read without recomputing anything."""
-    return Releases(spark, f"{output_dir}/{_FOLDER}")
-
-
 def _beside_current(totals: DataFrame, releases: Releases) -> DataFrame:
     """Add each fund and year's ``old_total`` in the current release."""
     published = totals.limit(0) if releases.current() is None else releases.table("totals")
@@ -69,11 +63,11 @@ def publish_yearly_releases(
     that to the last finished year, because a release never changes: lines that turn up afterwards are
     revisions in the next one. A rerun publishes only the releases after the current one.
 
-    Keeps ``releases``, each with ``totals`` (CSV), ``reports`` and ``revisions``; ``yearly_releases`` reads them.
+    Keeps ``releases``, each with ``totals`` (CSV), ``reports`` and ``revisions``; ``Releases`` reads them.
     """
     if through_release is not None and through_release < first_release:
         raise ValueError(f"through_release {through_release} comes before first_release {first_release}.")
-    releases = Releases(spark, OutputFolder(spark, output_dir).path(_FOLDER))
+    releases = Releases(spark, output_dir)
     release_year = F.greatest(F.year("received_at"), F.lit(first_release))
     lines = inputs.ledger(spark, data_dir).withColumn("release_year", release_year)
     if through_release is not None:

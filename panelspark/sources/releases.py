@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.sources.files import child_names, touch
-from panelspark.sources.outputs import Table, load_table, marked_versions, save_version
+from panelspark.sources.outputs import OutputFolder, Table, load_table, marked_versions, save_version
 
-_PUBLISHED = ".published"
+_FOLDER, _PUBLISHED = "releases", ".published"
 
 
 class Releases:
-    """The releases in a folder. The one with the highest number is current.
+    """The releases under a job's output folder. The one with the highest number is current.
 
     Every attempt at a release writes into a new subfolder, and one empty marker beside it then publishes
     all its tables at once. Nothing is renamed or overwritten, so this holds on object stores too, and a
     reader's files stay valid whatever is published meanwhile. There must be one publisher at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, output_dir: str | None) -> None:
+        self.spark, self.output = spark, OutputFolder(spark, output_dir)
+        self.path = f"{self.output.root}/{_FOLDER}"
 
     def _folders(self) -> dict[int, str]:
         versions = marked_versions(child_names(self.spark, self.path), _PUBLISHED)
@@ -49,4 +50,5 @@ class Releases:
         """Write the tables, and make them the current release once all are complete."""
         if (current := self.current()) is not None and number <= current:
             raise ValueError(f"Release {number} cannot follow release {current}.")
-        touch(self.spark, f"{self.path}/{save_version(self.spark, self.path, str(number), tables)}{_PUBLISHED}")
+        version = save_version(self.spark, self.output.path(_FOLDER), str(number), tables)
+        touch(self.spark, f"{self.path}/{version}{_PUBLISHED}")

@@ -174,7 +174,7 @@ def arrival_quality(lines: DataFrame, output: OutputFolder) -> LiveTable:
     Telling repeats exactly means remembering every distinct line, which is too much for executor
     state. They are kept in the table ``seen_lines`` instead, with notes as SHA-256 digests. It is laid
     out by date of arrival and then by a hash of the line: all tasks share the lines of one day, and a
-    batch opens no file that holds only other days.
+    batch opens only the files whose range reaches into its own days.
     """
     month = F.date_format("received_at", "yyyy-MM").alias("arrival_month")
     content = F.struct(*lines.drop("received_at", "note").columns, F.unhex(F.sha2("note", 256)).alias("note"))

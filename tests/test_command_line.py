@@ -6,6 +6,8 @@ import pytest
 from panelspark.__main__ import main
 from panelspark.catalog import all_jobs
 from panelspark.runtime import computed_once, scratch_folder
+from panelspark.sources.outputs import OutputFolder
+from panelspark.sources.releases import Releases
 
 
 def test_every_job_is_listed_and_described(capsys):
@@ -43,3 +45,12 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_lookups_are_cached_on_a_cluster_without_a_shared_folder():
     assert computed_once(SimpleNamespace(sparkSession=cluster_session({}), persist=lambda: "cached")) == "cached"
+
+
+def test_committed_tables_and_releases_are_read_without_a_job(spark, tmp_path, capsys):
+    OutputFolder(spark, str(tmp_path)).write("numbers", spark.range(111, 112))
+    for number in (2023, 2024):
+        Releases(spark, str(tmp_path)).publish(number, numbers=spark.range(number, number + 1))
+    for options, shown in (([], "111"), (["--release", "2023"], "2023"), (["--release", "current"], "2024")):
+        main(["read", str(tmp_path), "numbers", *options])
+        assert shown in capsys.readouterr().out

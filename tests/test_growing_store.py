@@ -42,13 +42,14 @@ def test_random_batches_leave_what_a_dictionary_would_hold(spark, tmp_path, orde
     position, draw, expected = F.col("key") if ordered else None, random.Random(4), {}
     for batch in range(7):
         table = KeyedTable(spark, str(tmp_path), ["key"], KEYED, 2, max_pieces=3, bucket_rows=60, position=position)
-        start = draw.randrange(-100, 150)
-        rows, before = {draw.randrange(start, start + 120): batch for _ in range(draw.choice([0, 20, 90]))}, {**expected}
+        start, before = draw.randrange(-100, 150), dict(expected)
+        rows = {draw.randrange(start, start + 120): batch for _ in range(draw.choice([0, 20, 90]))}
         table.upsert(spark.createDataFrame(list(rows.items()), "key int, value int"), batch)
         expected |= rows
     assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
     assert sorted(map(tuple, table.read(before=6).collect())) == sorted(before.items())
-    assert dict(table.read(matching=keyed(spark, 0, 40, 0)).collect()) == {k: v for k, v in expected.items() if 0 <= k < 40}
+    matched = dict(table.read(matching=keyed(spark, 0, 40, 0)).collect())
+    assert matched == {key: value for key, value in expected.items() if 0 <= key < 40}
 
 
 def test_one_key_with_more_rows_than_a_bucket_stays_whole(spark, tmp_path):
@@ -68,7 +69,7 @@ def test_a_writer_removes_only_its_own_replaced_pieces_and_only_after_a_while(sp
     assert table.read().count() == 9 and dict(table.read(before=4).collect())[0] == 3
 
 
-def test_the_lines_of_one_day_are_written_by_several_tasks_and_open_no_other_day(spark, tables_of, tmp_path, monkeypatch):
+def test_a_day_is_written_by_several_tasks_and_opens_no_other_day(spark, tables_of, tmp_path, monkeypatch):
     opened, read = [], KeyedTable.read
 
     def recording_read(table, *args, **options):

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.plans import data_quality
-from panelspark.plans.publishing import publish_yearly_releases, yearly_releases
+from panelspark.plans.publishing import publish_yearly_releases
 from panelspark.sources import files, outputs, releases
 from panelspark.sources.outputs import Csv, OutputFolder, load_table
+from panelspark.sources.releases import Releases
 from tests.support.frames import assert_same_rows, to_pandas
 from tests.support.odd_tables import line, plausible_rows
 
@@ -38,7 +39,8 @@ def stop_at(monkeypatch):
 
 
 def write_version(spark, folder: Path, size: int) -> None:
-    OutputFolder(spark, str(folder)).write_all(report=spark.range(size), export=Csv(spark.range(size), {"id": "Número"}))
+    rows = spark.range(size)
+    OutputFolder(spark, str(folder)).write_all(report=rows, export=Csv(rows, {"id": "Número"}))
 
 
 def served(spark, folder: Path) -> list[int]:
@@ -102,8 +104,8 @@ RELEASES = {
 
 
 @pytest.mark.parametrize(("module", "function", "call"), [(outputs, "save_table", 4), (releases, "touch", 1)])
-def test_a_stopped_release_is_never_seen_and_is_published_once(spark, tables_of, tmp_path, stop_at, module, function, call):
-    data, published = tables_of(ledger_lines=LINES), yearly_releases(spark, str(tmp_path))
+def test_a_stopped_release_is_unseen_until_it_is_redone(spark, tables_of, tmp_path, stop_at, module, function, call):
+    data, published = tables_of(ledger_lines=LINES), Releases(spark, str(tmp_path))
     stop_at(module, function, call)
     with pytest.raises(Stop):
         publish_yearly_releases(spark, data, str(tmp_path))
@@ -120,13 +122,13 @@ def test_a_stopped_release_is_never_seen_and_is_published_once(spark, tables_of,
 
 
 def test_a_published_release_never_changes_and_late_lines_revise_the_next(spark, tables_of, tmp_path):
-    first = to_pandas(publish_yearly_releases(spark, tables_of(ledger_lines=LINES), str(tmp_path), through_release=2023))
-    later = tables_of(ledger_lines=[*LINES, sent(1, 2021, 100, 2022)])
+    earlier, later = tables_of(ledger_lines=LINES), tables_of(ledger_lines=[*LINES, sent(1, 2021, 100, 2022)])
+    first = to_pandas(publish_yearly_releases(spark, earlier, str(tmp_path), through_release=2023))
     both = to_pandas(publish_yearly_releases(spark, later, str(tmp_path), through_release=2024))
     assert_same_rows(both.query("release_year == 2023"), first.assign(is_current=False))
     assert_same_rows(both.query("is_current"), [{"release_year": 2024, "n_revised": 2, "revision": Decimal("99.5")}])
     assert both.report.str.contains("## Outliers").all()
-    published = yearly_releases(spark, str(tmp_path))
+    published = Releases(spark, str(tmp_path))
     with pytest.raises(ValueError, match="cannot follow"):
         published.publish(2024, totals=spark.range(1))
     with pytest.raises(LookupError):
@@ -135,4 +137,4 @@ def test_a_published_release_never_changes_and_late_lines_revise_the_next(spark,
 
 def test_an_empty_ledger_gives_an_empty_first_release(spark, tables_of, tmp_path):
     assert publish_yearly_releases(spark, tables_of(), str(tmp_path)).isEmpty()
-    assert yearly_releases(spark, str(tmp_path)).numbers() == [2023]
+    assert Releases(spark, str(tmp_path)).numbers() == [2023]

@@ -36,7 +36,8 @@ def expected(result, table):
     stationary = set(result("stationarity_report").query("verdict == 'I(0)'").set_index(["fund_id", "variable"]).index)
     reasons, terms, fits, removals = dict.fromkeys(table("fund_years")["fund_id"].to_pylist(), "too_short"), [], [], []
     for fund_id, rows in brute_force.funds(table("fund_years"), VARIABLES):
-        forms = [rows[name] if (fund_id, name) in stationary else rows[name].diff().rename(f"d_{name}") for name in VARIABLES]
+        changes = rows.diff().add_prefix("d_")
+        forms = [rows[name] if (fund_id, name) in stationary else changes[f"d_{name}"] for name in VARIABLES]
         y, x, n = forms[0].iloc[1:], pd.concat(forms[1:], axis=1).iloc[1:], len(rows) - 1
         if n < 12:
             continue
@@ -51,7 +52,8 @@ def expected(result, table):
         fit = {"fund_id": fund_id, "response": y.name, "n": n, "r2": 1 - unexplained}
         fit["adj_r2"] = 1 - unexplained * (n - 1) / degrees
         fits.append(fit | {"durbin_watson": (np.diff(residuals) ** 2).sum() / (residuals @ residuals)})
-        figures = {"term": ["const", *factors.index], "estimate": estimates, "std_error": errors, "vif": [np.nan, *factors]}
+        figures = {"term": ["const", *factors.index], "estimate": estimates, "std_error": errors}
+        figures["vif"] = [np.nan, *factors]
         figures["p_value"] = [brute_force.f_tail(t * t, 1, degrees) for t in estimates / errors]
         terms.append(pd.DataFrame(fit | figures | {"coefficient": estimates * [np.nan, *x.std(0)]}))
     return {"terms": pd.concat(terms), "fits": fits, "removals": removals, "reasons": reasons}
