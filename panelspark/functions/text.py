@@ -1,5 +1,7 @@
 """Cleaning of headers and strict conversion of text to numbers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,7 +9,11 @@ from panelspark.functions.numeric import finite
 
 _BLANK = r"\p{IsWhite_Space}"
 # Plain decimal or exponent notation. A bare cast would also accept "NaN", "inf" and "7d".
-_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"{_DECIMAL}(?:[eE][+-]?+[0-9]++)?+"
+# Exact arithmetic takes time by the size of an exponent, so that of an amount has two digits at most.
+_AMOUNT = rf"{_DECIMAL}(?:[eE][+-]?+[0-9]{{1,2}}+)?+"
+_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6}+)?+)?+)?+"
 
 
 def trim_blanks(text: Column) -> Column:
@@ -34,11 +40,31 @@ def normalize_category(category: Column) -> Column:
     return F.lower(F.trim(category))
 
 
+def _if_spelled_as(pattern: str, text: Column) -> Column:
+    """The trimmed text if it matches, else null. Other text is never cast, because a failed cast costs an exception."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{_BLANK}*+({pattern}){_BLANK}*+\z")), 0)
+
+
 def parse_number(text: Column) -> Column:
     """The finite number that the trimmed text spells, else null."""
-    # Text that does not match is never cast, because a failed cast costs an exception.
-    matches = F.regexp_extract_all(text, F.lit(rf"\A{_BLANK}*+({_NUMBER}){_BLANK}*+\z"))
-    return finite(F.get(matches, 0).cast("double"))
+    return finite(_if_spelled_as(_NUMBER, text).cast("double"))
+
+
+def parse_id(text: Column) -> Column:
+    """The long that the trimmed text spells in digits, else null. Unlike a double, it keeps all of them."""
+    return _if_spelled_as("[+-]?+[0-9]++", text).try_cast("long")
+
+
+def parse_money(text: Column) -> Column:
+    """The ``decimal(18,2)`` that the trimmed text spells; null if it is none, or would have to be rounded."""
+    exact = _if_spelled_as(_AMOUNT, text).try_cast("decimal(38,20)")
+    cents = exact.try_cast("decimal(18,2)")
+    return F.when(exact == cents, cents)
+
+
+def parse_time(text: Column) -> Column:
+    """The time without a zone that the trimmed text spells, such as ``2024-03-01`` or ``2024-03-01 08:30:15.5``."""
+    return _if_spelled_as(_TIME, text).try_cast("timestamp_ntz")
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -65,3 +91,9 @@ def position_of(headers: Column, header: Column | str) -> Column:
 def position_of_any_case(headers: Column, lower_case_names: tuple[str, ...]) -> Column:
     """The place of the leftmost header that is one of the names in any case, or null."""
     return first_position(F.transform(headers, lambda candidate: F.lower(candidate).isin(*lower_case_names)))
+
+
+def preferred_position(headers: Column, names: Sequence[str]) -> Column:
+    """The place of the first of the ``names`` that is among the headers, or null."""
+    places = F.transform(F.lit(list(names)).cast("array<string>"), lambda name: F.array_position(headers, name))
+    return F.get(F.array_remove(places, 0), 0).cast("int")

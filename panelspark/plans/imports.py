@@ -1,7 +1,7 @@
-"""Jobs that turn the files funds send into a ``fund_years`` table, on which all the analyses can then run.
+"""Jobs that turn the files funds send into the tables ``fund_years`` and ``ledger_lines``, which the analyses read.
 
-The table is written as ``fund_years.parquet``, so the output folder serves as another job's ``data_dir``.
-Each fund is represented by its latest file that gives any rows, and ``imported_files`` says which that is.
+A table is written as ``<name>.parquet``, so the output folder serves as another job's ``data_dir``. In
+``fund_years`` a fund is represented by its latest file that gives any rows, and ``imported_files`` says which.
 """
 
 from collections.abc import Sequence
@@ -15,12 +15,12 @@ from panelspark.functions.names import named
 from panelspark.operators.index import BlockedIndex
 from panelspark.operators.panel import latest_deliveries
 from panelspark.plans import inputs
-from panelspark.runtime import cached
-from panelspark.sources import csv_datasets, workbooks
+from panelspark.runtime import cached, computed_once, scratch_table
+from panelspark.sources import csv_datasets, csv_ledgers, workbooks
 from panelspark.sources.outputs import OutputFolder
 from panelspark.sources.tables import SCHEMAS
 
-_TABLE = "fund_years.parquet"
+_TABLE, _LEDGER = "fund_years.parquet", "ledger_lines.parquet"
 _USUAL_HEADERS = {
     **DRIVER_HEADERS,
     **{name: csv_datasets.CATEGORY_PREFIX + category for category, name in COLUMN_OF_CATEGORY.items()},
@@ -80,3 +80,22 @@ def workbooks_to_fund_years(
     with cached(inputs.opened_workbooks(spark, data_dir, workbook_dir)) as opened:
         rows, rejected = workbooks.wide_dataset(opened), workbooks.rejected(opened, workbooks.template_problem())
         return _import(output, rows, opened.drop("sheets"), "workbook_id", "sheet_row", rejected_workbooks=rejected)
+
+
+def csv_to_ledger_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the ledgers that lie under ``data_dir`` as CSV files of any size, and account for every record.
+
+    Each file has its own header, with at least a year, a category and an amount; ``csv_ledgers.HEADERS``
+    lists the names. All files count, and a large one is read by many tasks, even if its notes span lines.
+
+    Writes, as one version: ``ledger_lines.parquet``, in which each line names its file and its record there;
+    ``rejected_records``, with the reason and the fields as written; and ``files``, with each file's control
+    totals, or the reason why it could not be read.
+    """
+    parsed = csv_datasets.parse_files(csv_datasets.read_dataset_files(spark, data_dir, data_dir))
+    judged = computed_once(csv_ledgers.judged_records(parsed), scratch_table)
+    return OutputFolder(spark, output_dir).write_all(
+        **{_LEDGER: csv_ledgers.lines(judged)},
+        rejected_records=csv_ledgers.rejected_records(judged),
+        files=csv_ledgers.file_accounts(parsed, judged),
+    )[_LEDGER]
