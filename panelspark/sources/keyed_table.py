@@ -17,7 +17,7 @@ from panelspark.functions.numeric import array_literal, range_number
 from panelspark.operators.skew import fits_broadcast
 from panelspark.runtime import cached, task_count
 from panelspark.sources.files import child_names, delete_own, is_file, read_text, touch, write_text
-from panelspark.sources.outputs import write_parquet
+from panelspark.sources.outputs import abandoned_attempts, write_parquet
 
 BUCKET_ROWS = 2_000_000
 # Fewer rows of a batch than this are not worth a task and a file of their own.
@@ -32,9 +32,13 @@ def hash_of(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_HASHES))
 
 
+def number_then_hash(number: Column | str, *columns: Column | str) -> Column:
+    """A position that keeps the values of an int apart and in order, and spreads the rows within each."""
+    return (F.col(number) if isinstance(number, str) else number).cast("long") * _HASHES + hash_of(*columns)
+
+
 def day_then_hash(date: Column | str, *columns: Column | str) -> Column:
-    """A position that keeps the days apart and in order, and spreads the rows within each."""
-    return F.unix_date(date).cast("long") * _HASHES + hash_of(*columns)
+    return number_then_hash(F.unix_date(date), *columns)
 
 
 class Piece(NamedTuple):
@@ -244,8 +248,9 @@ class KeyedTable:
             self._write(rows, self._empty_manifest(), batch)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced pieces. Whoever runs the table may remove them once no reader needs old versions."""
+        """The folders of replaced pieces and stopped writes, for the table's owner to remove once nobody reads them."""
         last, live = self.last_batch(), set(map(self._piece_folder, self._manifest().pieces))
         applied = [self._folder(batch) for batch in self._batches() if last is not None and batch <= last]
         entries = [(folder, name) for folder in applied for name in child_names(self.spark, folder)]
-        return sorted({f"{folder}/{name}" for folder, name in entries if name.startswith("_bucket=")} - live)
+        replaced = {f"{folder}/{name}" for folder, name in entries if name.startswith("_bucket=")} - live
+        return sorted([*replaced, *abandoned_attempts(self.spark, self.path)])

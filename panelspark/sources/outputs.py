@@ -23,15 +23,23 @@ _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 _NULL_MARKER = chr(0xFFFF)
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _CSV_SCHEMA, _ORIGIN = "_schema.json", ".made_from-"
-_COMMITTED, _IN_PLACE = ".committed", ".in_place"
+_COMMITTED, _IN_PLACE, _ABANDONED = ".committed", ".in_place", ".abandoned"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None, **options) -> None:
-    """Write a table in place of any earlier or half-written one, and mark it as complete."""
-    df.write.options(**options, **_MARK_SUCCESS).parquet(path, mode="overwrite", partitionBy=partition_by)
+    """Write a table and mark it as complete. What a stopped attempt left at ``path`` is kept in a hidden folder."""
+    if exists(df.sparkSession, path):
+        parent, _, name = path.rpartition("/")
+        files.move(df.sparkSession, path, f"{parent}/{_ABANDONED}/{name}-{uuid.uuid4().hex}")
+    df.write.options(**options, **_MARK_SUCCESS).parquet(path, partitionBy=partition_by)
     log.info("Wrote %s", path)
 
 
+def abandoned_attempts(spark: SparkSession, parent: str) -> list[str]:
+    """The stopped attempts that ``write_parquet`` has kept of the tables in a folder."""
+    return [f"{parent}/{_ABANDONED}/{name}" for name in child_names(spark, f"{parent}/{_ABANDONED}")]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     return is_file(spark, f"{path}/_SUCCESS")
 

@@ -69,6 +69,15 @@ def test_a_writer_removes_only_its_own_replaced_pieces_and_only_after_a_while(sp
     assert table.read().count() == 9 and dict(table.read(before=4).collect())[0] == 3
 
 
+def test_what_a_stopped_write_left_is_kept_and_listed_but_never_read(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], KEYED, buckets=1)
+    keyed(spark, 0, 5, -1).write.parquet(str(tmp_path / "batch-000000000" / "_bucket=0"))
+    table.upsert(keyed(spark, 0, 2, 0), 0)
+    assert_same_rows(table.read(), keyed(spark, 0, 2, 0))
+    (kept,) = table.unused_folders()
+    assert sum(rows_in(Path(kept).glob("*/*.parquet"))) == 5
+
+
 def test_a_day_is_written_by_several_tasks_and_opens_no_other_day(spark, tables_of, tmp_path, monkeypatch):
     opened, read = [], KeyedTable.read
 
