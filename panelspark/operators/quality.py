@@ -54,18 +54,16 @@ class DriftRule:
         return named(mean_change=mean_change, var_change=var_change, drift=F.coalesce(drifts, F.lit(False)))
 
 
+def repeat_figures(copies: Column, period: Column) -> list[Column]:
+    """Aggregates over one row per period, which came in so many ``copies``."""
+    repeated = F.sort_array(F.collect_list(F.when(copies > 1, period)))
+    return named(n_rows=F.sum(copies), n_duplicates=F.sum(copies - 1), repeated_periods=repeated)
+
+
 def duplicate_periods(df: DataFrame, index: PanelIndex) -> DataFrame:
     """Count the rows beyond the first of each period, null being one period, and list the repeated periods."""
-    copies = F.col("count")
-    return summarize(
-        df.groupBy(*index.keys, index.period).count(),
-        index,
-        *named(
-            n_rows=F.sum(copies),
-            n_duplicates=F.sum(copies - 1),
-            repeated_periods=F.sort_array(F.collect_list(F.when(copies > 1, F.col(index.period)))),
-        ),
-    )
+    counts = df.groupBy(*index.keys, index.period).count()
+    return summarize(counts, index, *repeat_figures(F.col("count"), F.col(index.period)))
 
 
 def gaps(period: str) -> Column:

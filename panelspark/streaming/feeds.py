@@ -7,14 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from panelspark.runtime import task_count
 from panelspark.sources.files import child_names, is_file, size_and_time, touch
+from panelspark.sources.keyed_table import KeyedTable
 from panelspark.sources.outputs import OutputFolder, write_parquet
 from panelspark.sources.tables import SCHEMAS, read_table, table_path
 
 MAX_FILES_PER_BATCH = 10_000
 MIN_PART_BYTES = 1 << 20
+# How many micro-batches a reader has to finish before the files that it was given may be removed.
+KEPT_VERSIONS = 100
 _STAMP = "_copy_of-"
 
 
@@ -50,6 +54,11 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, output: Out
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
+def stored_table(output: OutputFolder, name: str, keys: Sequence[str], schema: StructType, **layout) -> KeyedTable:
+    """The table ``name``, for a stream to change batch by batch."""
+    return KeyedTable(output.spark, output.path(name), keys, schema, keep_versions=KEPT_VERSIONS, **layout)
+
+
 def batch_writer(
     stream: DataFrame, output: OutputFolder, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:

@@ -6,8 +6,11 @@ of micro-batches over which the input is spread.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.domain import DRIVERS
+from panelspark.operators.columns import null_non_finite
+from panelspark.plans.inputs import FUND_SERIES
 from panelspark.sources.outputs import OutputFolder
-from panelspark.streaming import live_tables
+from panelspark.streaming import live_tables, repeats
 from panelspark.streaming.feeds import read_table_stream
 
 BATCHES = 3
@@ -66,3 +69,16 @@ def stream_arrival_quality(
     output = OutputFolder(spark, output_dir)
     lines = read_table_stream(spark, data_dir, "ledger_lines", output, batches)
     return live_tables.arrival_quality(lines, output).catch_up()
+
+
+def stream_duplicate_years(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+) -> DataFrame:
+    """Count the arriving driver rows that repeat a fund's year, and tell those resent unchanged from revisions.
+
+    The first four columns are those of ``duplicate_years``. A driver that is not finite counts as missing.
+    """
+    output = OutputFolder(spark, output_dir)
+    coverage = null_non_finite(read_table_stream(spark, data_dir, "coverage_rows", output, batches))
+    counts = repeats.repeated_periods(coverage, FUND_SERIES, DRIVERS, output).catch_up()
+    return counts.withColumnsRenamed({"repeated_periods": "repeated_years", "revised_periods": "revised_years"})

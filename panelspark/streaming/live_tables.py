@@ -1,6 +1,5 @@
 """Tables that are maintained from streams. The streams may come from any source with the tables' schemas."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,14 +18,7 @@ from panelspark.runtime import cached, concurrently, spread_scan
 from panelspark.sources import indicators, workbooks
 from panelspark.sources.keyed_table import KeyedTable, day_then_hash
 from panelspark.sources.outputs import OutputFolder, write_parquet
-from panelspark.streaming.feeds import LiveTable, append_writer, batch_writer
-
-# How many micro-batches a reader has to finish before the files that it was given may be removed.
-KEPT_VERSIONS = 100
-
-
-def _store(output: OutputFolder, name: str, keys: Sequence[str], schema: StructType, **layout) -> KeyedTable:
-    return KeyedTable(output.spark, output.path(name), keys, schema, keep_versions=KEPT_VERSIONS, **layout)
+from panelspark.streaming.feeds import LiveTable, append_writer, batch_writer, stored_table
 
 
 def _apply_updates(table: KeyedTable, updates: DataFrame, batch: int) -> None:
@@ -41,7 +33,7 @@ def _stored_aggregate(
     aggregate: DataFrame, keys: tuple[str, ...], output: OutputFolder, name: str, *also: DataStreamWriter
 ) -> LiveTable:
     """Upsert the rows of a streaming aggregation as they change."""
-    table = _store(output, name, keys, aggregate.schema)
+    table = stored_table(output, name, keys, aggregate.schema)
     upserts = batch_writer(aggregate, output, name, partial(_apply_updates, table))
     return LiveTable(output.spark, [upserts, *also], table.read)
 
@@ -66,7 +58,7 @@ def indicator_values(responses: DataFrame, output: OutputFolder) -> LiveTable:
     One handler feeds both tables, so that each payload is parsed once.
     """
     schema = indicators.observations(indicators.parse_responses(responses)).schema
-    table = _store(output, "values", indicators.SERIES_KEYS, schema)
+    table = stored_table(output, "values", indicators.SERIES_KEYS, schema)
 
     def merge(arrived: DataFrame, batch: int) -> None:
         with cached(indicators.parse_responses(spread_scan(arrived))) as parsed:
@@ -102,9 +94,9 @@ def joined_dataset(lines: DataFrame, coverage: DataFrame, output: OutputFolder)
 def quality_alerts(lines: DataFrame, output: OutputFolder) -> LiveTable:
     """The alerts that stand for each fund. A batch rechecks only the funds that it touches."""
     updates = total_by_period(lines, FUND_SERIES, TOTAL)
-    totals = _store(output, "totals", FUND_SERIES.columns, updates.schema)
+    totals = stored_table(output, "totals", FUND_SERIES.columns, updates.schema)
     schema = StructType.fromDDL("fund_id bigint, alerts map<string, double>")
-    alerts = _store(output, "alerts", FUND_SERIES.keys, schema)
+    alerts = stored_table(output, "alerts", FUND_SERIES.keys, schema)
 
     def recheck(changed: DataFrame, batch: int) -> None:
         with cached(changed):
@@ -127,7 +119,7 @@ def workbook_totals(arrivals: DataFrame, output: OutputFolder) -> LiveTable:
     schema = StructType.fromDDL(
         "fund_id bigint, year int, workbook_id bigint, spend_total double, n_lines bigint, received_at timestamp_ntz"
     )
-    table = _store(output, "totals", FUND_SERIES.keys, schema)
+    table = stored_table(output, "totals", FUND_SERIES.keys, schema)
     version = ["received_at", "workbook_id"]
 
     def merge(files: DataFrame, batch: int) -> None:
@@ -185,8 +177,9 @@ def arrival_quality(lines: DataFrame, output: OutputFolder) -> LiveTable:
         line=content,
     )
     sightings, tallies = lines.select(*sighting).schema, _monthly_tallies(lines.select("*", month)).schema
-    seen = _store(output, "seen_lines", sightings.names, sightings, position=day_then_hash("arrival_date", "line_hash"))
-    table = _store(output, "monthly_counts", ["arrival_month"], tallies, buckets=1)
+    position = day_then_hash("arrival_date", "line_hash")
+    seen = stored_table(output, "seen_lines", sightings.names, sightings, position=position)
+    table = stored_table(output, "monthly_counts", ["arrival_month"], tallies, buckets=1)
 
     def count(arrived: DataFrame, batch: int) -> None:
         if table.has_applied(batch):
