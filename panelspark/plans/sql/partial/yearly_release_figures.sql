@@ -1,3 +1,4 @@
+-- The result of publish_yearly_releases without the text of its reports.
 WITH release_years AS (
     SELECT 2023 AS release_year UNION SELECT year(received_at)::INT FROM lines WHERE year(received_at) > 2023
 ),

@@ -1,23 +1,23 @@
 """The results of the jobs, stated a second time in DuckDB's SQL over views named as the input tables.
 
 A statement lies in the ``sql`` folder beside its job, under the job's name. It defines the result
-independently of the Spark code, for tests and for checking a deployment on a small extract.
+independently of the Spark code, for tests and for checking a deployment on a small extract. Where SQL
+cannot fit a job's model, open its files or word its reports, ``sql/partial`` states the rest.
 """
 
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _SHARED = _PACKAGE / "plans" / "sql" / "shared_views.sql"
-_RELEASE_FIGURES = _SHARED.with_name("yearly_release_figures.sql")
 
 
 def _complete(path: Path) -> str:
     return f"{_SHARED.read_text(encoding='utf-8')}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
 
 
-def release_figures_statement() -> str:
-    """The result of ``publish_yearly_releases`` without the text of its reports."""
-    return _complete(_RELEASE_FIGURES)
+def partial_statement(name: str) -> str:
+    """A complete query for part of a job. Its first line tells which part, and any further view that it needs."""
+    return _complete(_SHARED.parent / "partial" / f"{name}.sql")
 
 
 def sql_statements() -> dict[str, str]:
@@ -26,5 +26,5 @@ def sql_statements() -> dict[str, str]:
         path.stem: _complete(path)
         for package in ("plans", "streaming")
         for path in sorted(_PACKAGE.glob(f"{package}/sql/*.sql"))
-        if path not in (_SHARED, _RELEASE_FIGURES)
+        if path != _SHARED
     }

@@ -3,8 +3,9 @@
 import duckdb
 import pytest
 
+from panelspark.plans.projections import arimax_forecast
 from panelspark.sources.tables import SCHEMAS
-from panelspark.sql_statements import release_figures_statement, sql_statements
+from panelspark.sql_statements import partial_statement, sql_statements
 from tests.support.frames import assert_same_rows, to_pandas
 
 STATEMENTS = sql_statements()
@@ -27,7 +28,30 @@ def test_job_matches_its_statement(job, result, database):
 
 
 def test_releases_match_the_statement_of_their_figures(result, database):
-    expected = to_pandas(database.sql(release_figures_statement()).to_arrow_table())
+    expected = to_pandas(database.sql(partial_statement("yearly_release_figures")).to_arrow_table())
     assert expected.n_revised.sum() > 0 and expected.release_year.nunique() > 1
     assert list(result("publish_yearly_releases").columns.drop("report")) == list(expected.columns)
     assert_same_rows(result("publish_yearly_releases"), expected)
+
+
+def assert_as_stated(found, database, statement: str, keys: list[str]) -> None:
+    expected = to_pandas(database.sql(partial_statement(statement)).to_arrow_table())
+    assert len(expected) > 0 and list(found.columns) == list(expected.columns)
+    assert_same_rows(found, expected, keys)
+
+
+def test_intervals_match_the_statement_of_their_calibration(result, database):
+    intervals = result("calibrated_forecast_intervals")
+    database.register("scaled_forecasts", intervals.loc[:, :"scale"])
+    assert_as_stated(intervals, database, "calibrated_intervals", ["fund_id", "kind", "step"])
+
+
+def test_the_outlook_matches_the_statement_of_its_years_and_totals(spark, data_dir, result, database):
+    database.register("step_forecasts", arimax_forecast(spark, data_dir, steps=20).toArrow())
+    assert_as_stated(result("spending_outlook"), database, "outlook_to_target_year", ["fund_id", "year"])
+
+
+def test_funds_without_files_are_consolidated_as_stated(result, table, database):
+    rows = result("consolidate_reporting_routes")
+    senders = [fund for name in ("dataset_files", "workbooks") for fund in table(name)["fund_id"].to_pylist()]
+    assert_as_stated(rows[~rows.fund_id.isin(senders)], database, "preferred_table_routes", ["fund_id", "year"])
