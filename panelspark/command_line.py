@@ -1,4 +1,4 @@
-"""The commands ``list``, ``describe``, ``run`` and ``read``, for any set of jobs."""
+"""The commands ``list``, ``describe``, ``run``, ``read`` and ``roll-back``, for any set of jobs."""
 
 import argparse
 import inspect
@@ -35,8 +35,11 @@ def _parser(program: str, description: str) -> argparse.ArgumentParser:
     read.add_argument("output", help="folder that a job has written")
     read.add_argument("table")
     read.add_argument("--release", metavar="NUMBER", help="read from this release, or from the 'current' one")
+    roll_back = commands.add_parser("roll-back", help="bring back the tables that the last write replaced")
+    roll_back.add_argument("output", help="folder that a job has written")
     for command in (run, read):
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+    for command in (run, read, roll_back):
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not on a cluster")
     return parser
 
@@ -60,6 +63,9 @@ def run_command(program: str, description: str, jobs: Mapping[str, Job], argv: S
     if args.command == "read":
         _print_table(args)
         return
+    if args.command == "roll-back":
+        print("Restored", ", ".join(OutputFolder(get_session(args.local), args.output).roll_back()))
+        return
     if args.job not in jobs:
         parser.error(f"there is no job {args.job!r}; see '{program} list'")
     job = jobs[args.job]

@@ -21,7 +21,8 @@ _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 # Spark reads an empty unquoted field as this marker and the marker as null, so a quoted "" stays empty
 # text. The marker is a Unicode noncharacter, which text does not contain.
 _NULL_MARKER = chr(0xFFFF)
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+# Spark would mark each table as complete on its own. Here none is marked before all that belong together are written.
+_SUCCESS, _UNMARKED = "_SUCCESS", {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 _CSV_SCHEMA, _ORIGIN = "_schema.json", ".made_from-"
 _COMMITTED, _IN_PLACE, _ABANDONED = ".committed", ".in_place", ".abandoned"
 
@@ -31,7 +32,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: str | None = None, **o
     if exists(df.sparkSession, path):
         parent, _, name = path.rpartition("/")
         files.move(df.sparkSession, path, f"{parent}/{_ABANDONED}/{name}-{uuid.uuid4().hex}")
-    df.write.options(**options, **_MARK_SUCCESS).parquet(path, partitionBy=partition_by)
+    df.write.options(**options, **_UNMARKED).parquet(path, partitionBy=partition_by)
+    touch(df.sparkSession, f"{path}/{_SUCCESS}")
     log.info("Wrote %s", path)
 
 
@@ -41,7 +43,7 @@ def abandoned_attempts(spark: SparkSession, parent: str) -> list[str]:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    return is_file(spark, f"{path}/_SUCCESS")
+    return is_file(spark, f"{path}/{_SUCCESS}")
 
 
 @dataclass(frozen=True)
@@ -66,15 +68,22 @@ def _load_csv(spark: SparkSession, path: str, schema: StructType, headers: Mappi
 def save_table(table: Table, path: str) -> None:
     """Write a table to a place that must be free. A CSV table keeps its types in a hidden file."""
     if isinstance(table, Csv):
-        writer = table.rows.withColumnsRenamed(dict(table.headers)).write.options(**_CSV_DIALECT, **_MARK_SUCCESS)
+        writer = table.rows.withColumnsRenamed(dict(table.headers)).write.options(**_CSV_DIALECT, **_UNMARKED)
         writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         layout = {"schema": table.rows.schema.jsonValue(), "headers": dict(table.headers)}
         files.write_text(table.rows.sparkSession, f"{path}/{_CSV_SCHEMA}", json.dumps(layout))
     else:
-        table.write.options(**_MARK_SUCCESS).parquet(path)
+        table.write.options(**_UNMARKED).parquet(path)
     log.info("Wrote %s", path)
 
 
+def save_tables(spark: SparkSession, folder: str, tables: Mapping[str, Table]) -> None:
+    """Write tables side by side into a folder, each under its name, and only then mark them as complete."""
+    concurrently(spark, [partial(save_table, table, f"{folder}/{name}") for name, table in tables.items()])
+    for name in tables:
+        touch(spark, f"{folder}/{name}/{_SUCCESS}")
+
+
 def load_table(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``save_table`` wrote, with the names and types that it had."""
     if not is_file(spark, f"{path}/{_CSV_SCHEMA}"):
@@ -89,9 +98,8 @@ def save_version(spark: SparkSession, parent: str, label: str, tables: Mapping[s
     If a write fails, the subfolder is removed again.
     """
     version = f"{label}-{uuid.uuid4().hex}"
-    writes = [partial(save_table, table, f"{parent}/{version}/{name}") for name, table in tables.items()]
     try:
-        concurrently(spark, writes)
+        save_tables(spark, f"{parent}/{version}", tables)
     except Exception:
         files.delete_own(spark, f"{parent}/{version}")
         raise
@@ -110,7 +118,8 @@ class OutputFolder:
     whole under ``.versions`` and committed by a marker; only then do they change places with the old
     ones, by renaming. After a stop, ``read`` serves the old tables if the marker is missing and the new
     ones if it is there, and the next write finishes the renaming. Replaced tables stay under
-    ``.versions``. There must be one writer at a time.
+    ``.versions``, from where ``roll_back`` restores them. A first version needs no renaming, and none
+    of its tables is served before all are written. There must be one writer at a time.
 
     A hidden marker beside each table shows that a job made it, and anything else of that name is never
     replaced. Without a path, the results go to a new folder in the session's shared scratch space.
@@ -145,6 +154,12 @@ class OutputFolder:
             touch(self.spark, marker)
         return f"{self.root}/{name}"
 
+    def _committed(self) -> list[str]:
+        return sorted(marked_versions(child_names(self.spark, self._versions), _COMMITTED))
+
+    def _next_label(self) -> str:
+        return f"{len(self._committed()) + 1:06d}"
+
     def _unfinished(self) -> list[str]:
         """The folders of the committed versions whose tables may not all be in place yet, oldest first."""
         names = child_names(self.spark, self._versions)
@@ -170,10 +185,27 @@ class OutputFolder:
 
     def replaced(self, name: str) -> list[str]:
         """Where the earlier complete versions of a table lie, newest first. ``load_table`` reads them."""
-        versions = sorted(marked_versions(child_names(self.spark, self._versions), _COMMITTED), reverse=True)
-        paths = [f"{self._versions}/{version}.replaced/{name}" for version in versions]
+        paths = [f"{self._versions}/{version}.replaced/{name}" for version in reversed(self._committed())]
         return [path for path in paths if is_complete(self.spark, path)]
 
+    def roll_back(self) -> list[str]:
+        """Bring back the tables that the last version replaced, all together, and return their names.
+
+        That is a version like any other: nothing is removed, and a second call undoes the first.
+        """
+        self._put_in_place([name for version in self._unfinished() for name in child_names(self.spark, version)])
+        restored = f"{self._versions}/{self._next_label()}-restored"
+        if not exists(self.spark, restored):
+            earlier = f"{self._versions}/{max(self._committed(), default='')}.replaced"
+            found = [is_complete(self.spark, f"{earlier}/{name}") for name in child_names(self.spark, earlier)]
+            if not found or not all(found):
+                raise FileNotFoundError(f"{self.root} has no complete version before its last.")
+            files.move(self.spark, earlier, restored)
+        names = sorted(child_names(self.spark, restored))
+        touch(self.spark, restored + _COMMITTED)
+        self._put_in_place(names)
+        return names
+
     def write(self, name: str, table: Table) -> DataFrame:
         """Write a table, as Parquet unless it is marked as ``Csv``, and return it as read back."""
         return self.write_all(**{name: table})[name]
@@ -183,12 +215,11 @@ class OutputFolder:
         paths = {name: self.path(name) for name in tables}
         self._put_in_place(tables)
         if any(exists(self.spark, path) for path in paths.values()):
-            number = len(marked_versions(child_names(self.spark, self._versions), _COMMITTED)) + 1
-            version = save_version(self.spark, self._versions, f"{number:06d}", tables)
+            version = save_version(self.spark, self._versions, self._next_label(), tables)
             touch(self.spark, f"{self._versions}/{version}{_COMMITTED}")
             self._put_in_place(tables)
         else:
-            concurrently(self.spark, [partial(save_table, table, paths[name]) for name, table in tables.items()])
+            save_tables(self.spark, self.root, tables)
 
         def read_back(table: Table, path: str) -> DataFrame:
             is_csv = isinstance(table, Csv)

@@ -54,3 +54,11 @@ def test_committed_tables_and_releases_are_read_without_a_job(spark, tmp_path, c
     for options, shown in (([], "111"), (["--release", "2023"], "2023"), (["--release", "current"], "2024")):
         main(["read", str(tmp_path), "numbers", *options])
         assert shown in capsys.readouterr().out
+
+
+def test_the_last_write_is_rolled_back(spark, tmp_path, capsys):
+    for size in (1, 2):
+        OutputFolder(spark, str(tmp_path)).write("numbers", spark.range(size))
+    main(["roll-back", str(tmp_path)])
+    assert capsys.readouterr().out == "Restored numbers\n"
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 1

@@ -61,7 +61,11 @@ def test_a_report_is_still_served_after_its_replacement_fails_midway(spark, tabl
 
 @pytest.mark.parametrize(
     ("module", "function", "call", "size"),
-    [(outputs, "save_table", 1, 1), (outputs, "touch", 0, 1), *[(files, "move", call, 2) for call in range(4)]],
+    [
+        (outputs, "save_table", 1, 1),
+        *[(outputs, "touch", call, 1) for call in range(3)],
+        *[(files, "move", call, 2) for call in range(4)],
+    ],
 )
 def test_tables_are_replaced_together_or_not_at_all(spark, tmp_path, stop_at, module, function, call, size):
     write_version(spark, tmp_path, 1)
@@ -75,6 +79,31 @@ def test_tables_are_replaced_together_or_not_at_all(spark, tmp_path, stop_at, mo
     assert earlier == list(range(size, 0, -1))
 
 
+def test_no_table_of_a_stopped_first_version_is_served(spark, tmp_path, stop_at):
+    stop_at(outputs, "save_table", 1)
+    with pytest.raises(Stop):
+        write_version(spark, tmp_path, 1)
+    for name in ("report", "export"):
+        with pytest.raises(FileNotFoundError):
+            OutputFolder(spark, str(tmp_path)).read(name)
+    write_version(spark, tmp_path, 2)
+    with pytest.raises(FileNotFoundError, match="no complete version"):
+        OutputFolder(spark, str(tmp_path)).roll_back()
+    assert served(spark, tmp_path) == [2, 2]
+
+
+@pytest.mark.parametrize(("module", "function", "call", "size"), [(outputs, "touch", 0, 2), (files, "move", 2, 1)])
+def test_a_rollback_restores_all_tables_or_none_and_can_be_undone(spark, tmp_path, stop_at, module, function, call, size):
+    for version in (1, 2):
+        write_version(spark, tmp_path, version)
+    stop_at(module, function, call)
+    with pytest.raises(Stop):
+        OutputFolder(spark, str(tmp_path)).roll_back()
+    assert served(spark, tmp_path) == [size, size]
+    assert OutputFolder(spark, str(tmp_path)).roll_back() == ["export", "report"]
+    assert served(spark, tmp_path) == [3 - size, 3 - size]
+
+
 def test_a_table_can_be_replaced_by_rows_made_from_itself(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
