@@ -3,7 +3,7 @@
 import math
 import string
 import unicodedata
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -25,6 +25,8 @@ STRICT_TERMS = """camgirl camgirls camsex gangbang hentai keygen livesex milf on
 SOFT_TERMS = """adclick ads adserver adult affiliate bet bets betting bonus cams casino casinos cheap cialis click
     crack dating escort escorts fetish free gambling hookup jackpot loan loans lottery naked nude payday pharmacy
     pills poker popunder prize replica roulette sex sexy slots spam torrent track tracker viagra webcam win""".split()
+# Soft terms that honest shops and blogs use in their paths and queries every day, though seldom in their names.
+EVERYDAY_TERMS = "ads affiliate cheap click free loan loans prize spam track tracker webcam win".split()
 
 
 class Rule(NamedTuple):
@@ -54,11 +56,22 @@ def _folded(text: str) -> str:
     return unicodedata.normalize("NFKC", unquote(text)).casefold()
 
 
+def _chained(matches: Iterable[tuple[str, int, int, bool]]) -> Iterator[tuple[str, int, int]]:
+    """Of terms between a near and a far place, those at a boundary on the near side, or behind another that is."""
+    reached = {}
+    for term, near, far, at_boundary in matches:
+        if at_boundary or reached.get(near, set()) - {term}:
+            reached.setdefault(far, set()).add(term)
+            yield term, near, far
+
+
 def _terms_in(url: str, automaton: ahocorasick.Automaton) -> list[str]:
-    """The distinct terms that occur with no letter on either side, so that "essex" does not hold "sex"."""
+    """The distinct terms that make up whole words, alone or together: "freebets" holds two, and "essex" none."""
     text = f" {_folded(url)} "
-    matches = automaton.iter(text) if len(automaton) else ()
-    return sorted({term for end, term in matches if not (text[end - len(term)].isalpha() or text[end + 1].isalpha())})
+    found = [(term, last + 1 - len(term), last + 1) for last, term in (automaton.iter(text) if len(automaton) else ())]
+    opened = list(_chained((term, start, end, not text[start - 1].isalpha()) for term, start, end in found))
+    closed = _chained((term, end, start, not text[end].isalpha()) for term, start, end in reversed(opened))
+    return sorted({term for term, *_ in closed})
 
 
 def _longest_rule(host: str, path: str, rules_by_host: Mapping[str, list[Rule]], most_labels: int) -> Rule | None:
@@ -69,13 +82,19 @@ def _longest_rule(host: str, path: str, rules_by_host: Mapping[str, list[Rule]],
 
 
 def filter_urls(
-    pages: DataFrame, rules: Iterable[Rule] = (), terms: Mapping[str, float] | None = None, *, url_column: str = "url"
+    pages: DataFrame,
+    rules: Iterable[Rule] = (),
+    terms: Mapping[str, float] | None = None,
+    *,
+    everyday_terms: Collection[str] = EVERYDAY_TERMS,
+    url_column: str = "url",
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict``, ``strict_hits``, ``soft_hits`` and ``terms``.
 
     The longest rule that fits decides, and of equally long ones a blocking one. Where none fits, a
     URL is blocked if the weights of the distinct ``terms`` in it reach 1; a term of that weight is
-    strict. Terms are sought in the whole URL, percent-decoded and in any case or width.
+    strict. Terms are sought in the whole URL, percent-decoded and in any case or width. A soft one
+    among the ``everyday_terms`` has only half its weight unless it is in the host.
 
     Every row is returned and judged on its own, repeated or not, with no shuffle. A null or empty
     URL is allowed, and one without ``://`` has no host but is still searched, as is all of a very long
@@ -90,10 +109,13 @@ def filter_urls(
     rules_by_host, most_labels = {}, max((rule.host.count(".") for rule in rules), default=0) + 1
     for rule in rules:
         rules_by_host.setdefault(rule.host, []).append(rule)
+    everyday = {term for term in map(_folded, everyday_terms) if weights.get(term, 1) < 1}
 
     def judgement(url: str, host: str, path: str, automaton: ahocorasick.Automaton) -> tuple:
         found, rule = _terms_in(url, automaton), _longest_rule(host, path, rules_by_host, most_labels)
-        by_terms = BLOCK if math.fsum(map(weights.get, found)) >= 1 - 1e-9 else ALLOW
+        halved = everyday.intersection(found).difference(_terms_in(host, automaton) if found else ())
+        weight = math.fsum(weights[term] / 2 if term in halved else weights[term] for term in found)
+        by_terms = BLOCK if weight >= 1 - 1e-9 else ALLOW
         strict = sum(weights[term] >= 1 for term in found)
         return rule and rule.host + rule.path, rule.verdict if rule else by_terms, strict, len(found) - strict, found
 

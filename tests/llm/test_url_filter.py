@@ -59,6 +59,19 @@ def test_one_strict_or_several_distinct_soft_terms_block(spark):
     assert [row["verdict"] for row in judged(spark, ["a-b-c", "b-c"], [], overlapping)] == ["block", "allow"]
 
 
+def test_words_made_only_of_terms_count_and_everyday_terms_weigh_less_outside_the_host(spark):
+    cases = {
+        "http://freeporn.test/": ("block", ["free", "porn"]),
+        "http://a.test/casinobonusbets": ("block", ["bets", "bonus", "casino"]),
+        "http://freeport.test/unisexbets/xxxxxx": ("allow", []),
+        "http://shop.test/track-order?free-shipping": ("allow", ["free", "track"]),
+        "http://ads-track.test/": ("block", ["ads", "track"]),
+        "http://a.test/casino/free": ("allow", ["casino", "free"]),
+        "http://a.test/casino/free/win": ("block", ["casino", "free", "win"]),
+    }
+    assert [(row["verdict"], row["terms"]) for row in judged(spark, cases)] == list(cases.values())
+
+
 def test_odd_rows(spark):
     rows = [(None, None), (1, ""), (2, "warez.test"), (2, "warez.test"), (3, f"http://É.test/{'a/' * 200_000}xxx")]
     pages = with_clashing_columns(documents(spark, rows).toDF("page_id", "url"), "host")
