@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.batches import concatenated_ranges, offsets_of
 from panelspark.llm.integer_frames import compress, decompress
-from panelspark.llm.vocabulary import joined, separated, unsliced
+from panelspark.llm.vocabulary import joined, places_in, separated, unsliced
 from panelspark.llm.word_classes import UnitClasses, x_log_x
-from panelspark.operators.skew import lookup_join
+from panelspark.operators.skew import fits_broadcast, salted_join
 from panelspark.runtime import discard, scratch_table, task_count
 
 log = logging.getLogger(__name__)
@@ -73,13 +73,15 @@ class _Contexts(NamedTuple):
 
     def by_block(self, blocks: int) -> pa.RecordBatch:
         """One row for each block that has some of the words with counts."""
-        owners, firsts, sizes = np.unique(self.keys // self.width, return_index=True, return_counts=True)
+        places, cells = np.divmod(self.keys, self.width)
+        firsts = np.flatnonzero(np.diff(places, prepend=-1))
+        owners, sizes = places[firsts], np.diff(firsts, append=len(places))
         spellings = self.words.take(owners).to_numpy(zero_copy_only=False)
         homes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64) % blocks
         order, rows = np.argsort(homes, kind="stable"), []
         for members in np.split(order, np.flatnonzero(np.diff(homes[order])) + 1):
             entries = concatenated_ranges(firsts[members], sizes[members])
-            keys = np.repeat(np.arange(len(members)), sizes[members]) * self.width + self.keys[entries] % self.width
+            keys = np.repeat(np.arange(len(members)), sizes[members]) * self.width + cells[entries]
             part = _Contexts(self.words.take(owners[members]), keys, self.counts[entries], self.width)
             rows.append(part.row(homes[members[0]]))
         return pa.RecordBatch.from_pylist(rows)
@@ -106,17 +108,31 @@ def _first_batches(batches: Iterable[pa.RecordBatch], start: UnitClasses, blocks
         yield _Contexts(words, *np.unique(keys, return_counts=True), width).by_block(blocks)
 
 
-def _correction_batches(batches: Iterable[pa.RecordBatch], classes: int, blocks: int) -> Iterator[pa.RecordBatch]:
+def _moves_among(words: pa.Array, moves: pa.Table) -> list[pa.Array]:
+    """The ``moves`` that concern some words: the place of each among them, its old class and its new one."""
+    places = places_in(moves["word"], words)
+    return pa.table({"at": places, "old": moves["old"], "new": moves["new"]}).filter(places >= 0).columns
+
+
+def _correction_batches(
+    batches: Iterable[pa.RecordBatch], classes: int, blocks: int, all_moves: pa.Table | None = None
+) -> Iterator[pa.RecordBatch]:
+    """What some slices change in the contexts, after ``all_moves`` or else after the ``moves`` that each one lists."""
     for batch in batches:
-        for (words, indexes), moves in zip(unsliced([batch]), batch["moves"]):
-            moved, *ends = (field.to_numpy() for field in moves.values.flatten())
+        for row, (words, indexes) in enumerate(unsliced([batch])):
+            moves = batch["moves"][row].values.flatten() if all_moves is None else _moves_among(words, all_moves)
+            moved, *ends = (field.to_numpy() for field in moves)
+            if not len(moved):
+                continue
             old_and_new = np.full((2, len(words)), -1)
             old_and_new[:, moved] = ends
             places = np.flatnonzero((old_and_new[0] >= 0)[indexes])
-            keys = np.concatenate([_beside(indexes, places, side, classes) for side in old_and_new])
-            keys, slots = np.unique(keys, return_inverse=True)
-            counts = np.bincount(slots, np.repeat([-1, 1], len(slots) // 2)).astype(np.int64)
-            yield _Contexts(words, keys, counts, 2 * classes + 2).by_block(blocks)
+            # The lowest bit tells a context that is gained from one that is lost, so a plain sort sums both.
+            marked = [2 * _beside(indexes, places, side, classes) + bit for bit, side in enumerate(old_and_new)]
+            keys, is_gain = np.divmod(np.sort(np.concatenate(marked)), 2)
+            firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+            counts = np.add.reduceat(2 * is_gain - 1, firsts)
+            yield _Contexts(words, keys[firsts], counts, 2 * classes + 2).by_block(blocks)
 
 
 def _shift_batches(batches: Iterable[pa.RecordBatch], classes: int, blocks: int) -> Iterator[pa.RecordBatch]:
@@ -247,11 +263,19 @@ class _Assignment:
         return fit - self.away * math.log(len(self.pairs))
 
 
-def _after(current: _Assignment, moves: DataFrame, slices: DataFrame, start: UnitClasses, blocks: int) -> _Assignment:
+def _corrections(moves: DataFrame, slices: DataFrame, classes: int, blocks: int) -> DataFrame:
+    """Moves whose measured size allows it travel to the slices whole. More of them are joined to the slices' words."""
+    correct = partial(_correction_batches, classes=classes, blocks=blocks)
+    if moves.agg(fits_broadcast()).first()[0]:
+        return slices.mapInArrow(partial(correct, all_moves=moves.toArrow()), _PART)
     words = slices.select("slice", F.posexplode(F.split("words", "\n")).alias("at", "word"))
     listed = F.collect_list(F.struct("at", "old", "new")).alias("moves")
-    touched = lookup_join(slices, lookup_join(words, moves, ["word"]).groupBy("slice").agg(listed), ["slice"])
-    corrections = touched.mapInArrow(partial(_correction_batches, classes=len(start), blocks=blocks), _PART)
+    by_slice = salted_join(words, moves, ["word"]).groupBy("slice").agg(listed)
+    return slices.join(by_slice.hint("merge"), "slice").mapInArrow(correct, _PART)
+
+
+def _after(current: _Assignment, moves: DataFrame, slices: DataFrame, start: UnitClasses, blocks: int) -> _Assignment:
+    corrections = _corrections(moves, slices, len(start), blocks)
     shifts = moves.mapInArrow(partial(_shift_batches, classes=len(start), blocks=blocks), _PART)
     return _Assignment.summing(current.contexts.drop("totals").union(corrections).union(shifts), start, blocks)
 

@@ -12,6 +12,7 @@ from panelspark.llm import jobs
 from panelspark.llm.class_lm import train_class_bigrams
 from panelspark.llm.vocabulary import END
 from panelspark.llm.word_classes import exchange_classes
+from panelspark.operators import skew
 from tests.llm.support import documents, prose, rows_of, tuples_of, with_clashing_columns, words_of
 
 GRAMMAR = (["the", "a", "some"], ["cat", "dog", "bird", "fish"], ["runs", "sleeps", "eats"])
@@ -90,6 +91,17 @@ def test_no_word_of_the_whole_vocabulary_can_gain_by_moving_once_the_exchange_en
     assert best == pytest.approx(likelihood(classes), abs=1e-3)
 
 
+def test_moves_too_many_to_broadcast_give_the_same_classes(spark, monkeypatch):
+    def word_classes() -> list[tuple]:
+        model = train_class_bigrams(documents(spark, WIDE_CORPUS), **OPTIONS)
+        assert not model.moves.isEmpty()
+        return tuples_of(model.word_classes(), "word", "word_class")
+
+    broadcast = word_classes()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    assert word_classes() == broadcast
+
+
 def test_classes_recover_a_grammar_and_prefer_its_order(spark):
     model = train_class_bigrams(documents(spark, sentences(300)), **OPTIONS)
     classes = dict(tuples_of(model.word_classes(), "word", "word_class"))
