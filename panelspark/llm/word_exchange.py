@@ -227,6 +227,20 @@ def _away_batches(batches: Iterable[pa.RecordBatch], start: UnitClasses) -> Iter
         yield words.filter(shifts != 0)
 
 
+def _sum_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = [np.reshape(batch["totals"].flatten(), (len(batch), -1)).sum(axis=0) for batch in filter(len, batches)]
+    if sums:
+        yield pa.record_batch({"totals": [np.sum(sums, axis=0)]})
+
+
+def _grand_totals(contexts: DataFrame, blocks: int) -> np.ndarray:
+    """The sum of the blocks' ``totals``, added up as whole arrays in two steps, so that few of them are collected."""
+    totals = contexts.select("totals")
+    sums = totals.mapInArrow(_sum_batches, totals.schema).repartition(math.isqrt(blocks))
+    (total,) = _sum_batches(sums.mapInArrow(_sum_batches, totals.schema).toArrow().to_batches())
+    return total["totals"].flatten().to_numpy()
+
+
 @dataclass(frozen=True)
 class _Assignment:
     """A class for every word: the stored ``contexts``, the counts of class ``pairs``, and the words ``away``."""
@@ -253,8 +267,7 @@ class _Assignment:
 
         by_block = parts.repartitionById(blocks, "block").groupBy("block")
         contexts = scratch_table(by_block.applyInArrow(add_up, f"{_PART}, totals array<double>"))
-        sums = contexts.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col")).collect()
-        *pairs, away = (total for _, total in sorted(sums))
+        *pairs, away = _grand_totals(contexts, blocks)
         return cls(contexts, np.reshape(pairs, (classes, classes)), int(away))
 
     def log_likelihood(self) -> float:
