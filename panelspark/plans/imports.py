@@ -82,20 +82,26 @@ def workbooks_to_fund_years(
         return _import(output, rows, opened.drop("sheets"), "workbook_id", "sheet_row", rejected_workbooks=rejected)
 
 
-def csv_to_ledger_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_to_ledger_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, skip_copies: bool = False
+) -> DataFrame:
     """Load the ledgers that lie under ``data_dir`` as CSV files of any size, and account for every record.
 
     Each file has its own header, with at least a year, a category and an amount; ``csv_ledgers.HEADERS``
-    lists the names. All files count, and a large one is read by many tasks, even if its notes span lines.
+    lists the names. A large file is read by many tasks, even if its notes span lines. Equal lines may be real,
+    so all files count, unless ``skip_copies`` leaves out those that repeat an earlier file record for record.
 
     Writes, as one version: ``ledger_lines.parquet``, in which each line names its file and its record there;
     ``rejected_records``, with the reason and the fields as written; and ``files``, with each file's control
-    totals, or the reason why it could not be read.
+    totals or the reason why it was not loaded, and the file that it is a ``copy_of``.
     """
     parsed = csv_datasets.parse_files(csv_datasets.read_dataset_files(spark, data_dir, data_dir))
     judged = computed_once(csv_ledgers.judged_records(parsed), scratch_table)
+    accounts = csv_ledgers.file_accounts(parsed, judged)
+    if skip_copies:
+        judged, accounts = csv_ledgers.without_copies(judged, accounts)
     return OutputFolder(spark, output_dir).write_all(
         **{_LEDGER: csv_ledgers.lines(judged)},
         rejected_records=csv_ledgers.rejected_records(judged),
-        files=csv_ledgers.file_accounts(parsed, judged),
+        files=accounts,
     )[_LEDGER]

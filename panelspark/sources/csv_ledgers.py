@@ -2,6 +2,9 @@
 
 A yearly dataset is small, so one fault rejects its file. An export may hold years of lines, so here each
 record is judged on its own, and a bad one is set aside with its number in the file and its fields as written.
+
+Lines have no id, so a file that is sent twice would double its spending unnoticed. Such copies are found by a
+128-bit digest that is combined from the hashes of the numbered records, and so by as many tasks as read the file.
 """
 
 from functools import reduce
@@ -11,6 +14,8 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.names import evaluated_once, named
 from panelspark.functions.text import is_blank, parse_id, parse_money, parse_time, parse_whole_number, preferred_position
+from panelspark.operators.skew import lookup_join
+from panelspark.runtime import computed_once
 from panelspark.sources.csv_datasets import file_list, numbered_records
 from panelspark.sources.csv_pieces import ENDLESS_WIDTH
 
@@ -25,6 +30,7 @@ HEADERS = {
     "note": ("note", "nota"),
 }
 REQUIRED = ("year", "category", "amount")
+_DIGEST = ("digest_high", "digest_low")
 
 
 def _positions() -> dict[str, Column]:
@@ -81,16 +87,20 @@ def judged_records(parsed: DataFrame) -> DataFrame:
     line = {name: values[name] for name in _values(texts)}
     line |= {name: F.coalesce(values[name], name) for name in ("fund_id", "received_at")}
     line |= {"category": texts["category"], "note": F.nullif(texts["note"], F.lit(""))}
+    # A hash skips nulls, so the absent columns are given a place.
+    places = [F.zeroifnull(F.col("places")[name]) for name in HEADERS]
+    content = [line["fund_id"], F.col("record_number").cast("long"), *places, "n_headers", "record"]
     return records.withColumn("reason", _record_problem(texts, values)).select(
         *[line[name].alias(name) for name in HEADERS],
         "file_id",
         F.col("record_number").cast("long"),
         *named(reason=reason, fields=F.when(reason.isNotNull(), F.col("record"))),
+        *[F.xxhash64(F.lit(half), *content).alias(half) for half in _DIGEST],
     )
 
 
 def lines(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull()).drop("reason", "fields")
+    return judged.where(F.col("reason").isNull()).drop("reason", "fields", *_DIGEST)
 
 
 def rejected_records(judged: DataFrame) -> DataFrame:
@@ -98,10 +108,29 @@ def rejected_records(judged: DataFrame) -> DataFrame:
 
 
 def file_accounts(parsed: DataFrame, judged: DataFrame) -> DataFrame:
-    """Control totals for every file: ``n_lines`` with their ``amount``, ``n_rejected``, or the ``reason`` for none."""
+    """Control totals for every file: ``n_lines`` with their ``amount``, ``n_rejected``, or the ``reason`` for none.
+
+    Files are copies if they have the same records in the same order, with the same meaning and for the same
+    funds, however they are quoted and end their lines. The first to arrive, and then the first by name, is the
+    original, and each of the others has its id as ``copy_of``. A file without records is no copy.
+    """
     is_line = F.col("reason").isNull()
     totals = judged.groupBy("file_id").agg(
         *named(n_lines=F.count_if(is_line), n_rejected=F.count("reason")),
         F.sum(F.when(is_line, F.col("amount"))).alias("amount"),
+        F.struct(*[F.bit_xor(half).alias(half) for half in _DIGEST]).alias("digest"),
     )
-    return file_list(parsed, reason=file_problem()).join(totals, "file_id", "left").fillna(0, ["n_lines", "n_rejected"])
+    files = computed_once(file_list(parsed, reason=file_problem()).join(totals, "file_id", "left"))
+    first = F.min_by("file_id", F.struct("received_at", "file_name")).alias("copy_of")
+    originals = files.where(F.col("digest").isNotNull()).groupBy("digest").agg(first)
+    accounts = lookup_join(files, originals, ["digest"], "left").drop("digest")
+    return accounts.withColumn("copy_of", F.nullif("copy_of", "file_id")).fillna(0, ["n_lines", "n_rejected"])
+
+
+def without_copies(judged: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of the files that are no copies, and accounts in which a copy has that ``reason`` and no totals."""
+    is_copy = F.col("copy_of").isNotNull()
+    of_a_copy = {"reason": "copy", "n_lines": 0, "n_rejected": 0, "amount": None}
+    entries = {name: F.when(is_copy, value).otherwise(F.col(name)) for name, value in of_a_copy.items()}
+    copies = accounts.where(is_copy).select("file_id")
+    return lookup_join(judged, copies, ["file_id"], "left_anti").select(*judged.columns), accounts.withColumns(entries)

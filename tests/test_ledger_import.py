@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from panelspark.plans.datasets import yearly_totals
@@ -27,9 +28,9 @@ FAULTS = {
 }
 
 
-def as_csv(records) -> bytes:
+def as_csv(records, **dialect) -> bytes:
     text = io.StringIO(newline="")
-    csv.writer(text).writerows(records)
+    csv.writer(text, **dialect).writerows(records)
     return text.getvalue().encode()
 
 
@@ -37,15 +38,17 @@ def as_csv(records) -> bytes:
 def load(spark, tmp_path):
     """Import some files, and return the lines, the rejected records and the accounts of the files."""
 
-    def run(files: dict[str, bytes], session=spark) -> list[pd.DataFrame]:
+    def run(files: dict[str, bytes], session=spark, **options) -> list[pd.DataFrame]:
         (tmp_path / "in").mkdir(exist_ok=True)
         for name, content in files.items():
             (path := tmp_path / "in" / name).parent.mkdir(exist_ok=True)
             path.write_bytes(content)
             os.utime(path, (0, datetime(2024, 3, 1, tzinfo=timezone.utc).timestamp()))
-        lines = to_pandas(csv_to_ledger_lines(session, str(tmp_path / "in"), str(tmp_path / "out")))
+        lines = to_pandas(csv_to_ledger_lines(session, str(tmp_path / "in"), str(tmp_path / "out"), **options))
         rejects, accounts = (pd.read_parquet(tmp_path / "out" / name) for name in ("rejected_records", "files"))
-        return [lines, rejects, accounts.assign(name=[path.rpartition("/")[2] for path in accounts.file_name])]
+        names = {file_id: path.rpartition("/")[2] for file_id, path in zip(accounts.file_id, accounts.file_name)}
+        originals = [names.get(file_id) for file_id in pq.read_table(tmp_path / "out" / "files")["copy_of"].to_pylist()]
+        return [lines, rejects, accounts.assign(name=list(names.values()), original=originals)]
 
     return run
 
@@ -108,7 +111,45 @@ def test_a_file_in_many_pieces_loses_only_its_bad_records_and_numbers_them(spark
     assert_same_rows(accounts, {"name": ["a.csv", "b.csv"], "reason": [None, "unclosed_quote"], **totals}, ["name"])
 
 
-def test_a_folder_without_files_gives_empty_tables(load):
-    lines, rejects, accounts = load({})
+@pytest.mark.parametrize("skip_copies", [False, True])
+def test_a_file_that_is_sent_again_is_named_and_can_be_left_out(load, monkeypatch, skip_copies):
+    header, bad = ["ano", "tipo", "valor"], ["2020", "SDO", "7d"]
+    records = [["2020", "SDO", str(amount)] for amount in range(1, 21)] + [bad]
+    sent = as_csv([header, *records], lineterminator="\n")
+    # Quotes make the copy large enough to come in pieces, while its original is read whole.
+    monkeypatch.setattr(csv_datasets, "WHOLE_FILE_BYTES", len(sent) + 100)
+    monkeypatch.setattr(csv_pieces, "CHUNK_BYTES", 90)
+    files = {
+        "fund_id=1/a.csv": sent,
+        "fund_id=1/quoted.csv": as_csv([["Year", "Category", "Amount"], *records], quoting=csv.QUOTE_ALL),
+        "fund_id=1/reversed.csv": as_csv([header, *records[::-1]]),
+        "fund_id=1/longer.csv": as_csv([header, *records, bad, bad]),
+        "fund_id=1/swapped.csv": as_csv([header[::-1], *records]),
+        "fund_id=2/other_fund.csv": sent,
+        "fund_id=1/no_records.csv": as_csv([header]),
+        "fund_id=1/no_records_again.csv": as_csv([header]),
+    }
+    lines, rejects, accounts = load(files, skip_copies=skip_copies)
+    copy = {"name": ["quoted.csv"], "original": ["a.csv"], "reason": ["copy" if skip_copies else None]}
+    assert_same_rows(accounts.dropna(subset="original"), copy, ["name"])
+    assert len(accounts) == len(files) and list(lines.columns) == [*HEADER, "file_id", "record_number"]
+    assert len(lines) == accounts.n_lines.sum() == (100 if skip_copies else 120)
+    assert len(rejects) == accounts.n_rejected.sum() == (7 if skip_copies else 8)
+    assert lines.amount.sum() == accounts.amount.dropna().sum()
+
+
+def test_the_first_file_to_arrive_is_the_original(load, tmp_path):
+    content = as_csv([HEADER, GOOD.values()])
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "z.csv").write_bytes(content)
+    os.utime(tmp_path / "in" / "z.csv", (0, datetime(2023, 3, 1, tzinfo=timezone.utc).timestamp()))
+    lines, _, accounts = load({"a.csv": content, "b.csv": content}, skip_copies=True)
+    assert_same_rows(accounts, {"name": ["a.csv", "b.csv", "z.csv"], "original": ["z.csv", "z.csv", None]}, ["name"])
+    assert len(lines) == 1
+
+
+@pytest.mark.parametrize("skip_copies", [False, True])
+def test_a_folder_without_files_gives_empty_tables(load, skip_copies):
+    lines, rejects, accounts = load({}, skip_copies=skip_copies)
     assert list(lines.columns) == [*HEADER, "file_id", "record_number"]
     assert lines.empty and rejects.empty and accounts.empty
