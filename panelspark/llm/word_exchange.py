@@ -78,7 +78,7 @@ class _Contexts(NamedTuple):
         owners, sizes = places[firsts], np.diff(firsts, append=len(places))
         spellings = self.words.take(owners).to_numpy(zero_copy_only=False)
         homes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64) % blocks
-        order, rows = np.argsort(homes, kind="stable"), []
+        order, rows = np.argsort(homes.astype(np.min_scalar_type(blocks)), kind="stable"), []
         for members in np.split(order, np.flatnonzero(np.diff(homes[order])) + 1):
             entries = concatenated_ranges(firsts[members], sizes[members])
             keys = np.repeat(np.arange(len(members)), sizes[members]) * self.width + cells[entries]
@@ -100,12 +100,18 @@ def _beside(indexes: np.ndarray, places: np.ndarray, word_class: np.ndarray, cla
     return np.append(indexes.take(places + 1, mode="wrap") * width + own, indexes[places - 1] * width + classes + own)
 
 
+def _sorted(keys: np.ndarray) -> np.ndarray:
+    """Sort non-negative keys in the narrowest type that holds them, which is faster."""
+    return np.sort(keys.astype(np.min_scalar_type(keys.max()))).astype(np.int64)
+
+
 def _first_batches(batches: Iterable[pa.RecordBatch], start: UnitClasses, blocks: int) -> Iterator[pa.RecordBatch]:
     width = 2 * len(start) + 2
     for words, indexes in unsliced(batches):
         loops = indexes[indexes == np.roll(indexes, 1)] * width + width - 2
-        keys = np.append(_beside(indexes, np.arange(len(indexes)), start.of(words), len(start)), loops)
-        yield _Contexts(words, *np.unique(keys, return_counts=True), width).by_block(blocks)
+        keys = _sorted(np.append(_beside(indexes, np.arange(len(indexes)), start.of(words), len(start)), loops))
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        yield _Contexts(words, keys[firsts], np.diff(firsts, append=len(keys)), width).by_block(blocks)
 
 
 def _moves_among(words: pa.Array, moves: pa.Table) -> list[pa.Array]:
@@ -129,7 +135,8 @@ def _correction_batches(
             places = np.flatnonzero((old_and_new[0] >= 0)[indexes])
             # The lowest bit tells a context that is gained from one that is lost, so a plain sort sums both.
             marked = [2 * _beside(indexes, places, side, classes) + bit for bit, side in enumerate(old_and_new)]
-            keys, is_gain = np.divmod(np.sort(np.concatenate(marked)), 2)
+            marked = _sorted(np.concatenate(marked))
+            keys, is_gain = marked >> 1, marked & 1
             firsts = np.flatnonzero(np.diff(keys, prepend=-1))
             counts = np.add.reduceat(2 * is_gain - 1, firsts)
             yield _Contexts(words, keys[firsts], counts, 2 * classes + 2).by_block(blocks)
@@ -146,6 +153,18 @@ def _rise(present: np.ndarray, change: np.ndarray) -> np.ndarray:
     return x_log_x(present + change) - x_log_x(present)
 
 
+def _row_sums(table: np.ndarray, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the ``rows`` of a table that are listed between each offset and the next.
+
+    Lists of one length are summed together. That reads whole rows, where a running sum would stride down each column.
+    """
+    lengths, sums = np.diff(offsets), np.empty((len(offsets) - 1, table.shape[1]))
+    for length in np.unique(lengths):
+        lists = np.flatnonzero(lengths == length)
+        sums[lists] = table.take(rows[offsets[lists] + np.arange(length)[:, None]], axis=0).sum(axis=0)
+    return sums
+
+
 class _Gains:
     """What moving each of some words, alone, would add to the log likelihood of the class ``pairs``.
 
@@ -173,10 +192,10 @@ class _Gains:
         """A close upper bound for every word and class, which takes each count on its own."""
         kinds, kind_of = np.unique(self.counts * len(self.table) + self.cells, return_inverse=True)
         counts, cells = np.divmod(kinds[:, None], len(self.table))
-        running = self._joining(cells, np.arange(len(self.pairs)), counts)[kind_of].cumsum(axis=0)
+        joining = _row_sums(self._joining(cells, np.arange(len(self.pairs)), counts), kind_of, self.offsets)
         totals, total_of = np.unique(self.totals, return_inverse=True)
         crowding = 2 * _rise(self.pairs.sum(axis=1), totals[:, None])
-        return np.diff(running[self.offsets[1:] - 1], axis=0, prepend=0) - crowding[total_of] + self.leaving[:, None]
+        return joining - crowding[total_of] + self.leaving[:, None]
 
     def excess(self, words: np.ndarray, new: np.ndarray) -> np.ndarray:
         """By how much that bound is too high. It errs only in the pairs that several counts change together."""
