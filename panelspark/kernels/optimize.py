@@ -12,6 +12,7 @@ from panelspark.kernels.linalg import apply, standardized
 
 MAX_STEPS = 500
 
+_FIRST_STEPS = 2
 _NUDGE = 1e-6
 _DAMPING = np.array([1e-11, 0.02, 0.7, 20.0])
 
@@ -31,7 +32,9 @@ def _finite_differences(residuals, params, rows, free):
     series, candidates, size = params.shape
     probes = params[:, :, None] + np.vstack([np.zeros(size), _NUDGE * np.eye(size)[free]])
     errors = residuals(probes.reshape(series, -1, size), rows).reshape(series, candidates, len(free) + 1, -1)
-    return errors[:, :, 0], np.ascontiguousarray(errors[:, :, 1:] - errors[:, :, :1]) / _NUDGE
+    changes = np.ascontiguousarray(errors[:, :, 1:])
+    changes -= np.ascontiguousarray(errors[:, :, :1])
+    return errors[:, :, 0], np.divide(changes, _NUDGE, changes)
 
 
 def damped_steps(residuals, params, rows, lower, upper, damping=_DAMPING, linearized=None):
@@ -60,29 +63,51 @@ def damped_steps(residuals, params, rows, lower, upper, damping=_DAMPING, linear
     return np.clip(moved, lower[:, :, None], upper[:, :, None]).reshape(series, -1, size)
 
 
-def minimize(residuals, starts, series, lower, upper, tolerance=1e-9, linearized=None):
+def in_parts(rows, width):
+    """Consecutive parts of at most ``width`` rows."""
+    return [rows[start : start + width] for start in range(0, len(rows), width)]
+
+
+def minimize(residuals, starts, series, lower, upper, tolerance=1e-9, linearized=None, width=None):
     """Descend from the best of each series' ``starts`` for as long as a step gains the share ``tolerance``.
 
     Series leave the batch as they converge. Returns the parameters, and whether each series did so
     within ``MAX_STEPS``; one whose optimum lies at infinity never does.
+
+    At most ``width`` series are evaluated at once. A step costs much the same for one series as for several, so
+    those that still descend are gathered from all parts into new ones whenever their steps have tripled.
     """
-    rows = np.arange(series)
-    params, loss = best_candidate(residuals, starts, rows)
+
+    def descend(rows, steps):
+        for _ in range(steps):
+            if not len(rows):
+                break
+            bounds = lower[rows, None], upper[rows, None]
+            moves = damped_steps(residuals, params[rows, None], rows, *bounds, linearized=linearized)
+            # With large residuals the undamped step often falls short, so a longer one competes too.
+            longer = np.clip(params[rows] + 3 * (moves[:, 0] - params[rows]), lower[rows], upper[rows])
+            stepped, stepped_loss = best_candidate(residuals, np.concatenate([moves, longer[:, None]], 1), rows)
+            improved = stepped_loss < loss[rows] * (1 - tolerance)
+            rows = rows[improved]
+            params[rows], loss[rows] = stepped[improved], stepped_loss[improved]
+        return rows
+
+    def begin(rows, steps):
+        params[rows], loss[rows] = best_candidate(residuals, starts[rows] if len(starts) > 1 else starts, rows)
+        return descend(rows[np.isfinite(loss[rows]) & (loss[rows] > 0) & (lower[rows] < upper[rows]).any(1)], steps)
+
+    def resume(rows, steps):
+        # ``linearized`` may build on the latest evaluation.
+        residuals(params[rows, None], rows)
+        return descend(rows, steps)
+
+    params, loss, width = np.empty((series, starts.shape[2])), np.empty(series), width or series
     lower, upper = np.broadcast_to(lower, params.shape), np.broadcast_to(upper, params.shape)
-    rows = rows[np.isfinite(loss) & (loss > 0) & (lower < upper).any(1)]
-    for _ in range(MAX_STEPS):
-        if not len(rows):
-            break
-        bounds = lower[rows, None], upper[rows, None]
-        steps = damped_steps(residuals, params[rows, None], rows, *bounds, linearized=linearized)
-        # With large residuals the undamped step often falls short, so a longer one competes too.
-        longer = np.clip(params[rows] + 3 * (steps[:, 0] - params[rows]), lower[rows], upper[rows])
-        steps = np.concatenate([steps, longer[:, None]], 1)
-        stepped, stepped_loss = best_candidate(residuals, steps, rows)
-        improved = stepped_loss < loss[rows] * (1 - tolerance)
-        rows = rows[improved]
-        params[rows], loss[rows] = stepped[improved], stepped_loss[improved]
-    return params, np.isfinite(loss) & ~np.isin(np.arange(series), rows)
+    taken = MAX_STEPS if series <= width else min(_FIRST_STEPS, MAX_STEPS)
+    unsettled = np.concatenate([begin(rows, taken) for rows in in_parts(np.arange(series), width)])
+    while len(unsettled) and (more := min(2 * taken, MAX_STEPS - taken)):
+        unsettled, taken = np.concatenate([resume(rows, more) for rows in in_parts(unsettled, width)]), taken + more
+    return params, np.isfinite(loss) & ~np.isin(np.arange(series), unsettled)
 
 
 def binary_scale(values, axis):

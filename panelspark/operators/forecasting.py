@@ -60,9 +60,8 @@ def _suits_form(history: Column, trend: Column, season: Column, season_length: i
 
 def _smoothed(history: Column, trend: Column, season: Column, season_length: int, steps: int) -> Column:
     inputs = history["value"], _slots(history, season_length), trend, season
-    return kernel_column(
-        smoothing.fit_smoothing, smoothing.SMOOTHING_FIELDS, *inputs, season_length=season_length, steps=steps
-    )
+    options = {"pooled": smoothing.POOLED_CHUNKS, "season_length": season_length, "steps": steps}
+    return kernel_column(smoothing.fit_smoothing, smoothing.SMOOTHING_FIELDS, *inputs, **options)
 
 
 @dataclass(frozen=True)

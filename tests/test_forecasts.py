@@ -233,3 +233,21 @@ def test_backtest_forecasts_equal_those_made_without_the_held_out_years(spark, t
     for model, job in {"ARIMA": forecasts.arima_forecast, "ETS": forecasts.holt_forecast}.items():
         expected = job(spark, tables_of(ledger_lines=history[:-3]), steps=3).select("year", "forecast")
         assert_same_rows(tested.where(tested.model == model), expected)
+
+
+def test_slow_fits_of_many_chunks_share_their_steps_and_end_where_they_would_alone(monkeypatch):
+    rng, widths, linearized = np.random.default_rng(5), [], smoothing._Errors.linearized
+    y, slots = 50 + rng.normal(size=(45, 24)).cumsum(1), np.tile(np.arange(24) % 4, (45, 1))
+    inputs = y, slots, np.arange(45) % 3, np.arange(45) // 3 % 3
+    monkeypatch.setattr(smoothing._Errors, "linearized", lambda *args: widths.append(len(args[2])) or linearized(*args))
+    monkeypatch.setattr(smoothing, "chunk_rows", lambda length: 9)
+
+    def fit(rows: slice) -> dict[str, np.ndarray]:
+        with np.errstate(all="ignore"):
+            return smoothing.fit_smoothing(*(values[rows] for values in inputs), season_length=4, steps=3)
+
+    chunks = [fit(slice(start, start + 9)) for start in range(0, 45, 9)]
+    steps_apart = len(widths)
+    for name, values in fit(slice(None)).items():
+        np.testing.assert_allclose(values, np.concatenate([chunk[name] for chunk in chunks]), rtol=1e-6, atol=1e-6)
+    assert max(widths) == 9 and len(widths) - steps_apart < steps_apart
