@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, LongType, StructField, StructType, TimestampNTZType
 
-from panelspark.functions.names import named
 from panelspark.functions.numeric import array_literal, range_number
 from panelspark.operators.skew import fits_broadcast
 from panelspark.runtime import cached, task_count
@@ -22,6 +21,7 @@ from panelspark.sources.outputs import abandoned_attempts, write_parquet
 BUCKET_ROWS = 2_000_000
 # Fewer rows of a batch than this are not worth a task and a file of their own.
 MIN_TASK_ROWS = 4_000
+MAX_BROADCAST_POSITIONS = 250_000
 _MANIFEST, _APPLIED = "_pieces.json", "_APPLIED"
 _HASHES, _LOWEST = 1 << 31, -(1 << 63)
 _RANGE_TYPES = (IntegralType, DateType, TimestampNTZType)
@@ -168,25 +168,57 @@ class KeyedTable:
             starts.update(self._cuts(rows.union(self._scan(affected).drop("_batch")), manifest.starts, parts))
         return Manifest(sorted(starts), manifest.pieces)
 
+    def _to_merge(self, kept: Manifest, layout: Manifest) -> Manifest:
+        """The pieces of the buckets that are crowded, or cut by the new ``layout``."""
+        merged = Manifest(kept.starts, [])
+        for pieces in kept.by_bucket().values():
+            is_cut = any(layout.bucket_at(piece.low) != layout.bucket_at(piece.high) for piece in pieces)
+            merged.pieces.extend(pieces if is_cut or len(pieces) >= self.max_pieces else [])
+        return merged
+
+    def _placed(self, rows: DataFrame, arriving: Sequence[Piece], layout: Manifest, merged: Manifest) -> DataFrame:
+        """The rows with their ``_bucket``, and shuffled by it."""
+        tasks = len(arriving) + len(merged.by_bucket()) + len(layout.starts) - len(merged.starts)
+        placed = rows.withColumn("_bucket", range_number(self.position, layout.starts))
+        return placed.repartitionById(tasks or 1, "_bucket")
+
     def _write(self, rows: DataFrame, kept: Manifest, batch: int) -> None:
         """Store ``rows`` as a batch on top of the pieces that are ``kept``. Crowded or cut buckets are rewritten."""
-        folder = self._folder(batch)
         with cached(self._typed(rows, self.schema.names)) as rows:
             written = self._pieces(rows, kept.starts, batch)
-            layout, merged = self._split(kept, rows, written), Manifest(kept.starts, [])
-            for pieces in kept.by_bucket().values():
-                is_cut = any(layout.bucket_at(piece.low) != layout.bucket_at(piece.high) for piece in pieces)
-                merged.pieces.extend(pieces if is_cut or len(pieces) >= self.max_pieces else [])
+            layout = self._split(kept, rows, written)
+            merged = self._to_merge(kept, layout)
             if merged.pieces:
                 stored = self._current(self._scan(merged.pieces), merged)
                 rows = rows.unionByName(stored.join(rows.select(*self.keys), self.keys, "left_anti"))
-            bucket = range_number(self.position, layout.starts)
-            placed = rows.select("*", *named(_batch=F.lit(batch).cast("long"), _bucket=bucket))
-            tasks = len(written) + len(merged.by_bucket()) + len(layout.starts) - len(kept.starts)
-            write_parquet(placed.repartitionById(tasks or 1, "_bucket"), folder, partition_by="_bucket")
-        if merged.pieces or layout.starts != kept.starts:
+            placed = self._placed(rows.withColumn("_batch", F.lit(batch).cast("long")), written, layout, merged)
+            write_parquet(placed, self._folder(batch), partition_by="_bucket")
+        self._commit(batch, layout, merged, None if merged.pieces or layout.starts != kept.starts else written)
+
+    def _write_absent(self, rows: DataFrame, batch: int) -> None:
+        """Shuffle ``rows`` and the stored rows that may equal them by bucket, and write the oldest of each kind.
+
+        A stored row that stays in its piece has no ``_batch`` here. It counts as the oldest and is not written.
+        """
+        kept = self._manifest()
+        arriving = self._pieces(rows, kept.starts, batch)
+        layout = self._split(kept, rows, arriving)
+        merged = self._to_merge(kept, layout)
+        is_moved = range_number(self.position, kept.starts).isin(list(merged.by_bucket()))
+        staying = self.read(matching=rows, exact=False).where(~is_moved)
+        offered = rows.withColumn("_batch", F.lit(batch).cast("long")).unionByName(self._scan(merged.pieces))
+        placed = self._placed(offered.unionByName(staying, allowMissingColumns=True), arriving, layout, merged)
+        turn = F.row_number().over(Window.partitionBy("_bucket", *self.keys).orderBy(F.asc_nulls_first("_batch")))
+        oldest = placed.withColumn("_turn", turn).where(F.col("_turn") == 1).drop("_turn")
+        write_parquet(oldest.where(F.col("_batch").isNotNull()), self._folder(batch), partition_by="_bucket")
+        self._commit(batch, layout, merged)
+
+    def _commit(self, batch: int, layout: Manifest, merged: Manifest, written: Sequence[Piece] | None = None) -> None:
+        """Make a batch count. Its pieces are read back unless it is known which were ``written``."""
+        folder = self._folder(batch)
+        if written is None:
             written = self._pieces(self.spark.read.schema(self.schema).parquet(folder), layout.starts, batch)
-        manifest = Manifest(layout.starts, sorted({*kept.pieces, *written} - {*merged.pieces}))
+        manifest = Manifest(layout.starts, sorted({*layout.pieces, *written} - {*merged.pieces}))
         write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(asdict(manifest)))
         touch(self.spark, f"{folder}/{_APPLIED}")
         if self.keep_versions:
@@ -213,27 +245,36 @@ class KeyedTable:
         last = self.last_batch()
         return last is not None and batch <= last
 
-    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, before: int | None = None, exact: bool = True) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch.
 
         ``matching`` must have the keys that make the position. It selects the rows that agree with one
         of its own on all keys that it has. Only pieces whose range holds one of its positions are opened,
         and in them only the row groups within the range of its numbers, dates and times.
+
+        A selection that need not be ``exact`` shuffles no row, but may hold other and replaced rows of those pieces.
         """
         manifest = self._manifest(before)
         if matching is None or not manifest.pieces:
             return self._current(self._scan(manifest.pieces), manifest)
-        wanted = self._typed(matching, [key for key in self.keys if key in matching.columns]).distinct()
+        wanted = self._typed(matching, [key for key in self.keys if key in matching.columns])
+        wanted = wanted.distinct() if exact else wanted
+        fits = fits_broadcast() if exact else F.count("*") <= MAX_BROADCAST_POSITIONS
         ordered = [field for field in wanted.schema if isinstance(field.dataType, _RANGE_TYPES)]
         ranges = [F.array(F.min(field.name), F.max(field.name)).cast("array<string>") for field in ordered]
         edges = sorted({_LOWEST, *(edge for piece in manifest.pieces for edge in (piece.low, piece.high + 1))})
         reached = F.sort_array(F.collect_set(range_number(self.position, edges)))
-        stretches, is_small, *limits = wanted.agg(reached, fits_broadcast(), *ranges).first()
+        stretches, is_small, *limits = wanted.agg(reached, fits, *ranges).first()
         hits = [edges[stretch] for stretch in stretches]
         opened = [piece for piece in manifest.pieces if bisect_left(hits, piece.low) < bisect_right(hits, piece.high)]
         rows = self._scan(opened)
         for field, ends in zip(ordered, limits):
-            rows = rows.where(F.col(field.name).between(*[F.lit(end).cast(field.dataType) for end in ends]))
+            within = F.col(field.name).between(*[F.lit(end).cast(field.dataType) for end in ends])
+            rows = rows.where(within if exact else within | F.col(field.name).isNull())
+        if not exact:
+            positions = F.broadcast(wanted.select(self.position.alias("_at")))
+            rows = rows.withColumn("_at", self.position).join(positions, "_at", "left_semi") if is_small else rows
+            return rows.select(*self.schema.names)
         rows = rows.join(F.broadcast(wanted) if is_small else wanted, wanted.columns, "left_semi")
         return self._current(rows, Manifest(manifest.starts, opened))
 
@@ -242,6 +283,17 @@ class KeyedTable:
         if not self.has_applied(batch):
             self._write(rows, self._manifest(), batch)
 
+    def add(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a row for each key that the table lacks, and return those rows, also if the batch is applied already.
+
+        Null keys are equal. Stored rows never change, so the table must not take an ``upsert`` as well.
+        ``rows`` are read several times, but shuffled only once.
+        """
+        if not self.has_applied(batch):
+            self._write_absent(self._typed(rows, self.schema.names), batch)
+        written = [piece for piece in self._manifest(before=batch + 1).pieces if piece.batch == batch]
+        return self._scan(written).where(F.col("_batch") == batch).drop("_batch")
+
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table, unless the batch is already applied."""
         if not self.has_applied(batch):

@@ -152,14 +152,6 @@ def _monthly_tallies(lines: DataFrame) -> DataFrame:
     )
 
 
-def _first_sightings(lines: DataFrame, seen: KeyedTable, batch: int) -> DataFrame:
-    """The distinct lines that no earlier batch had.
-
-    A repeat has the arrival time and the hash of its original, so only the stored lines with those are compared.
-    """
-    return lines.subtract(seen.read(matching=lines.drop("line"), before=batch).select(*lines.columns))
-
-
 def arrival_quality(lines: DataFrame, output: OutputFolder) -> LiveTable:
     """Per month of arrival: the lines, and how many are incomplete, late or repeats of another.
 
@@ -178,17 +170,18 @@ def arrival_quality(lines: DataFrame, output: OutputFolder) -> LiveTable:
     )
     sightings, tallies = lines.select(*sighting).schema, _monthly_tallies(lines.select("*", month)).schema
     position = day_then_hash("arrival_date", "line_hash")
-    seen = stored_table(output, "seen_lines", sightings.names, sightings, position=position)
+    # The files are sorted by the keys, and compress best with the hash last.
+    keys = ("received_at", "line", "arrival_date", "line_hash")
+    seen = stored_table(output, "seen_lines", keys, sightings, position=position)
     table = stored_table(output, "monthly_counts", ["arrival_month"], tallies, buckets=1)
 
     def count(arrived: DataFrame, batch: int) -> None:
         if table.has_applied(batch):
             return
-        with cached(_first_sightings(arrived.select(*sighting), seen, batch)) as originals:
-            seen.upsert(originals, batch)
-            counts = table.read().unionByName(_monthly_tallies(arrived.select("*", month)))
-            counts = counts.unionByName(originals.select(month, F.lit(-1).alias("n_repeats")), allowMissingColumns=True)
-            sums = [F.sum(name).alias(name) for name in tallies.names[1:]]
-            table.replace(counts.groupBy("arrival_month").agg(*sums), batch)
+        originals = seen.add(arrived.select(*sighting), batch)
+        counts = table.read().unionByName(_monthly_tallies(arrived.select("*", month)))
+        counts = counts.unionByName(originals.select(month, F.lit(-1).alias("n_repeats")), allowMissingColumns=True)
+        sums = [F.sum(name).alias(name) for name in tallies.names[1:]]
+        table.replace(counts.groupBy("arrival_month").agg(*sums), batch)
 
     return LiveTable(output.spark, [batch_writer(lines, output, "monthly_counts", count)], table.read)

@@ -103,3 +103,17 @@ def test_a_day_is_written_by_several_tasks_and_opens_no_other_day(spark, tables_
     days = {day.day for path in opened for day in pq.ParquetFile(path).read(["arrival_date"])[0].unique().to_pylist()}
     assert days == {1}
     assert_same_rows(counts, [{"n_lines": 42_000, "n_repeats": 1_000}])
+
+
+@pytest.mark.parametrize("broadcast", [0, 1000], ids=["large batches", "small batches"])
+def test_adding_stores_and_returns_each_row_once_through_splits_and_replays(spark, tmp_path, monkeypatch, broadcast):
+    monkeypatch.setattr("panelspark.sources.keyed_table.MAX_BROADCAST_POSITIONS", broadcast)
+    table = KeyedTable(spark, str(tmp_path), KEYED.names, KEYED, 2, max_pieces=2, bucket_rows=60)
+    draw, seen = random.Random(1), set()
+    for batch, size in enumerate([90, 15, 0, 120]):
+        rows = [(draw.randrange(80), draw.choice([None, 1])) for _ in range(size)]
+        for _ in range(2):
+            added = list(map(tuple, table.add(spark.createDataFrame(rows, KEYED).coalesce(1), batch).collect()))
+            assert len(added) == len(set(added)) and set(added) == set(rows) - seen
+        seen.update(rows)
+    assert set(map(tuple, table.read().collect())) == seen and sum(rows_in(table.read().inputFiles())) == len(seen)
