@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.domain import CATEGORIES, CATEGORY_COLUMNS, DRIVER_HEADERS, DRIVER_SHEET, TOTAL
-from panelspark.functions.names import evaluated_once, named
+from panelspark.functions.names import column, evaluated_once, named
 from panelspark.functions.numeric import all_present
 from panelspark.functions.text import (
     normalize_header,
@@ -24,7 +24,7 @@ from panelspark.functions.text import (
 from panelspark.kernels import xlsx
 from panelspark.operators.index import PanelIndex
 from panelspark.operators.panel import join_totals, spread_categories
-from panelspark.runtime import spread_scan
+from panelspark.runtime import estimated_bytes, task_count
 from panelspark.sources.files import fund_files, list_files
 from panelspark.sources.tables import read_table
 
@@ -37,20 +37,28 @@ TEMPLATE_AMOUNT_HEADER = "Despesas"
 
 WORKBOOK_YEARS = PanelIndex(("workbook_id",))
 _IDS = ("workbook_id", "fund_id")
+# Stored bytes of the workbooks that Python is handed at once. No result depends on this.
+_GROUP_BYTES = 64 << 10
 
 
 def read_workbooks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The stored workbooks, or the ``.xlsx`` files under ``folder`` if one is given."""
     if folder:
         return fund_files(list_files(spark, folder, "*.[xX][lL][sS][xX]"), "workbook_id")
-    return spread_scan(read_table(spark, data_dir, "workbooks"))
+    return read_table(spark, data_dir, "workbooks")
 
 
 def open_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``sheets``, which is null for a file that is not an intact workbook."""
-    # Marked so that Spark never unpacks a file a second time in order to push a filter down.
-    unpack = F.arrow_udf(xlsx.unpack_workbooks, xlsx.SHEETS_TYPE).asNondeterministic()
-    return workbooks.withColumn("sheets", unpack("content")).drop("content")
+    """Replace ``content`` by ``sheets``, which is null for a file that is not an intact workbook.
+
+    The files are dealt to the tasks in small groups. An ordinary Arrow batch would hold thousands of them.
+    """
+    tasks = task_count(workbooks.sparkSession)
+    groups = 16 * tasks + min(estimated_bytes(workbooks) // _GROUP_BYTES, 1 << 30)
+    dealt = workbooks.withColumn("_group", F.pmod(F.xxhash64(*map(column, workbooks.columns)), F.lit(groups)))
+    schema = dealt.drop("content").withColumn("sheets", F.lit(None).cast(xlsx.SHEETS_TYPE)).schema
+    grouped = dealt.repartition(tasks, "_group").groupBy("_group")
+    return grouped.applyInArrow(xlsx.unpack_workbooks, schema).drop("_group")
 
 
 def _cell(position: Column | str) -> Column:

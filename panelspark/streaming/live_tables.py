@@ -123,7 +123,7 @@ def workbook_totals(arrivals: DataFrame, output: OutputFolder) -> LiveTable:
     version = ["received_at", "workbook_id"]
 
     def merge(files: DataFrame, batch: int) -> None:
-        with cached(workbooks.open_workbooks(spread_scan(files))) as opened:
+        with cached(workbooks.open_workbooks(files)) as opened:
             readable = F.col("sheets").isNotNull()
             offered = opened.where(readable).select("fund_id", *version, F.lit(False).alias("stored"))
             stored = table.read(matching=offered).select("fund_id", *version, F.lit(True).alias("stored"))
