@@ -15,7 +15,7 @@ from panelspark.functions.names import named
 from panelspark.operators.index import BlockedIndex
 from panelspark.operators.panel import latest_deliveries
 from panelspark.plans import inputs
-from panelspark.runtime import cached, computed_once, scratch_table
+from panelspark.runtime import cached, computed_once, finely_split, scratch_table
 from panelspark.sources import csv_datasets, csv_ledgers, workbooks
 from panelspark.sources.outputs import OutputFolder
 from panelspark.sources.tables import SCHEMAS
@@ -95,8 +95,9 @@ def csv_to_ledger_lines(
     ``rejected_records``, with the reason and the fields as written; and ``files``, with each file's control
     totals or the reason why it was not loaded, and the file that it is a ``copy_of``.
     """
-    parsed = csv_datasets.parse_files(csv_datasets.read_dataset_files(spark, data_dir, data_dir))
-    judged = computed_once(csv_ledgers.judged_records(parsed), scratch_table)
+    with finely_split(spark):
+        parsed = csv_datasets.parse_files(csv_datasets.read_dataset_files(spark, data_dir, data_dir))
+        judged = computed_once(csv_ledgers.judged_records(parsed), scratch_table)
     accounts = csv_ledgers.file_accounts(parsed, judged)
     if skip_copies:
         judged, accounts = csv_ledgers.without_copies(judged, accounts)

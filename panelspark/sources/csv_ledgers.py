@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.names import evaluated_once, named
+from panelspark.functions.names import named
 from panelspark.functions.text import is_blank, parse_id, parse_money, parse_time, parse_whole_number, preferred_position
 from panelspark.operators.skew import lookup_join
 from panelspark.runtime import computed_once
@@ -83,7 +83,7 @@ def judged_records(parsed: DataFrame) -> DataFrame:
     texts, values, reason = F.col("texts"), F.col("values"), F.col("reason")
     cells = {name: F.try_element_at("record", F.col("places")[name]) for name in HEADERS}
     records = numbered_records(files).withColumn("texts", F.struct(*named(**cells)))
-    records = records.select("*", evaluated_once(F.struct(*named(**_values(texts))).alias("values")))
+    records = records.withColumn("values", F.struct(*named(**_values(texts))))
     line = {name: values[name] for name in _values(texts)}
     line |= {name: F.coalesce(values[name], name) for name in ("fund_id", "received_at")}
     line |= {"category": texts["category"], "note": F.nullif(texts["note"], F.lit(""))}
